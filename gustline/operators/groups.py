@@ -1,0 +1,34 @@
+"""Telling groups that fit in one task from those that do not."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gustline.operators.joins import attach
+from gustline.sources.scratch import materialize
+
+MAX_TASK_GROUP_ROWS = 50_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Transform,
+    across_tasks: Transform,
+    max_rows: int = MAX_TASK_GROUP_ROWS,
+) -> DataFrame:
+    """Run an iterative per-group computation by whichever of two equivalent routes suits a group.
+
+    Groups of up to ``max_rows`` rows are shuffled once and finished by ``in_one_task``. Larger ones
+    go to ``across_tasks``, which pays a shuffle per iteration but never gathers a group.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > max_rows).select(*keys))
+    if large.isEmpty():
+        return in_one_task(rows)
+    return in_one_task(attach(rows, large, keys, "left_anti")).unionByName(
+        across_tasks(attach(rows, large, keys, "left_semi"))
+    )

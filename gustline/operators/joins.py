@@ -1,0 +1,22 @@
+"""The many-to-one join that takes the place of per-key windows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each row to the one row of ``lookup`` with the same keys; null equals null.
+
+    A window sends all rows of a key to one task. Aggregating and joining back does not: Spark
+    broadcasts the lookup if it measures small enough, and otherwise splits the partitions of hot
+    keys among tasks. It only splits them when both sides come straight from a shuffle, which a
+    plain join to an aggregate on the same keys does not give. The null-safe comparison does, so
+    use this function even where keys cannot be null.
+    """
+    if not keys:
+        raise ValueError("attach needs at least one key")
+    hidden = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in hidden.items()]
+    return rows.join(lookup.withColumnsRenamed(hidden), same_keys, how).drop(*hidden.values())

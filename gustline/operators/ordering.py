@@ -1,0 +1,265 @@
+"""Running totals, neighbours, runs and row numbers for keys of any size.
+
+One turbine can hold a large share of all rows, so a window partitioned by key alone would sort it
+in one task. Here the rows are range-partitioned on the keys *and* the order columns, which cuts
+them into slices of even size wherever the data happens to be dense. Ordinary windows run inside
+each slice, and a second window, over one row per key and slice, carries results across the cuts.
+
+The keys and order columns together must identify a row: pre-aggregate or add a tie-breaker.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from gustline.functions.columns import ColumnOrName, as_column, holds, or_zero
+from gustline.functions.statistics import merge_moments, moments
+from gustline.operators.joins import attach
+from gustline.sources.scratch import materialize
+
+_SLICE = "_slice"
+
+_Fold = Callable[[Column, WindowSpec], Column]
+_Frame = Callable[[Sequence[str], Sequence[str]], WindowSpec]
+
+
+def _in_order(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return _in_order(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # Spark recomputes a shrinking frame for every row, so walk backwards with a growing one.
+    return _earlier_rows(keys, [F.desc(column) for column in order])
+
+
+def _all_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return _in_order(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function in a form that can be evaluated slice by slice.
+
+    Attributes:
+        value: The input, from one row.
+        frame: Which rows of a slice, and likewise which slices of a key, are looked at.
+        within: The result over the rows in the frame.
+        summary: What all rows of a slice hand to other slices.
+        across: The result over the summaries in the frame.
+        combine: The final result, from ``within`` and ``across``; either may be null.
+    """
+
+    value: ColumnOrName
+    frame: _Frame
+    within: _Fold
+    summary: _Fold
+    across: _Fold
+    combine: Callable[[Column, Column], Column]
+
+
+def _sum(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window)
+
+
+def _first(value: Column, window: WindowSpec) -> Column:
+    return F.first(value, ignorenulls=True).over(window)
+
+
+def _last(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window)
+
+
+def _lead(value: Column, window: WindowSpec) -> Column:
+    return F.lead(value).over(window)
+
+
+def _moments(value: Column, window: WindowSpec) -> Column:
+    count, average, variance, low, high = (
+        aggregate(value).over(window) for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)
+    )
+    return moments(count, average, variance * count, low, high)
+
+
+def _pooled_moments(part: Column, window: WindowSpec) -> Column:
+    # Measuring from the mean of the first part keeps large sums from cancelling each other.
+    origin = F.coalesce(_first(part["mean"], window), part["mean"])
+    offset = part["mean"] - origin
+    count = _sum(part["count"], window)
+    shift = _sum(part["count"] * offset, window) / count
+    squares = _sum(part["scatter"] + part["count"] * offset * offset, window)
+    return moments(
+        count,
+        origin + shift,
+        squares - count * shift * shift,
+        F.min(part["low"]).over(window),
+        F.max(part["high"]).over(window),
+    )
+
+
+def sum_before(value: ColumnOrName) -> Scan:
+    """The sum over the key's earlier rows, 0 if there are none."""
+    return Scan(value, _earlier_rows, _sum, _sum, _sum, lambda a, b: or_zero(a) + or_zero(b))
+
+
+def sum_of_key(value: ColumnOrName) -> Scan:
+    """The sum over all rows of the key."""
+    return Scan(value, _all_rows, _sum, _sum, _sum, lambda own, whole: F.coalesce(whole, own))
+
+
+def last_before(value: ColumnOrName) -> Scan:
+    """The last non-null value among the key's earlier rows."""
+    return Scan(value, _earlier_rows, _last, _last, _last, F.coalesce)
+
+
+def next_value(value: ColumnOrName) -> Scan:
+    """The value, which must never be null, in the key's next row."""
+    return Scan(value, _in_order, _lead, _first, _lead, F.coalesce)
+
+
+def moments_before(value: ColumnOrName) -> Scan:
+    """The ``moments`` of the non-null values among the key's earlier rows."""
+    return Scan(value, _earlier_rows, _moments, _moments, _pooled_moments, merge_moments)
+
+
+def moments_after(value: ColumnOrName) -> Scan:
+    """The ``moments`` of the non-null values among the key's later rows."""
+    return Scan(value, _later_rows, _moments, _moments, _pooled_moments, merge_moments)
+
+
+def _in_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    sliced = rows.repartitionByRange(*columns).withColumn(_SLICE, F.spark_partition_id())
+    # Hashing slices to tasks would let those of a hot key collide; this keeps one to a task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, _SLICE)
+
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    keep: Column | None = None,
+) -> DataFrame:
+    """Add one column for each scan, taken along ``order`` within ``keys``.
+
+    The slice bounds come from a sample, so the sliced rows are materialized before they are used
+    twice. The result is therefore cheap to read more than once.
+
+    Args:
+        keep: Which rows to return, if some are only there to feed the scans.
+    """
+    in_slice = [_SLICE, *keys]
+    local = {
+        "_head": F.row_number().over(_in_order(in_slice, order)) == 1,
+        "_keep": F.lit(True) if keep is None else keep,
+    }
+    for name, spec in scans.items():
+        value = as_column(spec.value)
+        local[f"_within_{name}"] = spec.within(value, spec.frame(in_slice, order))
+        local[f"_summary_{name}"] = spec.summary(value, _all_rows(in_slice, order))
+    sliced = materialize(
+        _in_slices(rows, [*keys, *order]).withColumns(local).where("_keep or _head")
+    )
+
+    across = {
+        f"_across_{name}": spec.across(F.col(f"_summary_{name}"), spec.frame(keys, [_SLICE]))
+        for name, spec in scans.items()
+    }
+    # Each cut divides at most one key, so this has at most two rows per shuffle partition.
+    carried = (
+        sliced.where("_head")
+        .withColumns({**across, "_slices": F.count("*").over(_all_rows(keys, [_SLICE]))})
+        .where(F.col("_slices") > 1)
+        .select(*in_slice, *across)
+    )
+    results = [
+        spec.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name)
+        for name, spec in scans.items()
+    ]
+    joined = attach(sliced.where("_keep"), F.broadcast(carried), in_slice)
+    return joined.select(*rows.columns, *results)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number all rows consecutively in ascending order, with a single shuffle."""
+    placed = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    sizes = placed.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    earlier = or_zero(F.sum("rows").over(_earlier_rows([], [_SLICE])))
+    # One row per shuffle partition.
+    shifts = sizes.select(_SLICE, (earlier - F.col("first")).alias("_shift"))
+    return placed.join(F.broadcast(shifts), _SLICE).select(
+        (F.col("_place") + F.col("_shift") + start).alias(name), *rows.columns
+    )
+
+
+def collapse_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    continues: Callable[[Column, Column], Column],
+    min_rows: int = 1,
+    totals: Mapping[str, tuple[Callable[[str], Column], str]] | None = None,
+) -> DataFrame:
+    """One row per longest stretch of neighbours in which each row continues the one before.
+
+    The result has the keys, the run's ``first`` and ``last`` rows as structs, its number of
+    ``rows`` and the totals.
+
+    Args:
+        continues: Whether the second of two neighbouring rows, given as structs, extends the run.
+        min_rows: Shorter runs are not reported.
+        totals: For each further result column, ``F.sum``, ``F.min`` or ``F.max`` and its input.
+    """
+    totals = {
+        "first": (F.min, "_row"),
+        "last": (F.max, "_row"),
+        "rows": (F.sum, "_one"),
+        **(totals or {}),
+    }
+    payload = [column for column in rows.columns if column not in (*keys, *order)]
+
+    in_slice = _in_order([_SLICE, *keys], order)
+    opens = ~holds(continues(F.col("_previous"), F.col("_row")))
+    pieces = (
+        _in_slices(rows, [*keys, *order])
+        .withColumns({"_row": F.struct(*order, *payload), "_one": F.lit(1)})
+        .withColumns(
+            {
+                "_previous": F.lag("_row").over(in_slice),
+                "_at_end": F.lead("_one").over(in_slice).isNull(),
+            }
+        )
+        .withColumn("_piece", F.count_if(opens).over(in_slice))
+        .groupBy(_SLICE, *keys, "_piece")
+        .agg(
+            F.bool_or("_at_end").alias("_at_end"),
+            *(fold(column).alias(name) for name, (fold, column) in totals.items()),
+        )
+    )
+
+    # Only a key's first and last piece in a slice can go on in another slice. Those meet in one
+    # lane per key; the others are finished runs and stay in the lane of their own slice.
+    at_start = F.col("_piece") == 1
+    at_edge = at_start | F.col("_at_end")
+    in_lane = _in_order([*keys, "_lane"], [_SLICE, "_piece"])
+    goes_on = at_start & holds(continues(F.col("_previous"), F.col("first")))
+    return (
+        pieces.where(at_edge | (F.col("rows") >= min_rows))
+        .withColumn("_lane", F.when(~at_edge, F.col(_SLICE)))
+        .withColumn("_previous", F.lag("last").over(in_lane))
+        .withColumn("_run", F.count_if(~goes_on).over(in_lane))
+        .groupBy(*keys, "_lane", "_run")
+        .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
+        .where(F.col("rows") >= min_rows)
+        .select(*keys, *totals)
+    )

@@ -1,0 +1,138 @@
+"""Exact quantiles that never gather the values in one place.
+
+The quantile ``p`` of ``n`` values is the value at ascending rank ``ceil(p * n)``: always a value
+from the data, never interpolated. Spark's own exact aggregates hold every distinct value of a group
+in one task, which fails for a whole fleet or one very busy turbine.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gustline.functions.measures import is_number
+from gustline.operators.ordering import scan, sum_before, sum_of_key
+
+HISTOGRAM_BINS = 2**14
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+
+_Span = tuple[float, float]
+_EVERYTHING = (-math.inf, math.inf)
+
+
+@dataclass(frozen=True)
+class _Target:
+    """A value that is known to have this rank among the values within the span."""
+
+    span: _Span
+    rank: int
+
+    @property
+    def found(self) -> bool:
+        return self.span[0] == self.span[1]
+
+
+@dataclass(frozen=True)
+class _Histogram:
+    """The count, lowest and highest value of each occupied bin, in ascending order."""
+
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def narrow(self, target: _Target) -> _Target:
+        if target.found:
+            return target
+        through = np.cumsum(np.where(self.lows >= target.span[0], self.counts, 0))
+        at = int(np.searchsorted(through, target.rank))
+        below = int(through[at] - self.counts[at])
+        return _Target((float(self.lows[at]), float(self.highs[at])), target.rank - below)
+
+
+def _bin(value: Column, span: _Span, bins: int) -> Column:
+    """A bin number that never falls as the value rises. Both ends get a bin of their own."""
+    low, high = span
+    half_width = high / 2 - low / 2
+    if 0 < half_width < math.inf:
+        inner = F.floor((value / 2 - low / 2) / half_width * bins)
+    else:
+        inner = F.lit(0)
+    return F.when(value <= low, -1).when(value >= high, bins + 1).otherwise(inner)
+
+
+def _histogram(values: DataFrame, grids: Mapping[_Span, _Span], bins: int) -> _Histogram:
+    """Count the values of each span on a grid laid over the range that ``grids`` gives for it."""
+    value = F.col("value")
+    cells = [
+        F.when(value.between(*span), index * (bins + 3) + _bin(value, grid, bins))
+        for index, (span, grid) in enumerate(grids.items())
+    ]
+    table = (
+        values.withColumn("cell", F.coalesce(*cells))
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell")
+        .agg(F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .toArrow()
+        .sort_by("low")
+    )
+    return _Histogram(*(table[name].to_numpy() for name in ("count", "low", "high")))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    column: str,
+    fractions: Sequence[float],
+    likely_range: tuple[float, float] = _EVERYTHING,
+    bins: int = HISTOGRAM_BINS,
+) -> list[float] | None:
+    """Quantiles of a whole column, skipping null and NaN; ``None`` if no value is left.
+
+    Each pass scans the column into a histogram of fixed size, and the next pass looks only inside
+    the bins that hold the wanted ranks, until each holds one value. Nothing is sorted, and only
+    bin counts are shuffled and collected.
+
+    Args:
+        likely_range: Where most values lie. A good guess saves a pass; a bad one is harmless.
+    """
+    values = rows.where(is_number(column)).select(F.col(column).cast("double").alias("value"))
+    histogram = _histogram(values, {_EVERYTHING: likely_range}, bins)
+    count = int(histogram.counts.sum())
+    if count == 0:
+        return None
+    ranks = [max(1, math.ceil(Fraction(str(fraction)) * count)) for fraction in fractions]
+    targets = [histogram.narrow(_Target(_EVERYTHING, rank)) for rank in ranks]
+    while grids := {target.span: target.span for target in targets if not target.found}:
+        histogram = _histogram(values, grids, bins)
+        targets = [histogram.narrow(target) for target in targets]
+    return [target.span[0] for target in targets]
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """One row per group and distinct value, with its place in the group's distribution.
+
+    ``copies`` counts the rows with that value, ``below`` those with a smaller one and ``total`` all
+    rows of the group.
+    """
+    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    places = {"below": sum_before("copies"), "total": sum_of_key("copies")}
+    return scan(counts, keys, [column], places)
+
+
+def ranked_quantile(column: str, fraction: float) -> Column:
+    """Aggregate over ``value_ranks``: the value at that fraction of the group."""
+    share = Fraction(str(fraction))
+    through = F.col("below") + F.col("copies")
+    reached = through * share.denominator >= F.col("total") * share.numerator
+    return F.min(F.when(reached, F.col(column)))
+
+
+def group_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """One row per group with the named quantiles of a column that holds no null or NaN."""
+    quantiles = [ranked_quantile(column, p).alias(name) for name, p in fractions.items()]
+    return value_ranks(rows, keys, column).groupBy(*keys).agg(*quantiles)

@@ -1,0 +1,42 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through Hadoop's file system layer, so they work wherever Spark itself can write.
+"""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and its folders, unless it is there."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, location = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return len(file_system.globStatus(location) or ())

@@ -1,0 +1,78 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+What is written there survives the loss of any executor. Every folder gets a fresh random name, and
+only folders made here, by this application, are ever removed.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gustline.sources import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make an empty folder that lasts until the application or the enclosing scope ends."""
+    folder = files.qualified(spark, f"{shared_root(spark)}/gustline-{uuid.uuid4().hex}")
+    file_system, location = files.hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    made = _scope.get()
+    if made is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends.
+
+    Jobs use this once their results are stored, so that a long-lived application does not fill
+    the shared folder. No DataFrame materialized inside may be used afterwards.
+    """
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            file_system, location = files.hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them as read back from scratch space.
+
+    This cuts the lineage like ``checkpoint()``, but in Parquet: later passes read only the columns
+    they use, and Spark knows the true size when it picks a join strategy.
+
+    Args:
+        spark: The session that reads the rows back, if not their own. A micro-batch belongs to
+            its stream's session, in which adaptive execution may be off.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
