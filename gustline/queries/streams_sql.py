@@ -104,3 +104,11 @@ numbered AS (
 SELECT turbine_id, min(instant) AS session_start, max(instant) AS session_end, count(*) AS readings
 FROM numbered GROUP BY turbine_id, session
 """
+
+STREAM_MODEL_SCORING = f"""
+SELECT turbine_id, {DATE_KEY} AS date_key, count(*) AS readings,
+    avg(power_output) AS avg_power_output, avg({PREDICTED_POWER}) AS avg_predicted_power,
+    {RMSE} AS rmse
+FROM turbine_readings, {FLEET_FIT} WHERE turbine_id IS NOT NULL AND {ALL_IN_RANGE}
+GROUP BY 1, 2 HAVING date_key IS NOT NULL
+"""
