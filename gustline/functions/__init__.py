@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark functions and none runs a job."""
+"""Column expressions. All are built from Spark's own functions and none runs a job.
+
+Most take column names and are written as one SQL expression: every operator on a ``Column`` is a
+dozen calls into the JVM, which adds up to seconds in a job that builds many plans.
+"""

@@ -5,13 +5,11 @@ depends on the session's time zone or ANSI mode. Unreadable text gives null.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import ColumnOrName, as_column
-
 _DAY_SHAPE = r"^\s*(?!0000)\d{4}(?:-\d\d?-\d\d?[ T]|(?:-\d\d?){0,2}\s*\z)"
 _TIME_SHAPE = (
     r"^\s*((?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
@@ -20,56 +18,63 @@ _TIME_SHAPE = (
 _DATE_KEY_SHAPE = r"^(?!0000)\d{8}\z"
 
 
-def day_of(timestamp: ColumnOrName = "timestamp") -> Column:
+def day_of(text: str = "timestamp") -> Column:
     """The date that the text starts with; a bare year or month stands for its first day."""
-    text = as_column(timestamp)
-    return F.when(text.rlike(_DAY_SHAPE), text.try_cast("date"))
+    return F.expr(f"if({text} rlike r'{_DAY_SHAPE}', try_cast({text} as date), null)")
 
 
-def time_of(timestamp: ColumnOrName = "timestamp") -> Column:
+def time_of(text: str = "timestamp") -> Column:
     """The wall-clock time of a text that gives a full date and time down to the second."""
-    wall_clock = F.regexp_extract(timestamp, _TIME_SHAPE, 1)
-    return F.nullif(wall_clock, F.lit("")).try_cast("timestamp_ntz")
+    # The cast passes over an offset by itself, unless it is one that no time zone has.
+    as_written = f"try_cast({text} as timestamp_ntz)"
+    without_offset = f"try_cast(regexp_extract({text}, r'{_TIME_SHAPE}') as timestamp_ntz)"
+    return F.expr(
+        f"if({text} rlike r'{_TIME_SHAPE}', coalesce({as_written}, {without_offset}), null)"
+    )
 
 
-def date_key(day: ColumnOrName) -> Column:
+def date_key(day: Column) -> Column:
     """A date as ``yyyyMMdd`` text."""
-    return F.replace(as_column(day).cast("string"), F.lit("-"))
+    return F.replace(day.cast("string"), F.lit("-"))
 
 
-def day_from_key(key: ColumnOrName = "date_key") -> Column:
+def day_from_key(key: str = "date_key") -> Column:
     """The date that a ``yyyyMMdd`` key names, or null if it names none."""
-    text = as_column(key)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_DATE_KEY_SHAPE), dashed.try_cast("date"))
+    dashed = f"concat_ws('-', substr({key}, 1, 4), substr({key}, 5, 2), substr({key}, 7, 2))"
+    return F.expr(f"if({key} rlike r'{_DATE_KEY_SHAPE}', try_cast({dashed} as date), null)")
 
 
-def midnight(time: ColumnOrName) -> Column:
+def midnight(time: str) -> Column:
     """The start of a time's day."""
-    return as_column(time).cast("date").cast("timestamp_ntz")
+    return F.expr(f"cast(date({time}) as timestamp_ntz)")
 
 
-def hour_start(time: ColumnOrName) -> Column:
-    """The start of a time's clock hour."""
-    return midnight(time) + F.make_dt_interval(hours=F.hour(time))
+def period_number(time: str, minutes: int) -> Column:
+    """Which period of that many minutes, counted from 1970, a time falls in."""
+    minute = f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})"
+    return F.expr(f"floor(({minute}) / {minutes})")
 
 
-def period_number(time: ColumnOrName, minutes: int) -> Column:
-    """Which period of that many minutes, counted from 1970, a time falls in."""
-    days = F.unix_date(as_column(time).cast("date")).cast("bigint")
-    return F.floor((days * 1440 + F.hour(time) * 60 + F.minute(time)) / minutes)
+def period_start(number: str, minutes: int) -> Column:
+    """The time at which the period with that ``period_number`` begins."""
+    return F.expr(f"timestamp_ntz'1970-01-01' + ({number}) * interval {minutes} minutes")
 
 
-def seconds(span: ColumnOrName) -> Column:
+def seconds(span: str) -> Column:
     """The length of a span between two times, with fractions."""
-    return as_column(span).cast("decimal(18, 6)").cast("double")
+    return F.expr(f"double(cast({span} as decimal(18, 6)))")
+
+
+def sql_interval(span: timedelta) -> str:
+    """SQL for a span of time."""
+    return f"interval {span // timedelta(microseconds=1)} microseconds"
 
 
-def on_days(day: ColumnOrName, days: Collection[date | None]) -> Column:
-    """True where the date is among ``days``, in a form that prunes partitions.
+def on_days(day: str, days: Collection[date | None]) -> Column:
+    """True where a date column is among ``days``, in a form that prunes partitions.
 
     ``None`` among the days matches a null date.
     """
-    column = as_column(day)
-    listed = column.isin([F.lit(d.isoformat()).cast("date") for d in days if d is not None])
-    return listed | column.isNull() if None in days else listed
+    listed = ", ".join(f"date'{value}'" for value in sorted(filter(None, days)))
+    among = f"{day} in ({listed})" if listed else "false"
+    return F.expr(f"{among} or {day} is null" if None in days else among)

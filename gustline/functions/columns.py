@@ -1,48 +1,40 @@
 """Small building blocks for other expressions."""
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds, and so everywhere if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def named(**expressions: Column | str) -> list[Column]:
+    """One column for each keyword, from the column or the SQL expression given for it."""
+    return [
+        F.expr(f"{value} as `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+def sql_double(value: float) -> str:
+    """SQL for exactly this double, also if it is infinite or NaN."""
+    return f"double('{float(value)!r}')"
 
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return F.expr(" and ".join(f"{column} is not null" for column in columns))
 
 
-def how_many(conditions: Iterable[Column]) -> Column:
-    """The number of conditions that hold in a row."""
-    return reduce(operator.add, (holds(condition).cast("int") for condition in conditions))
+def any_null(*columns: str) -> Column:
+    """True where at least one of the columns is null."""
+    return F.expr(" or ".join(f"{column} is null" for column in columns))
 
 
-def holds(condition: Column) -> Column:
-    """The condition with null read as false, so that it can be negated or stored."""
-    return F.coalesce(condition, F.lit(False))
+def null_count(*columns: str) -> Column:
+    """How many of the columns are null in a row."""
+    return F.expr(" + ".join(f"int({column} is null)" for column in columns))
 
 
-def or_zero(number: ColumnOrName) -> Column:
-    """The number with null read as zero."""
-    return F.coalesce(number, F.lit(0))
+def holds(condition: Column) -> Column:
+    """The condition with null read as false, so that it can be negated or stored."""
+    return F.ifnull(condition, F.lit(False))
 
 
 def computed_once(expression: Column) -> Column:

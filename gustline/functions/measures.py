@@ -1,52 +1,55 @@
 """Tests and bins for wind speed, wind direction and power."""
 
-import math
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import ColumnOrName, all_of, as_column
-from gustline.schema import MEASURES
+from gustline.functions.columns import sql_double
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 
 SPEED_BIN_WIDTH = 0.5
 
 
-def is_number(measure: ColumnOrName) -> Column:
-    """True unless the value is null or NaN; infinities count as numbers."""
-    return as_column(measure).isNotNull() & ~F.isnan(measure)
+def sql_between(measure: str, low: float, high: float) -> str:
+    """SQL that is true from ``low`` to ``high`` inclusive, and false for null and NaN."""
+    bounds = f"{measure} >= {sql_double(low)} and {measure} <= {sql_double(high)}"
+    return f"({measure} is not null and {bounds})"
+
+
+def is_number(*measures: str) -> Column:
+    """True unless one of the values is null or NaN; infinities count as numbers."""
+    return F.expr(" and ".join(f"{m} is not null and not isnan({m})" for m in measures))
 
 
-def is_finite(measure: ColumnOrName) -> Column:
-    """True unless the value is null, NaN or infinite."""
-    return as_column(measure).isNotNull() & (F.abs(measure) < math.inf)
+def is_finite(*measures: str) -> Column:
+    """True unless one of the values is null, NaN or infinite."""
+    return F.expr(" and ".join(f"{m} is not null and abs({m}) < double('inf')" for m in measures))
 
 
-def in_range(measure: str, ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
-    """True if the value is within its plausible range; false for null and NaN."""
-    return F.col(measure).isNotNull() & F.col(measure).between(*ranges[measure])
+def in_range(*measures: str, ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
+    """True if each of the measures is within its plausible range; false for null and NaN."""
+    return F.expr(" and ".join(sql_between(m, *ranges[m]) for m in measures))
 
 
-def all_in_range(measures: Iterable[str] = MEASURES, ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
-    """True if each of the measures is within its plausible range."""
-    return all_of(in_range(measure, ranges) for measure in measures)
+def if_in_range(measure: str, ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
+    """The measure if it is within its plausible range, or else null."""
+    return F.expr(f"if({sql_between(measure, *ranges[measure])}, {measure}, null)")
 
 
-def speed_bin(width: float | Column = SPEED_BIN_WIDTH, speed: str = "wind_speed") -> Column:
+def speed_bin(width: float = SPEED_BIN_WIDTH, speed: str = "wind_speed") -> Column:
     """Wind speed rounded down to a multiple of ``width``."""
-    steps = F.col(speed) / width
-    # floor() gives a 64-bit integer; doubles too large for that are whole already.
-    return F.when(F.abs(steps) < 2.0**53, F.floor(steps).cast("double")).otherwise(steps) * width
+    step = sql_double(width)
+    # floor() gives a 64-bit integer; doubles too large for that have no fraction left to drop.
+    fits = f"abs({speed}) < {sql_double(width * 2**53)}"
+    return F.expr(f"if({fits}, floor({speed} / {step}) * {step}, {speed})")
 
 
 def compass_sector(sectors: int, direction: str = "wind_direction") -> Column:
     """Which of that many equal sectors a direction is in; sector 0 is centred on north."""
-    half_sectors = F.floor(F.pmod(F.col(direction), F.lit(360.0)) / (180 / sectors))
-    return (F.floor((half_sectors + 1) / 2) % sectors).cast("int")
+    half_sectors = f"floor(pmod({direction}, 360) / {sql_double(180 / sectors)})"
+    return F.expr(f"int((({half_sectors} + 1) div 2) % {sectors})")
 
 
-def mean_direction(direction: ColumnOrName) -> Column:
+def mean_direction(direction: str = "wind_direction") -> Column:
     """Aggregate: the direction of the mean unit vector, or null if the directions cancel out."""
-    east, north = F.avg(F.sin(F.radians(direction))), F.avg(F.cos(F.radians(direction)))
-    return F.when(F.hypot(east, north) >= 1e-9, (F.degrees(F.atan2(east, north)) + 360) % 360)
+    vector = f"avg(sin(radians({direction}))), avg(cos(radians({direction})))"
+    return F.expr(f"if(hypot({vector}) >= 1e-9, (degrees(atan2({vector})) + 360) % 360, null)")

@@ -5,39 +5,39 @@ deviation is zero, and a two-sigma test would then flag every one. The aggregate
 constant group by its minimum and maximum instead.
 """
 
+from collections.abc import Sequence
 from typing import TypeVar
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import ColumnOrName, as_column
+from gustline.functions.columns import sql_double
 
 Number = TypeVar("Number", float, Column)
 
 
-def _over(window: WindowSpec | None, *aggregates: Column) -> list[Column]:
-    return [aggregate.over(window) if window else aggregate for aggregate in aggregates]
+def _aggregates(value: str, over: Sequence[str], *functions: str) -> list[str]:
+    window = f" over (partition by {', '.join(over)})" if over else ""
+    return [f"{function}({value}){window}" for function in functions]
 
 
-def mean(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
-    """Aggregate: the mean, which for equal values is exactly that value."""
-    low, high, average = _over(window, F.min(value), F.max(value), F.avg(value))
-    return F.when(low == high, low).otherwise(average)
+def mean(value: str, over: Sequence[str] = ()) -> Column:
+    """Aggregate, or window function ``over`` keys: the mean; for equal values exactly that value."""
+    low, high, average = _aggregates(value, over, "min", "max", "avg")
+    return F.expr(f"if({low} = {high}, {low}, {average})")
 
 
-def stddev(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
-    """Aggregate: the sample standard deviation; null for one value, exactly 0 for equal ones."""
-    low, high, deviation = _over(window, F.min(value), F.max(value), F.stddev_samp(value))
-    return F.when((low == high) & deviation.isNotNull(), 0.0).otherwise(deviation)
+def stddev(value: str, over: Sequence[str] = ()) -> Column:
+    """Like ``mean``: the sample standard deviation; null for one value, 0 for equal ones."""
+    low, high, deviation = _aggregates(value, over, "min", "max", "stddev_samp")
+    return F.expr(f"if({low} = {high} and {deviation} is not null, 0, {deviation})")
 
 
-def beyond_sigmas(
-    value: ColumnOrName, centre: ColumnOrName, deviation: ColumnOrName, sigmas: float
-) -> Column:
+def beyond_sigmas(value: str, centre: str, deviation: str, sigmas: float) -> Column:
     """True if the value is strictly more than ``sigmas`` non-zero deviations from the centre."""
-    value, centre, deviation = as_column(value), as_column(centre), as_column(deviation)
-    reach = F.when(deviation > 0, sigmas * deviation)
-    return (value > centre + reach) | (value < centre - reach)
+    reach = f"{sql_double(sigmas)} * {deviation}"
+    outside = f"{value} > {centre} + {reach} or {value} < {centre} - {reach}"
+    return F.expr(f"{deviation} > 0 and not isnan({deviation}) and ({outside})")
 
 
 def quartile_fences(q1: Number, q3: Number, width: float) -> tuple[Number, Number]:
@@ -46,25 +46,23 @@ def quartile_fences(q1: Number, q3: Number, width: float) -> tuple[Number, Numbe
     return q1 - reach, q3 + reach
 
 
-def moments(count: Column, average: Column, scatter: Column, low: Column, high: Column) -> Column:
-    """A mergeable summary of a set of values, or null for an empty set.
+def sql_moments(count: str, average: str, scatter: str, low: str, high: str) -> str:
+    """SQL for a mergeable summary of a set of values, which is null for an empty set.
 
     ``scatter`` is the sum of squared deviations from the mean.
     """
-    fields = {"count": count, "mean": average, "scatter": scatter, "low": low, "high": high}
-    return F.when(count > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
+    fields = f"{count} as count, {average} as mean, {scatter} as scatter"
+    return f"if({count} > 0, struct({fields}, {low} as low, {high} as high), null)"
 
 
-def merge_moments(left: Column, right: Column) -> Column:
-    """The summary of two sets together (the pairwise update of Chan, Golub and LeVeque)."""
-    count = left["count"] + right["count"]
-    shift = right["mean"] - left["mean"]
-    right_share = right["count"] / count
-    both = moments(
+def sql_merged_moments(a: str, b: str) -> str:
+    """SQL for the summary of two sets together (the update of Chan, Golub and LeVeque)."""
+    count, shift = f"({a}.count + {b}.count)", f"({b}.mean - {a}.mean)"
+    both = sql_moments(
         count,
-        left["mean"] + shift * right_share,
-        left["scatter"] + right["scatter"] + shift * shift * left["count"] * right_share,
-        F.least(left["low"], right["low"]),
-        F.greatest(left["high"], right["high"]),
+        f"{a}.mean + {shift} * {b}.count / {count}",
+        f"{a}.scatter + {b}.scatter + {shift} * {shift} * {a}.count * {b}.count / {count}",
+        f"least({a}.low, {b}.low)",
+        f"greatest({a}.high, {b}.high)",
     )
-    return F.coalesce(both, left, right)
+    return f"coalesce({both}, {a}, {b})"

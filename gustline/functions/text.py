@@ -3,30 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import ColumnOrName
 from gustline.schema import UNKNOWN
 
 _CAPACITY = r"(?i)^(\d+(?:\.\d+)?)([km])w\z"
 
 
-def tidy(text: ColumnOrName) -> Column:
+def tidy(text: str) -> Column:
     """The text without surrounding spaces, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim({text}), '')")
 
 
-def or_unknown(*texts: ColumnOrName) -> Column:
-    """The first of the texts that is not null, or ``unknown``."""
-    return F.coalesce(*texts, F.lit(UNKNOWN))
+def or_unknown(*texts: str) -> Column:
+    """The first of the texts that is neither null nor blank, trimmed, or else ``unknown``."""
+    tidied = ", ".join(f"nullif(trim({text}), '')" for text in texts)
+    return F.expr(f"coalesce({tidied}, '{UNKNOWN}')")
 
 
-def group_label(text: ColumnOrName) -> Column:
+def group_label(text: str) -> Column:
     """One label for all spellings that differ only in case and padding."""
-    return or_unknown(F.lower(tidy(text)))
+    return F.lower(or_unknown(text))
 
 
-def capacity_kw(capacity: ColumnOrName = "capacity") -> Column:
+def capacity_kw(capacity: str = "capacity") -> Column:
     """Kilowatts from text such as ``2300 kW`` or ``2.3MW``; null for anything else."""
-    compact = F.replace(capacity, F.lit(" "))
-    amount = F.regexp_extract(compact, _CAPACITY, 1).try_cast("double")
-    megawatts = F.regexp_extract(compact, _CAPACITY, 2).isin("m", "M")
-    return F.when(megawatts, amount * 1000).otherwise(amount)
+    amount, unit = (
+        f"regexp_extract(replace({capacity}, ' '), r'{_CAPACITY}', {group})" for group in (1, 2)
+    )
+    return F.expr(f"try_cast({amount} as double) * if({unit} in ('m', 'M'), 1000, 1)")

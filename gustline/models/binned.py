@@ -3,26 +3,25 @@
 The coarse bins are those of the measured power curve. A candidate setting divides each into finer
 cells of speed and direction, and draws a cell's mean towards that of its bin, the more so the
 fewer rows the cell has. Counts and sums per finest cell and fold are all that fitting and
-validating any candidate need, so the training rows are scanned once.
+validating any candidate need, so the training rows are scanned once. Every window here stays within
+one speed bin, which has a fixed number of cells and folds.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from gustline.functions.columns import named, sql_double
 from gustline.functions.measures import SPEED_BIN_WIDTH, speed_bin
 from gustline.models.examples import training
-from gustline.operators.joins import attach
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
 
 FINEST_SPEED_CELLS = 4
 FINEST_SECTORS = 12
 
-_CELL = ("speed_bin", "speed_cell", "sector")
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -47,82 +46,69 @@ CANDIDATES = tuple(Grid(*setting) for setting in product((1, 2, 4), (1, 4, 12),
 
 
 def _with_finest_cell(rows: DataFrame) -> DataFrame:
-    within_bin = (F.col("wind_speed") - speed_bin()) / SPEED_BIN_WIDTH
-    turn = F.pmod(F.col("wind_direction"), F.lit(360.0)) / 360
-    return rows.withColumns(
-        {
-            "speed_bin": speed_bin(),
-            "speed_cell": F.floor(within_bin * FINEST_SPEED_CELLS),
-            "sector": F.floor(turn * FINEST_SECTORS),
-        }
-    )
-
-
-def _coarsen(rows: DataFrame, speed_cells: int | Column, sectors: int | Column) -> DataFrame:
-    return rows.withColumns(
-        {
-            "speed_cell": F.floor(F.col("speed_cell") * speed_cells / FINEST_SPEED_CELLS),
-            "sector": F.floor(F.col("sector") * sectors / FINEST_SECTORS),
-        }
+    return rows.withColumn("speed_bin", speed_bin()).selectExpr(
+        "*",
+        f"floor((wind_speed - speed_bin) / {SPEED_BIN_WIDTH} * {FINEST_SPEED_CELLS}) as speed_cell",
+        f"floor(pmod(wind_direction, 360) / 360 * {FINEST_SECTORS}) % {FINEST_SECTORS} as sector",
     )
 
 
-def _total(column: str, *keys: str) -> Column:
-    # The keys always include the speed bin, which has a fixed number of cells and folds.
-    return F.sum(column).over(Window.partitionBy(*keys))
+def _sql_cell(speed_cells: int | str, sectors: int | str) -> str:
+    """The number, within its bin, of the cell of a coarser grid that a finest cell lies in."""
+    speed_cell = f"(speed_cell * {speed_cells} div {FINEST_SPEED_CELLS})"
+    return f"{speed_cell} * {sectors} + (sector * {sectors} div {FINEST_SECTORS})"
 
 
 @dataclass(frozen=True)
 class BinnedPowerModel:
-    """The chosen grid with its estimates per cell, per bin and overall."""
+    """The chosen grid, each bin's ``bin_power`` and map of ``cell_powers``, and the overall mean."""
 
     grid: Grid
-    cells: DataFrame
+    bins: DataFrame
     overall_power: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_power``, from the finest estimate that training had rows for."""
-        placed = _coarsen(_with_finest_cell(rows), self.grid.speed_cells, self.grid.sectors)
-        within_bin = F.col("speed_cell") * (FINEST_SECTORS + 1) + F.col("sector")
-        bins = self.cells.groupBy("speed_bin").agg(
-            F.max("bin_power").alias("bin_power"),
-            F.map_from_entries(F.collect_list(F.struct(within_bin, "cell_power"))).alias("cells"),
-        )
-        estimate = F.coalesce(
-            F.try_element_at("cells", within_bin), "bin_power", F.lit(self.overall_power)
-        )
-        return attach(placed, bins, ["speed_bin"]).select(
-            *rows.columns, estimate.alias("predicted_power")
+        cell = _sql_cell(self.grid.speed_cells, self.grid.sectors)
+        estimates = f"cell_powers[{cell}], bin_power, {sql_double(self.overall_power)}"
+        return attach(_with_finest_cell(rows), self.bins, ["speed_bin"]).selectExpr(
+            *rows.columns, f"coalesce({estimates}) as predicted_power"
         )
 
 
-def _validation_errors(
-    sums: DataFrame, candidates: Sequence[Grid], overall_power: float
-) -> dict[Grid, float]:
-    """Each candidate's squared error when every fold is predicted from the other folds."""
-    grids = F.array(
-        *(F.struct(*(F.lit(v).alias(k) for k, v in vars(grid).items())) for grid in candidates)
+def _validation_errors(sums: DataFrame, candidates: Sequence[Grid]) -> dict[Grid, float]:
+    """Each candidate's squared error when every fold is predicted from the other folds.
+
+    Parts of the error that are the same for all candidates are left out: the sum of the squared
+    powers themselves, and the rows of bins that no other fold has.
+    """
+    grids = ", ".join(
+        f"struct({grid.speed_cells} speed_cells, {grid.sectors} sectors, {grid.prior_rows} prior)"
+        for grid in candidates
     )
-    tried = _coarsen(
-        sums.withColumn("grid", F.explode(grids)), F.col("grid.speed_cells"), F.col("grid.sectors")
+    tried = (
+        sums.selectExpr("*", f"explode(array({grids})) as grid")
+        .groupBy(
+            "grid", "speed_bin", "fold", *named(cell=_sql_cell("grid.speed_cells", "grid.sectors"))
+        )
+        .agg(*named(readings="sum(readings)", power="sum(power)"))
     )
 
-    def from_other_folds(column: str, *keys: str) -> Column:
-        return _total(column, "grid", *keys) - _total(column, "grid", *keys, "fold")
+    def other_folds(column: str, keys: str) -> str:
+        total = f"sum({column}) over (partition by grid, {keys}"
+        return f"({total}) - {total}, fold))"
 
-    bin_power = F.coalesce(
-        F.try_divide(from_other_folds("power", "speed_bin"), from_other_folds("rows", "speed_bin")),
-        F.lit(overall_power),
+    in_bin, in_cell = "speed_bin", "speed_bin, cell"
+    bin_power = f"try_divide({other_folds('power', in_bin)}, {other_folds('readings', in_bin)})"
+    estimate = (
+        f"({other_folds('power', in_cell)} + grid.prior * {bin_power})"
+        f" / ({other_folds('readings', in_cell)} + grid.prior)"
     )
-    prior = F.col("grid.prior_rows")
-    estimate = (from_other_folds("power", *_CELL) + prior * bin_power) / (
-        from_other_folds("rows", *_CELL) + prior
-    )
-    miss = F.col("estimate") - F.col("power") / F.col("rows")
     errors = (
-        tried.withColumn("estimate", estimate)
+        tried.repartition("grid", "speed_bin")
+        .selectExpr("*", f"{estimate} as estimate")
         .groupBy("grid")
-        .agg(F.sum(F.col("scatter") + F.col("rows") * miss * miss))
+        .agg(*named(error="zeroifnull(sum(estimate * (readings * estimate - 2 * power)))"))
     )
     return {Grid(*grid): error for grid, error in errors.collect()}
 
@@ -131,28 +117,24 @@ def fit_binned_model(
     examples: DataFrame, candidates: Sequence[Grid] = CANDIDATES, folds: int = 10
 ) -> BinnedPowerModel:
     """Choose a grid by cross-validation within the training examples, and fit it on all of them."""
+    fold = named(fold=f"pmod(xxhash64(record_sid), {folds})")
     sums = materialize(
         _with_finest_cell(training(examples))
-        .groupBy(*_CELL, F.pmod(F.xxhash64("record_sid"), F.lit(folds)).alias("fold"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("power_output").alias("power"),
-            (F.var_pop("power_output") * F.count("*")).alias("scatter"),
-        )
+        .groupBy("speed_bin", "speed_cell", "sector", *fold)
+        .agg(*named(readings="count(*)", power="sum(power_output)"))
     )
-    overall_power = sums.agg(F.sum("power") / F.sum("rows")).first()[0] or 0.0
-    errors = _validation_errors(sums, candidates, overall_power)
+    errors = _validation_errors(sums, candidates)
     grid = min(candidates, key=lambda candidate: errors.get(candidate, 0.0))
 
-    cells = (
-        _coarsen(sums, grid.speed_cells, grid.sectors)
-        .groupBy(*_CELL)
-        .agg(F.sum("rows").alias("rows"), F.sum("power").alias("power"))
-        .withColumn("bin_power", _total("power", "speed_bin") / _total("rows", "speed_bin"))
-        .withColumn(
-            "cell_power",
-            (F.col("power") + grid.prior_rows * F.col("bin_power"))
-            / (F.col("rows") + grid.prior_rows),
-        )
+    in_bin, prior = "(partition by speed_bin)", grid.prior_rows
+    cell_power = f"(power + {prior} * bin_power) / (readings + {prior})"
+    bins = (
+        sums.repartition("speed_bin")
+        .groupBy("speed_bin", *named(cell=_sql_cell(grid.speed_cells, grid.sectors)))
+        .agg(*named(readings="sum(readings)", power="sum(power)"))
+        .selectExpr("*", f"sum(power) over {in_bin} / sum(readings) over {in_bin} as bin_power")
+        .groupBy("speed_bin", "bin_power")
+        .agg(*named(cell_powers=f"map_from_entries(collect_list(struct(cell, {cell_power})))"))
     )
-    return BinnedPowerModel(grid, materialize(cells), overall_power)
+    overall_power = sums.selectExpr("sum(power) / sum(readings)").first()[0] or 0.0
+    return BinnedPowerModel(grid, materialize(bins), overall_power)

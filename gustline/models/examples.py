@@ -5,45 +5,44 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import holds
+from gustline.functions.columns import sql_double
 from gustline.settings import DEFAULTS, Settings
 
-TRAIN, TEST = "train", "test"
+IN_TRAINING, HELD_OUT = "subset = 'train'", "subset = 'test'"
 
 
 def low_power_label(low_power_kw: float = DEFAULTS.low_power_kw) -> Column:
     """1 if power is strictly below the threshold, else 0, also for null and NaN."""
-    return holds(F.col("power_output") < low_power_kw).cast("int")
+    return F.expr(f"if(power_output < {sql_double(low_power_kw)}, 1, 0)")
 
 
-def is_for_training(
+def subset(
     key: str = "record_sid", share: float = DEFAULTS.train_share, seed: int = DEFAULTS.seed
 ) -> Column:
-    """True for about ``share`` of all keys.
+    """``train`` for about ``share`` of all keys, and ``test`` for the others.
 
     A seeded random split changes with the number of partitions. This one hashes the key, so a row
     keeps its side whatever the file layout and whichever other rows exist.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return digest < format(min(math.ceil(share * 0x10000), 0xFFFF), "04x")
+    limit = min(math.ceil(share * 0x10000), 0xFFFF)
+    return F.expr(f"if(md5(concat('{seed}:', string({key}))) < '{limit:04x}', 'train', 'test')")
 
 
 def as_examples(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each fact's ``label`` and its ``subset``, which is ``train`` or ``test``."""
-    for_training = is_for_training(share=settings.train_share, seed=settings.seed)
+    """Add each fact's ``label`` and its ``subset``."""
     return facts.withColumns(
         {
             "label": low_power_label(settings.low_power_kw),
-            "subset": F.when(for_training, TRAIN).otherwise(TEST),
+            "subset": subset(share=settings.train_share, seed=settings.seed),
         }
     )
 
 
 def training(examples: DataFrame) -> DataFrame:
     """The examples that models are fitted on."""
-    return examples.where(F.col("subset") == TRAIN)
+    return examples.where(IN_TRAINING)
 
 
 def held_out(examples: DataFrame) -> DataFrame:
     """The examples that no fit may see."""
-    return examples.where(F.col("subset") == TEST)
+    return examples.where(HELD_OUT)

@@ -1,95 +1,95 @@
 """The two fleet-wide models: linear for power, logistic for whether power is low.
 
-Both are unpenalised, use wind speed and direction, and carry their feature assembler with them.
-Without training rows there is no model: fitting gives ``None``, which predicts null.
+Both are unpenalised MLlib models of wind speed and direction. Without training rows there is no
+model, and a missing model predicts null.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.measures import all_in_range
+from gustline.functions.columns import named, sql_double
+from gustline.functions.measures import in_range
 from gustline.models.examples import training
 from gustline.schema import WIND
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
 
-LINEAR, LOGISTIC = "linear", "logistic"
-
-# MLlib's default of 1e-6 can stop while probabilities are still off in the third decimal.
-_LOGISTIC_TOLERANCE = 1e-9
-
+LINEAR, LOGISTIC = MODELS = ("linear", "logistic")
+MODEL_CLASSES = {LINEAR: LinearRegressionModel, LOGISTIC: LogisticRegressionModel}
 
-def feature_assembler() -> VectorAssembler:
-    """Packs wind speed and direction, unscaled, into ``features``. Null or NaN is an error."""
-    return VectorAssembler(inputCols=list(WIND), outputCol="features")
+Model = LinearRegressionModel | LogisticRegressionModel
 
+_ESTIMATORS = {
+    LINEAR: partial(LinearRegression, labelCol="power_output", solver="normal"),
+    # The default tolerance can stop while probabilities are still off in the third decimal.
+    LOGISTIC: partial(LogisticRegression, labelCol="label", family="binomial", tol=1e-9),
+}
 
-def _fit(estimator: Estimator, examples: DataFrame) -> PipelineModel | None:
-    rows = training(examples)
-    if rows.isEmpty():
-        return None
-    return Pipeline(stages=[feature_assembler(), estimator]).fit(rows)
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """Pack wind speed and direction, unscaled, into ``features``. Null or NaN is an error."""
+    return VectorAssembler(inputCols=list(WIND), outputCol="features").transform(rows)
 
-def fit_power_model(examples: DataFrame) -> PipelineModel | None:
-    """The least-squares fit of power over the training examples."""
-    return _fit(LinearRegression(labelCol="power_output", solver="normal"), examples)
 
+def fit_models(examples: DataFrame, names: Sequence[str] = MODELS) -> dict[str, Model]:
+    """The named models, fitted on the training examples; none if there are no such examples.
 
-def fit_low_power_model(examples: DataFrame) -> PipelineModel | None:
-    """The maximum-likelihood logistic fit of the label over the training examples."""
-    return _fit(LogisticRegression(family="binomial", tol=_LOGISTIC_TOLERANCE), examples)
+    Examples with the same wind and label are first folded into one weighted point. Both fits stay
+    exactly the same, but the facts are scanned once, and the solvers' many passes run over no more
+    points than the sensors can tell apart.
+    """
+    points = materialize(
+        training(examples)
+        .groupBy(*WIND, "label")
+        .agg(*named(weight="count(*)", power_output="avg(power_output)"))
+    )
+    if points.isEmpty():
+        return {}
+    points = with_features(points)
+    fits = [partial(_ESTIMATORS[name](weightCol="weight").fit, points) for name in names]
+    return dict(zip(names, together(examples.sparkSession, *fits)))
 
 
-FITTERS = {LINEAR: fit_power_model, LOGISTIC: fit_low_power_model}
+def coefficients(model: Model) -> dict[str, float]:
+    """A fitted model's intercept and its weights for unscaled speed and direction."""
+    speed, direction = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept, "speed_coef": speed, "direction_coef": direction}
 
 
-def coefficients(model: PipelineModel) -> dict[str, float]:
-    """A fitted model's intercept and its weights for unscaled speed and direction."""
-    fitted = model.stages[-1]
-    speed, direction = fitted.coefficients.toArray().tolist()
-    return {"intercept": fitted.intercept, "speed_coef": speed, "direction_coef": direction}
+def _linear_term(model: Model | None) -> Column:
+    # The value that transform() gives, but as plain arithmetic, without a vector for every row.
+    if model is None:
+        return F.expr("double(null)")
+    intercept, speed, direction = map(sql_double, coefficients(model).values())
+    return F.expr(f"{speed} * wind_speed + {direction} * wind_direction + {intercept}")
 
 
-def predict_power(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict_power(model: Model | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_power``. It is not clipped, so it may be negative."""
-    if model is None:
-        return rows.withColumn("predicted_power", F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias("predicted_power"))
+    return rows.withColumn("predicted_power", _linear_term(model))
 
 
-def predict_low_power(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict_low_power(model: Model | None, rows: DataFrame) -> DataFrame:
     """Add the ``log_odds`` and ``probability_low`` of low power, and the ``predicted_label``."""
-    if model is None:
-        scored = rows.withColumn("log_odds", F.lit(None).cast("double"))
-    else:
-        log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-        scored = model.transform(rows).select(*rows.columns, log_odds)
-    return scored.withColumn("probability_low", 1 / (1 + F.exp(-F.col("log_odds")))).withColumn(
-        "predicted_label", (F.col("probability_low") > 0.5).cast("int")
+    return (
+        rows.withColumn("log_odds", _linear_term(model))
+        .selectExpr("*", "1 / (1 + exp(-log_odds)) as probability_low")
+        .selectExpr("*", "int(probability_low > 0.5) as predicted_label")
     )
 
 
 def score_raw_readings(
-    power_model: PipelineModel | None,
-    low_power_model: PipelineModel | None,
-    readings: DataFrame,
-    ranges: Ranges = PLAUSIBLE_RANGES,
+    models: dict[str, Model], readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES
 ) -> DataFrame:
     """Add ``predicted_power`` and ``probability_low``, null where the wind values are unusable."""
-    usable = all_in_range(WIND, ranges)
-    # Unusable rows pass through the models as a calm, which spares a second scan for them.
-    inputs = readings.select(
-        F.struct(*readings.columns).alias("reading"),
-        usable.alias("usable"),
-        *(F.when(usable, F.col(measure)).otherwise(0.0).alias(measure) for measure in WIND),
-    )
-    scored = predict_low_power(low_power_model, predict_power(power_model, inputs))
-    scores = ("predicted_power", "probability_low")
-    return scored.select(
-        "reading.*", *(F.when(F.col("usable"), F.col(score)).alias(score) for score in scores)
-    )
+    usable = in_range(*WIND, ranges=ranges)
+    scored = predict_low_power(models.get(LOGISTIC), predict_power(models.get(LINEAR), readings))
+    scores = {name: F.when(usable, F.col(name)) for name in ("predicted_power", "probability_low")}
+    return scored.select(*readings.columns, *named(**scores))

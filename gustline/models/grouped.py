@@ -1,51 +1,45 @@
 """Many linear power models at once: one per turbine, or one per day of a backtest.
 
 With two features, least squares has a closed form in means and covariances. Those are ordinary
-aggregates, so all models come from one pass and no group is ever gathered.
+aggregates, so all models come from one pass and no group is ever gathered. In their names, ``s``,
+``d`` and ``p`` stand for speed, direction and power.
 """
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from gustline.functions.columns import all_of, present
-from gustline.models.examples import TEST, TRAIN, held_out
-from gustline.models.metrics import mae, rmse
-from gustline.operators.joins import attach
-from gustline.operators.ordering import scan, sum_before
+from gustline.functions.columns import named, present
+from gustline.models.examples import HELD_OUT, IN_TRAINING, held_out
+from gustline.models.metrics import MAE, RMSE
 from gustline.schema import MEASURES, TURBINE, WIND
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
 
 MAX_SQUARED_CORRELATION = 0.999999
 
+_VARIABLES = dict(zip("sdp", MEASURES))
+_PAIRS = ("ss", "sd", "dd", "sp", "dp")
+_COEFFICIENTS = ("intercept", "speed_coef", "direction_coef")
+_PREDICTION = "intercept + speed_coef * wind_speed + direction_coef * wind_direction"
 
-def _least_squares(
-    mean: Callable[[str], Column], covariance: Callable[[str, str], Column]
-) -> Column:
-    """The fitted coefficients as a struct; they are null if the features are collinear."""
-    speed, direction, power = MEASURES
-    ss, sd, sp = (covariance(speed, other) for other in MEASURES)
-    dd, dp = covariance(direction, direction), covariance(direction, power)
-    determinant = ss * dd - sd * sd
-    speed_coef = F.try_divide(sp * dd - dp * sd, determinant)
-    direction_coef = F.try_divide(dp * ss - sp * sd, determinant)
-    intercept = mean(power) - speed_coef * mean(speed) - direction_coef * mean(direction)
-    return F.struct(
-        intercept.alias("intercept"),
-        speed_coef.alias("speed_coef"),
-        direction_coef.alias("direction_coef"),
-    )
 
+def _moments(among: str = "true") -> list[Column]:
+    """Aggregates: the means, such as ``mean_s``, and covariances, such as ``cov_sd``."""
+    only = f"filter (where {among})"
+    means = {f"mean_{x}": f"avg({column}) {only}" for x, column in _VARIABLES.items()}
+    covariances = {
+        f"cov_{x}{y}": f"covar_pop({_VARIABLES[x]}, {_VARIABLES[y]}) {only}" for x, y in _PAIRS
+    }
+    return named(**means, **covariances)
 
-def _with_prediction(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(
-        "predicted_power",
-        F.col("fit.intercept")
-        + F.col("fit.speed_coef") * F.col("wind_speed")
-        + F.col("fit.direction_coef") * F.col("wind_direction"),
-    )
+
+def _with_coefficients(moments: DataFrame, usable: str = "true") -> DataFrame:
+    """Solve each row of ``_moments``. Collinear features give null coefficients."""
+    determinant = f"if({usable}, cov_ss * cov_dd - cov_sd * cov_sd, null)"
+    return moments.selectExpr(
+        "*",
+        f"try_divide(cov_sp * cov_dd - cov_dp * cov_sd, {determinant}) as speed_coef",
+        f"try_divide(cov_dp * cov_ss - cov_sp * cov_sd, {determinant}) as direction_coef",
+    ).selectExpr("*", "mean_p - speed_coef * mean_s - direction_coef * mean_d as intercept")
 
 
 def fit_each_turbine(examples: DataFrame, min_rows: int = 10) -> DataFrame:
@@ -54,66 +48,68 @@ def fit_each_turbine(examples: DataFrame, min_rows: int = 10) -> DataFrame:
     A turbine gets no coefficients if it has too few training rows, or if its features are
     constant or all but collinear among them.
     """
-    in_training = F.col("subset") == TRAIN
+    only = f"filter (where {IN_TRAINING})"
+    counts = named(
+        train_rows=f"count_if({IN_TRAINING})",
+        test_rows=f"count_if({HELD_OUT})",
+        features_vary=" and ".join(f"min({x}) {only} < max({x}) {only}" for x in WIND),
+    )
+    apart = f"cov_sd * cov_sd <= {MAX_SQUARED_CORRELATION} * cov_ss * cov_dd"
+    fits = materialize(
+        _with_coefficients(
+            examples.groupBy("turbine_id").agg(*counts, *_moments(IN_TRAINING)),
+            usable=f"train_rows >= {min_rows} and features_vary and {apart}",
+        ).select("turbine_id", "train_rows", "test_rows", *_COEFFICIENTS)
+    )
+    errors = (
+        attach(held_out(examples), fits, TURBINE)
+        .selectExpr("*", f"{_PREDICTION} as predicted_power")
+        .groupBy("turbine_id")
+        .agg(*named(test_rmse=RMSE))
+    )
+    return fits.join(errors, "turbine_id", "left")
 
-    def train(measure: str) -> Column:
-        return F.when(in_training, F.col(measure))
 
-    def covariance(first: str, second: str) -> Column:
-        return F.covar_pop(train(first), train(second))
+def _pooled_past(days: DataFrame) -> DataFrame:
+    """For each day, the ``_moments`` of all days before it together, and their ``train_rows``."""
+    # These windows run over one row per calendar day.
+    past = "(order by date_key rows between unbounded preceding and 1 preceding)"
+    train_rows = f"sum(day_rows) over {past}"
 
-    speed, direction = WIND
-    variances = covariance(speed, speed) * covariance(direction, direction)
-    determined = (
-        (F.count_if(in_training) >= min_rows)
-        & all_of(F.min(train(feature)) < F.max(train(feature)) for feature in WIND)
-        & (covariance(speed, direction) ** 2 <= MAX_SQUARED_CORRELATION * variances)
-    )
-    fit = _least_squares(lambda measure: F.avg(train(measure)), covariance)
-    fits = materialize(
-        examples.groupBy("turbine_id").agg(
-            F.count_if(in_training).alias("train_rows"),
-            F.count_if(F.col("subset") == TEST).alias("test_rows"),
-            F.when(determined, fit).alias("fit"),
+    # Measuring from the first day's means keeps large sums from cancelling each other.
+    origins = {f"origin_{x}": f"first(mean_{x}) over (order by date_key)" for x in _VARIABLES}
+    offset = {x: f"(mean_{x} - origin_{x})" for x in _VARIABLES}
+    terms = offset | {x + y: f"(cov_{x}{y} + {offset[x]} * {offset[y]})" for x, y in _PAIRS}
+    averages = {
+        name: f"sum(day_rows * {term}) over {past} / {train_rows}" for name, term in terms.items()
+    }
+    return (
+        days.select("*", *named(**origins))
+        .select("date_key", *origins, *named(train_rows=train_rows, **averages))
+        .selectExpr(
+            "date_key",
+            "train_rows",
+            *(f"origin_{x} + {x} as mean_{x}" for x in _VARIABLES),
+            *(f"{x}{y} - {x} * {y} as cov_{x}{y}" for x, y in _PAIRS),
         )
     )
-    scored = _with_prediction(attach(held_out(examples), fits, TURBINE))
-    errors = scored.groupBy("turbine_id").agg(rmse().alias("test_rmse"))
-    return fits.join(errors, "turbine_id", "left").select(
-        "turbine_id", "train_rows", "test_rows", "fit.*", "test_rmse"
-    )
 
 
 def backtest(facts: DataFrame, min_train_rows: int = 100) -> DataFrame:
     """For each day, the error of the linear power model fitted on all earlier days.
 
-    Running totals of daily sums give every day's model without refitting from the rows.
+    Running totals of daily moments give every day's model without refitting from the rows.
     """
     dated = facts.where(present("date_key"))
-    # Sums are taken around the overall means, so that the covariances lose no digits.
-    overall = dated.agg(*(F.avg(measure) for measure in MEASURES)).first()
-    origin = {measure: value or 0.0 for measure, value in zip(MEASURES, overall)}
-    centred = {measure: F.col(measure) - origin[measure] for measure in MEASURES}
-    products = {
-        f"{first}_{second}": centred[first] * centred[second]
-        for first, second in combinations_with_replacement(MEASURES, 2)
-    }
-    terms = {"rows": F.lit(1), **centred, **products}
-    days = dated.groupBy("date_key").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    past = scan(days, [], ["date_key"], {f"past_{name}": sum_before(name) for name in terms})
-
-    def past_mean(term: str) -> Column:
-        return F.try_divide(f"past_{term}", "past_rows")
-
-    fit = _least_squares(
-        lambda measure: past_mean(measure) + origin[measure],
-        lambda a, b: past_mean(f"{a}_{b}") - past_mean(a) * past_mean(b),
-    )
-    fits = past.where(F.col("past_rows") >= min_train_rows).select(
-        "date_key", F.col("past_rows").alias("train_rows"), fit.alias("fit")
+    days = dated.groupBy("date_key").agg(*named(day_rows="count(*)"), *_moments())
+    fits = materialize(
+        _with_coefficients(_pooled_past(days))
+        .where(f"train_rows >= {min_train_rows}")
+        .select("date_key", "train_rows", *_COEFFICIENTS)
     )
     return (
-        _with_prediction(attach(dated, materialize(fits), ["date_key"], "inner"))
+        attach(dated, fits, ["date_key"], "inner")
+        .selectExpr("*", f"{_PREDICTION} as predicted_power")
         .groupBy("date_key", "train_rows")
-        .agg(F.count("*").alias("test_rows"), rmse().alias("rmse"), mae().alias("mae"))
+        .agg(*named(test_rows="count(*)", rmse=RMSE, mae=MAE))
     )

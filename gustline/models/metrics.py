@@ -1,47 +1,24 @@
 """How well predictions match what happened."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gustline.functions.columns import or_zero
-from gustline.operators.ordering import scan, sum_before
+from gustline.functions.columns import named
+from gustline.toolkit.ordering import scan, sum_before
 
+# Aggregates over rows that have been scored.
+MEAN_SQUARED_ERROR = "avg(pow(predicted_power - power_output, 2))"
+RMSE = f"sqrt({MEAN_SQUARED_ERROR})"
+MAE = "avg(abs(predicted_power - power_output))"
 
-def _error() -> Column:
-    return F.col("predicted_power") - F.col("power_output")
-
-
-def mean_squared_error() -> Column:
-    """Aggregate: the mean squared error of ``predicted_power``."""
-    return F.avg(_error() * _error())
-
-
-def rmse() -> Column:
-    """Aggregate: the root mean squared error of ``predicted_power``."""
-    return F.sqrt(mean_squared_error())
-
-
-def mae() -> Column:
-    """Aggregate: the mean absolute error of ``predicted_power``."""
-    return F.avg(F.abs(_error()))
-
-
-def log_loss() -> Column:
-    """One row's natural log loss, from its ``log_odds`` so that sure verdicts do not overflow."""
-    against = F.col("log_odds") * (1 - 2 * F.col("label"))
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+# One row's natural log loss, taken from the log odds so that sure verdicts do not overflow.
+LOG_LOSS = "(greatest(log_odds * (1 - 2 * label), 0) + log1p(exp(-abs(log_odds))))"
 
 
 def regression_report(scored: DataFrame) -> DataFrame:
     """RMSE, MAE and R² of ``predicted_power`` in each ``subset``."""
-    varies = F.min("power_output") < F.max("power_output")
-    unexplained = F.try_divide(mean_squared_error(), F.var_pop("power_output"))
-    return scored.groupBy("subset").agg(
-        F.count("*").alias("readings"),
-        rmse().alias("rmse"),
-        mae().alias("mae"),
-        F.when(varies, 1 - unexplained).alias("r2"),
-    )
+    explained = f"1 - try_divide({MEAN_SQUARED_ERROR}, var_pop(power_output))"
+    r2 = f"if(min(power_output) < max(power_output), {explained}, null)"
+    return scored.groupBy("subset").agg(*named(readings="count(*)", rmse=RMSE, mae=MAE, r2=r2))
 
 
 def classifier_report(scored: DataFrame) -> DataFrame:
@@ -50,24 +27,17 @@ def classifier_report(scored: DataFrame) -> DataFrame:
     The area is the share of pairs of a positive and a negative that the model orders correctly.
     No pair is formed: a running total gives the negatives that score below each positive.
     """
-    scores = scored.groupBy("probability_low", "predicted_label").agg(
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
-        F.sum(log_loss()).alias("loss"),
+    scores = scored.groupBy("probability_low", *named(flagged="predicted_label")).agg(
+        *named(low="count_if(label = 1)", normal="count_if(label = 0)", loss=f"sum({LOG_LOSS})")
     )
-    ranked = scan(scores, [], ["probability_low"], {"negatives_below": sum_before("negatives")})
-
-    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col("predicted_label")
-    readings = F.sum(positives + negatives)
-    hits = F.sum(positives * flagged)
-    ordered_pairs = F.sum(positives * (F.col("negatives_below") + negatives / 2))
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    return ranked.agg(
-        or_zero(readings).alias("readings"),
-        or_zero(F.sum(positives)).alias("positives"),
-        F.try_divide(hits + F.sum(negatives * (1 - flagged)), readings).alias("accuracy"),
-        F.try_divide(hits, F.sum((positives + negatives) * flagged)).alias("precision"),
-        F.try_divide(hits, F.sum(positives)).alias("recall"),
-        F.try_divide(F.sum("loss"), readings).alias("log_loss"),
-        F.try_divide(ordered_pairs, pairs).alias("auc"),
+    ranked = scan(scores, [], ["probability_low"], {"normal_below": sum_before("normal")})
+    figures = named(
+        readings="zeroifnull(sum(low + normal))",
+        positives="zeroifnull(sum(low))",
+        accuracy="try_divide(sum(low * flagged + normal * (1 - flagged)), sum(low + normal))",
+        precision="try_divide(sum(low * flagged), sum((low + normal) * flagged))",
+        recall="try_divide(sum(low * flagged), sum(low))",
+        log_loss="try_divide(sum(loss), sum(low + normal))",
+        auc="try_divide(sum(low * (normal_below + normal / 2)), double(sum(low)) * sum(normal))",
     )
+    return ranked.agg(*figures)

@@ -1,23 +1,27 @@
 """Typical wind situations, found by k-means on the wind as a vector."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gustline.functions.columns import named, sql_double
 from gustline.settings import DEFAULTS
-from gustline.sources.scratch import materialize
+from gustline.toolkit.scratch import materialize, scratch_scope
+from gustline.toolkit.session import together
 
 CELLS_PER_DEVIATION = 16
 
-_AXES = ("east", "north")
-
 Centre = tuple[float, float]
 
 
 def _as_vectors(facts: DataFrame) -> DataFrame:
-    speed, angle = F.col("wind_speed"), F.radians("wind_direction")
-    return facts.withColumns({"east": speed * F.sin(angle), "north": speed * F.cos(angle)})
+    return facts.selectExpr(
+        "*",
+        "wind_speed * sin(radians(wind_direction)) as east",
+        "wind_speed * cos(radians(wind_direction)) as north",
+    )
 
 
 def find_centres(
@@ -28,41 +32,45 @@ def find_centres(
     The facts are first reduced to the weighted centroids of a grid that is fine against their
     spread, so the many passes of k-means cost the same however many facts there are.
     """
-    points = _as_vectors(facts)
-    spread = points.agg(F.sqrt(sum(F.var_pop(axis) for axis in _AXES))).first()[0]
+    spark, points = facts.sparkSession, _as_vectors(facts)
+    spread = points.selectExpr("sqrt(var_pop(east) + var_pop(north))").first()[0]
     if spread is None:
         return []
     cell_width = (spread or 1.0) / CELLS_PER_DEVIATION
-    centroids = points.groupBy(*(F.rint(F.col(axis) / cell_width) for axis in _AXES)).agg(
-        *(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("weight")
+    cell = named(
+        cell_east=f"rint(east / {sql_double(cell_width)})",
+        cell_north=f"rint(north / {sql_double(cell_width)})",
     )
-    weighted = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(
-        materialize(centroids.select(*_AXES, "weight"))
-    )
-    k_means = KMeans(k=regimes, weightCol="weight", tol=cell_width / 4, maxIter=50)
-    fits = [k_means.setSeed(seed + start).fit(weighted) for start in range(starts)]
+    centroid = named(east="avg(east)", north="avg(north)", weight="count(*)")
+    assembler = VectorAssembler(inputCols=["east", "north"], outputCol="features")
+    k_means = partial(KMeans, k=regimes, weightCol="weight", tol=cell_width / 4, maxIter=50)
+    with scratch_scope(spark):
+        centroids = assembler.transform(materialize(points.groupBy(*cell).agg(*centroid)))
+        fits = together(
+            spark, *(partial(k_means(seed=seed + start).fit, centroids) for start in range(starts))
+        )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted((float(east), float(north)) for east, north in best.clusterCenters())
 
 
 def describe_regimes(facts: DataFrame, centres: list[Centre]) -> DataFrame:
     """For each centre, the facts nearest to it: their count, mean power and squared distance."""
-    options = [
-        F.struct(
-            ((F.col("east") - east) ** 2 + (F.col("north") - north) ** 2).alias("distance"),
-            F.lit(number).alias("regime"),
-            F.lit(east).alias("centre_east"),
-            F.lit(north).alias("centre_north"),
-        )
-        for number, (east, north) in enumerate(centres or [(0.0, 0.0)], start=1)
-    ]
+
+    def option(regime: int, centre: Centre) -> str:
+        east, north = map(sql_double, centre)
+        distance = f"pow(east - {east}, 2) + pow(north - {north}, 2) as distance"
+        return f"struct({distance}, {regime} as regime, {east} as east, {north} as north)"
+
+    options = ", ".join(option(*numbered) for numbered in enumerate(centres or [(0, 0)], start=1))
+    centre = named(centre_east="nearest.east", centre_north="nearest.north")
+    figures = named(
+        readings="count(*)",
+        avg_power_output="avg(power_output)",
+        squared_distance="sum(nearest.distance)",
+    )
     return (
         _as_vectors(facts)
-        .select("power_output", F.array_min(F.array(*options)).alias("nearest"))
-        .groupBy("nearest.regime", "nearest.centre_east", "nearest.centre_north")
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("power_output").alias("avg_power_output"),
-            F.sum("nearest.distance").alias("squared_distance"),
-        )
+        .selectExpr("power_output", f"array_min(array({options})) as nearest")
+        .groupBy("nearest.regime", *centre)
+        .agg(*figures)
     )

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import sql_double
 from gustline.functions.statistics import mean, stddev
 from gustline.schema import WIND
 
@@ -47,23 +48,17 @@ class _Point:
         return np.linalg.lstsq(curvature, self.descent, rcond=1e-13)[0]
 
 
-def _evaluate(
-    facts: DataFrame, terms: list[Column], weights: np.ndarray, threshold: float
-) -> _Point:
-    predicted = sum(term * float(weight) for term, weight in zip(terms, weights))
-    rows = facts.select(
-        *(term.alias(f"x{i}") for i, term in enumerate(terms)),
-        (F.col("power_output") - predicted).alias("residual"),
-    )
-    residual, size = F.col("residual"), F.abs("residual")
-    inlier = size <= threshold
-    rows = rows.withColumns(
-        {
-            "loss": F.when(inlier, size * size / 2).otherwise(threshold * (size - threshold / 2)),
-            "pull": F.when(inlier, residual).otherwise(threshold * F.signum(residual)),
-            "inlier": inlier.cast("double"),
-            "outlier": F.when(inlier, 0.0).otherwise(threshold / size),
-        }
+def _evaluate(scaled: DataFrame, weights: np.ndarray, threshold: float) -> _Point:
+    """One pass over rows of ``power_output`` and the terms ``x0`` to ``x2``."""
+    predicted = " + ".join(f"x{i} * {sql_double(weight)}" for i, weight in enumerate(weights))
+    limit = sql_double(threshold)
+    inlier = f"abs(residual) <= {limit}"
+    rows = scaled.selectExpr("*", f"power_output - ({predicted}) as residual").selectExpr(
+        "*",
+        f"if({inlier}, residual * residual / 2, {limit} * (abs(residual) - {limit} / 2)) as loss",
+        f"if({inlier}, residual, {limit} * signum(residual)) as pull",
+        f"double({inlier}) as inlier",
+        f"if({inlier}, 0, {limit} / abs(residual)) as outlier",
     )
 
     def means(products: list[str]) -> str:
@@ -101,14 +96,21 @@ def fit_huber(
     if count == 0:
         return None
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
-    terms = [F.lit(1.0), *((F.col(f) - c) * s for f, c, s in zip(WIND, centres, scales))]
+    scaled = facts.selectExpr(
+        "power_output",
+        "1D as x0",
+        *(
+            f"({feature} - {sql_double(centre)}) * {sql_double(scale)} as x{i}"
+            for i, (feature, centre, scale) in enumerate(zip(WIND, centres, scales), start=1)
+        ),
+    )
 
-    best = _evaluate(facts, terms, np.array([mean_power, 0.0, 0.0]), threshold_kw)
+    best = _evaluate(scaled, np.array([mean_power, 0.0, 0.0]), threshold_kw)
     caution = 1.0
     for _ in range(max_passes):
         if best.descent @ best.step(1e-6) <= tolerance * best.loss:
             break
-        trial = _evaluate(facts, terms, best.weights + best.step(caution), threshold_kw)
+        trial = _evaluate(scaled, best.weights + best.step(caution), threshold_kw)
         if trial.loss < best.loss:
             best, caution = trial, caution / 10
         elif caution < 1:

@@ -6,22 +6,22 @@ mean of its baseline. A baseline of equal values flags nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import midnight
-from gustline.functions.columns import computed_once, holds, present
+from gustline.functions.columns import computed_once, holds, named, present
 from gustline.functions.measures import is_finite, speed_bin
-from gustline.functions.statistics import beyond_sigmas, mean, merge_moments, stddev
-from gustline.operators.groups import MAX_TASK_GROUP_ROWS, Transform, by_group_size
-from gustline.operators.joins import attach
-from gustline.operators.ordering import moments_after, moments_before, scan
+from gustline.functions.statistics import beyond_sigmas, mean, sql_merged_moments, stddev
 from gustline.operators.register import with_label
 from gustline.operators.summaries import power_summary
 from gustline.operators.timeseries import with_time
-from gustline.schema import TURBINE_DAY, UNKNOWN
+from gustline.schema import TURBINE, TURBINE_DAY, UNKNOWN
 from gustline.settings import DEFAULTS
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import moments_after, moments_before, scan
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import per_key
 
 BASELINE = ("mean_power_output", "stddev_power_output")
 MIN_BASELINE_ROWS = 6
@@ -32,13 +32,13 @@ def is_anomaly(sigmas: float = DEFAULTS.sigmas) -> Column:
     return beyond_sigmas("power_output", *BASELINE, sigmas)
 
 
+def _baseline(power: str = "power_output", over: Sequence[str] = ()) -> list[Column]:
+    return named(mean_power_output=mean(power, over), stddev_power_output=stddev(power, over))
+
+
 def power_baselines(facts: DataFrame, keys: Sequence[str] = TURBINE_DAY) -> DataFrame:
     """Per group, by default per turbine and day: its size and its ``BASELINE`` columns."""
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("baseline_rows"),
-        mean("power_output").alias("mean_power_output"),
-        stddev("power_output").alias("stddev_power_output"),
-    )
+    return facts.groupBy(*keys).agg(*named(baseline_rows="count(*)"), *_baseline())
 
 
 def with_daily_baseline(facts: DataFrame) -> DataFrame:
@@ -81,73 +81,52 @@ def worst_turbines(
     facts: DataFrame, register: DataFrame, places: int = 3, sigmas: float = DEFAULTS.sigmas
 ) -> DataFrame:
     """In each wind farm, the turbines with the highest rate of daily anomalies."""
-    too_low = is_anomaly(sigmas) & (F.col("power_output") < F.col("mean_power_output"))
+    figures = named(
+        readings="count(*)",
+        anomalies="count_if(anomaly)",
+        low_anomalies="count_if(anomaly and power_output < mean_power_output)",
+        anomaly_rate="count_if(anomaly) / count(*)",
+    )
     rates = (
         with_daily_baseline(facts)
+        .withColumn("anomaly", is_anomaly(sigmas))
         .groupBy("turbine_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(is_anomaly(sigmas)).alias("anomalies"),
-            F.count_if(too_low).alias("low_anomalies"),
-        )
-        .where(F.col("anomalies") > 0)
-        .withColumn("anomaly_rate", F.col("anomalies") / F.col("readings"))
+        .agg(*figures)
+        .where("anomalies > 0")
     )
     # Spark applies the limit on the rank before the shuffle, so a large farm is not gathered.
-    ranking = Window.partitionBy("location").orderBy(F.desc("anomaly_rate"), "turbine_id")
+    ranking = "(partition by location order by anomaly_rate desc, turbine_id)"
     return (
         with_label(rates, register, "location")
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("location", "place", *rates.columns)
+        .selectExpr("location", f"row_number() over {ranking} as place", *rates.columns)
+        .where(f"place <= {places}")
     )
 
 
 def clip_daily_anomalies(
-    facts: DataFrame,
-    passes: int = 5,
-    sigmas: float = DEFAULTS.sigmas,
-    max_task_rows: int = MAX_TASK_GROUP_ROWS,
+    facts: DataFrame, passes: int = 5, sigmas: float = DEFAULTS.sigmas
 ) -> DataFrame:
     """Repeat the daily test without the anomalies found so far, to uncover those they masked.
 
     Each removed fact comes with the number and the baseline of the pass that removed it.
     """
     identity = ["record_sid", *TURBINE_DAY, "power_output"]
-    remaining = F.when(F.col("removal").isNull(), F.col("power_output"))
+    fails = is_anomaly(sigmas)
 
-    def baseline_by_window(rows: DataFrame) -> DataFrame:
-        day = Window.partitionBy(*TURBINE_DAY)
-        return rows.withColumns(dict(zip(BASELINE, (mean(remaining, day), stddev(remaining, day)))))
-
-    def baseline_by_join(rows: DataFrame) -> DataFrame:
-        baselines = materialize(power_baselines(rows.where(remaining.isNotNull())))
-        return materialize(attach(rows, baselines, TURBINE_DAY))
-
-    def clip(rows: DataFrame, with_baseline: Transform) -> DataFrame:
-        rows = rows.withColumn("removal", F.when(F.lit(False), _removal(0, F.lit(0.0), F.lit(0.0))))
+    def clip(rows: DataFrame, hot: bool) -> DataFrame:
+        baseline = _baseline("if(removal is null, power_output, null)", () if hot else TURBINE_DAY)
+        rows = rows.selectExpr("*", "null as removal")
         for number in range(1, passes + 1):
-            removal = F.when(is_anomaly(sigmas), _removal(number, *map(F.col, BASELINE)))
-            rows = with_baseline(rows).select(
-                *identity, F.coalesce("removal", removal).alias("removal")
-            )
-        return rows.where(F.col("removal").isNotNull()).select(*identity, "removal.*")
-
-    return by_group_size(
-        facts.where(present(*TURBINE_DAY)).select(*identity),
-        TURBINE_DAY,
-        in_one_task=lambda rows: clip(rows, baseline_by_window),
-        across_tasks=lambda rows: clip(rows, baseline_by_join),
-        max_rows=max_task_rows,
-    )
+            if hot:
+                days = materialize(rows.groupBy(*TURBINE_DAY).agg(*baseline))
+                judged = attach(rows, days, TURBINE_DAY)
+            else:
+                judged = rows.select("*", *baseline)
+            removal = F.when(fails, F.expr(f"struct({number} as round_no, {', '.join(BASELINE)})"))
+            rows = judged.withColumn("removal", F.ifnull("removal", removal)).drop(*BASELINE)
+        return rows.where(present("removal")).select(*identity, "removal.*")
 
-
-def _removal(number: int, centre: Column, deviation: Column) -> Column:
-    return F.struct(
-        F.lit(number).alias("round_no"),
-        centre.alias("mean_power_output"),
-        deviation.alias("stddev_power_output"),
-    )
+    return per_key(facts.where(present(*TURBINE_DAY)).select(*identity), TURBINE_DAY, clip)
 
 
 def trailing_day_anomalies(
@@ -159,42 +138,37 @@ def trailing_day_anomalies(
     start of the fact's own day plus the rest of the day before, and both are running totals. So
     each fact enters three times: to be judged, to count for its own day and to count for the next.
     """
-    judged, own_day, next_day = range(3)
-    role, power = F.col("role"), F.col("power_output")
-    roles = F.explode(F.lit([judged, own_day, next_day]))
-    entries = with_time(facts).withColumn("role", roles)
-    entries = entries.select(
-        "turbine_id",
-        F.date_add(F.col("time").cast("date"), (role == next_day).cast("int")).alias("date"),
-        (F.col("time") - midnight("time")).alias("clock"),
-        "role",
-        "record_sid",
-        "power_output",
-    )
-    halves = scan(
-        entries,
-        ["turbine_id", "date"],
-        ["clock", "role", "record_sid"],
-        {
-            "today": moments_before(F.when(role == own_day, power)),
-            "yesterday": moments_after(F.when(role == next_day, power)),
-        },
-        keep=role == judged,
+    judged, own_day, next_day = roles = tuple(range(3))
+    halves = {
+        "today": moments_before(f"if(role = {own_day}, power_output, null)"),
+        "yesterday": moments_after(f"if(role = {next_day}, power_output, null)"),
+    }
+    place = named(
+        date=f"date_add(date(time), int(role = {next_day}))",
+        clock=F.col("time") - midnight("time"),
     )
-    baseline = F.col("baseline")
-    both_halves = computed_once(merge_moments(F.col("yesterday"), F.col("today")))
+
+    def with_halves(rows: DataFrame, hot: bool) -> DataFrame:
+        entries = (
+            with_time(rows)
+            .selectExpr("*", f"explode(array{roles}) as role")
+            .select("turbine_id", *place, "role", "record_sid", "power_output")
+        )
+        order = ["clock", "role", "record_sid"]
+        return scan(entries, ["turbine_id", "date"], order, halves, hot, keep=f"role = {judged}")
+
+    powers = facts.select("turbine_id", "timestamp", "record_sid", "power_output")
     return (
-        halves.withColumn("baseline", both_halves)
-        .where((baseline["count"] >= min_rows) & (baseline["low"] < baseline["high"]))
-        .select(
+        per_key(powers, TURBINE, with_halves)
+        .withColumn("baseline", computed_once(F.expr(sql_merged_moments("yesterday", "today"))))
+        .where(f"baseline.count >= {min_rows} and baseline.low < baseline.high")
+        .selectExpr(
             "record_sid",
             "turbine_id",
             "power_output",
-            baseline["count"].alias("baseline_rows"),
-            baseline["mean"].alias("mean_power_output"),
-            F.sqrt(F.try_divide(baseline["scatter"], baseline["count"] - 1)).alias(
-                "stddev_power_output"
-            ),
+            "baseline.count as baseline_rows",
+            "baseline.mean as mean_power_output",
+            "sqrt(try_divide(baseline.scatter, baseline.count - 1)) as stddev_power_output",
         )
         .where(is_anomaly(sigmas))
     )
@@ -208,57 +182,49 @@ def peer_anomalies(
     Turbines are never paired: each one's peers are the farm's figures with its own taken out.
     """
     farm_day = ["location", "date_key"]
-    own = F.col("avg_power_output")
-    daily_means = (
-        facts.where(present(*TURBINE_DAY))
-        .groupBy(*TURBINE_DAY)
-        .agg(mean("power_output").alias("avg_power_output"))
-    )
-    days = materialize(
-        with_label(daily_means, register, "location").where(F.col("location") != UNKNOWN)
+    daily_means = power_summary(facts.where(present(*TURBINE_DAY))).select(
+        *TURBINE_DAY, "avg_power_output"
     )
+    located = with_label(daily_means, register, "location").where(f"location != '{UNKNOWN}'")
+    days = materialize(located)
+
+    def spread(among: str) -> Column:
+        values = f"if({among}, avg_power_output, null)"
+        return F.struct(*named(peer_mean=mean(values), peer_stddev=stddev(values)))
 
     # Taking the lowest or highest turbine out by subtraction can cancel every digit of the
     # others' spread, so the figures without those two are aggregated directly.
-    standing = F.struct("avg_power_output", "turbine_id")
+    standing = "struct(avg_power_output, turbine_id)"
     extremes = days.groupBy(*farm_day).agg(
-        F.min(standing)["turbine_id"].alias("lowest"),
-        F.max(standing)["turbine_id"].alias("highest"),
+        *named(lowest=f"min({standing}).turbine_id", highest=f"max({standing}).turbine_id")
+    )
+    figures = named(
+        peers="count(*) - 1",
+        everyone=spread("true"),
+        without_lowest=spread("turbine_id != lowest"),
+        without_highest=spread("turbine_id != highest"),
     )
-
-    def spread_of(values: Column) -> Column:
-        return F.struct(mean(values).alias("peer_mean"), stddev(values).alias("peer_stddev"))
-
-    turbine = F.col("turbine_id")
     farms = (
         attach(days, extremes, farm_day)
         .groupBy(*farm_day, "lowest", "highest")
-        .agg(
-            (F.count("*") - 1).alias("peers"),
-            spread_of(own).alias("everyone"),
-            spread_of(F.when(turbine != F.col("lowest"), own)).alias("without_lowest"),
-            spread_of(F.when(turbine != F.col("highest"), own)).alias("without_highest"),
-        )
-        .where(F.col("peers") >= max(min_peers, 2))
+        .agg(*figures)
+        .where(f"peers >= {max(min_peers, 2)}")
     )
 
-    peers, everyone = F.col("peers"), F.col("everyone")
-    offset = own - everyone["peer_mean"]
-    scatter = everyone["peer_stddev"] ** 2 * peers - offset**2 * (peers + 1) / peers
-    subtracted = F.struct(
-        (everyone["peer_mean"] - offset / peers).alias("peer_mean"),
-        F.sqrt(scatter / (peers - 1)).alias("peer_stddev"),
-    )
-    others = (
-        F.when(turbine == F.col("lowest"), F.col("without_lowest"))
-        .when(turbine == F.col("highest"), F.col("without_highest"))
-        .otherwise(subtracted)
-    )
+    offset = "(avg_power_output - everyone.peer_mean)"
+    scatter = f"pow(everyone.peer_stddev, 2) * peers - pow({offset}, 2) * (peers + 1) / peers"
+    others = f"""case turbine_id
+        when lowest then without_lowest
+        when highest then without_highest
+        else struct(
+            everyone.peer_mean - {offset} / peers as peer_mean,
+            sqrt(({scatter}) / (peers - 1)) as peer_stddev)
+        end"""
     return (
         attach(days, farms, farm_day)
-        .withColumn("others", others)
+        .selectExpr("*", f"{others} as others")
         .select(*TURBINE_DAY, "location", "avg_power_output", "peers", "others.*")
-        .where(beyond_sigmas(own, "peer_mean", "peer_stddev", sigmas))
+        .where(beyond_sigmas("avg_power_output", "peer_mean", "peer_stddev", sigmas))
     )
 
 
@@ -266,7 +232,7 @@ def wind_baselines(facts: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -> DataF
     """What each turbine has made at each whole wind speed, where there are facts enough to say."""
     binned = facts.withColumn("speed_bin", speed_bin(1.0))
     return power_baselines(binned, ["turbine_id", "speed_bin"]).where(
-        (F.col("baseline_rows") >= min_rows) & (F.col("stddev_power_output") > 0)
+        f"baseline_rows >= {min_rows} and stddev_power_output > 0"
     )
 
 
@@ -274,7 +240,7 @@ def wind_anomalies(
     readings: DataFrame, baselines: DataFrame, sigmas: float = DEFAULTS.sigmas
 ) -> DataFrame:
     """Readings whose power departs from their turbine's ``wind_baselines``."""
-    usable = readings.where(is_finite("wind_speed") & is_finite("power_output"))
+    usable = readings.where(is_finite("wind_speed", "power_output"))
     binned = usable.withColumn("speed_bin", speed_bin(1.0))
     return (
         attach(binned, baselines, ["turbine_id", "speed_bin"])
@@ -289,10 +255,7 @@ def verdicts_before_and_after(facts: DataFrame, sigmas: float = DEFAULTS.sigmas)
     Returns the facts that fail either, with ``was_anomaly``, ``is_anomaly`` and the new baseline.
     """
     baselines = facts.groupBy(*TURBINE_DAY).agg(
-        mean("old_power").alias("old_mean"),
-        stddev("old_power").alias("old_stddev"),
-        mean("power_output").alias("mean_power_output"),
-        stddev("power_output").alias("stddev_power_output"),
+        *named(old_mean=mean("old_power"), old_stddev=stddev("old_power")), *_baseline()
     )
     verdicts = {
         "was_anomaly": holds(beyond_sigmas("old_power", "old_mean", "old_stddev", sigmas)),

@@ -5,18 +5,18 @@ towards the quartiles.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import any_of
+from gustline.functions.columns import any_null, named, sql_double
 from gustline.operators.imputation import distinct_readings, fill_gaps, group_means
 from gustline.operators.outliers import Fence, drop_group_outliers, successive_fences, within
 from gustline.operators.quality import count_copies
 from gustline.schema import MEASURES, TURBINE
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize
+from gustline.toolkit.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,21 +44,18 @@ class Cleaning:
         return self.filled.where(within(self.rules.fences))
 
 
-def _fill_stored(
-    distinct: DataFrame, means: DataFrame, keys: Sequence[str] = TURBINE
-) -> DataFrame:
+def _fill_stored(distinct: DataFrame, means: DataFrame, keys: Sequence[str] = TURBINE) -> DataFrame:
     """``fill_gaps`` for stored rows that are scanned again and again.
 
     Only the few rows with a gap are joined and written anew.
     """
-    has_gap = any_of(F.col(measure).isNull() for measure in MEASURES)
+    has_gap = any_null(*MEASURES)
     patched = materialize(fill_gaps(distinct.where(has_gap), means, keys))
     return distinct.where(~has_gap).unionByName(patched)
 
 
 def clean_distinct(distinct: DataFrame, settings: Settings = DEFAULTS) -> Cleaning:
-    """Clean readings that are distinct already. Further columns are carried along."""
-    distinct = materialize(distinct)
+    """Clean stored readings that are distinct already. Further columns are carried along."""
     means = group_means(distinct)
     filled = _fill_stored(distinct, means)
     fences = successive_fences(filled, settings.outlier_measures, settings.fence_width)
@@ -67,7 +64,7 @@ def clean_distinct(distinct: DataFrame, settings: Settings = DEFAULTS) -> Cleani
 
 def clean(readings: DataFrame, settings: Settings = DEFAULTS) -> Cleaning:
     """Clean raw readings. They are read and shuffled once."""
-    return clean_distinct(distinct_readings(readings), settings)
+    return clean_distinct(materialize(distinct_readings(readings)), settings)
 
 
 def clean_each_load(distinct: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,39 +78,39 @@ def clean_each_load(distinct: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def fence_report(cleaning: Cleaning) -> DataFrame:
     """One row per fence: its quartiles and bounds, and the rows that it saw and kept."""
-    fences = cleaning.rules.fences
-    left_after = cleaning.filled.agg(
-        *(F.count_if(within(fences[:n])).alias(f"after_{n}") for n in range(len(fences) + 1))
-    )
-    lines = [
-        F.struct(
-            F.lit(number).alias("round_no"),
-            F.lit(fence.measure).alias("measure"),
-            F.col(f"after_{number - 1}").alias("rows_in"),
-            F.lit(fence.q1).cast("double").alias("q1"),
-            F.lit(fence.q3).cast("double").alias("q3"),
-            F.lit(fence.lower_fence).cast("double").alias("lower_fence"),
-            F.lit(fence.upper_fence).cast("double").alias("upper_fence"),
-            F.col(f"after_{number}").alias("rows_kept"),
+    lines, seen = [], "true"
+    for number, fence in enumerate(cleaning.rules.fences, start=1):
+        kept = f"{seen} and {fence.admits}"
+        figures = {
+            name: "double(null)" if value is None else sql_double(value)
+            for name, value in asdict(fence).items()
+            if name != "measure"
+        }
+        line = named(
+            round_no=str(number),
+            measure=f"'{fence.measure}'",
+            rows_in=f"count_if({seen})",
+            **figures,
+            rows_kept=f"count_if({kept})",
         )
-        for number, fence in enumerate(fences, start=1)
-    ]
-    return left_after.select(F.inline(F.array(*lines)))
+        lines.append(F.struct(*line))
+        seen = kept
+    return cleaning.filled.agg(F.array(*lines).alias("lines")).selectExpr("inline(lines)")
 
 
 def funnel(readings: DataFrame, fence_width: float = DEFAULTS.fence_width) -> DataFrame:
     """Per turbine, how many rows each cleaning step removes on the way from bronze to silver."""
-    has_gap = any_of(F.col(measure).isNull() for measure in MEASURES)
-    cleaning = clean_distinct(
-        count_copies(readings).withColumn("had_gap", has_gap), Settings(fence_width=fence_width)
-    )
-    speed, direction, power = (fence.admits() for fence in cleaning.rules.fences)
+    distinct = materialize(count_copies(readings).withColumn("had_gap", any_null(*MEASURES)))
+    cleaning = clean_distinct(distinct, Settings(fence_width=fence_width))
+    speed, direction, power = (fence.admits for fence in cleaning.rules.fences)
     return cleaning.filled.groupBy("turbine_id").agg(
-        F.sum("copies").alias("bronze_rows"),
-        (F.sum("copies") - F.count("*")).alias("duplicate_rows"),
-        F.count_if("had_gap").alias("gap_rows"),
-        F.count_if(~speed).alias("dropped_speed"),
-        F.count_if(speed & ~direction).alias("dropped_direction"),
-        F.count_if(speed & direction & ~power).alias("dropped_power"),
-        F.count_if(speed & direction & power).alias("silver_rows"),
+        *named(
+            bronze_rows="sum(copies)",
+            duplicate_rows="sum(copies) - count(*)",
+            gap_rows="count_if(had_gap)",
+            dropped_speed=f"count_if(not {speed})",
+            dropped_direction=f"count_if({speed} and not {direction})",
+            dropped_power=f"count_if({speed} and {direction} and not {power})",
+            silver_rows=f"count_if({speed} and {direction} and {power})",
+        )
     )

@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.measures import all_in_range
-from gustline.operators.joins import attach
-from gustline.operators.ordering import next_value, number_rows, scan
+from gustline.functions.columns import present
+from gustline.functions.measures import in_range
 from gustline.operators.star import with_date_key
-from gustline.schema import FACT_COLUMNS, MEASURES
+from gustline.schema import MEASURES
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import next_value, number_rows, scan
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
 
 _MATCH = ("turbine_id", "timestamp")
+_BEFORE = ("record_sid as old_sid", "power_output as old_power")
 _LOWEST_SID, _HIGHEST_SID = -(2**63), 2**63 - 1
 
 
 def is_valid_correction(ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
     """True if the correction says what it is for and all its measures are plausible."""
-    identified = F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()
-    return identified & all_in_range(ranges=ranges)
+    return present(*_MATCH) & in_range(*MEASURES, ranges=ranges)
 
 
 def winning_corrections(corrections: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
@@ -31,47 +33,44 @@ def winning_corrections(corrections: DataFrame, ranges: Ranges = PLAUSIBLE_RANGE
     )
 
 
-def first_free_sid(facts: DataFrame, needed: int) -> int:
-    """The start of ``needed`` consecutive keys that no fact has; above all others if they fit."""
-    highest = facts.agg(F.max("record_sid")).first()[0]
-    if highest is None:
-        return 0
-    if highest + max(needed, 1) <= _HIGHEST_SID:
-        return highest + 1
-    floor = facts.sparkSession.range(_LOWEST_SID, _LOWEST_SID + 1)
-    taken = facts.select("record_sid").union(floor).distinct()
-    neighbours = scan(taken, [], ["record_sid"], {"next_sid": next_value("record_sid")})
-    roomy = neighbours.where(F.try_add("record_sid", F.lit(needed)) < F.col("next_sid"))
-    return roomy.agg(F.max("record_sid")).first()[0] + 1
-
-
 def changed_facts(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The facts that ``winning_corrections`` update or insert, as they are to be stored.
+    """The facts that ``winning_corrections`` update or insert, materialized, without their keys.
 
-    An update keeps the fact's key and date key and reaches every fact with that turbine and
-    timestamp. ``old_sid`` and ``old_power`` tell what it was before; they are null for an insert.
+    An update keeps the fact's date key and reaches every fact with that turbine and timestamp.
+    ``old_sid`` and ``old_power`` tell what it was before; they are null for an insert.
     """
     winners = materialize(winners)
-    before = facts.select(
-        "record_sid",
-        *_MATCH,
-        "date_key",
-        F.col("record_sid").alias("old_sid"),
-        F.col("power_output").alias("old_power"),
-    )
+    before = facts.selectExpr(*_MATCH, "date_key", *_BEFORE)
     updated = materialize(attach(before, winners, _MATCH, "inner"))
-    missing = winners.join(updated.select(*_MATCH).distinct(), list(_MATCH), "left_anti")
-    inserted = number_rows(
-        with_date_key(missing), _MATCH, "record_sid", first_free_sid(facts, winners.count())
-    )
-    return updated.unionByName(inserted, allowMissingColumns=True).select(
-        *FACT_COLUMNS, "old_sid", "old_power"
-    )
+    missing = attach(winners, updated.select(*_MATCH).distinct(), _MATCH, "left_anti")
+    return updated.unionByName(materialize(with_date_key(missing)), allowMissingColumns=True)
 
 
 def with_changes(facts: DataFrame, changed: DataFrame) -> DataFrame:
     """The facts with ``changed_facts`` applied, all in the form of the latter."""
-    untouched = facts.join(changed.select("record_sid"), "record_sid", "left_anti").withColumns(
-        {"old_sid": F.col("record_sid"), "old_power": F.col("power_output")}
+    before = facts.selectExpr(*_MATCH, "date_key", *MEASURES, *_BEFORE)
+    replaced = changed.where(present("old_sid")).select("old_sid")
+    return before.join(replaced, "old_sid", "left_anti").unionByName(changed)
+
+
+def with_record_sids(changed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give ``changed_facts`` their keys: the old one, or a free one that is the same on a rerun."""
+    inserted, highest = together(
+        facts.sparkSession,
+        lambda: number_rows(changed.where("old_sid is null"), _MATCH, "record_sid"),
+        lambda: facts.agg(F.max("record_sid")).first()[0] or 0,
     )
-    return untouched.unionByName(changed)
+    if highest > _HIGHEST_SID // 2:
+        highest = _sid_before_gap(facts, inserted.count())
+    updated = changed.where(present("old_sid")).selectExpr("old_sid as record_sid", "*")
+    return updated.unionByName(inserted.withColumn("record_sid", F.col("record_sid") + highest))
+
+
+def _sid_before_gap(facts: DataFrame, needed: int) -> int:
+    """For keys that near the end of their range: the highest that ``needed`` free ones follow."""
+    lowest = facts.sparkSession.range(_LOWEST_SID, _LOWEST_SID + 1)
+    taken = facts.select("record_sid").union(lowest).distinct()
+    neighbours = scan(taken, [], ["record_sid"], {"next_sid": next_value("record_sid")})
+    last_free = f"ifnull(next_sid - 1, {_HIGHEST_SID})"
+    roomy = neighbours.where(f"try_add(record_sid, {needed}) <= {last_free}")
+    return roomy.agg(F.max("record_sid")).first()[0]

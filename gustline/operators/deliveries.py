@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_of
-from gustline.operators.joins import attach
+from gustline.functions.columns import computed_once, named
 from gustline.schema import READING
 from gustline.sources.csv_files import has_text, parse_line
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
 
 
 def header_status(header: Column) -> Column:
     """Whether a header names the expected columns, names them in another order, or does neither."""
-    names = F.split(F.lower(F.translate(header, '\ufeff "', "")), ",")
+    names = F.lower(F.translate(header, '\N{BYTE ORDER MARK} "', ""))
+    sorted_names = F.array_join(F.sort_array(F.split(names, ",")), ",")
     return (
-        F.when(header.isNull(), "empty")
-        .when(names == F.lit(list(READING)), "expected")
-        .when(F.sort_array(names) == F.lit(sorted(READING)), "reordered")
+        F.when(F.isnull(header), "empty")
+        .when(names == ",".join(READING), "expected")
+        .when(sorted_names == ",".join(sorted(READING)), "reordered")
         .otherwise("other")
     )
 
@@ -26,28 +28,30 @@ def audit(deliveries: DataFrame) -> DataFrame:
     split = deliveries.select(
         "source",
         "file_id",
-        F.unhex(F.sha2("content", 256)).alias("digest"),
-        F.filter(F.split("content", r"\r?\n"), has_text).alias("lines"),
+        *named(
+            digest="unhex(sha2(content, 256))",
+            text_lines=F.filter(F.split("content", r"\r?\n"), has_text),
+        ),
     )
-    header = F.try_element_at("lines", F.lit(1))
     records = (
-        split.withColumn("header_status", header_status(header))
-        .withColumn("line", F.explode_outer(F.slice("lines", 2, F.size("lines"))))
-        .withColumn("reading", parse_line("line"))
-        .withColumn("date", day_of("reading.timestamp"))
+        split.withColumn("header_status", header_status(F.expr("try_element_at(text_lines, 1)")))
+        .selectExpr("*", "explode_outer(slice(text_lines, 2, size(text_lines))) as line")
+        .withColumn("reading", parse_line(F.col("line")))
+        .withColumn("date", computed_once(day_of("reading.timestamp")))
+    )
+    extent = named(
+        records="count(line)",
+        turbines="count(distinct reading.turbine_id)",
+        first_day="min(date)",
+        last_day="max(date)",
     )
     per_file = materialize(
-        records.groupBy("source", "file_id", "header_status", "digest").agg(
-            F.count("line").alias("records"),
-            F.count_distinct("reading.turbine_id").alias("turbines"),
-            F.min("date").alias("first_day"),
-            F.max("date").alias("last_day"),
-        )
+        records.groupBy("source", "file_id", "header_status", "digest").agg(*extent)
     )
     originals = (
-        per_file.where(F.col("records") > 0)
+        per_file.where("records > 0")
         .groupBy("source", "digest")
-        .agg(F.min("file_id").alias("copy_of"))
+        .agg(*named(copy_of="min(file_id)"))
     )
     return (
         attach(per_file, originals, ["source", "digest"])

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import present
-from gustline.functions.measures import in_range
-from gustline.operators.joins import attach
-from gustline.operators.ordering import scan, sum_before, sum_of_key
-from gustline.operators.quantiles import value_ranks
+from gustline.functions.columns import named, present
+from gustline.functions.measures import if_in_range
 from gustline.schema import MEASURES
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
+from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import scan, sum_before, sum_of_key
+from gustline.toolkit.quantiles import value_ranks
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
+from gustline.toolkit.skew import per_key
 
-
-def _plausible_values(rows: DataFrame, keep: list[str], ranges: Ranges) -> DataFrame:
-    masked = rows.select(*keep, *(F.when(in_range(m, ranges), F.col(m)).alias(m) for m in MEASURES))
-    return masked.unpivot(keep, list(MEASURES), "measure", "value").where(present("value"))
+_POINT = ("measure_no", "value")
 
 
 def load_drift(
@@ -26,34 +26,37 @@ def load_drift(
     distribution is looked up at the load's own values only, and loads are never paired with all
     values of the facts.
     """
-    point = ["measure", "value"]
-    in_load = value_ranks(
-        _plausible_values(readings, ["load_date"], ranges), ["load_date", "measure"], "value"
-    )
-    base_counts = (
-        _plausible_values(facts, [], ranges)
-        .withColumn("base_copies", F.lit(1))
-        .unionByName(in_load.select(*point, F.lit(0).alias("base_copies")))
-        .groupBy(*point)
-        .agg(F.sum("base_copies").alias("base_copies"))
-    )
-    in_base = scan(
-        base_counts,
-        ["measure"],
-        ["value"],
-        {"base_below": sum_before("base_copies"), "base_total": sum_of_key("base_copies")},
-    )
+    points = F.posexplode(F.array(*(if_in_range(m, ranges) for m in MEASURES))).alias(*_POINT)
+
+    def plausible_values(rows: DataFrame, kept: str) -> DataFrame:
+        return rows.select(F.expr(kept), points).where(present("value"))
 
-    below, base_below = F.col("below"), F.col("base_below")
-    gaps = [
-        F.abs(own / F.col("total") - F.try_divide(base, "base_total"))
-        for own, base in (
-            (below, base_below),
-            (below + F.col("copies"), base_below + F.col("base_copies")),
+    def rank_in_load(rows: DataFrame, hot: bool) -> DataFrame:
+        values = plausible_values(rows, "load_date")
+        return value_ranks(values, ["load_date", "measure_no"], "value", hot)
+
+    def rank_among_facts() -> DataFrame:
+        counts = (
+            plausible_values(facts, "1 as weight")
+            .union(plausible_values(readings, "0 as weight"))
+            .groupBy(*_POINT)
+            .agg(*named(weight="sum(weight)"))
+        )
+        places = {"below": sum_before("weight"), "total": sum_of_key("weight")}
+        shares = named(
+            base_before="try_divide(below, total)", base_after="try_divide(below + weight, total)"
         )
-    ]
+        return materialize(scan(counts, ["measure_no"], ["value"], places).select(*_POINT, *shares))
+
+    in_load, among_facts = together(
+        facts.sparkSession,
+        lambda: per_key(readings.select("load_date", *MEASURES), ["load_date"], rank_in_load),
+        rank_among_facts,
+    )
+    gaps = "abs(below / total - base_before), abs((below + copies) / total - base_after)"
     return (
-        attach(in_load, in_base, point)
-        .groupBy("load_date", "measure")
-        .agg(F.max("total").alias("readings"), F.max(F.greatest(*gaps)).alias("distance"))
+        attach(in_load, among_facts, _POINT)
+        .groupBy("load_date", "measure_no")
+        .agg(*named(readings="max(total)", distance=f"max(greatest({gaps}))"))
+        .selectExpr("load_date", f"array{MEASURES}[measure_no] as measure", "readings", "distance")
     )

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import how_many, present
-from gustline.functions.measures import in_range, mean_direction
+from gustline.functions.columns import named, null_count, present
+from gustline.functions.measures import if_in_range, mean_direction
 from gustline.functions.statistics import mean
-from gustline.operators.joins import attach
 from gustline.schema import MEASURES, READING, TURBINE
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
+from gustline.toolkit.joins import attach
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -25,11 +25,6 @@ def group_means(
     return readings.groupBy(*keys).agg(*(mean(m).alias(f"mean_{m}") for m in measures))
 
 
-def filled_measures(measures: Sequence[str] = MEASURES) -> dict[str, Column]:
-    """For rows with their ``group_means`` attached: each measure, or its mean where it is null."""
-    return {measure: F.coalesce(measure, f"mean_{measure}") for measure in measures}
-
-
 def fill_gaps(
     readings: DataFrame,
     means: DataFrame,
@@ -37,19 +32,17 @@ def fill_gaps(
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Replace null measures with ``group_means``, which may come from other readings."""
-    with_means = attach(readings, means, keys)
-    return with_means.withColumns(filled_measures(measures)).select(*readings.columns)
+    return attach(readings, means, keys).selectExpr(
+        *(f"ifnull({c}, mean_{c}) as {c}" if c in measures else f"`{c}`" for c in readings.columns)
+    )
 
 
 def impute_turbine_means(readings: DataFrame) -> DataFrame:
     """Distinct readings with nulls set to the turbine's mean, and how many were filled."""
     distinct = distinct_readings(readings)
-    filled = how_many(F.col(m).isNull() & F.col(f"mean_{m}").isNotNull() for m in MEASURES)
-    return (
-        attach(distinct, group_means(distinct), TURBINE)
-        .withColumns({"filled_measures": filled, **filled_measures()})
-        .select(*READING, "filled_measures")
-    )
+    gaps = null_count(*MEASURES)
+    filled = fill_gaps(distinct.withColumn("gaps_before", gaps), group_means(distinct))
+    return filled.select(*READING, (F.col("gaps_before") - gaps).alias("filled_measures"))
 
 
 def impute_invalid_values(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
@@ -58,16 +51,16 @@ def impute_invalid_values(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES
     NaN and implausible values are replaced as well and stay out of the means, and direction is
     averaged around the compass, so that 350 and 20 degrees give 5 rather than 185.
     """
-    valid = {measure: in_range(measure, ranges) for measure in MEASURES}
-    masked = distinct_readings(readings.where(present("turbine_id"))).withColumns(
-        {
-            "invalid_measures": how_many(~is_valid for is_valid in valid.values()),
-            **{measure: F.when(is_valid, F.col(measure)) for measure, is_valid in valid.items()},
-        }
+    masked = (
+        distinct_readings(readings.where(present("turbine_id")))
+        .withColumns({measure: if_in_range(measure, ranges) for measure in MEASURES})
+        .withColumn("invalid_measures", null_count(*MEASURES))
     )
     means = masked.groupBy(*TURBINE).agg(
-        mean("wind_speed").alias("mean_wind_speed"),
-        mean_direction("wind_direction").alias("mean_wind_direction"),
-        mean("power_output").alias("mean_power_output"),
+        *named(
+            mean_wind_speed=mean("wind_speed"),
+            mean_wind_direction=mean_direction(),
+            mean_power_output=mean("power_output"),
+        )
     )
     return fill_gaps(masked, means)

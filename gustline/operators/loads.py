@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_of, on_days
-from gustline.functions.columns import ColumnOrName, present
-from gustline.operators.joins import attach
-from gustline.operators.ordering import scan, sum_before, sum_of_key
+from gustline.functions.columns import computed_once, named, present
 from gustline.schema import READING
+from gustline.toolkit.frames import distinct_days
+from gustline.toolkit.joins import attach, keys_among
 
 
-def distinct_days(rows: DataFrame, day: ColumnOrName) -> set[date | None]:
-    """Collect the distinct values of a date column. The calendar bounds how many there are."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def with_date(readings: DataFrame) -> DataFrame:
+    """Add the timestamp's day as ``date``, null if it has none."""
+    return readings.withColumn("date", computed_once(day_of()))
 
 
 def latest_load(rows: DataFrame) -> date | None:
@@ -22,15 +22,20 @@ def latest_load(rows: DataFrame) -> date | None:
     return rows.agg(F.max("load_date")).first()[0]
 
 
+def in_latest_load(rows: DataFrame) -> Column:
+    """A test for the rows of the greatest ``load_date`` that these rows have now."""
+    return F.col("load_date") == F.lit(latest_load(rows) or date.max)
+
+
 def split_off_latest_load(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all earlier loads, and those of the latest."""
-    latest = F.lit(latest_load(rows))
-    return rows.where(F.col("load_date") < latest), rows.where(F.col("load_date") == latest)
+    is_latest = in_latest_load(rows)
+    return rows.where(~is_latest), rows.where(is_latest)
 
 
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """Each distinct reading with the earliest ``load_date`` that brought it."""
-    return readings.groupBy(*READING).agg(F.min("load_date").alias("load_date"))
+    return readings.groupBy(*READING).agg(*named(load_date="min(load_date)"))
 
 
 def mark_known(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -38,27 +43,25 @@ def mark_known(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 
     Equal readings share their day, so only the history of the arrivals' days is compared.
     """
-    same_days = history.where(on_days(day_of(), distinct_days(arrivals, day_of())))
-    resent = attach(same_days.select(*READING), arrivals.select(*READING), READING, "left_semi")
-    known = resent.distinct().withColumn("known", F.lit(True))
-    return attach(arrivals, known, READING).fillna({"known": False})
+    same_days = with_date(history).where(on_days("date", distinct_days(arrivals, day_of())))
+    resent = keys_among(same_days, arrivals, READING).distinct().selectExpr("*", "true as known")
+    return attach(arrivals, resent, READING).fillna({"known": False})
 
 
 def lateness_profile(readings: DataFrame) -> DataFrame:
     """Per number of days between a reading's day and its first load: how much comes that late."""
-    turbine_days = (
-        first_arrivals(readings.where(present("turbine_id")))
-        .groupBy("turbine_id", day_of().alias("date"), "load_date")
-        .agg(F.count("*").alias("readings"))
+    turbine_lags = (
+        with_date(first_arrivals(readings.where(present("turbine_id"))))
         .where(present("date"))
+        .groupBy("turbine_id", "date", *named(lag_days="datediff(load_date, date)"))
+        .count()
     )
-    lags = turbine_days.groupBy(F.datediff("load_date", "date").alias("lag_days")).agg(
-        F.sum("readings").alias("readings"),
-        F.count_distinct("turbine_id").alias("turbines"),
-        F.count("*").alias("turbine_days"),
+    lags = turbine_lags.groupBy("lag_days").agg(
+        *named(
+            readings="sum(count)", turbines="count(distinct turbine_id)", turbine_days="count(*)"
+        )
     )
-    totals = {"sooner": sum_before("readings"), "total": sum_of_key("readings")}
-    arrived_share = (F.col("sooner") + F.col("readings")) / F.col("total")
-    return scan(lags, [], ["lag_days"], totals).select(
-        *lags.columns, arrived_share.alias("arrived_share")
+    # The calendar bounds the number of lags, however many readings there are.
+    return lags.selectExpr(
+        "*", "sum(readings) over (order by lag_days) / sum(readings) over () as arrived_share"
     )

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import all_of
-from gustline.functions.measures import is_finite, is_number
+from gustline.functions.columns import present
+from gustline.functions.measures import is_finite, is_number, sql_between
 from gustline.functions.statistics import quartile_fences
 from gustline.operators.imputation import distinct_readings
-from gustline.operators.joins import attach
-from gustline.operators.quantiles import QUARTILES, exact_quantiles, group_quantiles
 from gustline.schema import MEASURES, TURBINE
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.quantiles import QUARTILES, exact_quantiles, group_quantiles, with_quantiles
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
+from gustline.toolkit.skew import per_key
 
 
 @dataclass(frozen=True)
@@ -28,24 +30,24 @@ class Fence:
     lower_fence: float | None = None
     upper_fence: float | None = None
 
-    def admits(self) -> Column:
-        """True for values from the lower to the upper bound; false for null and NaN."""
+    @property
+    def admits(self) -> str:
+        """SQL that is true from the lower to the upper bound, and false for null and NaN."""
         bounds = (self.lower_fence, self.upper_fence)
         if any(bound is None or math.isnan(bound) for bound in bounds):
-            return F.lit(False)
-        return F.col(self.measure).isNotNull() & F.col(self.measure).between(*bounds)
+            return "false"
+        return sql_between(self.measure, *bounds)
 
 
 def within(fences: Iterable[Fence]) -> Column:
     """True for the rows that every fence admits."""
-    return all_of(fence.admits() for fence in fences)
+    return F.expr(" and ".join(fence.admits for fence in fences) or "true")
 
 
 def fleet_fence(readings: DataFrame, measure: str, width: float = DEFAULTS.fence_width) -> Fence:
     """The fence of one measure over all rows."""
-    quartiles = exact_quantiles(
-        readings, measure, list(QUARTILES.values()), PLAUSIBLE_RANGES[measure]
-    )
+    likely_range = PLAUSIBLE_RANGES.get(measure, (-math.inf, math.inf))
+    quartiles = exact_quantiles(readings, measure, list(QUARTILES.values()), likely_range)
     if quartiles is None:
         return Fence(measure)
     return Fence(measure, *quartiles, *quartile_fences(*quartiles, width))
@@ -65,13 +67,10 @@ def successive_fences(
     return fences
 
 
-def group_fences(
-    readings: DataFrame, keys: Sequence[str], measure: str, width: float = DEFAULTS.fence_width
-) -> DataFrame:
-    """Each group's ``lower_fence`` and ``upper_fence`` of one measure."""
+def with_fences(quartiles: DataFrame, width: float = DEFAULTS.fence_width) -> DataFrame:
+    """Add ``lower_fence`` and ``upper_fence`` to rows that have ``q1`` and ``q3``."""
     lower, upper = quartile_fences(F.col("q1"), F.col("q3"), width)
-    quartiles = group_quantiles(readings.where(is_number(measure)), keys, measure, QUARTILES)
-    return quartiles.select(*keys, lower.alias("lower_fence"), upper.alias("upper_fence"))
+    return quartiles.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
 def drop_group_outliers(
@@ -80,33 +79,45 @@ def drop_group_outliers(
     measures: Sequence[str] = MEASURES,
     width: float = DEFAULTS.fence_width,
 ) -> DataFrame:
-    """Apply ``successive_fences`` to each group by itself, for all groups at once."""
-    for measure in measures:
-        # Infinite quartiles give NaN bounds, which admit nothing.
-        fences = group_fences(readings, keys, measure, width).where(
-            is_number("lower_fence") & is_number("upper_fence")
-        )
-        readings = (
-            attach(readings, materialize(fences), keys)
-            .where(F.col(measure).between(F.col("lower_fence"), F.col("upper_fence")))
-            .select(*readings.columns)
-        )
-    return readings
+    """Apply ``successive_fences`` to each group of stored rows by itself, all groups at once."""
+
+    def drop(rows: DataFrame, hot: bool) -> DataFrame:
+        for measure in measures:
+            judged = with_quantiles(rows.where(is_number(measure)), keys, measure, QUARTILES, hot)
+            # Infinite quartiles give NaN bounds, which admit nothing.
+            rows = (
+                with_fences(judged, width)
+                .where(f"{measure} between lower_fence and upper_fence and not isnan(upper_fence)")
+                .select(*rows.columns)
+            )
+        return rows
+
+    return per_key(readings, keys, drop)
 
 
 def turbine_and_fleet_outliers(
     readings: DataFrame, width: float = DEFAULTS.fence_width
 ) -> DataFrame:
     """Readings whose power is an outlier for their own turbine, for the fleet or for both."""
-    usable = readings.where(F.col("turbine_id").isNotNull() & is_finite("power_output"))
+    usable = readings.where(present("turbine_id")).where(is_finite("power_output"))
     powers = materialize(
         distinct_readings(usable).select("turbine_id", "timestamp", "power_output")
     )
-    own_fences = materialize(group_fences(powers, TURBINE, "power_output", width))
-    inside_own = F.col("power_output").between(F.col("lower_fence"), F.col("upper_fence"))
-    inside_fleet = fleet_fence(powers, "power_output", width).admits()
+
+    def own_quartiles(rows: DataFrame, hot: bool) -> DataFrame:
+        return group_quantiles(rows, TURBINE, "power_output", QUARTILES, hot)
+
+    quartiles, fleet = together(
+        readings.sparkSession,
+        lambda: materialize(per_key(powers.drop("timestamp"), TURBINE, own_quartiles)),
+        lambda: fleet_fence(powers, "power_output", width),
+    )
     return (
-        attach(powers, own_fences, TURBINE)
-        .withColumns({"turbine_outlier": ~inside_own, "fleet_outlier": ~inside_fleet})
+        attach(powers, with_fences(quartiles, width).drop(*QUARTILES), TURBINE)
+        .selectExpr(
+            "*",
+            "power_output < lower_fence or power_output > upper_fence as turbine_outlier",
+            f"not {fleet.admits} as fleet_outlier",
+        )
         .where("turbine_outlier or fleet_outlier")
     )

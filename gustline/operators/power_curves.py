@@ -2,22 +2,39 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import named, sql_double
 from gustline.functions.measures import SPEED_BIN_WIDTH, speed_bin
-from gustline.functions.statistics import quartile_fences
 from gustline.functions.text import capacity_kw, tidy
-from gustline.operators.groups import MAX_TASK_GROUP_ROWS, by_group_size
-from gustline.operators.joins import attach
-from gustline.operators.quantiles import QUARTILES, group_quantiles, ranked_quantile, value_ranks
-from gustline.operators.summaries import pooled_mean, power_summary
+from gustline.operators.outliers import with_fences
+from gustline.operators.summaries import pooled_means, power_summary
 from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS
-from gustline.sources.scratch import materialize
+from gustline.toolkit.joins import attach
+from gustline.toolkit.quantiles import (
+    QUARTILES,
+    group_quantiles,
+    ranked_quantile,
+    small_group_quantile,
+    value_ranks,
+)
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import per_key
 
 TURBINE_BIN = ("turbine_id", "speed_bin")
 
+_NORMAL_CURVE = (
+    *TURBINE_BIN,
+    "readings",
+    "kept",
+    "passes",
+    "min_power_output",
+    "max_power_output",
+    "avg_power_output",
+)
+
 
 def _binned_power(facts: DataFrame, bin_width: float) -> DataFrame:
     return facts.select("turbine_id", speed_bin(bin_width).alias("speed_bin"), "power_output")
@@ -25,73 +42,59 @@ def _binned_power(facts: DataFrame, bin_width: float) -> DataFrame:
 
 def measured_curve(facts: DataFrame, bin_width: float = SPEED_BIN_WIDTH) -> DataFrame:
     """Mean, exact median and deviation of power per turbine and speed bin, stops included."""
-    binned = _binned_power(facts, bin_width)
-    medians = group_quantiles(binned, TURBINE_BIN, "power_output", {"median_power_output": 0.5})
-    return (
-        power_summary(binned, TURBINE_BIN)
-        .join(medians, list(TURBINE_BIN))
-        .select(
-            *TURBINE_BIN,
-            "readings",
-            "avg_power_output",
-            "median_power_output",
-            "stddev_power_output",
-        )
+
+    def summarise(rows: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            medians = group_quantiles(rows, TURBINE_BIN, "power_output", {"median": 0.5})
+            return power_summary(rows, TURBINE_BIN).join(medians, list(TURBINE_BIN))
+        return power_summary(rows, TURBINE_BIN, median=small_group_quantile("power_output", 0.5))
+
+    return per_key(_binned_power(facts, bin_width), TURBINE_BIN, summarise).selectExpr(
+        *TURBINE_BIN,
+        "readings",
+        "avg_power_output",
+        "median as median_power_output",
+        "stddev_power_output",
     )
 
 
 def normal_curve(
-    facts: DataFrame,
-    bin_width: float = SPEED_BIN_WIDTH,
-    fence_width: float = DEFAULTS.fence_width,
-    max_task_rows: int = MAX_TASK_GROUP_ROWS,
+    facts: DataFrame, bin_width: float = SPEED_BIN_WIDTH, fence_width: float = DEFAULTS.fence_width
 ) -> DataFrame:
     """Power per turbine and speed bin once the quartile filter, repeated, removes nothing more."""
-    return by_group_size(
-        _binned_power(facts, bin_width),
-        TURBINE_BIN,
-        in_one_task=lambda rows: _trim_as_arrays(rows, fence_width),
-        across_tasks=lambda rows: _trim_by_ranks(rows, fence_width),
-        max_rows=max_task_rows,
-    )
 
+    def trim(rows: DataFrame, hot: bool) -> DataFrame:
+        return (_trim_by_ranks if hot else _trim_as_arrays)(rows, fence_width)
 
-def _trim_as_arrays(binned: DataFrame, fence_width: float) -> DataFrame:
-    """Run all passes of a small bin on its sorted array of powers."""
+    return per_key(_binned_power(facts, bin_width), TURBINE_BIN, trim)
 
-    def one_pass(state: Column, _: Column) -> Column:
-        left = state["left"]
-        q1, q3 = (left[F.ceil(F.size(left) * p).cast("int") - 1] for p in QUARTILES.values())
-        lower, upper = quartile_fences(q1, q3, fence_width)
-        trimmed = F.struct(
-            F.filter(left, lambda power: power.between(lower, upper)).alias("left"),
-            (state["passes"] + 1).alias("passes"),
-            state["stable"].alias("stable"),
-        )
-        return (
-            F.when(state["stable"], state)
-            .when((left[0] < lower) | (F.element_at(left, -1) > upper), trimmed)
-            .otherwise(state.withField("stable", F.lit(True)))
-        )
 
-    start = F.struct(
-        F.col("powers").alias("left"), F.lit(0).alias("passes"), F.lit(False).alias("stable")
-    )
-    left = F.col("end.left")
+def _trim_as_arrays(binned: DataFrame, fence_width: float) -> DataFrame:
+    """Run all passes of a small bin on its sorted array of powers."""
+    q1, q3 = (f"element_at(bin.rest, int(ceil(size(bin.rest) * {p})))" for p in QUARTILES.values())
+    reach = f"{sql_double(fence_width)} * ({q3} - {q1})"
+    inside = f"power -> power >= {q1} - {reach} and power <= {q3} + {reach}"
+    one_pass = f"""(bin, step) -> case
+        when bin.stable then bin
+        when forall(array(bin.rest[0], element_at(bin.rest, -1)), {inside})
+            then struct(bin.rest as rest, bin.passes as passes, true as stable)
+        else struct(filter(bin.rest, {inside}) as rest, bin.passes + 1 as passes, false as stable)
+        end"""
+    start = "struct(powers as rest, 0 as passes, false as stable)"
     # Every pass but the last removes a value, so one step per value is always enough.
     return (
         binned.groupBy(*TURBINE_BIN)
-        .agg(F.sort_array(F.collect_list("power_output")).alias("powers"))
-        .withColumn("end", F.aggregate("powers", start, one_pass))
+        .agg(*named(powers="sort_array(collect_list(power_output))"))
+        .selectExpr("*", f"aggregate(powers, {start}, {one_pass}) as trimmed")
         .select(
             *TURBINE_BIN,
-            F.size("powers").cast("bigint").alias("readings"),
-            F.size(left).cast("bigint").alias("kept"),
-            "end.passes",
-            F.array_min(left).alias("min_power_output"),
-            F.array_max(left).alias("max_power_output"),
-            (F.aggregate(left, F.lit(0.0), lambda a, b: a + b) / F.size(left)).alias(
-                "avg_power_output"
+            *named(
+                readings="bigint(size(powers))",
+                kept="bigint(size(trimmed.rest))",
+                passes="trimmed.passes",
+                min_power_output="array_min(trimmed.rest)",
+                max_power_output="array_max(trimmed.rest)",
+                avg_power_output="reduce(trimmed.rest, 0D, (a, b) -> a + b) / size(trimmed.rest)",
             ),
         )
     )
@@ -102,43 +105,37 @@ def _trim_by_ranks(binned: DataFrame, fence_width: float) -> DataFrame:
 
     What is left of a bin is always the powers between two bounds, so a pass only moves those.
     """
-    power = F.col("power_output")
-    ranked = value_ranks(binned, TURBINE_BIN, "power_output")
-    left, finished = ranked, []
+    ranked = materialize(value_ranks(binned, TURBINE_BIN, "power_output"))
+    quartiles = [ranked_quantile("power_output", p).alias(q) for q, p in QUARTILES.items()]
+    stable = "min_power_output >= lower_fence and max_power_output <= upper_fence"
+    rest, finished = ranked, []
     while True:
-        remainder = left.groupBy(*TURBINE_BIN).agg(
-            F.max("total").alias("readings"),
-            F.sum("copies").alias("kept"),
-            F.lit(len(finished)).alias("passes"),
-            F.min(power).alias("min_power_output"),
-            F.max(power).alias("max_power_output"),
-            (F.sum(power * F.col("copies")) / F.sum("copies")).alias("avg_power_output"),
-            F.min("below").alias("cut_below"),
+        extent = rest.groupBy(*TURBINE_BIN).agg(
+            *named(
+                readings="max(total)",
+                kept="sum(copies)",
+                passes=str(len(finished)),
+                min_power_output="min(power_output)",
+                max_power_output="max(power_output)",
+                avg_power_output="sum(power_output * copies) / sum(copies)",
+                cut_below="min(below)",
+            )
         )
-        quartiles = (
-            attach(left, remainder, TURBINE_BIN)
-            .withColumns({"below": F.col("below") - F.col("cut_below"), "total": F.col("kept")})
-            .groupBy(*TURBINE_BIN)
-            .agg(*(ranked_quantile("power_output", p).alias(q) for q, p in QUARTILES.items()))
+        reranked = attach(rest, extent, TURBINE_BIN).withColumns(
+            {"below": F.expr("below - cut_below"), "total": F.col("kept")}
         )
-        outcome = materialize(remainder.join(quartiles, list(TURBINE_BIN)))
-
-        lowest, highest = F.col("min_power_output"), F.col("max_power_output")
-        lower, upper = quartile_fences(F.col("q1"), F.col("q3"), fence_width)
-        stable = (lowest >= lower) & (highest <= upper)
-        finished.append(outcome.where(stable).drop("cut_below", *QUARTILES))
-        bounds = outcome.where(~stable).select(
+        outcome = materialize(
+            with_fences(reranked.groupBy(*_NORMAL_CURVE).agg(*quartiles), fence_width)
+        )
+        finished.append(outcome.where(stable).select(*_NORMAL_CURVE))
+        bounds = outcome.where(f"not ({stable})").selectExpr(
             *TURBINE_BIN,
-            F.greatest(lowest, lower).alias("low"),
-            F.least(highest, upper).alias("high"),
+            "greatest(min_power_output, lower_fence) as low",
+            "least(max_power_output, upper_fence) as high",
         )
         if bounds.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        left = (
-            attach(ranked, bounds, TURBINE_BIN)
-            .where(power.between(F.col("low"), F.col("high")))
-            .select(*ranked.columns)
-        )
+        rest = attach(ranked, bounds, TURBINE_BIN, "left_semi", "power_output between low and high")
 
 
 def performance_ratios(
@@ -148,32 +145,31 @@ def performance_ratios(
     type_bin = ["manufacturer", "rated_kw", "speed_bin"]
     types = register.select(
         "turbine_id",
-        F.lower(tidy("manufacturer")).alias("manufacturer"),
-        F.round(capacity_kw()).alias("rated_kw"),
+        *named(manufacturer=F.lower(tidy("manufacturer")), rated_kw=F.round(capacity_kw())),
     ).dropna()
     per_bin = (
         _binned_power(facts, bin_width)
         .groupBy(*TURBINE_BIN)
-        .agg(F.count("*").alias("readings"), F.sum("power_output").alias("power_sum"))
+        .agg(*named(readings="count(*)", power_sum="sum(power_output)"))
     )
     # Stored, so that the sum taken out of a type's total is to the last bit the one that went in.
     own = materialize(attach(per_bin, types, TURBINE, "inner"))
     totals = own.groupBy(*type_bin).agg(
-        F.sum("readings").alias("type_readings"), F.sum("power_sum").alias("type_power_sum")
+        *named(type_readings="sum(readings)", type_power_sum="sum(power_sum)")
     )
-
-    other_readings = F.col("type_readings") - F.col("readings")
-    other_power = F.col("type_power_sum") - F.col("power_sum")
-    actual, expected = F.col("avg_power_output"), F.col("avg_expected_power")
+    ratio = "if(avg_expected_power > 0, avg_power_output / avg_expected_power, null)"
     return (
         attach(own, totals, type_bin)
-        .where(other_readings > 0)
-        .withColumn("avg_expected_power", other_power / other_readings)
+        .where("type_readings > readings")
+        .selectExpr(
+            "*",
+            "power_sum / readings as avg_power_output",
+            "(type_power_sum - power_sum) / (type_readings - readings) as avg_expected_power",
+        )
         .groupBy("turbine_id")
         .agg(
-            F.sum("readings").alias("readings"),
-            (F.sum("power_sum") / F.sum("readings")).alias("avg_power_output"),
-            pooled_mean("avg_expected_power"),
+            *named(readings="sum(readings)"),
+            *pooled_means("avg_power_output", "avg_expected_power"),
         )
-        .withColumn("performance_ratio", F.when(expected > 0, actual / expected))
+        .selectExpr("*", f"{ratio} as performance_ratio")
     )

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_of
-from gustline.functions.columns import any_of, or_zero, present
-from gustline.functions.measures import all_in_range, in_range, is_finite
+from gustline.functions.columns import any_null, named, present
+from gustline.functions.measures import is_finite, sql_between
 from gustline.schema import CRITICAL_FIELDS, MEASURES, READING, WIND
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 
 FATAL_CHECK = "critical_nulls"
 
-# Each check and the column of quality_counts() that holds its number of failing rows.
+# Each check and the column of check_totals() that holds its number of failing rows.
 CHECK_COUNTS = {
     "duplicates": "duplicate_rows",
     "critical_nulls": "critical_null_rows",
@@ -29,95 +29,104 @@ CHECK_COUNTS = {
 
 def has_critical_null(fields: Sequence[str] = CRITICAL_FIELDS) -> Column:
     """True if a field without which the reading is useless is null."""
-    return any_of(F.col(field).isNull() for field in fields)
+    return any_null(*fields)
 
 
 def has_bad_date(timestamp: str = "timestamp") -> Column:
     """True if the timestamp is null or names no day."""
-    return day_of(timestamp).isNull()
+    return F.isnull(day_of(timestamp))
 
 
 def is_out_of_range(ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
     """True if a measure is present but implausible, which NaN and infinities always are."""
-    return any_of(F.col(measure).isNotNull() & ~in_range(measure, ranges) for measure in ranges)
+    return F.expr(
+        " or ".join(f"({m} is not null and not {sql_between(m, *ranges[m])})" for m in ranges)
+    )
 
 
 def has_nan(measures: Sequence[str] = MEASURES) -> Column:
     """True if a measure is NaN."""
-    return any_of(F.isnan(measure) for measure in measures)
+    return F.expr(" or ".join(f"isnan({measure})" for measure in measures))
+
+
+def with_flags(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
+    """Add one flag, never null, for each of the four checks that look at a single row."""
+    return readings.withColumns(
+        {
+            "critical_null": has_critical_null(),
+            "bad_date": has_bad_date(),
+            "out_of_range": is_out_of_range(ranges),
+            "has_nan": has_nan(),
+        }
+    )
 
 
-def count_copies(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct reading within each group, with its number of ``copies``."""
-    return readings.groupBy(*dict.fromkeys((*by, *READING))).agg(F.count("*").alias("copies"))
+def flag_failures(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
+    """The rows that fail a row-level check, with one flag for each check."""
+    return with_flags(readings, ranges).where("critical_null or out_of_range or bad_date")
 
 
-def _rows_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("copies"))))
+def count_copies(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct reading within each group, with its number of ``copies``."""
+    return readings.groupBy(*by, *READING).agg(*named(copies="count(*)"))
 
 
-def check_totals(ranges: Ranges = PLAUSIBLE_RANGES) -> list[Column]:
-    """Aggregates over ``count_copies``: ``row_count`` and the failing rows of each check."""
-    row_count = or_zero(F.sum("copies"))
-    return [
-        row_count.alias("row_count"),
-        (row_count - F.count("*")).alias("duplicate_rows"),
-        _rows_where(has_critical_null()).alias("critical_null_rows"),
-        _rows_where(has_bad_date()).alias("bad_date_rows"),
-        _rows_where(is_out_of_range(ranges)).alias("out_of_range_rows"),
-        _rows_where(has_nan()).alias("nan_rows"),
-    ]
+def _rows_where(condition: str) -> str:
+    return f"zeroifnull(sum(if({condition}, copies, 0)))"
 
 
-def quality_counts(
-    readings: DataFrame, by: Sequence[str] = (), ranges: Ranges = PLAUSIBLE_RANGES
+def check_totals(
+    copies: DataFrame, by: Sequence[str] = (), ranges: Ranges = PLAUSIBLE_RANGES, **more: str
 ) -> DataFrame:
-    """All five checks in one scan: one row of counts per group, or one for the whole input."""
-    return count_copies(readings, by).groupBy(*by).agg(*check_totals(ranges))
+    """From ``count_copies``: the rows, and those that fail each check, per group or overall.
+
+    Args:
+        more: SQL for further aggregates, which may use the flags of ``with_flags``.
+    """
+    totals = named(
+        row_count="zeroifnull(sum(copies))",
+        duplicate_rows="zeroifnull(sum(copies)) - count(*)",
+        critical_null_rows=_rows_where("critical_null"),
+        bad_date_rows=_rows_where("bad_date"),
+        out_of_range_rows=_rows_where("out_of_range"),
+        nan_rows=_rows_where("has_nan"),
+        **more,
+    )
+    return with_flags(copies, ranges).groupBy(*by).agg(*totals)
 
 
 def report(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
-    """One row per check with its severity and the number of rows that fail it."""
-    checks = [
-        F.struct(
-            F.lit(check).alias("check_name"),
-            F.lit("fatal" if check == FATAL_CHECK else "warning").alias("severity"),
-            F.col(count).alias("failing_rows"),
-        )
+    """One row per check with its severity and the number of rows that fail it, from one scan."""
+    checks = ", ".join(
+        f"'{check}', '{'fatal' if check == FATAL_CHECK else 'warning'}', {count}"
         for check, count in CHECK_COUNTS.items()
-    ]
-    return quality_counts(readings, ranges=ranges).select(
-        F.inline(F.array(*checks)), F.col("row_count").alias("total_rows")
     )
-
-
-def flag_failures(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
-    """The rows that fail a row-level check, with one flag for each check."""
-    flags = {
-        "critical_null": has_critical_null(),
-        "bad_date": has_bad_date(),
-        "out_of_range": is_out_of_range(ranges),
-        "has_nan": has_nan(),
-    }
-    return readings.withColumns(flags).where(any_of(F.col(flag) for flag in flags))
+    return check_totals(count_copies(readings), ranges=ranges).selectExpr(
+        f"stack({len(CHECK_COUNTS)}, {checks}) as (check_name, severity, failing_rows)",
+        "row_count as total_rows",
+    )
 
 
 def scorecard(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
     """The checks per turbine, with the share of its rows that are distinct and wholly sound."""
-    row_count, duplicates, critical_nulls, *warnings = check_totals(ranges)
-    missing_wind = any_of(F.col(measure).isNull() for measure in WIND)
-    sound = F.col("turbine_id").isNotNull() & ~has_bad_date() & all_in_range(ranges=ranges)
-    return (
-        count_copies(readings)
-        .groupBy("turbine_id")
-        .agg(
-            row_count,
-            duplicates,
-            critical_nulls,
-            _rows_where(missing_wind).alias("missing_wind_rows"),
-            *warnings,
-            (F.count_if(sound) / F.sum("copies")).alias("sound_share"),
-        )
+    faulty = "critical_null or missing_wind or out_of_range or bad_date"
+    totals = check_totals(
+        count_copies(readings).withColumn("missing_wind", any_null(*WIND)),
+        ["turbine_id"],
+        ranges,
+        missing_wind_rows=_rows_where("missing_wind"),
+        sound_share=f"count_if(not ({faulty})) / sum(copies)",
+    )
+    return totals.select(
+        "turbine_id",
+        "row_count",
+        "duplicate_rows",
+        "critical_null_rows",
+        "missing_wind_rows",
+        "bad_date_rows",
+        "out_of_range_rows",
+        "nan_rows",
+        "sound_share",
     )
 
 
@@ -130,22 +139,15 @@ def repeats(readings: DataFrame) -> DataFrame:
     versions = (
         readings.where(present("turbine_id", "timestamp"))
         .groupBy(*READING)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("load_date").alias("first_load"),
-            F.max("load_date").alias("last_load"),
-        )
+        .agg(*named(copies="count(*)", first_load="min(load_date)", last_load="max(load_date)"))
+        .withColumn("finite_power", F.when(is_finite("power_output"), F.col("power_output")))
     )
-    finite_power = F.when(is_finite("power_output"), F.col("power_output"))
-    return (
-        versions.groupBy("turbine_id", "timestamp")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-            F.min(finite_power).alias("min_power_output"),
-            F.max(finite_power).alias("max_power_output"),
-        )
-        .where(F.col("row_count") > 1)
+    figures = named(
+        row_count="sum(copies)",
+        versions="count(*)",
+        first_load="min(first_load)",
+        last_load="max(last_load)",
+        min_power_output="min(finite_power)",
+        max_power_output="max(finite_power)",
     )
+    return versions.groupBy("turbine_id", "timestamp").agg(*figures).where("row_count > 1")

@@ -1,14 +1,20 @@
 """The asset list and its edits: current values, versions and values as of a time."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gustline.functions.clock import time_of
-from gustline.functions.columns import any_of, present
+from gustline.functions.columns import computed_once, named, present
 from gustline.functions.text import group_label, or_unknown, tidy
-from gustline.operators.joins import attach
-from gustline.operators.ordering import last_before, next_value, scan, sum_before
-from gustline.schema import ATTRIBUTES, TURBINE
+from gustline.schema import ATTRIBUTES, TURBINE, UNKNOWN
+from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import last_before, next_value, scan, sum_before
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import hot_keys, per_key
+
+# The facts of a turbine with more edits than this are not compared with each of its versions.
+MAX_JOINED_EDITS = 32
+
+_EARLIER_VALUES = {f"earlier_{name}": last_before(name) for name in ATTRIBUTES}
 
 
 def labels(register: DataFrame, attribute: str) -> DataFrame:
@@ -18,8 +24,7 @@ def labels(register: DataFrame, attribute: str) -> DataFrame:
 
 def with_label(rows: DataFrame, register: DataFrame, attribute: str) -> DataFrame:
     """Add the turbine's label for one attribute, ``unknown`` if it is not listed."""
-    labelled = attach(rows, labels(register, attribute), TURBINE)
-    return labelled.withColumn(attribute, or_unknown(attribute))
+    return attach(rows, labels(register, attribute), TURBINE).fillna({attribute: UNKNOWN})
 
 
 def _tidied(rows: DataFrame) -> DataFrame:
@@ -33,20 +38,20 @@ def applicable_changes(changes: DataFrame) -> DataFrame:
 
 def _latest_values() -> list[Column]:
     """Aggregates over edits: each attribute as set by the last edit that sets it."""
-    precedence = F.struct("changed_at", "change_id")
-    return [
-        F.max_by(name, F.when(F.col(name).isNotNull(), precedence)).alias(name)
-        for name in ATTRIBUTES
-    ]
+    return named(
+        **{
+            name: f"max_by({name}, if({name} is null, null, struct(changed_at, change_id)))"
+            for name in ATTRIBUTES
+        }
+    )
 
 
 def initial_dimension(register: DataFrame) -> DataFrame:
     """The current-values dimension before any edit."""
     return register.select(
         "turbine_id",
-        *(or_unknown(tidy(name)).alias(name) for name in ATTRIBUTES),
-        F.lit(0).cast("bigint").alias("changes"),
-        F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+        *named(**{name: or_unknown(name) for name in ATTRIBUTES}),
+        *named(changes="0L", last_changed_at="cast(null as timestamp_ntz)"),
     )
 
 
@@ -57,70 +62,86 @@ def edited_turbines(dimension: DataFrame, edits: DataFrame) -> DataFrame:
     some of the edits were applied to it before.
     """
     edited = edits.groupBy("turbine_id").agg(
-        *_latest_values(),
-        F.count("*").alias("changes"),
-        F.max("changed_at").alias("last_changed_at"),
+        *_latest_values(), *named(changes="count(*)", last_changed_at="max(changed_at)")
     )
-    stored = dimension.select("turbine_id", F.struct(*ATTRIBUTES).alias("stored"))
+    stored = dimension.selectExpr("turbine_id", f"struct({', '.join(ATTRIBUTES)}) as before")
     return (
         edited.join(stored, "turbine_id", "left")
-        .withColumns({name: or_unknown(name, f"stored.{name}") for name in ATTRIBUTES})
-        .drop("stored")
+        .withColumns({name: or_unknown(name, f"before.{name}") for name in ATTRIBUTES})
+        .drop("before")
     )
 
 
-def _timeline(register: DataFrame, changes: DataFrame) -> DataFrame:
-    """What is set for a turbine at each ``time``; the asset list itself has a null time."""
-    instants = (
-        applicable_changes(changes)
-        .groupBy("turbine_id", F.col("changed_at").alias("time"))
-        .agg(*_latest_values())
-    )
-    return instants.unionByName(_tidied(register), allowMissingColumns=True)
+def _entries(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """The applicable edits, and the asset list itself as edits without a time."""
+    return applicable_changes(changes).unionByName(_tidied(register), allowMissingColumns=True)
 
 
-def versions(register: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every state of each turbine's attributes, with the period in which it was valid."""
-    earlier = {f"earlier_{name}": last_before(name) for name in ATTRIBUTES}
-    timeline = scan(
-        _timeline(register, changes), TURBINE, ["time"], {**earlier, "place": sum_before(F.lit(1))}
-    )
+def _instants(entries: DataFrame) -> DataFrame:
+    """What is set for a turbine at each ``time``."""
+    return entries.groupBy("turbine_id", *named(time="changed_at")).agg(*_latest_values())
+
+
+def _versions(entries: DataFrame, hot: bool) -> DataFrame:
+    place = {"place": sum_before("1")}
+    differs = " or ".join(f"{name} != ifnull(earlier_{name}, '{UNKNOWN}')" for name in ATTRIBUTES)
     state = {name: or_unknown(name, f"earlier_{name}") for name in ATTRIBUTES}
-    differs = any_of(state[name] != or_unknown(f"earlier_{name}") for name in ATTRIBUTES)
     starts = (
-        timeline.where((F.col("place") == 0) | differs)
-        .withColumns(state)
-        .select("turbine_id", *ATTRIBUTES, F.col("time").alias("valid_from"))
+        scan(_instants(entries), TURBINE, ["time"], _EARLIER_VALUES | place, hot)
+        .where(f"place = 0 or {differs}")
+        .select("turbine_id", *named(**state, valid_from="time"))
     )
-    periods = {"place": sum_before(F.lit(1)), "valid_to": next_value("valid_from")}
-    return scan(starts, TURBINE, ["valid_from"], periods).select(
-        "turbine_id",
-        (F.col("place") + 1).cast("int").alias("version"),
-        *ATTRIBUTES,
-        "valid_from",
-        "valid_to",
+    periods = place | {"valid_to": next_value("valid_from")}
+    return scan(starts, TURBINE, ["valid_from"], periods, hot).selectExpr(
+        "turbine_id", "int(place + 1) as version", *ATTRIBUTES, "valid_from", "valid_to"
     )
 
 
-def with_attributes_as_of(facts: DataFrame, register: DataFrame, changes: DataFrame) -> DataFrame:
+def versions(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each turbine's attributes, with the period in which it was valid."""
+    return per_key(_entries(register, changes), TURBINE, _versions)
+
+
+def with_attributes_as_of(
+    facts: DataFrame,
+    register: DataFrame,
+    changes: DataFrame,
+    max_joined_edits: int = MAX_JOINED_EDITS,
+) -> DataFrame:
     """Each fact's key, turbine and power, with the attributes valid when it was measured.
 
-    Facts and edits are merged into one sequence per turbine and values are carried forward, so no
-    fact is ever paired with all edits of its turbine. A fact without a time sorts right after the
-    asset list, and so takes the values found there.
+    A fact without a time takes the values of the asset list itself. The facts of a turbine with
+    few edits are looked up among its versions, which needs no sort. For the others that would
+    multiply facts by edits, so they are merged with their edits into one sequence.
     """
-    measured = facts.select("record_sid", "turbine_id", "power_output", time_of().alias("time"))
-    # Edits have no record_sid, and nulls sort first: an edit applies to facts of its own instant.
-    carried = scan(
-        measured.unionByName(_timeline(register, changes), allowMissingColumns=True),
-        TURBINE,
-        ["time", "record_sid"],
-        {f"valid_{name}": last_before(name) for name in ATTRIBUTES},
-        keep=F.col("record_sid").isNotNull(),
+    measured = facts.select(
+        "record_sid", "turbine_id", "power_output", computed_once(time_of()).alias("time")
     )
-    return carried.select(
-        "record_sid",
-        "turbine_id",
-        "power_output",
-        *(or_unknown(f"valid_{name}").alias(name) for name in ATTRIBUTES),
+    entries = _entries(register, changes)
+    often_edited = hot_keys(entries, TURBINE, max_joined_edits)
+    if often_edited is None:
+        return _look_up_versions(measured, entries)
+    return _look_up_versions(measured.where(~often_edited), entries.where(~often_edited)).union(
+        _carry_edits_forward(measured.where(often_edited), entries.where(often_edited))
+    )
+
+
+def _look_up_versions(measured: DataFrame, entries: DataFrame) -> DataFrame:
+    periods = materialize(_versions(entries.repartition(*TURBINE), hot=False))
+    valid = "(valid_from is null or valid_from <= time) and ifnull(time < valid_to, true)"
+    return (
+        attach(measured, periods, TURBINE, where=valid)
+        .fillna(UNKNOWN, list(ATTRIBUTES))
+        .select("record_sid", "turbine_id", "power_output", *ATTRIBUTES)
+    )
+
+
+def _carry_edits_forward(measured: DataFrame, entries: DataFrame) -> DataFrame:
+    # Nulls sort first. So a fact without a time comes right after the asset list, and an edit,
+    # which has no record_sid, comes before the facts of its own instant.
+    merged = measured.unionByName(_instants(entries), allowMissingColumns=True)
+    carried = scan(
+        merged, TURBINE, ["time", "record_sid"], _EARLIER_VALUES, keep="record_sid is not null"
     )
+    valid = {name: or_unknown(f"earlier_{name}") for name in ATTRIBUTES}
+    return carried.select("record_sid", "turbine_id", "power_output", *named(**valid))

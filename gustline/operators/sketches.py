@@ -1,11 +1,11 @@
 """Estimates from summaries of fixed size, for when one pass without a wide shuffle must do."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import named, present
 from gustline.functions.measures import in_range, is_finite
-from gustline.functions.statistics import quartile_fences
-from gustline.operators.quantiles import QUARTILES
+from gustline.operators.outliers import with_fences
 from gustline.operators.register import with_label
 from gustline.schema import MEASURES, READING
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
@@ -22,46 +22,36 @@ POWER_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def approximate_fences(readings: DataFrame, width: float = DEFAULTS.fence_width) -> DataFrame:
     """Estimated quartiles and fences of the finite values of each measure."""
-    lines = []
-    for measure in MEASURES:
-        value = F.when(is_finite(measure), F.col(measure))
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        lines.append(
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.count(value).alias("value_count"),
-                quartiles[0].alias("q1"),
-                quartiles[1].alias("q3"),
-            )
-        )
-    lower, upper = quartile_fences(F.col("q1"), F.col("q3"), width)
-    return (
-        readings.agg(F.array(*lines).alias("lines"))
-        .select(F.inline("lines"))
-        .withColumns({"lower_fence": lower, "upper_fence": upper})
+    finite = readings.select(*(F.when(is_finite(m), F.col(m)).alias(m) for m in MEASURES))
+    summaries = ", ".join(
+        f"struct('{measure}' as measure, count({measure}) as value_count, "
+        f"percentile_approx({measure}, array(0.25, 0.75), {QUANTILE_ACCURACY}) as quartiles)"
+        for measure in MEASURES
+    )
+    quartiles = (
+        finite.selectExpr(f"array({summaries}) as summaries")
+        .selectExpr("inline(summaries)")
+        .selectExpr("measure", "value_count", "quartiles[0] as q1", "quartiles[1] as q3")
     )
+    return with_fences(quartiles, width)
 
 
 def power_sketches(
     readings: DataFrame, register: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES
 ) -> DataFrame:
     """A mergeable sketch of the plausible power values of each wind farm and load."""
-    usable = readings.where(F.col("turbine_id").isNotNull() & in_range("power_output", ranges))
+    usable = readings.where(present("turbine_id")).where(in_range("power_output", ranges=ranges))
     return (
         with_label(usable, register, "location")
         .groupBy("location", "load_date")
-        .agg(
-            F.count("*").alias("readings"),
-            F.kll_sketch_agg_double("power_output", KLL_SIZE).alias("sketch"),
-        )
+        .agg(*named(readings="count(*)", sketch=F.kll_sketch_agg_double("power_output", KLL_SIZE)))
     )
 
 
 def power_percentiles(sketches: DataFrame) -> DataFrame:
     """Each wind farm's power percentiles over whichever ``power_sketches`` are given."""
     merged = sketches.groupBy("location").agg(
-        F.sum("readings").alias("readings"),
-        F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
+        *named(readings="sum(readings)", sketch=F.kll_merge_agg_double("sketch", KLL_SIZE))
     )
     percentiles = [
         F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
@@ -73,16 +63,16 @@ def power_percentiles(sketches: DataFrame) -> DataFrame:
 def approximate_distinct_readings(readings: DataFrame) -> DataFrame:
     """Rows and estimated distinct readings, in each load and in all loads up to it."""
     # The hash passes over nulls, so it has to be told which fields they are in.
-    fingerprint = F.xxhash64(*READING, *(F.col(field).isNull() for field in READING))
+    fields = ", ".join(f"{field}, {field} is null" for field in READING)
     loads = readings.groupBy("load_date").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(fingerprint, HLL_BITS).alias("sketch")
+        *named(row_count="count(*)", sketch=f"hll_sketch_agg(xxhash64({fields}), {HLL_BITS})")
     )
     # One row per calendar day, however large the loads are.
-    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return loads.select(
+    so_far = "(order by load_date rows unbounded preceding)"
+    return loads.selectExpr(
         "load_date",
         "row_count",
-        F.sum("row_count").over(so_far).alias("rows_so_far"),
-        F.hll_sketch_estimate("sketch").alias("distinct_readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("distinct_so_far"),
+        f"sum(row_count) over {so_far} as rows_so_far",
+        "hll_sketch_estimate(sketch) as distinct_readings",
+        f"hll_sketch_estimate(hll_union_agg(sketch) over {so_far}) as distinct_so_far",
     )

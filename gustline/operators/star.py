@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import date_key, day_of
-from gustline.functions.columns import or_zero
-from gustline.functions.text import or_unknown, tidy
+from gustline.functions.clock import date_key, day_from_key, day_of
+from gustline.functions.columns import computed_once, named
+from gustline.functions.text import or_unknown
 from gustline.operators.imputation import distinct_readings
-from gustline.operators.ordering import number_rows
-from gustline.schema import ATTRIBUTES, FACT_COLUMNS, READING, UNKNOWN
+from gustline.schema import ATTRIBUTES, FACT_COLUMNS, MEASURES, UNKNOWN
+from gustline.toolkit.ordering import number_rows
 
 PREVIEW_ROWS = 20
 
 
 def with_date_key(readings: DataFrame) -> DataFrame:
     """Add the timestamp's day as a ``yyyyMMdd`` key, null if it has none."""
-    return readings.withColumn("date_key", date_key(day_of()))
+    return readings.withColumn("date_key", computed_once(date_key(day_of())))
 
 
 def fact_table(silver: DataFrame, first_sid: int = 0) -> DataFrame:
@@ -32,36 +32,32 @@ def fact_table(silver: DataFrame, first_sid: int = 0) -> DataFrame:
 
 def with_stable_keys(readings: DataFrame) -> DataFrame:
     """Distinct readings numbered from 1 in the order of their fields, the same on every run."""
-    order = ["turbine_id", "timestamp", "wind_speed", "wind_direction", "power_output"]
-    return number_rows(distinct_readings(readings), order, "record_sid").select(
-        "record_sid", *READING
+    order = ["turbine_id", "timestamp", *MEASURES]
+    return number_rows(distinct_readings(readings), order, "record_sid")
+
+
+def time_dimension(rows: DataFrame) -> DataFrame:
+    """One row per day of the facts or readings, and one all-null row if some have no day."""
+    day = day_from_key() if "date_key" in rows.columns else day_of()
+    parts = named(
+        date_key=date_key(F.col("date")),
+        date="date",
+        year="year(date)",
+        month="month(date)",
+        day="dayofmonth(date)",
+        day_of_week="dayofweek(date)",
+        quarter="quarter(date)",
     )
+    return rows.select(day.alias("date")).distinct().select(*parts)
 
 
-def time_dimension(readings: DataFrame) -> DataFrame:
-    """One row per observed day, and one all-null row if some timestamps name no day."""
-    days = readings.select(day_of().alias("date")).distinct()
-    parts = {
-        "year": F.year,
-        "month": F.month,
-        "day": F.dayofmonth,
-        "day_of_week": F.dayofweek,
-        "quarter": F.quarter,
-    }
-    return days.select(
-        date_key("date").alias("date_key"),
-        "date",
-        *(part("date").alias(name) for name, part in parts.items()),
-    )
-
-
-def turbine_dimension(readings: DataFrame, register: DataFrame | None = None) -> DataFrame:
+def turbine_dimension(rows: DataFrame, register: DataFrame | None = None) -> DataFrame:
     """One row per observed turbine, described by the asset list or else as ``unknown``."""
-    turbines = readings.select("turbine_id").distinct()
+    turbines = rows.select("turbine_id").distinct()
     if register is None:
         return turbines.withColumns(dict.fromkeys(ATTRIBUTES, F.lit(UNKNOWN)))
     return turbines.join(register, "turbine_id", "left").select(
-        "turbine_id", *(or_unknown(tidy(name)).alias(name) for name in ATTRIBUTES)
+        "turbine_id", *(or_unknown(name).alias(name) for name in ATTRIBUTES)
     )
 
 
@@ -72,32 +68,28 @@ def preview(rows: DataFrame, *order: str, size: int = PREVIEW_ROWS) -> DataFrame
 
 def integrity_findings(facts: DataFrame, register: DataFrame) -> DataFrame:
     """Per turbine, the ways in which facts disagree with their timestamps or the asset list."""
-    wrong_key = F.col("date_key").isNotNull() & ~F.col("date_key").eqNullSafe(date_key(day_of()))
     per_turbine = (
-        facts.groupBy("turbine_id", "timestamp")
-        .agg(
-            F.count("*").alias("facts"),
-            F.count_if(F.col("date_key").isNull()).alias("null_keys"),
-            F.count_if(wrong_key).alias("wrong_keys"),
-        )
+        facts.withColumn("true_key", date_key(day_of()))
         .groupBy("turbine_id")
         .agg(
-            F.sum("facts").alias("facts"),
-            F.nullifzero(F.sum("null_keys")).alias("null_date_key"),
-            F.nullifzero(F.sum("wrong_keys")).alias("wrong_date_key"),
-            F.nullifzero(F.sum("facts") - F.count("*")).alias("repeated_timestamp"),
+            *named(
+                facts="count(*)",
+                null_keys="count_if(date_key is null)",
+                wrong_keys="count_if(date_key is not null and date_key is distinct from true_key)",
+                timestamps="count(distinct timestamp)",
+            )
         )
     )
-    listed = register.select("turbine_id", F.lit(True).alias("listed"))
-    findings = ["unlisted", "no_facts", "null_date_key", "wrong_date_key", "repeated_timestamp"]
+    findings = named(
+        unlisted="if(listed, null, facts)",
+        no_facts="if(facts is null, 0L, null)",
+        null_date_key="nullifzero(null_keys)",
+        wrong_date_key="nullifzero(wrong_keys)",
+        repeated_timestamp="nullifzero(facts - timestamps)",
+    )
     return (
-        per_turbine.join(listed, "turbine_id", "full")
-        .withColumns(
-            {
-                "unlisted": F.when(F.col("listed").isNull(), F.col("facts")),
-                "no_facts": F.when(F.col("facts").isNull(), or_zero("facts")),
-            }
-        )
-        .unpivot("turbine_id", findings, "finding", "fact_rows")
-        .where(F.col("fact_rows").isNotNull())
+        per_turbine.join(register.selectExpr("turbine_id", "true as listed"), "turbine_id", "full")
+        .select("turbine_id", *findings)
+        .unpivot("turbine_id", None, "finding", "fact_rows")
+        .where("fact_rows is not null")
     )

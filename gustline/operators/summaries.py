@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from gustline.functions.clock import day_from_key
-from gustline.functions.columns import present
-from gustline.functions.measures import all_in_range, compass_sector
+from gustline.functions.columns import computed_once, named, present
+from gustline.functions.measures import compass_sector, in_range
 from gustline.functions.statistics import mean, stddev
 from gustline.operators.imputation import distinct_readings
 from gustline.operators.register import with_label
-from gustline.schema import TURBINE_DAY
+from gustline.schema import MEASURES, TURBINE_DAY
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 
 
-def power_summary(rows: DataFrame, keys: Sequence[str] = TURBINE_DAY, *more: Column) -> DataFrame:
+def power_summary(
+    rows: DataFrame, keys: Sequence[str] = TURBINE_DAY, **more: Column | str
+) -> DataFrame:
     """Count, lowest, highest, mean and sample deviation of power per group, by default per day.
 
     Null keys form groups like any other. This works on streams too.
@@ -23,83 +24,73 @@ def power_summary(rows: DataFrame, keys: Sequence[str] = TURBINE_DAY, *more: Col
     Args:
         more: Further aggregates to compute in the same pass.
     """
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("readings"),
-        F.min("power_output").alias("min_power_output"),
-        F.max("power_output").alias("max_power_output"),
-        mean("power_output").alias("avg_power_output"),
-        stddev("power_output").alias("stddev_power_output"),
-        *more,
+    figures = named(
+        readings="count(*)",
+        min_power_output="min(power_output)",
+        max_power_output="max(power_output)",
+        avg_power_output=mean("power_output"),
+        stddev_power_output=stddev("power_output"),
+        **more,
     )
+    return rows.groupBy(*keys).agg(*figures)
 
 
-def pooled_mean(column: str) -> Column:
-    """Aggregate over summaries: the mean of their means, each weighted by its ``readings``."""
-    return (F.sum(F.col(column) * F.col("readings")) / F.sum("readings")).alias(column)
+def pooled_means(*columns: str) -> list[Column]:
+    """Aggregates over summaries: the means of their means, each weighted by its ``readings``."""
+    return named(**{column: f"sum({column} * readings) / sum(readings)" for column in columns})
 
 
 def pooled_power() -> list[Column]:
-    """Aggregates over summaries: the lowest, highest and mean power of all their readings."""
-    return [
-        F.min("min_power_output").alias("min_power_output"),
-        F.max("max_power_output").alias("max_power_output"),
-        pooled_mean("avg_power_output"),
-    ]
+    """Aggregates over summaries: the count and the lowest, highest and mean power of them all."""
+    exact = named(
+        readings="sum(readings)",
+        min_power_output="min(min_power_output)",
+        max_power_output="max(max_power_output)",
+    )
+    return exact + pooled_means("avg_power_output")
 
 
 def calendar_rollup(
     facts: DataFrame, register: DataFrame, attribute: str = "manufacturer"
 ) -> DataFrame:
     """Power per value of a turbine attribute for each month, quarter and year, and for all time."""
-    days = power_summary(facts).withColumn("date", day_from_key()).where(present("date"))
-    months = days.groupBy(
-        "turbine_id",
-        F.year("date").alias("year"),
-        F.quarter("date").alias("quarter"),
-        F.month("date").alias("month"),
-    ).agg(F.sum("readings").alias("readings"), *pooled_power())
-
     periods = ["year", "quarter", "month"]
+    months = (
+        power_summary(facts)
+        .withColumn("date", computed_once(day_from_key()))
+        .where(present("date"))
+        .groupBy("turbine_id", *named(**{period: f"{period}(date)" for period in periods}))
+        .agg(*pooled_power())
+    )
+    readings, *power = pooled_power()
     grains = [[attribute, *periods[:depth]] for depth in range(len(periods) + 1)]
-    finest = [F.when(F.col(period).isNotNull(), period) for period in reversed(periods)]
     rolled = (
         with_label(months, register, attribute)
         .groupingSets(grains, attribute, *periods)
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.count_distinct("turbine_id").alias("turbines"),
-            *pooled_power(),
-        )
+        .agg(readings, *named(turbines="count(distinct turbine_id)"), *power)
+    )
+    finest = " ".join(f"when {period} is not null then '{period}'" for period in reversed(periods))
+    return rolled.selectExpr(
+        attribute, f"case {finest} else 'all' end as grain", *rolled.columns[1:]
     )
-    grain = F.coalesce(*finest, F.lit("all")).alias("grain")
-    return rolled.select(attribute, grain, *rolled.columns[1:])
 
 
 def wind_rose(
     readings: DataFrame, register: DataFrame, sectors: int = 12, ranges: Ranges = PLAUSIBLE_RANGES
 ) -> DataFrame:
     """Per wind farm and compass sector: how often the wind comes from there and what it brings."""
-    usable = readings.where(F.col("turbine_id").isNotNull() & all_in_range(ranges=ranges))
+    usable = readings.where(present("turbine_id")).where(in_range(*MEASURES, ranges=ranges))
+    means = {"avg_wind_speed": "avg(wind_speed)", "avg_power_output": "avg(power_output)"}
     per_turbine = (
         distinct_readings(usable)
         .groupBy("turbine_id", compass_sector(sectors).alias("sector"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("wind_speed").alias("avg_wind_speed"),
-            F.avg("power_output").alias("avg_power_output"),
-        )
+        .agg(*named(readings="count(*)", **means))
     )
     per_farm = (
         with_label(per_turbine, register, "location")
         .groupBy("location", "sector")
-        .agg(
-            F.sum("readings").alias("readings"),
-            pooled_mean("avg_wind_speed"),
-            pooled_mean("avg_power_output"),
-        )
+        .agg(*named(readings="sum(readings)"), *pooled_means(*means))
     )
     # A farm has one row per sector by now.
-    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("location"))
-    return per_farm.select(
-        "location", "sector", "readings", share.alias("share"), "avg_wind_speed", "avg_power_output"
-    )
+    share = "readings / sum(readings) over (partition by location) as share"
+    return per_farm.selectExpr("location", "sector", "readings", share, *means)

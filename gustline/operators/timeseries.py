@@ -2,19 +2,29 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import hour_start, midnight, period_number, seconds, time_of
-from gustline.functions.columns import computed_once, present
+from gustline.functions.clock import (
+    midnight,
+    period_number,
+    period_start,
+    seconds,
+    sql_interval,
+    time_of,
+)
+from gustline.functions.columns import computed_once, named, present, sql_double
 from gustline.functions.measures import in_range, is_finite
 from gustline.functions.text import capacity_kw
 from gustline.operators.imputation import distinct_readings
-from gustline.operators.joins import attach
-from gustline.operators.ordering import collapse_runs, next_value, scan
-from gustline.operators.quantiles import group_quantiles
 from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
+from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import collapse_runs, next_value, scan
+from gustline.toolkit.quantiles import with_quantiles
+from gustline.toolkit.skew import per_key
+
+MAX_HOLD = timedelta(hours=1)
 
 
 def with_time(rows: DataFrame) -> DataFrame:
@@ -24,22 +34,21 @@ def with_time(rows: DataFrame) -> DataFrame:
 
 def reporting_gaps(readings: DataFrame, usual_steps: int = 3) -> DataFrame:
     """Silences longer than ``usual_steps`` times the turbine's median step between readings."""
-    times = with_time(readings).select("turbine_id", F.col("time").alias("gap_start")).distinct()
-    steps = (
-        scan(times, TURBINE, ["gap_start"], {"gap_end": next_value("gap_start")})
-        .where(present("gap_end"))
-        .withColumn("step", F.col("gap_end") - F.col("gap_start"))
-    )
-    return (
-        attach(steps, group_quantiles(steps, TURBINE, "step", {"usual": 0.5}), TURBINE)
-        .where(F.col("step") > F.col("usual") * usual_steps)
-        .select(
-            "turbine_id",
-            "gap_start",
-            "gap_end",
-            seconds("step").alias("gap_seconds"),
-            seconds("usual").alias("usual_seconds"),
+
+    def with_usual_step(rows: DataFrame, hot: bool) -> DataFrame:
+        times = with_time(rows).selectExpr("turbine_id", "time as gap_start").distinct()
+        steps = (
+            scan(times, TURBINE, ["gap_start"], {"gap_end": next_value("gap_start")}, hot)
+            .where(present("gap_end"))
+            .selectExpr("*", "gap_end - gap_start as step")
         )
+        return with_quantiles(steps, TURBINE, "step", {"usual": 0.5}, hot)
+
+    lengths = named(gap_seconds=seconds("step"), usual_seconds=seconds("usual"))
+    return (
+        per_key(readings.select("turbine_id", "timestamp"), TURBINE, with_usual_step)
+        .where(f"step > usual * {usual_steps}")
+        .select("turbine_id", "gap_start", "gap_end", *lengths)
     )
 
 
@@ -48,39 +57,34 @@ def hourly_power(
 ) -> DataFrame:
     """Mean power per turbine and clock hour, with short runs of empty hours interpolated."""
     hours = (
-        with_time(distinct_readings(readings.where(in_range("power_output", ranges))))
-        .groupBy("turbine_id", hour_start("time").alias("hour_start"))
-        .agg(F.count("*").alias("readings"), F.avg("power_output").alias("power_output"))
-        .withColumn("hour", period_number("hour_start", 60))
+        with_time(distinct_readings(readings.where(in_range("power_output", ranges=ranges))))
+        .groupBy("turbine_id", period_number("time", 60).alias("hour_no"))
+        .agg(*named(readings="count(*)", power_output="avg(power_output)"))
     )
 
     # Neighbours are found within blocks of a fixed number of hours. The first hours of a block
     # are lent to the block before, which is as far as a fillable gap can reach.
-    hour, power = F.col("hour"), F.col("power_output")
     reach = max_empty_hours + 1
-    block_hours = 100 * reach
-    own_block, lent_to = F.floor(hour / block_hours), F.floor((hour - reach) / block_hours)
-    in_block = Window.partitionBy("turbine_id", "block").orderBy("hour")
+    own_block, lent_to = (f"floor((hour_no - {back}) / {100 * reach})" for back in (0, reach))
+    in_block = "(partition by turbine_id, block order by hour_no)"
     paired = (
-        hours.withColumn("block", F.explode(F.sequence(lent_to, own_block)))
-        .withColumns(
-            {
-                "distance": F.lead(hour).over(in_block) - hour,
-                "rise": F.lead(power).over(in_block) - power,
-            }
+        hours.selectExpr("*", f"explode(sequence({lent_to}, {own_block})) as block")
+        .selectExpr(
+            "*",
+            f"lead(hour_no) over {in_block} - hour_no as distance",
+            f"lead(power_output) over {in_block} - power_output as rise",
         )
-        .where(F.col("block") == own_block)
+        .where(f"block = {own_block}")
     )
 
-    distance, ahead = F.col("distance"), F.col("ahead")
-    empty_hours = F.when(distance <= reach, distance - 1).otherwise(0).cast("int")
-    return paired.withColumn("ahead", F.explode(F.sequence(F.lit(0), empty_hours))).select(
+    empty_hours = f"if(distance <= {reach}, distance - 1, 0)"
+    return paired.selectExpr("*", f"explode(sequence(0, {empty_hours})) as ahead").select(
         "turbine_id",
-        (F.col("hour_start") + F.make_dt_interval(hours=ahead)).alias("hour_start"),
-        F.when(ahead == 0, F.col("readings")).otherwise(0).alias("readings"),
-        F.when(ahead == 0, power)
-        .otherwise(power + F.col("rise") * ahead / distance)
-        .alias("power_output"),
+        *named(
+            hour_start=period_start("hour_no + ahead", 60),
+            readings="if(ahead = 0, readings, 0)",
+            power_output="if(ahead = 0, power_output, power_output + rise * ahead / distance)",
+        ),
     )
 
 
@@ -91,20 +95,23 @@ def stuck_sensor_runs(
     min_span: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Long stretches in which a sensor reports exactly the same value."""
-    values = with_time(readings.where(is_finite(measure))).select("turbine_id", "time", measure)
-    runs = collapse_runs(
-        values.distinct(),
-        TURBINE,
-        ["time", measure],
-        continues=lambda previous, row: previous[measure] == row[measure],
-        min_rows=min_readings,
-    )
-    return runs.where(F.col("last.time") - F.col("first.time") >= F.lit(min_span)).select(
-        "turbine_id",
-        F.col("first.time").alias("run_start"),
-        F.col("last.time").alias("run_end"),
-        F.col("first")[measure].alias(measure),
-        F.col("rows").alias("readings"),
+
+    def runs(rows: DataFrame, hot: bool) -> DataFrame:
+        values = with_time(rows).drop("timestamp").distinct()
+        same_value = f"earlier.{measure} = later.{measure}"
+        return collapse_runs(values, TURBINE, ["time", measure], same_value, hot, min_readings)
+
+    usable = readings.where(is_finite(measure)).select("turbine_id", "timestamp", measure)
+    return (
+        per_key(usable, TURBINE, runs)
+        .where(f"last_row.time - first_row.time >= {sql_interval(min_span)}")
+        .selectExpr(
+            "turbine_id",
+            "first_row.time as run_start",
+            "last_row.time as run_end",
+            f"first_row.{measure} as {measure}",
+            "length as readings",
+        )
     )
 
 
@@ -115,65 +122,68 @@ def low_power_episodes(
     min_readings: int = 3,
 ) -> DataFrame:
     """Unbroken stretches of low power, with the wind that tells a stoppage from a calm."""
-    points = with_time(facts).select(
-        "turbine_id",
-        "time",
-        "record_sid",
-        "wind_speed",
-        (F.col("power_output") < low_power_kw).alias("low"),
-    )
-
-    def continues(previous: Column, row: Column) -> Column:
-        return previous["low"] & row["low"] & (row["time"] - previous["time"] <= F.lit(max_step))
+    close = f"later.time - earlier.time <= {sql_interval(max_step)}"
+    wind = {"speed_sum": ("sum", "wind_speed"), "max_wind_speed": ("max", "wind_speed")}
+
+    def runs(rows: DataFrame, hot: bool) -> DataFrame:
+        return collapse_runs(
+            with_time(rows).drop("timestamp"),
+            TURBINE,
+            ["time", "record_sid"],
+            f"earlier.low and later.low and {close}",
+            hot,
+            min_readings,
+            wind,
+        )
 
-    episodes = collapse_runs(
-        points,
-        TURBINE,
-        ["time", "record_sid"],
-        continues,
-        min_rows=min_readings,
-        totals={"speed_sum": (F.sum, "wind_speed"), "max_wind_speed": (F.max, "wind_speed")},
-    )
-    return episodes.where(F.col("first.low")).select(
-        F.col("first.record_sid").alias("first_sid"),
-        "turbine_id",
-        F.col("first.time").alias("episode_start"),
-        F.col("last.time").alias("episode_end"),
-        F.col("rows").alias("readings"),
-        (F.col("speed_sum") / F.col("rows")).alias("avg_wind_speed"),
-        "max_wind_speed",
+    is_low = f"power_output < {sql_double(low_power_kw)} as low"
+    points = facts.selectExpr("turbine_id", "timestamp", "record_sid", "wind_speed", is_low)
+    return (
+        per_key(points, TURBINE, runs)
+        .where("first_row.low")
+        .selectExpr(
+            "first_row.record_sid as first_sid",
+            "turbine_id",
+            "first_row.time as episode_start",
+            "last_row.time as episode_end",
+            "length as readings",
+            "speed_sum / length as avg_wind_speed",
+            "max_wind_speed",
+        )
     )
 
 
-def daily_energy(
-    facts: DataFrame, register: DataFrame, max_hold: timedelta = timedelta(hours=1)
-) -> DataFrame:
-    """Energy, covered time and capacity factor per turbine and day.
+def with_hours_held(facts: DataFrame, max_hold: timedelta = MAX_HOLD) -> DataFrame:
+    """The facts that have a time, with its ``date`` and the ``hours_held`` that they stand for.
 
     A fact's power holds until the turbine's next fact, but no longer than ``max_hold`` and not past
-    midnight. Of several facts at one instant, the one with the highest key counts.
+    midnight. Of several facts at one instant, all but the one with the highest key hold no time.
     """
-    turbine_date = ["turbine_id", "date"]
-    time = F.col("time")
-    instants = (
-        with_time(facts)
-        .groupBy("turbine_id", "time")
-        .agg(F.max_by("power_output", "record_sid").alias("power_output"))
-        .withColumn("date", time.cast("date"))
-    )
-    held_until = F.least(
-        F.col("next_time"), time + F.lit(max_hold), midnight(time) + F.lit(timedelta(days=1))
+
+    def with_next_time(rows: DataFrame, hot: bool) -> DataFrame:
+        timed = with_time(rows).drop("timestamp")
+        return scan(timed, TURBINE, ["time", "record_sid"], {"next_time": next_value("time")}, hot)
+
+    held = f"least(next_time, time + {sql_interval(max_hold)}, day_start + interval 1 day) - time"
+    return (
+        per_key(facts, TURBINE, with_next_time)
+        .withColumn("day_start", midnight("time"))
+        .withColumns({"date": F.expr("date(time)"), "hours_held": seconds(held) / 3600})
+        .drop("next_time", "day_start")
     )
+
+
+def daily_energy(
+    facts: DataFrame, register: DataFrame, max_hold: timedelta = MAX_HOLD
+) -> DataFrame:
+    """Energy, covered time and capacity factor per turbine and day, from ``with_hours_held``."""
+    powers = facts.select("turbine_id", "timestamp", "record_sid", "power_output")
     days = (
-        scan(instants, turbine_date, ["time"], {"next_time": next_value("time")})
-        .withColumn("held", held_until - time)
-        .groupBy(*turbine_date)
-        .agg(
-            (seconds(F.sum("held")) / 3600).alias("covered_hours"),
-            (F.sum(F.col("power_output") * seconds("held")) / 3600).alias("energy_kwh"),
-        )
+        with_hours_held(powers, max_hold)
+        .groupBy("turbine_id", "date")
+        .agg(*named(covered_hours="sum(hours_held)", energy_kwh="sum(power_output * hours_held)"))
     )
     capacities = register.select("turbine_id", F.nullifzero(capacity_kw()).alias("capacity_kw"))
-    return attach(days, capacities, TURBINE).withColumn(
-        "capacity_factor", F.col("energy_kwh") / (F.col("capacity_kw") * F.col("covered_hours"))
+    return attach(days, capacities, TURBINE).selectExpr(
+        "*", "energy_kwh / (capacity_kw * covered_hours) as capacity_factor"
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_from_key
 from gustline.functions.columns import present
 from gustline.operators.anomalies import verdicts_before_and_after
 from gustline.operators.corrections import (
@@ -11,14 +10,16 @@ from gustline.operators.corrections import (
     is_valid_correction,
     winning_corrections,
     with_changes,
+    with_record_sids,
 )
-from gustline.operators.joins import attach
-from gustline.operators.loads import distinct_days, latest_load
+from gustline.operators.loads import latest_load
 from gustline.schema import CORRECTION_COLUMNS, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.tables import ANOMALIES, FACT
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize, scratch_scope
+from gustline.toolkit.session import together
 
 INVALID_CORRECTIONS = Table("bronze_invalid_corrections", CORRECTION_COLUMNS)
 FACT_ACTIONS = Table("gold_fact_actions", {"record_sid": "bigint", "action": "string"})
@@ -26,7 +27,6 @@ ALARM_CHANGES = Table(
     "gold_alarm_changes",
     {
         "load_date": "date",
-        "record_sid": "bigint",
         "old_sid": "bigint",
         "turbine_id": "bigint",
         "timestamp": "string",
@@ -52,33 +52,61 @@ def merge_corrections(
     warehouse.recover(FACT)
     facts = warehouse.read(FACT)
     invalid = corrections.where(~is_valid_correction(settings.ranges)).distinct()
-    warehouse.insert_new(INVALID_CORRECTIONS, invalid, ["correction_id"])
 
-    action = F.when(F.col("old_sid").isNull(), "inserted").otherwise("updated")
+    def merge_valid() -> None:
+        changed = changed_facts(facts, winning_corrections(corrections, settings.ranges))
+        if warehouse.recover(ANOMALIES):
+            _judge_touched_days(warehouse, facts, changed, corrections, settings)
+        keyed = with_record_sids(changed, facts)
+        actions = keyed.selectExpr("*", "if(old_sid is null, 'inserted', 'updated') as action")
+        warehouse.insert_new(FACT_ACTIONS, actions, ["record_sid"])
+        warehouse.merge(FACT, keyed, ["record_sid"])
+
+    with scratch_scope(warehouse.spark):
+        together(
+            warehouse.spark,
+            merge_valid,
+            lambda: warehouse.insert_new(INVALID_CORRECTIONS, invalid, ["correction_id"]),
+        )
+
+
+def refresh_anomalies(
+    warehouse: Warehouse, facts: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS
+) -> None:
+    """Bring only the anomaly table up to date, for facts that are kept and corrected elsewhere.
+
+    Args:
+        facts: The facts as they were before the corrections.
+    """
     with scratch_scope(warehouse.spark):
         changed = changed_facts(facts, winning_corrections(corrections, settings.ranges))
-        warehouse.insert_new(FACT_ACTIONS, changed.withColumn("action", action), ["record_sid"])
-        warehouse.recover(ANOMALIES)
-        if warehouse.exists(ANOMALIES):
-            _refresh_anomalies(warehouse, changed, corrections, settings)
-        warehouse.merge(FACT, changed, ["record_sid"])
+        _judge_touched_days(warehouse, facts, changed, corrections, settings)
 
 
-def _refresh_anomalies(
-    warehouse: Warehouse, changed: DataFrame, corrections: DataFrame, settings: Settings
+def _judge_touched_days(
+    warehouse: Warehouse,
+    facts: DataFrame,
+    changed: DataFrame,
+    corrections: DataFrame,
+    settings: Settings,
 ) -> None:
-    """Judge the touched turbine-days anew, and log each alarm that is raised or withdrawn."""
-    dated = materialize(changed.where(present(*TURBINE_DAY)))
-    touched = dated.select(*TURBINE_DAY).distinct()
-    same_days = warehouse.read(FACT, distinct_days(dated, day_from_key()))
-    corrected = with_changes(attach(same_days, touched, TURBINE_DAY, "left_semi"), dated)
+    """Replace the anomalies of the touched turbine-days, and log each alarm raised or withdrawn."""
+    dated = changed.where(present(*TURBINE_DAY))
+    touched = materialize(dated.select(*TURBINE_DAY).distinct())
+    corrected = with_changes(attach(facts, touched, TURBINE_DAY, "left_semi"), dated)
     verdicts = materialize(verdicts_before_and_after(corrected, settings.sigmas))
 
-    alarm_changes = verdicts.where(F.col("was_anomaly") != F.col("is_anomaly")).withColumns(
-        {
-            "load_date": F.lit(latest_load(corrections)),
-            "change": F.when(F.col("is_anomaly"), "raised").otherwise("withdrawn"),
-        }
+    def log_changes() -> None:
+        changes = verdicts.where("was_anomaly != is_anomaly").withColumns(
+            {
+                "load_date": F.lit(latest_load(corrections)),
+                "change": F.expr("if(is_anomaly, 'raised', 'withdrawn')"),
+            }
+        )
+        warehouse.insert_new(ALARM_CHANGES, changes, list(ALARM_CHANGES.columns))
+
+    together(
+        warehouse.spark,
+        log_changes,
+        lambda: warehouse.merge(ANOMALIES, verdicts.where("is_anomaly"), TURBINE_DAY, touched),
     )
-    warehouse.insert_new(ALARM_CHANGES, alarm_changes, ["load_date", "record_sid", "change"])
-    warehouse.merge(ANOMALIES, verdicts.where("is_anomaly"), TURBINE_DAY, scope=touched)

@@ -4,24 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from gustline.functions.columns import all_of
 from gustline.functions.measures import is_finite
 from gustline.models.examples import as_examples, held_out
-from gustline.models.fleet import (
-    fit_low_power_model,
-    fit_power_model,
-    predict_low_power,
-    predict_power,
-)
-from gustline.operators.cleaning import clean
+from gustline.models.fleet import LINEAR, LOGISTIC, fit_models, predict_low_power, predict_power
 from gustline.operators.star import preview
-from gustline.plans.bronze import build_bronze
 from gustline.plans.gold import build_star, refresh_stats
+from gustline.plans.silver import build_bronze_and_silver
 from gustline.schema import MEASURES
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import scratch_scope
 from gustline.sources.warehouse import Table, Warehouse
-from gustline.tables import BRONZE, CORE_TABLES, FACT, SILVER
+from gustline.tables import CORE_TABLES, FACT
+from gustline.toolkit.scratch import scratch_scope
+from gustline.toolkit.session import together
 
 HELD_OUT_SCORES = Table(
     "gold_held_out_scores",
@@ -40,17 +34,20 @@ def explore(
     dimensions also list the days and turbines that the filter leaves without facts.
     """
     settings = replace(settings, outlier_measures=("power_output",))
-    build_bronze(warehouse, csv_path, settings)
     with scratch_scope(warehouse.spark):
-        cleaning = clean(warehouse.read(BRONZE), settings)
-        warehouse.replace(SILVER, cleaning.survivors)
+        cleaning = build_bronze_and_silver(warehouse, csv_path, settings)
         build_star(warehouse, members_from=cleaning.filled)
-    refresh_stats(warehouse, settings)
-
-    finite = warehouse.read(FACT).where(all_of(is_finite(measure) for measure in MEASURES))
-    examples = as_examples(finite, settings)
-    scored = predict_power(fit_power_model(examples), held_out(examples))
-    warehouse.replace(HELD_OUT_SCORES, predict_low_power(fit_low_power_model(examples), scored))
-
+        together(
+            warehouse.spark,
+            lambda: refresh_stats(warehouse, settings),
+            lambda: _score_held_out_facts(warehouse, settings),
+        )
     stages = CORE_TABLES | {"held_out_scores": HELD_OUT_SCORES}
     return {stage: preview(warehouse.read(table)) for stage, table in stages.items()}
+
+
+def _score_held_out_facts(warehouse: Warehouse, settings: Settings) -> None:
+    examples = as_examples(warehouse.read(FACT).where(is_finite(*MEASURES)), settings)
+    models = fit_models(examples)
+    scored = predict_power(models.get(LINEAR), held_out(examples))
+    warehouse.replace(HELD_OUT_SCORES, predict_low_power(models.get(LOGISTIC), scored))

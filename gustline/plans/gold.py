@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame
 
 from gustline.operators.anomalies import daily_anomalies
-from gustline.operators.joins import attach
 from gustline.operators.star import fact_table, time_dimension, turbine_dimension
 from gustline.operators.summaries import power_summary
 from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.tables import ANOMALIES, DAILY_SUMMARY, DIM_TIME, DIM_TURBINE, FACT, SILVER
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize, scratch_scope
+from gustline.toolkit.session import together
 
 
-def build_star(warehouse: Warehouse, members_from: DataFrame | None = None) -> None:
+def build_star(
+    warehouse: Warehouse, members_from: DataFrame | None = None, register: DataFrame | None = None
+) -> None:
     """Replace the fact table and both dimensions from stored silver.
 
     Args:
-        members_from: Readings whose days and turbines the dimensions list, if not silver's.
+        members_from: Readings whose days and turbines the dimensions list, if not the facts'.
+        register: An asset list to describe the turbines, which are otherwise ``unknown``.
     """
-    silver = warehouse.read(SILVER)
-    members = silver if members_from is None else members_from
-    warehouse.replace(DIM_TIME, time_dimension(members))
-    warehouse.replace(DIM_TURBINE, turbine_dimension(members))
-    warehouse.replace(FACT, fact_table(silver))
+    warehouse.replace(FACT, fact_table(warehouse.read(SILVER)))
+    members = warehouse.read(FACT) if members_from is None else members_from
+    together(
+        warehouse.spark,
+        lambda: warehouse.replace(DIM_TIME, time_dimension(members)),
+        lambda: warehouse.replace(DIM_TURBINE, turbine_dimension(members, register)),
+    )
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
@@ -44,5 +50,9 @@ def refresh_stats(
     facts = read_facts(warehouse, fact_table_name)
     with scratch_scope(warehouse.spark):
         summary = materialize(power_summary(facts))
-        warehouse.replace(DAILY_SUMMARY, summary)
-        warehouse.replace(ANOMALIES, daily_anomalies(facts, settings.sigmas, summary=summary))
+        anomalies = daily_anomalies(facts, settings.sigmas, summary=summary)
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace(DAILY_SUMMARY, summary),
+            lambda: warehouse.replace(ANOMALIES, anomalies),
+        )

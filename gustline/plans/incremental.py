@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_from_key, on_days
+from gustline.functions.columns import named, present
 from gustline.functions.measures import in_range
 from gustline.operators.cleaning import clean_each_load
-from gustline.operators.joins import attach
-from gustline.operators.loads import distinct_days, first_arrivals, mark_known
+from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
 from gustline.operators.star import fact_table, time_dimension, turbine_dimension, with_date_key
 from gustline.operators.summaries import pooled_power, power_summary
-from gustline.schema import FACT_COLUMNS, LOADED_READING_COLUMNS, TURBINE, TURBINE_DAY, ddl
+from gustline.schema import FACT_COLUMNS, LOADED_READING_COLUMNS, TURBINE, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
 from gustline.tables import DIM_TIME, DIM_TURBINE, POWER_RANGE_COLUMNS, TURBINE_DAY_COLUMNS
+from gustline.toolkit.frames import distinct_days
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize, scratch_scope
+from gustline.toolkit.session import together
 
 _BY_LOAD = ("load_date",)
 
@@ -56,16 +59,19 @@ def process_new_loads(
     can be handled together. They are recorded last, and until then a rerun replaces their
     partitions, so a stop loses and repeats nothing.
     """
+    spark = warehouse.spark
     progress = warehouse.read_for_update(PROCESSED_LOADS).collect()
     processed = {entry.load_date for entry in progress}
     first_sid = max((entry.next_sid for entry in progress), default=0)
     new_loads = sorted(distinct_days(readings, "load_date") - processed)
     if not new_loads:
         return []
-
     incoming = readings.where(on_days("load_date", new_loads))
-    with scratch_scope(warehouse.spark):
+
+    def set_aside() -> None:
         warehouse.replace_partitions(SET_ASIDE_BY_LOAD, incoming.where(has_critical_null()))
+
+    def add_to_bronze_and_silver() -> None:
         arrivals = first_arrivals(incoming.where(~has_critical_null()))
         if processed:
             arrivals = _not_in(warehouse.read(BRONZE_BY_LOAD, processed), arrivals)
@@ -73,18 +79,28 @@ def process_new_loads(
         bronze = warehouse.read(BRONZE_BY_LOAD, new_loads)
         warehouse.replace_partitions(SILVER_BY_LOAD, clean_each_load(bronze, settings))
 
-    silver = warehouse.read(SILVER_BY_LOAD, new_loads)
-    warehouse.insert_new(DIM_TIME, time_dimension(silver), ["date_key"])
-    warehouse.insert_new(DIM_TURBINE, turbine_dimension(silver), TURBINE)
-    warehouse.replace_partitions(FACT_BY_LOAD, fact_table(silver, first_sid))
+    with scratch_scope(spark):
+        together(spark, set_aside, add_to_bronze_and_silver)
+    next_sid = _add_to_star(warehouse, new_loads, first_sid)
+    warehouse.record(PROCESSED_LOADS, [(load, next_sid) for load in new_loads])
+    return new_loads
+
+
+def _add_to_star(warehouse: Warehouse, loads: list[date], first_sid: int) -> int:
+    """Add the silver rows of these loads to the star schema, and return the next free key."""
+    silver = warehouse.read(SILVER_BY_LOAD, loads)
+
+    def add_facts() -> int | None:
+        warehouse.replace_partitions(FACT_BY_LOAD, fact_table(silver, first_sid))
+        return warehouse.read(FACT_BY_LOAD, loads).agg(F.max("record_sid")).first()[0]
 
-    last_sid = warehouse.read(FACT_BY_LOAD, new_loads).agg(F.max("record_sid")).first()[0]
-    next_sid = first_sid if last_sid is None else last_sid + 1
-    entries = [(load, next_sid) for load in new_loads]
-    warehouse.append(
-        PROCESSED_LOADS, warehouse.spark.createDataFrame(entries, ddl(PROCESSED_LOADS.columns))
+    last_sid, *_ = together(
+        warehouse.spark,
+        add_facts,
+        lambda: warehouse.insert_new(DIM_TIME, time_dimension(silver), ["date_key"]),
+        lambda: warehouse.insert_new(DIM_TURBINE, turbine_dimension(silver), TURBINE),
     )
-    return new_loads
+    return first_sid if last_sid is None else last_sid + 1
 
 
 def update_daily_summary(
@@ -98,14 +114,13 @@ def update_daily_summary(
     Args:
         readings: All loads so far; the earlier ones are needed to recognise resends.
     """
-    usable = readings.where(
-        F.col("turbine_id").isNotNull() & in_range("power_output", settings.ranges)
-    )
+    plausible = in_range("power_output", ranges=settings.ranges)
+    usable = readings.where(present("turbine_id")).where(plausible)
 
     def summarise(arrivals: DataFrame) -> DataFrame:
-        loads = F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load")
-        summary = power_summary(with_date_key(arrivals), TURBINE_DAY, *loads)
-        return summary.select(*RUNNING_SUMMARY.columns)
+        return power_summary(
+            with_date_key(arrivals), first_load="min(load_date)", last_load="max(load_date)"
+        ).drop("stddev_power_output")
 
     merged_up_to = warehouse.read_for_update(RUNNING_SUMMARY).agg(F.max("last_load")).first()[0]
     if merged_up_to is None:
@@ -121,12 +136,7 @@ def update_daily_summary(
             attach(stored, gains.select(*TURBINE_DAY), TURBINE_DAY, "left_semi")
             .unionByName(gains)
             .groupBy(*TURBINE_DAY)
-            .agg(
-                F.sum("readings").alias("readings"),
-                *pooled_power(),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
+            .agg(*pooled_power(), *named(first_load="min(first_load)", last_load="max(last_load)"))
         )
         warehouse.merge(RUNNING_SUMMARY, combined, TURBINE_DAY)
 

@@ -6,21 +6,20 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gustline.plans.bronze import build_bronze
 from gustline.plans.gold import build_star, refresh_stats
-from gustline.plans.silver import build_silver
+from gustline.plans.silver import build_bronze_and_silver
 from gustline.plans.training import train_models
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources import files
 from gustline.sources.warehouse import Warehouse
 from gustline.tables import CORE_TABLES
+from gustline.toolkit import files
+from gustline.toolkit.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-# The steps of each task, in the order in which they depend on each other.
-TASKS = {"warehouse": ("bronze", "silver", "gold"), "stats": ("stats",), "ml": ("models",)}
+# The steps of each task, in order. One step writes bronze and silver, which share a shuffle.
+TASKS = {"warehouse": ("silver", "gold"), "stats": ("stats",), "ml": ("models",)}
 
 
 def steps_of(tasks: Iterable[str]) -> list[str]:
@@ -50,7 +49,7 @@ def run_tasks(
         stop_after: A step after which to stop.
     """
     steps = steps_of(tasks)
-    if "bronze" in steps and csv_path is None:
+    if "silver" in steps and csv_path is None:
         raise ValueError("The warehouse task needs the path of the CSV files")
     if run_id is not None and not re.fullmatch(r"\w[\w.-]*", run_id):
         raise ValueError("A run id consists of letters, digits, '_', '.' and '-'")
@@ -60,8 +59,7 @@ def run_tasks(
         steps = steps[: steps.index(stop_after) + 1]
 
     actions = {
-        "bronze": lambda: build_bronze(warehouse, csv_path, settings),
-        "silver": lambda: build_silver(warehouse, settings),
+        "silver": lambda: build_bronze_and_silver(warehouse, csv_path, settings),
         "gold": lambda: build_star(warehouse),
         "stats": lambda: refresh_stats(warehouse, settings),
         "models": lambda: train_models(warehouse, settings),
@@ -73,7 +71,8 @@ def run_tasks(
             log.info("Skipping %s, which run %s has finished", step, run_id)
             continue
         log.info("Running %s", step)
-        actions[step]()
+        with scratch_scope(warehouse.spark):
+            actions[step]()
         if finished:
             files.touch(warehouse.spark, finished)
         ran.append(step)
@@ -83,7 +82,7 @@ def run_tasks(
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each of the seven tables."""
     counts = [
-        warehouse.read(table).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(table).selectExpr(f"'{name}' as table_name", "count(*) as row_count")
         for name, table in CORE_TABLES.items()
     ]
     return reduce(DataFrame.unionByName, counts)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from gustline.operators.joins import attach
 from gustline.operators.register import (
     applicable_changes,
     edited_turbines,
@@ -11,6 +10,7 @@ from gustline.operators.register import (
 )
 from gustline.schema import ATTRIBUTE_COLUMNS, REGISTER_CHANGE_COLUMNS, REGISTER_COLUMNS, TURBINE
 from gustline.sources.warehouse import Table, Warehouse
+from gustline.toolkit.joins import attach
 
 CURRENT_TURBINES = Table(
     "gold_dim_turbine_current",

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from gustline.operators.cleaning import Cleaning, CleaningRules, clean, clean_distinct
 from gustline.operators.loads import first_arrivals, latest_load, mark_known
 from gustline.operators.outliers import Fence, within
-from gustline.schema import LOADED_READING_COLUMNS, MEASURES, READING_COLUMNS, ddl
+from gustline.operators.quality import count_copies
+from gustline.plans.bronze import validate
+from gustline.schema import LOADED_READING_COLUMNS, MEASURES, READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize, scratch_scope
+from gustline.sources.csv_files import read_csv
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.tables import BRONZE, SILVER
+from gustline.toolkit.frames import few_rows
+from gustline.toolkit.scratch import materialize, scratch_scope
+from gustline.toolkit.session import together
 
 FROZEN_SILVER = Table("silver_frozen_rules", LOADED_READING_COLUMNS, ("load_date",))
 MERGE_OUTCOMES = Table(
@@ -48,6 +53,25 @@ def build_silver(
         warehouse.replace(SILVER, clean(bronze, settings).survivors)
 
 
+def build_bronze_and_silver(
+    warehouse: Warehouse, csv_path: str, settings: Settings = DEFAULTS
+) -> Cleaning:
+    """``build_bronze`` and ``build_silver`` in one, so that they share the search for repeats.
+
+    The cleaning that is returned lies in the caller's scratch space.
+    """
+    records = read_csv(warehouse.spark, csv_path)
+    copies = materialize(count_copies(records))
+    validate(copies, settings)
+
+    def write_silver() -> Cleaning:
+        cleaning = clean_distinct(copies.drop("copies"), settings)
+        warehouse.replace(SILVER, cleaning.survivors)
+        return cleaning
+
+    return together(warehouse.spark, write_silver, lambda: warehouse.replace(BRONZE, records))[0]
+
+
 def _rule_tables(name: str) -> tuple[Table, Table]:
     means = {"turbine_id": "bigint"} | {f"mean_{measure}": "double" for measure in MEASURES}
     bounds = dict.fromkeys(("q1", "q3", "lower_fence", "upper_fence"), "double")
@@ -62,12 +86,7 @@ def save_rules(warehouse: Warehouse, name: str, rules: CleaningRules) -> None:
     means, fences = _rule_tables(name)
     rows = [astuple(fence) for fence in rules.fences]
     warehouse.replace(means, rules.means)
-    warehouse.replace(fences, warehouse.spark.createDataFrame(rows, ddl(fences.columns)))
-
-
-def has_rules(warehouse: Warehouse, name: str) -> bool:
-    """Whether rules of that name have been stored in full."""
-    return all(warehouse.exists(table) for table in _rule_tables(name))
+    warehouse.replace(fences, few_rows(warehouse.spark, fences.columns, rows))
 
 
 def load_rules(warehouse: Warehouse, name: str) -> CleaningRules:
@@ -79,9 +98,12 @@ def load_rules(warehouse: Warehouse, name: str) -> CleaningRules:
 def freeze_history(warehouse: Warehouse, history: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the cleaned history, each reading under its first load, and freeze its rules."""
     with scratch_scope(warehouse.spark):
-        cleaning = clean_distinct(first_arrivals(history), settings)
-        warehouse.replace(FROZEN_SILVER, cleaning.survivors)
-        save_rules(warehouse, _FROZEN, cleaning.rules)
+        cleaning = clean_distinct(materialize(first_arrivals(history)), settings)
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace(FROZEN_SILVER, cleaning.survivors),
+            lambda: save_rules(warehouse, _FROZEN, cleaning.rules),
+        )
 
 
 def merge_with_frozen_rules(warehouse: Warehouse, loads: DataFrame, history: DataFrame) -> None:
@@ -92,16 +114,16 @@ def merge_with_frozen_rules(warehouse: Warehouse, loads: DataFrame, history: Dat
     Args:
         history: The raw readings of all earlier loads, by which resends are recognised.
     """
-    outcome = (
-        F.when(F.col("known"), "known").when(F.col("passes"), "merged").otherwise("rejected")
-    )
+    outcome = "case when known then 'known' when passes then 'merged' else 'rejected' end"
+    rules = load_rules(warehouse, _FROZEN)
     with scratch_scope(warehouse.spark):
         arrivals = mark_known(materialize(first_arrivals(loads)), history)
-        judged = materialize(
-            load_rules(warehouse, _FROZEN).judge(arrivals).withColumn("outcome", outcome)
+        judged = materialize(rules.judge(arrivals).selectExpr("*", f"{outcome} as outcome"))
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(FROZEN_SILVER, judged.where("outcome = 'merged'")),
+            lambda: warehouse.replace_partitions(MERGE_OUTCOMES, judged),
         )
-        warehouse.replace_partitions(FROZEN_SILVER, judged.where(F.col("outcome") == "merged"))
-        warehouse.replace_partitions(MERGE_OUTCOMES, judged)
 
 
 def rebuild_silver(
@@ -115,36 +137,40 @@ def rebuild_silver(
     Args:
         record_changes: File the readings that entered or left silver under the latest load.
     """
-    previous = latest_load(warehouse.read_for_update(REBUILDS))
+    rebuilds = warehouse.read_for_update(REBUILDS).collect()
+    previous = max((entry.load_date for entry in rebuilds), default=None)
     latest = latest_load(readings)
     if latest is None or latest == previous:
         return
+
     with scratch_scope(warehouse.spark):
-        arrivals = first_arrivals(readings).withColumn("unfilled", F.struct(*MEASURES))
+        arrivals = materialize(first_arrivals(readings)).withColumn("unfilled", F.struct(*MEASURES))
         cleaning = clean_distinct(arrivals, settings)
+        writes = [
+            lambda: warehouse.replace(SILVER, cleaning.survivors),
+            lambda: save_rules(warehouse, f"{latest:%Y%m%d}", cleaning.rules),
+        ]
         if record_changes:
             changes = _changes_since(warehouse, previous, cleaning)
-            warehouse.replace_partitions(
-                SILVER_CHANGES, changes.withColumn("load_date", F.lit(latest))
-            )
-        warehouse.replace(SILVER, cleaning.survivors)
-        save_rules(warehouse, f"{latest:%Y%m%d}", cleaning.rules)
-    warehouse.append(REBUILDS, warehouse.spark.createDataFrame([(latest,)], ddl(REBUILDS.columns)))
+            filed = changes.withColumn("load_date", F.lit(latest))
+            writes.append(lambda: warehouse.replace_partitions(SILVER_CHANGES, filed))
+        together(warehouse.spark, *writes)
+    warehouse.record(REBUILDS, [(latest,)])
 
 
 def _changes_since(warehouse: Warehouse, previous: date | None, cleaning: Cleaning) -> DataFrame:
     """Judge each reading by the rules of both rebuilds, which spares joining old and new silver."""
-    unfilled = {measure: F.col("unfilled")[measure] for measure in MEASURES}
+    unfilled = {measure: F.col(f"unfilled.{measure}") for measure in MEASURES}
     rows = cleaning.filled.withColumn("in_new", within(cleaning.rules.fences)).withColumns(unfilled)
     if previous is None:
-        rows = rows.withColumns({"from_history": F.lit(False), "passes": F.lit(False)})
+        rows = rows.selectExpr("*", "false as passes", "false as from_history")
     else:
         rows = (
             load_rules(warehouse, f"{previous:%Y%m%d}")
             .judge(rows)
-            .withColumns({**unfilled, "from_history": F.col("load_date") <= F.lit(previous)})
+            .withColumns(unfilled)
+            .selectExpr("*", f"load_date <= date'{previous}' as from_history")
         )
-    in_old = F.col("from_history") & F.col("passes")
-    return rows.where(F.col("in_new") != in_old).withColumn(
-        "change", F.when(F.col("in_new"), "added").otherwise("removed")
+    return rows.where("in_new != (from_history and passes)").selectExpr(
+        "*", "if(in_new, 'added', 'removed') as change"
     )

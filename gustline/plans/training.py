@@ -1,25 +1,34 @@
 """Training the fleet-wide models on the stored facts, and keeping them in the warehouse."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import named, sql_double
+from gustline.functions.measures import is_finite
 from gustline.models.examples import as_examples, training
 from gustline.models.fleet import (
-    FITTERS,
     LINEAR,
     LOGISTIC,
+    MODEL_CLASSES,
+    MODELS,
+    Model,
     coefficients,
+    fit_models,
     predict_low_power,
     predict_power,
 )
-from gustline.models.metrics import log_loss, mean_squared_error
+from gustline.models.metrics import LOG_LOSS, MEAN_SQUARED_ERROR
 from gustline.plans.gold import read_facts
+from gustline.schema import MEASURES
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.warehouse import Warehouse, no_rows
+from gustline.sources.warehouse import Warehouse
+from gustline.toolkit.frames import no_rows
+from gustline.toolkit.scratch import scratch_scope
+from gustline.toolkit.session import together
 
 log = logging.getLogger(__name__)
 
@@ -38,42 +47,42 @@ def train_models(
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     fact_table_name: str | None = None,
-    names: Iterable[str] = tuple(FITTERS),
+    names: Sequence[str] = MODELS,
 ) -> list[str]:
     """Fit the named models and save each over its predecessor. Returns the names of those saved."""
-    examples = as_examples(read_facts(warehouse, fact_table_name), settings)
-    saved = []
-    for name in names:
-        model = FITTERS[name](examples)
-        if model is None:
-            log.warning("No training rows: the %s model was not replaced", name)
-            continue
-        model.write().overwrite().save(warehouse.path("models", name))
-        saved.append(name)
-    return saved
+    facts = read_facts(warehouse, fact_table_name).where(is_finite(*MEASURES))
+    with scratch_scope(warehouse.spark):
+        models = fit_models(as_examples(facts, settings), names)
+    if not models:
+        log.warning("There are no training rows, so no model was replaced")
+    saves = [
+        partial(model.write().overwrite().save, warehouse.path("models", name))
+        for name, model in models.items()
+    ]
+    together(warehouse.spark, *saves)
+    return list(models)
 
 
-def load_models(
-    warehouse: Warehouse, names: Iterable[str] = tuple(FITTERS)
-) -> dict[str, PipelineModel]:
+def load_models(warehouse: Warehouse, names: Sequence[str] = MODELS) -> dict[str, Model]:
     """The saved models of those names."""
-    return {name: PipelineModel.load(warehouse.path("models", name)) for name in names}
+    loads = [partial(MODEL_CLASSES[name].load, warehouse.path("models", name)) for name in names]
+    return dict(zip(names, together(warehouse.spark, *loads)))
 
 
-def training_report(models: Mapping[str, PipelineModel], examples: DataFrame) -> DataFrame:
+def training_report(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
     """The coefficients of both models and their loss on the training examples."""
     if not models:
         return no_rows(examples.sparkSession, REPORT_COLUMNS)
     scored = predict_low_power(models[LOGISTIC], predict_power(models[LINEAR], training(examples)))
-    losses = {LINEAR: mean_squared_error(), LOGISTIC: F.avg(log_loss())}
     lines = [
-        F.struct(
-            F.lit(name).alias("model"),
-            F.count("*").alias("train_rows"),
-            F.sum("label").alias("low_power_rows"),
-            *(F.lit(value).alias(term) for term, value in coefficients(models[name]).items()),
-            loss.alias("train_loss"),
+        named(
+            model=f"'{name}'",
+            train_rows="count(*)",
+            low_power_rows="sum(label)",
+            **{term: sql_double(value) for term, value in coefficients(models[name]).items()},
+            train_loss=loss,
         )
-        for name, loss in losses.items()
+        for name, loss in {LINEAR: MEAN_SQUARED_ERROR, LOGISTIC: f"avg({LOG_LOSS})"}.items()
     ]
-    return scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    both = F.array(*(F.struct(*line) for line in lines))
+    return scored.agg(both.alias("lines")).selectExpr("inline(lines)")

@@ -1,9 +1,8 @@
 """Fitting, scoring and judging the models of power."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,74 +11,83 @@ from gustline.models.examples import as_examples, held_out
 from gustline.operators.drift import load_drift
 from gustline.operators.imputation import distinct_readings
 from gustline.plans import training
-from gustline.schema import MEASURES, WIND, ddl
+from gustline.schema import MEASURES, WIND
 from gustline.sources.datasets import load, register_view
 from gustline.sources.warehouse import Warehouse
+from gustline.toolkit.frames import few_rows
+
+
+def saved_models(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = fleet.MODELS
+) -> dict[str, fleet.Model]:
+    """Train the named models on the data set's facts, save them, and load them back."""
+    warehouse = Warehouse.temporary(spark)
+    facts = register_view(spark, data_dir, "turbine_facts")
+    saved = training.train_models(warehouse, fact_table_name=facts, names=names)
+    return training.load_models(warehouse, saved)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_examples(load(spark, data_dir, "turbine_facts"))
 
 
-def _saved_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
-    warehouse = Warehouse.temporary(spark)
-    facts = register_view(spark, data_dir, "turbine_facts")
-    return training.load_models(warehouse, training.train_models(warehouse, fact_table_name=facts))
+def _with_predicted_power(examples: DataFrame) -> DataFrame:
+    model = fleet.fit_models(examples, [fleet.LINEAR]).get(fleet.LINEAR)
+    return fleet.predict_power(model, examples)
+
+
+def _with_low_power_verdict(examples: DataFrame) -> DataFrame:
+    model = fleet.fit_models(examples, [fleet.LOGISTIC]).get(fleet.LOGISTIC)
+    return fleet.predict_low_power(model, examples)
 
 
 def _power_scores(scored: DataFrame) -> DataFrame:
-    return scored.select("record_sid", *MEASURES, F.col("predicted_power").alias("prediction"))
+    return scored.selectExpr("record_sid", *MEASURES, "predicted_power as prediction")
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact's feature vector, low-power label and side of the repeatable 80/20 split."""
-    assembled = fleet.feature_assembler().transform(_examples(spark, data_dir))
-    features = vector_to_array(F.col("features")).alias("features")
-    return assembled.select("record_sid", features, "power_output", "label", "subset")
+    """Each fact's features, low-power label and side of the repeatable 80/20 split."""
+    return _examples(spark, data_dir).select(
+        "record_sid", F.array(*WIND).alias("features"), "power_output", "label", "subset"
+    )
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, and report their coefficients and training loss as saved."""
-    return training.training_report(_saved_models(spark, data_dir), _examples(spark, data_dir))
+    return training.training_report(saved_models(spark, data_dir), _examples(spark, data_dir))
 
 
 def power_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's power for every held-out fact."""
-    examples = _examples(spark, data_dir)
-    return _power_scores(fleet.predict_power(fleet.fit_power_model(examples), held_out(examples)))
+    return _power_scores(held_out(_with_predicted_power(_examples(spark, data_dir))))
 
 
 def low_power_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's verdict and probabilities for every held-out fact."""
-    examples = _examples(spark, data_dir)
-    return fleet.predict_low_power(fleet.fit_low_power_model(examples), held_out(examples)).select(
+    return held_out(_with_low_power_verdict(_examples(spark, data_dir))).selectExpr(
         "record_sid",
         *WIND,
         "label",
-        F.col("predicted_label").alias("prediction"),
-        (1 - F.col("probability_low")).alias("probability_normal"),
+        "predicted_label as prediction",
+        "1 - probability_low as probability_normal",
         "probability_low",
     )
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw readings scored by both models as loaded back from storage."""
-    models = _saved_models(spark, data_dir)
     readings = distinct_readings(load(spark, data_dir, "turbine_readings"))
-    return fleet.score_raw_readings(models.get(fleet.LINEAR), models.get(fleet.LOGISTIC), readings)
+    return fleet.score_raw_readings(saved_models(spark, data_dir), readings)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's error on the training and the held-out facts."""
-    examples = _examples(spark, data_dir)
-    return metrics.regression_report(fleet.predict_power(fleet.fit_power_model(examples), examples))
+    return metrics.regression_report(_with_predicted_power(_examples(spark, data_dir)))
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the logistic model tells low power on the held-out facts."""
-    examples = _examples(spark, data_dir)
-    model = fleet.fit_low_power_model(examples)
-    return metrics.classifier_report(fleet.predict_low_power(model, held_out(examples)))
+    return metrics.classifier_report(held_out(_with_low_power_verdict(_examples(spark, data_dir))))
 
 
 def per_turbine_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +110,7 @@ def robust_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear power model with the least Huber loss over all facts."""
     fit = robust.fit_huber(load(spark, data_dir, "turbine_facts"))
     figures = dict.fromkeys(("intercept", "speed_coef", "direction_coef", "mean_loss"), "double")
-    rows = [astuple(fit)] if fit else []
-    return spark.createDataFrame(rows, ddl({"readings": "bigint"} | figures))
+    return few_rows(spark, {"readings": "bigint"} | figures, [astuple(fit)] if fit else [])
 
 
 def wind_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

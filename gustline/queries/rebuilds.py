@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.joins import attach
 from gustline.plans.bronze import LoadRefused
 from gustline.plans.exploration import explore
 from gustline.plans.gold import build_star, read_star, refresh_stats
@@ -12,8 +11,10 @@ from gustline.plans.silver import build_silver
 from gustline.schema import TURBINE_DAY
 from gustline.sources.datasets import load_deliveries, register_view
 from gustline.sources.landing import land
-from gustline.sources.warehouse import Warehouse, no_rows
+from gustline.sources.warehouse import Warehouse
 from gustline.tables import ANOMALIES, DAILY_SUMMARY, DIM_TURBINE, FACT, SILVER
+from gustline.toolkit.frames import no_rows
+from gustline.toolkit.joins import attach
 
 _OVERVIEW_COUNTS = ("fact_rows", "summary_rows", "anomaly_rows")
 _OVERVIEW_COLUMNS = dict.fromkeys(("turbine_id", *_OVERVIEW_COUNTS), "bigint") | {

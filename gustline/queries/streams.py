@@ -1,32 +1,49 @@
-"""The streaming jobs, backfilled from the data set in two deliveries with a restart between."""
+"""The streaming jobs, each run over the data set with one stop and restart.
+
+A job first catches up on the history, which it reads where it lies. It is then stopped, the rest of
+the table arrives in a watched folder, and the job resumes from its checkpoint.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.models.fleet import LINEAR
 from gustline.operators.anomalies import wind_baselines
-from gustline.operators.loads import split_off_latest_load
-from gustline.plans.training import load_models, train_models
+from gustline.operators.loads import in_latest_load, split_off_latest_load
 from gustline.queries.ingestion import FEEDS
-from gustline.schema import FACT_COLUMNS, LOADED_READING_COLUMNS, READING
-from gustline.sources.datasets import load, load_deliveries, register_view
+from gustline.queries.learning import saved_models
+from gustline.schema import READING
+from gustline.sources.datasets import DATASET_TABLES, load, load_deliveries, table_path
 from gustline.sources.landing import land
-from gustline.sources.scratch import materialize, scratch_folder
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming import aggregates, alerts, ingest, presence
-from gustline.streaming.runner import replay
+from gustline.streaming.runner import watch_parquet
+from gustline.toolkit.scratch import materialize, scratch_folder
+from gustline.toolkit.session import bundled_listing
+
+_Job = Callable[[Warehouse, DataFrame], StreamingQuery]
 
 
-def _replay_readings(
-    spark: SparkSession, data_dir: str, job: Callable[[Warehouse, DataFrame], StreamingQuery]
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: _Job,
+    table: str = "turbine_readings",
+    comes_later: Callable[[DataFrame], Column] = in_latest_load,
 ) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    deliveries = split_off_latest_load(load(spark, data_dir, "turbine_readings"))
-    replay(warehouse, deliveries, LOADED_READING_COLUMNS, job)
+    rows, columns = load(spark, data_dir, table), DATASET_TABLES[table]
+    is_later = comes_later(rows)
+    warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark)
+    history = watch_parquet(spark, table_path(data_dir, table), columns).where(~is_later)
+    stream = history.unionByName(watch_parquet(spark, inbox, columns))
+
+    job(warehouse, stream).awaitTermination()
+    rows.where(is_later).write.parquet(inbox, mode="append")
+    job(warehouse, stream).awaitTermination()
     return warehouse
 
 
@@ -35,36 +52,33 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = Warehouse.temporary(spark), scratch_folder(spark)
     for deliveries in split_off_latest_load(load_deliveries(spark, data_dir, *FEEDS)):
         land(deliveries, landing)
-        ingest.ingest_files(warehouse, landing).awaitTermination()
+        with bundled_listing(spark):
+            ingest.ingest_files(warehouse, landing).awaitTermination()
     return warehouse.read_for_update(ingest.LIVE_BRONZE).drop("batch_id")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts of the five checks for every load."""
-    warehouse = _replay_readings(spark, data_dir, ingest.monitor_quality)
-    return warehouse.read(ingest.LIVE_QUALITY).drop("batch_id")
+    return _run(spark, data_dir, ingest.monitor_quality).read(ingest.LIVE_QUALITY).drop("batch_id")
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as cleaned on arrival, with the means and fences of the stored facts."""
     rules = ingest.rules_from_facts(load(spark, data_dir, "turbine_facts"))
-    warehouse = _replay_readings(spark, data_dir, partial(ingest.clean_readings, rules=rules))
+    warehouse = _run(spark, data_dir, partial(ingest.clean_readings, rules=rules))
     return warehouse.read(ingest.LIVE_SILVER).select(*READING)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live daily summary, with facts of every day in both deliveries."""
-    facts = load(spark, data_dir, "turbine_facts")
-    comes_first = F.xxhash64("record_sid") < 0
-    warehouse = Warehouse.temporary(spark)
-    deliveries = facts.where(comes_first), facts.where(~comes_first)
-    replay(warehouse, deliveries, FACT_COLUMNS, aggregates.summarise_days)
+    """The live daily summary. Some facts of every day, chosen by hash, come after the restart."""
+    late = F.hash("record_sid") >= 2**31 * 7 // 8
+    warehouse = _run(spark, data_dir, aggregates.summarise_days, "turbine_facts", lambda _: late)
     return warehouse.read(aggregates.LIVE_DAILY_SUMMARY)
 
 
 def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies of each day, judged once after two days' wait for late readings."""
-    warehouse = _replay_readings(spark, data_dir, alerts.judge_days)
+    warehouse = _run(spark, data_dir, alerts.judge_days)
     alerts.judge_open_days(warehouse)
     return warehouse.read(alerts.DAILY_ANOMALIES)
 
@@ -72,32 +86,28 @@ def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that depart from what their turbine made in such wind before."""
     baselines = materialize(wind_baselines(load(spark, data_dir, "turbine_facts")))
-    warehouse = _replay_readings(spark, data_dir, partial(alerts.raise_alerts, baselines=baselines))
+    warehouse = _run(spark, data_dir, partial(alerts.raise_alerts, baselines=baselines))
     return warehouse.read(alerts.ALERTS).drop("date_key")
 
 
 def stream_sliding_location_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wind farm's power over three hours, for every whole hour of reading time."""
     job = partial(aggregates.track_farm_power, register=load(spark, data_dir, "turbine_register"))
-    return _replay_readings(spark, data_dir, job).read(aggregates.FARM_POWER).drop("date_key")
+    return _run(spark, data_dir, job).read(aggregates.FARM_POWER).drop("date_key")
 
 
 def stream_turbine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine's latest reading, and whether it has gone silent."""
-    warehouse = _replay_readings(spark, data_dir, presence.track_latest_readings)
-    return presence.turbine_status(warehouse)
+    return presence.turbine_status(_run(spark, data_dir, presence.track_latest_readings))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each turbine reports."""
-    warehouse = _replay_readings(spark, data_dir, presence.track_sessions)
-    return warehouse.read(presence.SESSIONS).drop("batch_id")
+    return _run(spark, data_dir, presence.track_sessions).read(presence.SESSIONS).drop("batch_id")
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted power per turbine and day, scored by the saved linear model."""
-    store = Warehouse.temporary(spark)
-    facts = register_view(spark, data_dir, "turbine_facts")
-    models = load_models(store, train_models(store, fact_table_name=facts, names=[LINEAR]))
-    job = partial(aggregates.track_model, power_model=models.get(LINEAR))
-    return _replay_readings(spark, data_dir, job).read(aggregates.MODEL_TRACKING)
+    model = saved_models(spark, data_dir, [LINEAR]).get(LINEAR)
+    warehouse = _run(spark, data_dir, partial(aggregates.track_model, power_model=model))
+    return warehouse.read(aggregates.MODEL_TRACKING)

@@ -77,7 +77,6 @@ def anomaly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms that the corrections raise or withdraw, whether or not that fact was corrected."""
     facts = load(spark, data_dir, "turbine_facts")
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(FACT, facts)
     warehouse.replace(ANOMALIES, daily_anomalies(facts))
-    corrections.merge_corrections(warehouse, load(spark, data_dir, "reading_corrections"))
-    return warehouse.read(corrections.ALARM_CHANGES).drop("load_date", "record_sid")
+    corrections.refresh_anomalies(warehouse, facts, load(spark, data_dir, "reading_corrections"))
+    return warehouse.read(corrections.ALARM_CHANGES).drop("load_date")

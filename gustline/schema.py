@@ -1,7 +1,5 @@
 """Names and types of the columns that the library shares."""
 
-from collections.abc import Mapping
-
 READING_COLUMNS = {
     "timestamp": "string",
     "turbine_id": "bigint",
@@ -43,8 +41,3 @@ TURBINE = ("turbine_id",)
 TURBINE_DAY = ("turbine_id", "date_key")
 
 UNKNOWN = "unknown"
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """The schema string that Spark's readers take for these columns."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1 +1 @@
-"""Where data comes from and goes to: CSV folders, data sets, the warehouse and scratch space."""
+"""Where data comes from and goes to: CSV folders, data sets and the warehouse."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import schema
+from gustline.toolkit.frames import ddl
 
 DATASET_TABLES = {
     "turbine_readings": schema.LOADED_READING_COLUMNS,
@@ -18,11 +19,14 @@ DATASET_TABLES = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """The file, or folder of files, that holds a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(schema.ddl(DATASET_TABLES[table])).parquet(
-        f"{data_dir}/{table}.parquet"
-    )
+    """Read a table with its declared schema."""
+    return spark.read.load(table_path(data_dir, table), "parquet", ddl(DATASET_TABLES[table]))
 
 
 def register_view(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -1,24 +1,28 @@
-"""A folder of named tables, and the ways in which jobs write to them."""
+"""A folder of named tables, and the ways in which jobs write to them.
 
+Tables are plain folders written by Spark's own writer. What is added here is only what a job needs
+to be run again after a stop: a mark on each finished table, and staging for merges.
+"""
+
+import secrets
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gustline.functions.clock import day_from_key, on_days
-from gustline.operators.joins import attach
-from gustline.operators.loads import distinct_days
-from gustline.schema import ddl
-from gustline.sources import files
-from gustline.sources.scratch import materialize, scratch_folder, scratch_scope
+from gustline.toolkit import files
+from gustline.toolkit.frames import ddl, distinct_days, few_rows, no_rows
+from gustline.toolkit.joins import attach, keys_among
+from gustline.toolkit.scratch import materialize, scratch_folder, scratch_scope
+from gustline.toolkit.session import all_cores_writing, bundled_listing
 
 # A partition column that the warehouse derives from ``date_key`` and hides from readers.
 KEY_DAY = "key_day"
 
-_COMPLETE, _READY, _PUBLISHED = "_COMPLETE", "_READY", "_PUBLISHED"
+_COMPLETE, _READY, _PUBLISHED, _EMPTIED = "_COMPLETE", "_READY", "_PUBLISHED", "_EMPTIED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
@@ -51,18 +55,18 @@ class Table:
         leading = self.partition_by[0] if self.partition_by else None
         return leading if self.stored_columns.get(leading) == "date" else None
 
+    def with_hidden_columns(self, rows: DataFrame) -> DataFrame:
+        """Add the hidden partition column, if the table has one."""
+        return rows.withColumn(KEY_DAY, day_from_key()) if KEY_DAY in self.partition_by else rows
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns of these rows, in their declared order and types."""
-        declared = rows.selectExpr(
-            *(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
-        )
-        if KEY_DAY in self.partition_by:
-            return declared.withColumn(KEY_DAY, day_from_key())
-        return declared
+        casts = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
+        return self.with_hidden_columns(rows.selectExpr(*casts))
 
 
 class Warehouse:
-    """Tables, models and stream checkpoints under one root folder. One job writes at a time.
+    """Tables, models and stream checkpoints under one root folder. Each table has one writer.
 
     Args:
         root: A folder on storage that all executors share.
@@ -98,41 +102,47 @@ class Warehouse:
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table's rows, or only those in the partitions of the given days."""
         if self._unpublished_merges(table):
-            raise TableUnavailable(f"A merge into {table.name} was interrupted; run its job again")
+            raise TableUnavailable(f"A merge into {table.name} is unfinished; run its job again")
         if not self.exists(table):
             raise TableUnavailable(f"There is no table {table.name} in {self.root}")
-        rows = self._load(self.path(table.name), table.stored_columns)
-        if days is not None:
-            rows = rows.where(on_days(table.day_column, days))
-        return rows.select(*table.columns)
+        return self._stored(table, days).drop(KEY_DAY)
 
     def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
         """``read`` for the table's own writer: a missing table is empty, a broken merge mended."""
-        self.recover(table)
-        return self.read(table, days) if self.exists(table) else no_rows(self.spark, table.columns)
+        if not self.recover(table):
+            return no_rows(self.spark, table.columns)
+        return self._stored(table, days).drop(KEY_DAY)
+
+    def recover(self, table: Table) -> bool:
+        """Finish any merge that was staged but not wholly copied in; say if the table exists."""
+        for staging in self._unpublished_merges(table):
+            self._publish(table, staging)
+            files.touch(self.spark, f"{staging}/{_PUBLISHED}")
+        return self.exists(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table. Until that is finished, the table counts as missing."""
-        self._write(table, rows, "overwrite", "static")
+        self.recover(table)
+        self._save(table, table.conform(rows), "overwrite", "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave all others."""
-        self._write(table, rows, "overwrite", "dynamic")
+        self.recover(table)
+        self._save(table, table.conform(rows), "overwrite", "dynamic")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows."""
-        self._write(table, rows, "append", "static")
+    def record(self, table: Table, entries: Sequence[tuple]) -> None:
+        """Add a few entries to a log, in a single file, so that either all are there or none."""
+        self._save(table, few_rows(self.spark, table.columns, entries), "append")
 
     def insert_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the rows, which must have distinct keys, whose keys are not stored yet."""
-        self.recover(table)
-        if not self.exists(table):
-            self.replace(table, rows)
+        if not self.recover(table):
+            self._save(table, table.conform(rows), "overwrite", "static")
             return
         with scratch_scope(self.spark):
             incoming = materialize(table.conform(rows), self.spark)
-            stored = self.read(table, self._days_of(table, incoming))
-            self.append(table, attach(incoming, stored.select(*keys), keys, "left_anti"))
+            known = keys_among(self._stored(table, self._days_of(table, incoming)), incoming, keys)
+            self._save(table, attach(incoming, known, keys, "left_anti"), "append")
 
     def merge(
         self, table: Table, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
@@ -144,76 +154,75 @@ class Warehouse:
         the table finishes the copy, and until then the table cannot be read.
 
         Args:
-            scope: The keys to replace, if some of them are to be left without rows. Where the
-                table is partitioned by ``KEY_DAY``, ``date_key`` must be among the keys.
+            scope: The distinct keys to replace, if some of them are to be left without rows. Where
+                the table is partitioned by ``KEY_DAY``, ``date_key`` must be among the keys.
         """
-        self.recover(table)
-        if not self.exists(table):
-            self.replace(table, rows)
-            return
         staging = self.path("_merges", table.name, uuid.uuid4().hex)
         with scratch_scope(self.spark):
+            exists = self.recover(table)
             incoming = materialize(table.conform(rows), self.spark)
-            if scope is None:
-                scope = incoming
-            elif KEY_DAY in table.partition_by:
-                scope = scope.withColumn(KEY_DAY, day_from_key())
-            stored = table.conform(self.read(table, self._days_of(table, scope)))
-            replaced = scope.select(*keys).distinct().withColumn("_replaced", F.lit(True))
-            staged = attach(stored, replaced, keys).unionByName(incoming, allowMissingColumns=True)
-            staged.write.format(self.file_format).save(f"{staging}/rows")
+            if not exists:
+                self._save(table, incoming, "overwrite", "static")
+                return
+            replaced = incoming if scope is None else table.with_hidden_columns(scope)
+            days = self._days_of(table, replaced)
+            kept = attach(self._stored(table, days), replaced.select(*keys), keys, "left_anti")
+            kept.unionByName(incoming).write.save(f"{staging}/rows", self.file_format)
+        if scope is not None and days:
+            for day in days - self._days_of(table, self._load(table, f"{staging}/rows")):
+                partition = f"{table.day_column}={day or _NULL_PARTITION}"
+                files.touch(self.spark, f"{staging}/{_EMPTIED}/{partition}")
         files.touch(self.spark, f"{staging}/{_READY}")
         self._publish(table, staging)
         for made_above in (f"{staging}/{_READY}", staging):
             file_system, location = files.hadoop_path(self.spark, made_above)
             file_system.delete(location, True)
 
-    def recover(self, table: Table) -> None:
-        """Finish a merge that was staged but not wholly copied into the table."""
-        for staging in self._unpublished_merges(table):
-            self._publish(table, staging)
-
     def _unpublished_merges(self, table: Table) -> list[str]:
         markers = files.matching(self.spark, self.path("_merges", table.name, "*", _READY))
         folders = [marker.removesuffix(f"/{_READY}") for marker in markers]
         return [f for f in folders if not files.exists(self.spark, f"{f}/{_PUBLISHED}")]
 
     def _publish(self, table: Table, staging: str) -> None:
-        staged = self._load(f"{staging}/rows", table.stored_columns | {"_replaced": "boolean"})
-        stays = F.col("_replaced").isNull()
-        content = staged.where(stays).drop("_replaced")
-        self._writer(table, content, "overwrite", "dynamic").save(self.path(table.name))
-        if day := table.day_column:
-            # Spark only overwrites the partitions that it has rows for.
-            emptied = staged.groupBy(day).agg(F.bool_or(stays).alias("stays")).where("not stays")
-            for value in distinct_days(emptied, day):
-                folder = self.path(table.name, f"{day}={value or _NULL_PARTITION}")
-                content.drop(day).limit(0).write.save(folder, self.file_format, "overwrite")
-        self._finish(table)
-        files.touch(self.spark, f"{staging}/{_PUBLISHED}")
-
-    def _days_of(self, table: Table, rows: DataFrame) -> Days | None:
+        staged = self._load(table, f"{staging}/rows")
+        # Spark only overwrites the partitions that it has rows for.
+        for marker in files.matching(self.spark, f"{staging}/{_EMPTIED}/*"):
+            partition = self.path(table.name, marker.rsplit("/", 1)[1])
+            nothing = staged.drop(table.day_column).limit(0)
+            nothing.write.save(partition, self.file_format, "overwrite")
+        self._save(table, staged, "overwrite", "dynamic")
+
+    def _days_of(self, table: Table, rows: DataFrame) -> set[date | None] | None:
         return distinct_days(rows, table.day_column) if table.day_column else None
 
-    def _load(self, path: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, ddl(columns))
-
-    def _writer(self, table: Table, rows: DataFrame, mode: str, reach: str) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-        writer = rows.hint("rebalance", *table.partition_by).write.format(self.file_format)
-        return writer.mode(mode).option("partitionOverwriteMode", reach).partitionBy(
-            *table.partition_by
-        )
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, reach: str) -> None:
-        self.recover(table)
-        self._writer(table, table.conform(rows), mode, reach).save(self.path(table.name))
-        self._finish(table)
+    def _load(self, table: Table, path: str) -> DataFrame:
+        with bundled_listing(self.spark):
+            rows = self.spark.read.load(path, self.file_format, ddl(table.stored_columns))
+        return rows.selectExpr(*table.stored_columns)
+
+    def _stored(self, table: Table, days: Days | None) -> DataFrame:
+        rows = self._load(table, self.path(table.name))
+        return rows if days is None else rows.where(on_days(table.day_column, days))
+
+    def _save(self, table: Table, rows: DataFrame, mode: str, reach: str = "static") -> None:
+        path = self.path(table.name)
+        options = {
+            "partitionOverwriteMode": reach,
+            # Under the default id, this write would also commit the files that a killed one left.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        if table.partition_by:
+            # Rebalancing gives a small partition one file and shares a hot one among many tasks.
+            writer = rows.hint("rebalance", *table.partition_by).write
+            with all_cores_writing(rows.sparkSession):
+                writer.save(path, self.file_format, mode, list(table.partition_by), **options)
+        else:
+            rows.write.save(path, self.file_format, mode, **options)
+        files.touch(self.spark, f"{path}/{_COMPLETE}")
+        if self.database:
+            self._list_in_catalog(table)
 
-    def _finish(self, table: Table) -> None:
-        files.touch(self.spark, self.path(table.name, _COMPLETE))
-        if not self.database:
-            return
+    def _list_in_catalog(self, table: Table) -> None:
         catalog, name = self.spark.catalog, f"{self.database}.{table.name}"
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         if catalog.tableExists(name):
@@ -221,10 +230,3 @@ class Warehouse:
         else:
             schema = no_rows(self.spark, table.stored_columns).schema
             catalog.createTable(name, self.path(table.name), self.file_format, schema)
-
-
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """An empty DataFrame with these columns."""
-    return spark.range(0).selectExpr(
-        *(f"cast(null as {kind}) as `{name}`" for name, kind in columns.items())
-    )

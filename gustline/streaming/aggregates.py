@@ -4,22 +4,20 @@ State is one small row per group, never per reading, and rows are combined befor
 busy turbine weighs no more than a quiet one.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.clock import date_key
-from gustline.functions.columns import present
-from gustline.functions.measures import all_in_range, in_range
-from gustline.functions.text import or_unknown
-from gustline.models.fleet import predict_power
-from gustline.models.metrics import rmse
+from gustline.functions.columns import named, present
+from gustline.functions.measures import in_range
+from gustline.models.fleet import Model, predict_power
+from gustline.models.metrics import RMSE
 from gustline.operators.register import labels
 from gustline.operators.star import with_date_key
 from gustline.operators.summaries import power_summary
 from gustline.operators.timeseries import with_time
-from gustline.schema import TURBINE_DAY
+from gustline.schema import MEASURES, TURBINE_DAY, UNKNOWN
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
 from gustline.streaming.runner import keep_current
@@ -72,17 +70,18 @@ def with_location(
     """Add each reading's wind farm ahead of a stateful step.
 
     Spark does not split hot keys in a stateful stream. So the asset list is broadcast if it is
-    measured to be small, and otherwise every turbine's rows are salted over many tasks.
+    measured to be small, and otherwise every turbine's rows are salted over many tasks. The salt
+    goes by a row's place in its input split, so a retried task sends it the same way.
     """
     farms = labels(register, "location")
-    size = farms.agg(F.sum(F.octet_length("location") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    size = farms.selectExpr(f"sum(octet_length(location) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
     if size <= max_broadcast_bytes:
         located = readings.join(F.broadcast(farms), "turbine_id", "left")
     else:
-        salted_farms = farms.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-        salted = readings.withColumn("salt", (F.rand() * SALTS).cast("int"))
+        salted_farms = farms.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as salt")
+        salted = readings.selectExpr("*", f"int(rand(0) * {SALTS}) as salt")
         located = salted.join(salted_farms, ["turbine_id", "salt"], "left").drop("salt")
-    return located.withColumn("location", or_unknown("location"))
+    return located.fillna({"location": UNKNOWN})
 
 
 def track_farm_power(
@@ -95,17 +94,18 @@ def track_farm_power(
     slide: str = "1 hour",
 ) -> StreamingQuery:
     """Keep each wind farm's power over sliding windows of reading time."""
-    usable = with_time(readings.where(in_range("power_output", settings.ranges)))
+    usable = with_time(readings.where(in_range("power_output", ranges=settings.ranges)))
+    figures = named(
+        readings="count(*)",
+        avg_power_output="avg(power_output)",
+        max_power_output="max(power_output)",
+    )
+    window_start = F.col("window.start")
     windows = (
         with_location(usable, register)
         .groupBy("location", F.window("time", length, slide))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("power_output").alias("avg_power_output"),
-            F.max("power_output").alias("max_power_output"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("date_key", date_key(F.col("window_start").cast("date")))
+        .agg(*figures)
+        .withColumns({"window_start": window_start, "date_key": date_key(F.to_date(window_start))})
     )
     return keep_current(warehouse, FARM_POWER, windows, ["location", "window_start"], every)
 
@@ -113,20 +113,18 @@ def track_farm_power(
 def track_model(
     warehouse: Warehouse,
     readings: DataFrame,
-    power_model: PipelineModel | None,
+    power_model: Model | None,
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Keep actual against predicted power for every turbine and day."""
-    usable = with_date_key(readings.where(all_in_range(ranges=settings.ranges)))
-    tracked = (
-        predict_power(power_model, usable.where(present(*TURBINE_DAY)))
-        .groupBy(*TURBINE_DAY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("power_output").alias("avg_power_output"),
-            F.avg("predicted_power").alias("avg_predicted_power"),
-            rmse().alias("rmse"),
-        )
+    usable = with_date_key(readings.where(in_range(*MEASURES, ranges=settings.ranges)))
+    figures = named(
+        readings="count(*)",
+        avg_power_output="avg(power_output)",
+        avg_predicted_power="avg(predicted_power)",
+        rmse=RMSE,
     )
+    scored = predict_power(power_model, usable.where(present(*TURBINE_DAY)))
+    tracked = scored.groupBy(*TURBINE_DAY).agg(*figures)
     return keep_current(warehouse, MODEL_TRACKING, tracked, TURBINE_DAY, every)

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import date_key, day_of
+from gustline.functions.clock import date_key, on_days
 from gustline.functions.columns import present
 from gustline.functions.measures import in_range
 from gustline.operators.anomalies import daily_anomalies, wind_anomalies
-from gustline.operators.joins import attach
-from gustline.operators.loads import distinct_days, first_arrivals, latest_load
+from gustline.operators.loads import first_arrivals, with_date
 from gustline.operators.star import with_date_key
-from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS, ddl
+from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
 from gustline.streaming.runner import start
 from gustline.tables import BASELINE_COLUMNS, TURBINE_DAY_COLUMNS
+from gustline.toolkit.joins import attach, keys_among
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
 
 _DATED_READING_COLUMNS = LOADED_READING_COLUMNS | {"date": "date"}
 
@@ -64,22 +65,28 @@ def judge_days(
     jump by years and would drag a watermark with them. Readings that first come after the wait
     are stored apart.
     """
-    day = F.col("date")
-    usable = F.col("turbine_id").isNotNull() & in_range("power_output", settings.ranges)
+    plausible = in_range("power_output", ranges=settings.ranges)
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        arrivals = first_arrivals(batch.where(usable)).withColumn("date", day_of())
-        arrivals = materialize(arrivals, warehouse.spark).where(present("date"))
+        dated = with_date(first_arrivals(batch.where(plausible)))
+        arrivals = materialize(dated.where(present("turbine_id", "date")), warehouse.spark)
+        days, newest_load = arrivals.selectExpr("collect_set(date)", "max(load_date)").first()
         judged_up_to = _judged_up_to(warehouse)
-        on_time = (F.datediff("load_date", day) <= wait_days) & _after(judged_up_to)
-        warehouse.insert_new(ON_TIME, arrivals.where(on_time), READING)
+        on_time = f"datediff(load_date, date) <= {wait_days} and {_sql_after(judged_up_to)}"
+        counted = warehouse.read_for_update(ON_TIME).where(on_days("date", days))
 
-        late = arrivals.where(~on_time)
-        counted = warehouse.read(ON_TIME, distinct_days(late, day)).select(*READING)
-        warehouse.insert_new(TOO_LATE, attach(late, counted, READING, "left_anti"), READING)
+        def store_late() -> None:
+            late = arrivals.where(f"not ({on_time})")
+            resent = keys_among(counted, late, READING)
+            warehouse.insert_new(TOO_LATE, attach(late, resent, READING, "left_anti"), READING)
 
-        if newest := latest_load(batch):
-            _judge(warehouse, judged_up_to, newest - timedelta(days=wait_days + 1), settings)
+        def store_and_judge() -> None:
+            warehouse.insert_new(ON_TIME, arrivals.where(on_time), READING)
+            if newest_load:
+                due_up_to = newest_load - timedelta(days=wait_days + 1)
+                _judge(warehouse, judged_up_to, due_up_to, settings)
+
+        together(warehouse.spark, store_late, store_and_judge)
 
     return start(warehouse, DAILY_ANOMALIES.name, readings, store_batch, every)
 
@@ -90,21 +97,23 @@ def judge_open_days(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None
 
 
 def _judged_up_to(warehouse: Warehouse) -> date | None:
-    return warehouse.read_for_update(JUDGED_DAYS).agg(F.max("up_to")).first()[0]
+    entries = warehouse.read_for_update(JUDGED_DAYS).collect()
+    return max((entry.up_to for entry in entries), default=None)
 
 
-def _after(day: date | None):
-    return F.lit(True) if day is None else F.col("date") > F.lit(day)
+def _sql_after(day: date | None) -> str:
+    return "true" if day is None else f"date > date'{day}'"
 
 
 def _judge(warehouse: Warehouse, after: date | None, up_to: date, settings: Settings) -> None:
     if after is not None and up_to <= after:
         return
-    due = warehouse.read_for_update(ON_TIME).where(_after(after) & ~_after(up_to))
-    anomalies = daily_anomalies(
-        due.withColumn("date_key", date_key("date")), settings.sigmas, carry=["timestamp"]
+    due = (
+        warehouse.read_for_update(ON_TIME)
+        .where(f"{_sql_after(after)} and not {_sql_after(up_to)}")
+        .withColumn("date_key", date_key(F.col("date")))
     )
-    warehouse.replace_partitions(DAILY_ANOMALIES, anomalies)
-    warehouse.append(
-        JUDGED_DAYS, warehouse.spark.createDataFrame([(up_to,)], ddl(JUDGED_DAYS.columns))
+    warehouse.replace_partitions(
+        DAILY_ANOMALIES, daily_anomalies(due, settings.sigmas, carry=["timestamp"])
     )
+    warehouse.record(JUDGED_DAYS, [(up_to,)])

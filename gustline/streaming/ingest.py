@@ -5,24 +5,28 @@ Rather than hold every reading in a state store, these jobs look resends up in t
 reading only the partitions that a batch concerns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.columns import named
 from gustline.operators.cleaning import CleaningRules
 from gustline.operators.imputation import distinct_readings, group_means
-from gustline.operators.joins import attach
-from gustline.operators.loads import distinct_days
 from gustline.operators.outliers import fleet_fence
-from gustline.operators.quality import check_totals, count_copies, has_critical_null
+from gustline.operators.quality import check_totals, has_critical_null
 from gustline.operators.star import with_date_key
 from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS, WIND
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.landing import DELIVERY_KEY, delivery_columns
-from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
-from gustline.streaming.runner import start, watch_csv
+from gustline.streaming.runner import includes_batch, start, watch_csv
 from gustline.tables import QUALITY_COLUMNS
+from gustline.toolkit.frames import distinct_days
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
 
 _BATCH = {"batch_id": "bigint"}
 _UNFILLED_WIND = {f"unfilled_{measure}": measure for measure in WIND}
@@ -57,15 +61,16 @@ def ingest_files(
     """
     delivery = list(DELIVERY_KEY)
 
-    def store_batch(records: DataFrame, batch_id: int) -> None:
-        refused = materialize(
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        records = batch.withColumn("batch_id", F.lit(batch_id))
+        refusals = (
             records.where(has_critical_null())
-            .groupBy(*delivery)
-            .agg(F.count("*").alias("critical_null_rows"))
+            .groupBy(*delivery, "batch_id")
+            .agg(*named(critical_null_rows="count(*)"))
         )
-        accepted = attach(records, refused.select(*delivery), delivery, "left_anti")
-        warehouse.replace_partitions(REFUSED_FILES, refused.withColumn("batch_id", F.lit(batch_id)))
-        warehouse.replace_partitions(LIVE_BRONZE, accepted.withColumn("batch_id", F.lit(batch_id)))
+        warehouse.replace_partitions(REFUSED_FILES, refusals)
+        refused = warehouse.read(REFUSED_FILES).where(f"batch_id = {batch_id}").select(*delivery)
+        warehouse.replace_partitions(LIVE_BRONZE, attach(records, refused, delivery, "left_anti"))
 
     records = watch_csv(warehouse.spark, landing, files_per_batch)
     stream = records.select(*delivery_columns(), *READING)
@@ -79,29 +84,30 @@ def monitor_quality(
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Keep the counts of the five checks for every load. A fatal count does not stop the stream."""
-    additive = [count for count in QUALITY_COLUMNS if count != "duplicate_rows"]
+    identity = list(LOADED_READING_COLUMNS)
+    sums = {count: f"sum({count})" for count in QUALITY_COLUMNS if count != "duplicate_rows"}
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         stored = warehouse.read_for_update(LIVE_QUALITY)
-        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+        if includes_batch(stored, batch_id):
             return
-        copies = materialize(count_copies(batch, ["load_date"]), warehouse.spark)
-        warehouse.insert_new(SEEN_IN_LOAD, copies, list(LOADED_READING_COLUMNS))
-
-        touched = distinct_days(copies, "load_date")
-        distinct = warehouse.read(SEEN_IN_LOAD, touched).groupBy("load_date").count()
-        gains = copies.groupBy("load_date").agg(*check_totals(settings.ranges))
+        counts = check_totals(batch.selectExpr("*", "1 as copies"), ["load_date"], settings.ranges)
+        gains, _ = together(
+            warehouse.spark,
+            lambda: materialize(counts, warehouse.spark),
+            lambda: warehouse.insert_new(SEEN_IN_LOAD, batch.dropDuplicates(identity), identity),
+        )
+        seen = warehouse.read(SEEN_IN_LOAD, distinct_days(gains, "load_date"))
         totals = (
-            gains.unionByName(stored.select(*gains.columns))
+            gains.unionByName(stored.drop("fatal", "batch_id"))
             .groupBy("load_date")
-            .agg(*(F.sum(count).alias(count) for count in additive))
-            .join(distinct, "load_date")
-            .withColumns(
-                {
-                    "duplicate_rows": F.col("row_count") - F.col("count"),
-                    "fatal": F.col("critical_null_rows") > 0,
-                    "batch_id": F.lit(batch_id),
-                }
+            .agg(*named(**sums))
+            .join(seen.groupBy("load_date").count(), "load_date")
+            .selectExpr(
+                "*",
+                "row_count - count as duplicate_rows",
+                "critical_null_rows > 0 as fatal",
+                f"{batch_id} as batch_id",
             )
         )
         warehouse.merge(LIVE_QUALITY, totals, ["load_date"])
@@ -111,8 +117,12 @@ def monitor_quality(
 
 def rules_from_facts(facts: DataFrame, settings: Settings = DEFAULTS) -> CleaningRules:
     """Turbine means and fences of facts that are clean already, so each fence sees them all."""
-    fences = [fleet_fence(facts, m, settings.fence_width) for m in settings.outlier_measures]
-    return CleaningRules(materialize(group_means(facts)), fences)
+    means, *fences = together(
+        facts.sparkSession,
+        lambda: materialize(group_means(facts)),
+        *(partial(fleet_fence, facts, m, settings.fence_width) for m in settings.outlier_measures),
+    )
+    return CleaningRules(means, fences)
 
 
 def clean_readings(
@@ -120,13 +130,15 @@ def clean_readings(
 ) -> StreamingQuery:
     """Set critical nulls aside, and add each other distinct reading to silver if it passes."""
     identity = ["timestamp", "turbine_id", *_UNFILLED_WIND, "power_output"]
-    unfilled = {name: F.col(measure) for name, measure in _UNFILLED_WIND.items()}
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         critical = batch.where(has_critical_null()).withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(SET_ASIDE, critical)
-        sound = distinct_readings(batch.where(~has_critical_null())).withColumns(unfilled)
-        cleaned = with_date_key(rules.judge(sound).where("passes"))
-        warehouse.insert_new(LIVE_SILVER, cleaned, identity)
+        sound = distinct_readings(batch.where(~has_critical_null()))
+        cleaned = rules.judge(sound.select("*", *named(**_UNFILLED_WIND))).where("passes")
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(SET_ASIDE, critical),
+            lambda: warehouse.insert_new(LIVE_SILVER, with_date_key(cleaned), identity),
+        )
 
     return start(warehouse, LIVE_SILVER.name, readings, store_batch, every)

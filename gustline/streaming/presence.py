@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.clock import period_number
-from gustline.functions.columns import holds
+from gustline.functions.columns import named
 from gustline.functions.measures import is_finite
 from gustline.operators.timeseries import with_time
 from gustline.schema import TURBINE
-from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import Table, Warehouse
-from gustline.streaming.runner import keep_current, start
+from gustline.streaming.runner import includes_batch, keep_current, start
+from gustline.toolkit.scratch import materialize
 
 LATEST_READINGS = Table(
     "live_latest_readings",
@@ -41,15 +41,16 @@ def track_latest_readings(
     warehouse: Warehouse, readings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each turbine's latest reading by its own time, which late data cannot overwrite."""
-    latest = F.max(F.struct("time", "load_date", "power_output"))
     turbines = (
         with_time(readings.where(is_finite("power_output")))
         .groupBy(*TURBINE)
-        .agg(
-            latest["time"].alias("last_time"),
-            latest["power_output"].alias("last_power_output"),
-            latest["load_date"].alias("last_load_date"),
-            F.count("*").alias("readings"),
+        .agg(*named(latest="max(struct(time, load_date, power_output))", readings="count(*)"))
+        .selectExpr(
+            "turbine_id",
+            "latest.time as last_time",
+            "latest.power_output as last_power_output",
+            "latest.load_date as last_load_date",
+            "readings",
         )
     )
     return keep_current(warehouse, LATEST_READINGS, turbines, TURBINE, every)
@@ -68,19 +69,18 @@ def join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     Spans come at most one per gap of time from either source, so the calendar limits how many a
     turbine has, however fast it logs.
     """
-    in_time = Window.partitionBy(*TURBINE).orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = holds(F.col("session_start") - reached < F.lit(timedelta(minutes=gap_minutes)))
+    in_time = "partition by turbine_id order by session_start, session_end"
+    reached = f"max(session_end) over ({in_time} rows between unbounded preceding and 1 preceding)"
+    opens = f"ifnull(session_start - {reached} >= interval {gap_minutes} minutes, true)"
+    extent = named(
+        session_start="min(session_start)", session_end="max(session_end)", readings="sum(readings)"
+    )
     return (
-        spans.withColumn("opens", ~continues)
-        .withColumn("session", F.count_if("opens").over(in_time))
-        .groupBy(*TURBINE, "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("readings").alias("readings"),
-        )
-        .drop("session")
+        spans.selectExpr("*", f"{opens} as opens")
+        .selectExpr("*", f"count_if(opens) over ({in_time}) as session_no")
+        .groupBy(*TURBINE, "session_no")
+        .agg(*extent)
+        .drop("session_no")
     )
 
 
@@ -95,20 +95,16 @@ def track_sessions(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         stored = warehouse.read_for_update(SESSIONS)
-        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+        if includes_batch(stored, batch_id):
             return
         spans = materialize(
             with_time(batch)
-            .groupBy(*TURBINE, period_number("time", gap_minutes).alias("period"))
-            .agg(
-                F.min("time").alias("session_start"),
-                F.max("time").alias("session_end"),
-                F.count("*").alias("readings"),
-            )
-            .drop("period"),
+            .groupBy(*TURBINE, period_number("time", gap_minutes).alias("period_no"))
+            .agg(*named(session_start="min(time)", session_end="max(time)", readings="count(*)"))
+            .drop("period_no"),
             warehouse.spark,
         )
-        touched = stored.join(spans, "turbine_id", "left_semi").select(*spans.columns)
+        touched = stored.join(spans, "turbine_id", "left_semi").drop("batch_id")
         sessions = join_spans(spans.unionByName(touched), gap_minutes)
         warehouse.merge(SESSIONS, sessions.withColumn("batch_id", F.lit(batch_id)), TURBINE)
 

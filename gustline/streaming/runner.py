@@ -1,14 +1,16 @@
 """Watching a folder, and running a stream into a warehouse."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from gustline.schema import READING_COLUMNS, ddl
+from gustline.schema import READING_COLUMNS
 from gustline.sources.csv_files import CSV_OPTIONS
-from gustline.sources.scratch import scratch_folder, scratch_scope
 from gustline.sources.warehouse import Table, Warehouse
+from gustline.toolkit import files
+from gustline.toolkit.frames import ddl
+from gustline.toolkit.scratch import scratch_scope
 
 # By default Spark passes over files a week older than the newest, such as copies from a logger.
 _MAX_FILE_AGE = "36500d"
@@ -22,10 +24,14 @@ def _watcher(
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, oldest first."""
-    return _watcher(spark, columns, files_per_batch).parquet(folder)
+    """A stream of the Parquet files that appear in a folder, oldest first, or of a single file."""
+    if files.is_file(spark, path):
+        # Spark only watches folders and patterns, so name the file by a pattern.
+        folder, _, name = files.qualified(spark, path).rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return _watcher(spark, columns, files_per_batch).parquet(path)
 
 
 def watch_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,14 +86,6 @@ def keep_current(
     return start(warehouse, table.name, aggregate, store_batch, every, "update")
 
 
-def replay(
-    warehouse: Warehouse,
-    deliveries: Iterable[DataFrame],
-    columns: Mapping[str, str],
-    job: Callable[[Warehouse, DataFrame], StreamingQuery],
-) -> None:
-    """Backfill a streaming job from stored rows, running it to the end after each delivery."""
-    inbox = scratch_folder(warehouse.spark)
-    for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
-        job(warehouse, watch_parquet(warehouse.spark, inbox, columns)).awaitTermination()
+def includes_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Whether a table of running totals, which notes the last ``batch_id`` of each row, has it."""
+    return not stored.where(f"batch_id = {batch_id}").isEmpty()

@@ -3,12 +3,13 @@
 They go through Hadoop's file system layer, so they work wherever Spark itself can write.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file, rather than a folder or nothing, is there."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders, unless it is there."""
     file_system, location = hadoop_path(spark, path)

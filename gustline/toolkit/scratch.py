@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.sources import files
+from gustline.toolkit import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

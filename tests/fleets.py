@@ -157,7 +157,7 @@ def _csv_files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     fatal = [HEADER, "2024-03-14 01:", "x,12.0,1,1,1", "x, 12,1,1,1", ",1,1,1,1", "# restart", ",,"]
     regular = [
         "\n".join([HEADER, *first, "", *harmless, *first[:9]]) + "\n",
-        "\r\n".join(["﻿" + HEADER, *second, " "]),
+        "\r\n".join(["\N{BYTE ORDER MARK}" + HEADER, *second, " "]),
         "\n".join(["", " \t", HEADER.upper().replace(",", ", "), *third]),
         "\n".join(["time,unit,ws,wd,kw", *fourth]),
     ]
