@@ -11,7 +11,12 @@ from gustline.settings import DEFAULTS
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
-CELLS_PER_DEVIATION = 16
+# Cells per radian of direction. The next finer grid is only tried if the facts fill too few cells.
+GRID_RESOLUTIONS = tuple(16**level for level in range(1, 8))
+MIN_CELLS_PER_REGIME = 20
+
+# A few extreme winds can leave k-means|| with too few seeds, so one start draws them at random.
+STARTS = ("k-means||", "k-means||", "random")
 
 Centre = tuple[float, float]
 
@@ -24,32 +29,36 @@ def _as_vectors(facts: DataFrame) -> DataFrame:
     )
 
 
-def find_centres(
-    facts: DataFrame, regimes: int = 6, starts: int = 3, seed: int = DEFAULTS.seed
-) -> list[Centre]:
-    """The best centres, as east and north components, out of several starts of k-means.
-
-    The facts are first reduced to the weighted centroids of a grid that is fine against their
-    spread, so the many passes of k-means cost the same however many facts there are.
-    """
-    spark, points = facts.sparkSession, _as_vectors(facts)
-    spread = points.selectExpr("sqrt(var_pop(east) + var_pop(north))").first()[0]
-    if spread is None:
-        return []
-    cell_width = (spread or 1.0) / CELLS_PER_DEVIATION
+def _centroids(facts: DataFrame, resolution: int) -> DataFrame:
+    """The weighted centroids of a polar grid, whose cells grow with the speed."""
     cell = named(
-        cell_east=f"rint(east / {sql_double(cell_width)})",
-        cell_north=f"rint(north / {sql_double(cell_width)})",
+        ring=f"rint(asinh(wind_speed) * {resolution})",
+        ray=f"rint(radians(pmod(wind_direction, 360)) * {resolution})",
     )
     centroid = named(east="avg(east)", north="avg(north)", weight="count(*)")
-    assembler = VectorAssembler(inputCols=["east", "north"], outputCol="features")
-    k_means = partial(KMeans, k=regimes, weightCol="weight", tol=cell_width / 4, maxIter=50)
+    return materialize(_as_vectors(facts).groupBy(*cell).agg(*centroid))
+
+
+def find_centres(facts: DataFrame, regimes: int = 6, seed: int = DEFAULTS.seed) -> list[Centre]:
+    """The best centres, as east and north components, out of several starts of k-means.
+
+    The facts are first reduced to the centroids of a fine grid, so the many passes of k-means cost
+    the same however many facts there are. Facts with too few different winds give fewer centres.
+    """
+    spark = facts.sparkSession
     with scratch_scope(spark):
-        centroids = assembler.transform(materialize(points.groupBy(*cell).agg(*centroid)))
-        fits = together(
-            spark, *(partial(k_means(seed=seed + start).fit, centroids) for start in range(starts))
-        )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        for resolution in GRID_RESOLUTIONS:
+            centroids = _centroids(facts, resolution)
+            if (cells := centroids.count()) >= regimes * MIN_CELLS_PER_REGIME:
+                break
+        if cells <= regimes:
+            return sorted((row.east, row.north) for row in centroids.collect())
+        assembler = VectorAssembler(inputCols=["east", "north"], outputCol="features")
+        points = assembler.transform(centroids)
+        k_means = partial(KMeans, k=regimes, weightCol="weight", tol=2 / resolution, maxIter=50)
+        starts = [k_means(initMode=mode, seed=seed + n) for n, mode in enumerate(STARTS)]
+        fits = together(spark, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
     return sorted((float(east), float(north)) for east, north in best.clusterCenters())
 
 
