@@ -60,9 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--database", help="also list the tables in this database of the catalog")
     shared.add_argument("--format", default="parquet", help="the tables' file format")
     for name, meaning in _THRESHOLDS.items():
-        default = getattr(DEFAULTS, name)
-        flag = f"--{name.replace('_', '-')}"
-        shared.add_argument(flag, type=type(default), default=default, help=f"{meaning} ({default})")
+        flag, usual = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
+        shared.add_argument(flag, type=type(usual), default=usual, help=f"{meaning} ({usual})")
 
     parser = argparse.ArgumentParser(prog="gustline", description="Jobs for turbine telemetry.")
     commands = parser.add_subparsers(dest="command", required=True)

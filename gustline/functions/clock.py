@@ -33,9 +33,10 @@ def time_of(text: str = "timestamp") -> Column:
     )
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: str = "date") -> Column:
     """A date as ``yyyyMMdd`` text."""
-    return F.replace(day.cast("string"), F.lit("-"))
+    number = f"year({day}) * 10000 + month({day}) * 100 + dayofmonth({day})"
+    return F.expr(f"lpad(string({number}), 8, '0')")
 
 
 def day_from_key(key: str = "date_key") -> Column:
@@ -44,20 +45,9 @@ def day_from_key(key: str = "date_key") -> Column:
     return F.expr(f"if({key} rlike r'{_DATE_KEY_SHAPE}', try_cast({dashed} as date), null)")
 
 
-def midnight(time: str) -> Column:
-    """The start of a time's day."""
-    return F.expr(f"cast(date({time}) as timestamp_ntz)")
-
-
-def period_number(time: str, minutes: int) -> Column:
-    """Which period of that many minutes, counted from 1970, a time falls in."""
-    minute = f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})"
-    return F.expr(f"floor(({minute}) / {minutes})")
-
-
-def period_start(number: str, minutes: int) -> Column:
-    """The time at which the period with that ``period_number`` begins."""
-    return F.expr(f"timestamp_ntz'1970-01-01' + ({number}) * interval {minutes} minutes")
+def period_start(time: str, length: str) -> Column:
+    """The start of the period, such as ``1 hour`` or ``1 day``, that a time falls in."""
+    return F.window(time, length)["start"]
 
 
 def seconds(span: str) -> Column:

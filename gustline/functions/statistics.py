@@ -22,7 +22,7 @@ def _aggregates(value: str, over: Sequence[str], *functions: str) -> list[str]:
 
 
 def mean(value: str, over: Sequence[str] = ()) -> Column:
-    """Aggregate, or window function ``over`` keys: the mean; for equal values exactly that value."""
+    """Aggregate, or window function ``over`` keys: the mean, exact for equal values."""
     low, high, average = _aggregates(value, over, "min", "max", "avg")
     return F.expr(f"if({low} = {high}, {low}, {average})")
 

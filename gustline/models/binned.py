@@ -61,7 +61,7 @@ def _sql_cell(speed_cells: int | str, sectors: int | str) -> str:
 
 @dataclass(frozen=True)
 class BinnedPowerModel:
-    """The chosen grid, each bin's ``bin_power`` and map of ``cell_powers``, and the overall mean."""
+    """The chosen grid, each bin's ``bin_power`` and ``cell_powers``, and the overall mean."""
 
     grid: Grid
     bins: DataFrame
@@ -87,7 +87,8 @@ def _validation_errors(sums: DataFrame, candidates: Sequence[Grid]) -> dict[Grid
         for grid in candidates
     )
     tried = (
-        sums.selectExpr("*", f"explode(array({grids})) as grid")
+        sums.repartition(sums.sparkSession.sparkContext.defaultParallelism, "speed_bin")
+        .selectExpr("*", f"explode(array({grids})) as grid")
         .groupBy(
             "grid", "speed_bin", "fold", *named(cell=_sql_cell("grid.speed_cells", "grid.sectors"))
         )
@@ -105,8 +106,7 @@ def _validation_errors(sums: DataFrame, candidates: Sequence[Grid]) -> dict[Grid
         f" / ({other_folds('readings', in_cell)} + grid.prior)"
     )
     errors = (
-        tried.repartition("grid", "speed_bin")
-        .selectExpr("*", f"{estimate} as estimate")
+        tried.selectExpr("*", f"{estimate} as estimate")
         .groupBy("grid")
         .agg(*named(error="zeroifnull(sum(estimate * (readings * estimate - 2 * power)))"))
     )

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import midnight
+from gustline.functions.clock import period_start
 from gustline.functions.columns import computed_once, holds, named, present
 from gustline.functions.measures import is_finite, speed_bin
 from gustline.functions.statistics import beyond_sigmas, mean, sql_merged_moments, stddev
+from gustline.operators.dating import with_time
 from gustline.operators.register import with_label
 from gustline.operators.summaries import power_summary
-from gustline.operators.timeseries import with_time
 from gustline.schema import TURBINE, TURBINE_DAY, UNKNOWN
 from gustline.settings import DEFAULTS
 from gustline.toolkit.joins import attach
@@ -52,6 +52,7 @@ def daily_anomalies(
     sigmas: float = DEFAULTS.sigmas,
     carry: Sequence[str] = (),
     summary: DataFrame | None = None,
+    day: str = "date_key",
 ) -> DataFrame:
     """Facts whose power departs from their turbine's day.
 
@@ -60,9 +61,11 @@ def daily_anomalies(
     Args:
         carry: Further columns of the facts to return.
         summary: The facts' daily ``power_summary`` if it is at hand, which saves a scan.
+        day: The column that tells the days apart.
     """
-    dated = facts.where(present(*TURBINE_DAY))
-    days = (power_summary(dated) if summary is None else summary).withColumnRenamed(
+    keys = ["turbine_id", day]
+    dated = facts.where(present(*keys))
+    days = (power_summary(dated, keys) if summary is None else summary).withColumnRenamed(
         "avg_power_output", "mean_power_output"
     )
     # Only a day whose lowest or highest power fails the test has to be looked up.
@@ -71,9 +74,9 @@ def daily_anomalies(
         | beyond_sigmas("max_power_output", *BASELINE, sigmas)
     )
     return (
-        attach(dated, suspect_days.select(*TURBINE_DAY, *BASELINE), TURBINE_DAY)
+        attach(dated, suspect_days.select(*keys, *BASELINE), keys)
         .where(is_anomaly(sigmas))
-        .select(*TURBINE_DAY, *carry, "power_output", *BASELINE)
+        .select(*keys, *carry, "power_output", *BASELINE)
     )
 
 
@@ -143,16 +146,14 @@ def trailing_day_anomalies(
         "today": moments_before(f"if(role = {own_day}, power_output, null)"),
         "yesterday": moments_after(f"if(role = {next_day}, power_output, null)"),
     }
-    place = named(
-        date=f"date_add(date(time), int(role = {next_day}))",
-        clock=F.col("time") - midnight("time"),
-    )
+    place = named(own_date="date(time)", clock=F.col("time") - period_start("time", "1 day"))
 
     def with_halves(rows: DataFrame, hot: bool) -> DataFrame:
         entries = (
             with_time(rows)
+            .select("turbine_id", *place, "record_sid", "power_output")
             .selectExpr("*", f"explode(array{roles}) as role")
-            .select("turbine_id", *place, "role", "record_sid", "power_output")
+            .selectExpr("* except (own_date)", f"own_date + int(role = {next_day}) as date")
         )
         order = ["clock", "role", "record_sid"]
         return scan(entries, ["turbine_id", "date"], order, halves, hot, keep=f"role = {judged}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.columns import present
 from gustline.functions.measures import in_range
-from gustline.operators.star import with_date_key
+from gustline.operators.dating import with_date_key
 from gustline.schema import MEASURES
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.joins import attach

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import named, null_count, present
-from gustline.functions.measures import if_in_range, mean_direction
+from gustline.functions.columns import any_null, named, null_count, present
+from gustline.functions.measures import if_in_range, in_range, mean_direction
 from gustline.functions.statistics import mean
 from gustline.schema import MEASURES, READING, TURBINE
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
@@ -38,11 +38,18 @@ def fill_gaps(
 
 
 def impute_turbine_means(readings: DataFrame) -> DataFrame:
-    """Distinct readings with nulls set to the turbine's mean, and how many were filled."""
-    distinct = distinct_readings(readings)
-    gaps = null_count(*MEASURES)
-    filled = fill_gaps(distinct.withColumn("gaps_before", gaps), group_means(distinct))
-    return filled.select(*READING, (F.col("gaps_before") - gaps).alias("filled_measures"))
+    """Distinct readings with nulls set to the turbine's mean, and how many were filled.
+
+    Complete readings are shuffled once, for both the means and the result, and are never joined.
+    """
+    has_gap, gaps = any_null(*MEASURES), null_count(*MEASURES)
+    complete, incomplete = (distinct_readings(readings.where(part)) for part in (~has_gap, has_gap))
+    means = group_means(complete.union(incomplete))
+    return (
+        fill_gaps(incomplete.withColumn("gaps_before", gaps), means)
+        .select(*READING, (F.col("gaps_before") - gaps).alias("filled_measures"))
+        .union(complete.selectExpr("*", "0 as filled_measures"))
+    )
 
 
 def impute_invalid_values(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
@@ -51,16 +58,18 @@ def impute_invalid_values(readings: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES
     NaN and implausible values are replaced as well and stay out of the means, and direction is
     averaged around the compass, so that 350 and 20 degrees give 5 rather than 185.
     """
-    masked = (
-        distinct_readings(readings.where(present("turbine_id")))
-        .withColumns({measure: if_in_range(measure, ranges) for measure in MEASURES})
-        .withColumn("invalid_measures", null_count(*MEASURES))
+    identified = readings.where(present("turbine_id"))
+    all_valid = in_range(*MEASURES, ranges=ranges)
+    sound = distinct_readings(identified.where(all_valid))
+    masked = distinct_readings(identified.where(~all_valid)).withColumns(
+        {measure: if_in_range(measure, ranges) for measure in MEASURES}
+    )
+    safe_means = named(
+        mean_wind_speed=mean("wind_speed"),
+        mean_wind_direction=mean_direction(),
+        mean_power_output=mean("power_output"),
     )
-    means = masked.groupBy(*TURBINE).agg(
-        *named(
-            mean_wind_speed=mean("wind_speed"),
-            mean_wind_direction=mean_direction(),
-            mean_power_output=mean("power_output"),
-        )
+    means = sound.union(masked).groupBy(*TURBINE).agg(*safe_means)
+    return fill_gaps(masked.withColumn("invalid_measures", null_count(*MEASURES)), means).union(
+        sound.selectExpr("*", "0 as invalid_measures")
     )
-    return fill_gaps(masked, means)

@@ -6,17 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_of, on_days
-from gustline.functions.columns import computed_once, named, present
+from gustline.functions.columns import named, present
+from gustline.operators.dating import with_date
 from gustline.schema import READING
 from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach, keys_among
 
 
-def with_date(readings: DataFrame) -> DataFrame:
-    """Add the timestamp's day as ``date``, null if it has none."""
-    return readings.withColumn("date", computed_once(day_of()))
-
-
 def latest_load(rows: DataFrame) -> date | None:
     """The greatest ``load_date``, or ``None`` if there are no rows."""
     return rows.agg(F.max("load_date")).first()[0]

@@ -70,32 +70,53 @@ def normal_curve(
 
 
 def _trim_as_arrays(binned: DataFrame, fence_width: float) -> DataFrame:
-    """Run all passes of a small bin on its sorted array of powers."""
-    q1, q3 = (f"element_at(bin.rest, int(ceil(size(bin.rest) * {p})))" for p in QUARTILES.values())
+    """Run all passes of a small bin by moving two indexes inwards over its sorted powers.
+
+    Spark copies the state at every step, so it holds indexes and fences but never the powers.
+    """
+    q1, q3 = (f"powers[s.low - 1 + int(ceil(s.kept * {p}))]" for p in QUARTILES.values())
     reach = f"{sql_double(fence_width)} * ({q3} - {q1})"
-    inside = f"power -> power >= {q1} - {reach} and power <= {q3} + {reach}"
-    one_pass = f"""(bin, step) -> case
-        when bin.stable then bin
-        when forall(array(bin.rest[0], element_at(bin.rest, -1)), {inside})
-            then struct(bin.rest as rest, bin.passes as passes, true as stable)
-        else struct(filter(bin.rest, {inside}) as rest, bin.passes + 1 as passes, false as stable)
-        end"""
-    start = "struct(powers as rest, 0 as passes, false as stable)"
-    # Every pass but the last removes a value, so one step per value is always enough.
+
+    def state(**changes: str) -> str:
+        fields = ("low", "kept", "lower_fence", "upper_fence", "passes", "trimmed")
+        values = {name: f"s.{name}" for name in fields} | changes
+        return f"struct({', '.join(f'{value} as {name}' for name, value in values.items())})"
+
+    start = state(
+        low="0",
+        kept="size(powers)",
+        lower_fence="double('-inf')",
+        upper_fence="double('inf')",
+        passes="-1",
+        trimmed="true",
+    )
+    drop_lowest = state(low="s.low + 1", kept="s.kept - 1", trimmed="true")
+    drop_highest = state(kept="s.kept - 1", trimmed="true")
+    next_pass = state(
+        lower_fence=f"{q1} - {reach}",
+        upper_fence=f"{q3} + {reach}",
+        passes="s.passes + 1",
+        trimmed="false",
+    )
+    step = f"""(s, _) -> case
+        when powers[s.low] < s.lower_fence then {drop_lowest}
+        when powers[s.low + s.kept - 1] > s.upper_fence then {drop_highest}
+        when s.trimmed then {next_pass}
+        else s end"""
+    # A step drops a value or starts a pass after one was dropped, so two per value are enough.
     return (
         binned.groupBy(*TURBINE_BIN)
-        .agg(*named(powers="sort_array(collect_list(power_output))"))
-        .selectExpr("*", f"aggregate(powers, {start}, {one_pass}) as trimmed")
-        .select(
+        .agg(*named(readings="count(*)", powers="sort_array(collect_list(power_output))"))
+        .selectExpr("*", f"reduce(sequence(1, 2 * size(powers)), {start}, {step}) as outcome")
+        .selectExpr("*", "slice(powers, outcome.low + 1, outcome.kept) as rest")
+        .selectExpr(
             *TURBINE_BIN,
-            *named(
-                readings="bigint(size(powers))",
-                kept="bigint(size(trimmed.rest))",
-                passes="trimmed.passes",
-                min_power_output="array_min(trimmed.rest)",
-                max_power_output="array_max(trimmed.rest)",
-                avg_power_output="reduce(trimmed.rest, 0D, (a, b) -> a + b) / size(trimmed.rest)",
-            ),
+            "readings",
+            "bigint(outcome.kept) as kept",
+            "outcome.passes",
+            "array_min(rest) as min_power_output",
+            "array_max(rest) as max_power_output",
+            "reduce(rest, 0D, (total, power) -> total + power) / size(rest) as avg_power_output",
         )
     )
 

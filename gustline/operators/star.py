@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_key, day_from_key, day_of
-from gustline.functions.columns import computed_once, named
+from gustline.functions.columns import named
 from gustline.functions.text import or_unknown
+from gustline.operators.dating import with_date, with_date_key
 from gustline.operators.imputation import distinct_readings
 from gustline.schema import ATTRIBUTES, FACT_COLUMNS, MEASURES, UNKNOWN
 from gustline.toolkit.ordering import number_rows
@@ -13,11 +14,6 @@ from gustline.toolkit.ordering import number_rows
 PREVIEW_ROWS = 20
 
 
-def with_date_key(readings: DataFrame) -> DataFrame:
-    """Add the timestamp's day as a ``yyyyMMdd`` key, null if it has none."""
-    return readings.withColumn("date_key", computed_once(date_key(day_of())))
-
-
 def fact_table(silver: DataFrame, first_sid: int = 0) -> DataFrame:
     """One fact per silver row. Further columns of the input follow those of the fact.
 
@@ -40,7 +36,7 @@ def time_dimension(rows: DataFrame) -> DataFrame:
     """One row per day of the facts or readings, and one all-null row if some have no day."""
     day = day_from_key() if "date_key" in rows.columns else day_of()
     parts = named(
-        date_key=date_key(F.col("date")),
+        date_key=date_key(),
         date="date",
         year="year(date)",
         month="month(date)",
@@ -69,7 +65,8 @@ def preview(rows: DataFrame, *order: str, size: int = PREVIEW_ROWS) -> DataFrame
 def integrity_findings(facts: DataFrame, register: DataFrame) -> DataFrame:
     """Per turbine, the ways in which facts disagree with their timestamps or the asset list."""
     per_turbine = (
-        facts.withColumn("true_key", date_key(day_of()))
+        with_date(facts)
+        .withColumn("true_key", date_key())
         .groupBy("turbine_id")
         .agg(
             *named(

@@ -5,17 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import (
-    midnight,
-    period_number,
-    period_start,
-    seconds,
-    sql_interval,
-    time_of,
-)
-from gustline.functions.columns import computed_once, named, present, sql_double
+from gustline.functions.clock import period_start, seconds, sql_interval
+from gustline.functions.columns import named, present, sql_double
 from gustline.functions.measures import in_range, is_finite
 from gustline.functions.text import capacity_kw
+from gustline.operators.dating import with_time
 from gustline.operators.imputation import distinct_readings
 from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
@@ -27,11 +21,6 @@ from gustline.toolkit.skew import per_key
 MAX_HOLD = timedelta(hours=1)
 
 
-def with_time(rows: DataFrame) -> DataFrame:
-    """The rows that have a turbine and a readable ``time``, with that time added."""
-    return rows.withColumn("time", computed_once(time_of())).where(present("turbine_id", "time"))
-
-
 def reporting_gaps(readings: DataFrame, usual_steps: int = 3) -> DataFrame:
     """Silences longer than ``usual_steps`` times the turbine's median step between readings."""
 
@@ -58,8 +47,9 @@ def hourly_power(
     """Mean power per turbine and clock hour, with short runs of empty hours interpolated."""
     hours = (
         with_time(distinct_readings(readings.where(in_range("power_output", ranges=ranges))))
-        .groupBy("turbine_id", period_number("time", 60).alias("hour_no"))
+        .groupBy("turbine_id", period_start("time", "1 hour").alias("hour_start"))
         .agg(*named(readings="count(*)", power_output="avg(power_output)"))
+        .selectExpr("*", "unix_date(date(hour_start)) * 24 + hour(hour_start) as hour_no")
     )
 
     # Neighbours are found within blocks of a fixed number of hours. The first hours of a block
@@ -78,13 +68,11 @@ def hourly_power(
     )
 
     empty_hours = f"if(distance <= {reach}, distance - 1, 0)"
-    return paired.selectExpr("*", f"explode(sequence(0, {empty_hours})) as ahead").select(
+    return paired.selectExpr("*", f"explode(sequence(0, {empty_hours})) as ahead").selectExpr(
         "turbine_id",
-        *named(
-            hour_start=period_start("hour_no + ahead", 60),
-            readings="if(ahead = 0, readings, 0)",
-            power_output="if(ahead = 0, power_output, power_output + rise * ahead / distance)",
-        ),
+        "if(ahead = 0, hour_start, hour_start + ahead * interval 1 hour) as hour_start",
+        "if(ahead = 0, readings, 0) as readings",
+        "if(ahead = 0, power_output, power_output + rise * ahead / distance) as power_output",
     )
 
 
@@ -164,12 +152,12 @@ def with_hours_held(facts: DataFrame, max_hold: timedelta = MAX_HOLD) -> DataFra
         timed = with_time(rows).drop("timestamp")
         return scan(timed, TURBINE, ["time", "record_sid"], {"next_time": next_value("time")}, hot)
 
-    held = f"least(next_time, time + {sql_interval(max_hold)}, day_start + interval 1 day) - time"
+    held = f"least(least(next_time, whole_day.end) - time, {sql_interval(max_hold)})"
     return (
         per_key(facts, TURBINE, with_next_time)
-        .withColumn("day_start", midnight("time"))
+        .withColumn("whole_day", F.window("time", "1 day"))
         .withColumns({"date": F.expr("date(time)"), "hours_held": seconds(held) / 3600})
-        .drop("next_time", "day_start")
+        .drop("next_time", "whole_day")
     )
 
 

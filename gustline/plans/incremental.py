@@ -9,10 +9,11 @@ from gustline.functions.clock import day_from_key, on_days
 from gustline.functions.columns import named, present
 from gustline.functions.measures import in_range
 from gustline.operators.cleaning import clean_each_load
+from gustline.operators.dating import date_as_key, with_date
 from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
-from gustline.operators.star import fact_table, time_dimension, turbine_dimension, with_date_key
+from gustline.operators.star import fact_table, time_dimension, turbine_dimension
 from gustline.operators.summaries import pooled_power, power_summary
 from gustline.schema import FACT_COLUMNS, LOADED_READING_COLUMNS, TURBINE, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
@@ -118,9 +119,9 @@ def update_daily_summary(
     usable = readings.where(present("turbine_id")).where(plausible)
 
     def summarise(arrivals: DataFrame) -> DataFrame:
-        return power_summary(
-            with_date_key(arrivals), first_load="min(load_date)", last_load="max(load_date)"
-        ).drop("stddev_power_output")
+        loads = {"first_load": "min(load_date)", "last_load": "max(load_date)"}
+        days = power_summary(with_date(arrivals), ["turbine_id", "date"], **loads)
+        return date_as_key(days).drop("stddev_power_output")
 
     merged_up_to = warehouse.read_for_update(RUNNING_SUMMARY).agg(F.max("last_load")).first()[0]
     if merged_up_to is None:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from gustline.operators import anomalies
 from gustline.operators.cleaning import clean
-from gustline.operators.star import with_date_key
+from gustline.operators.dating import date_as_key, with_date
+from gustline.operators.summaries import power_summary
 from gustline.schema import TURBINE_DAY
 from gustline.sources.datasets import load
+from gustline.toolkit.scratch import materialize
 
 
 def facts_with_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +30,10 @@ def sigma_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw, dirty readings straight to daily anomalies, without keeping the layers between."""
-    silver = clean(load(spark, data_dir, "turbine_readings")).survivors
-    return anomalies.daily_anomalies(with_date_key(silver), carry=["timestamp"])
+    silver = with_date(clean(load(spark, data_dir, "turbine_readings")).survivors)
+    days = materialize(power_summary(silver, ["turbine_id", "date"]))
+    found = anomalies.daily_anomalies(silver, carry=["timestamp"], summary=days, day="date")
+    return date_as_key(found)
 
 
 def sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

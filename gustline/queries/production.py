@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import power_curves, sketches, summaries, timeseries
+from gustline.operators import maintenance, power_curves, sketches, summaries, timeseries
 from gustline.plans.incremental import POWER_SKETCHES, store_power_sketches
 from gustline.sources.datasets import load
 from gustline.sources.warehouse import Warehouse
@@ -56,6 +56,18 @@ def low_power_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.low_power_episodes(load(spark, data_dir, "turbine_facts"))
 
 
+def downtime_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's daily standstill in usable wind, its availability and the energy lost."""
+    return maintenance.downtime_losses(load(spark, data_dir, "turbine_facts"))
+
+
+def wind_vane_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's wind direction against its neighbours', to find misaligned vanes."""
+    return maintenance.vane_offsets(
+        load(spark, data_dir, "turbine_facts"), load(spark, data_dir, "turbine_register")
+    )
+
+
 def approx_power_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wind farm's power percentiles, answered from stored per-load sketches alone."""
     warehouse = Warehouse.temporary(spark)

@@ -32,17 +32,21 @@ SELECT maker AS manufacturer,
 FROM dated GROUP BY maker, ROLLUP (year, quarter, month)
 """
 
-DAILY_ENERGY = f"""
-WITH timed AS (SELECT *, {TIME} AS instant FROM turbine_facts),
+_HELD_CTE = f"""
+timed AS (SELECT *, {TIME} AS instant FROM turbine_facts),
 instants AS (
-    SELECT turbine_id, instant, arg_max(power_output, record_sid) AS power
+    SELECT turbine_id, instant, arg_max(power_output, record_sid) AS power,
+        arg_max({SPEED_BIN}, record_sid) AS speed_bin
     FROM timed WHERE instant IS NOT NULL GROUP BY turbine_id, instant),
 held AS (
-    SELECT turbine_id, instant::DATE AS date, power,
+    SELECT turbine_id, instant::DATE AS date, power, speed_bin,
         (epoch_us(least(lead(instant) OVER (PARTITION BY turbine_id ORDER BY instant),
             instant + INTERVAL 1 HOUR, instant::DATE + INTERVAL 1 DAY)) - epoch_us(instant))
             / 3.6e9 AS held_hours
-    FROM instants),
+    FROM instants)"""
+
+DAILY_ENERGY = f"""
+WITH {_HELD_CTE},
 totals AS (
     SELECT turbine_id, date, sum(held_hours) AS covered_hours, sum(power * held_hours) AS energy_kwh
     FROM held GROUP BY turbine_id, date)
@@ -123,3 +127,32 @@ SELECT min(record_sid) FILTER (opens) AS first_sid, turbine_id, min(instant) AS
     max(wind_speed) AS max_wind_speed
 FROM numbered WHERE low GROUP BY turbine_id, episode HAVING count(*) >= 3
 """
+
+DOWNTIME_LOSSES = f"""
+WITH {_HELD_CTE},
+usable AS (
+    SELECT turbine_id, {SPEED_BIN} AS speed_bin, avg(power_output) AS usual FROM turbine_facts
+    WHERE power_output > 0 GROUP BY 1, 2 HAVING count(*) >= 3 AND usual >= 100)
+SELECT turbine_id, date, coalesce(sum(held_hours) FILTER (usual > 0), 0) AS windy_hours,
+    coalesce(sum(held_hours) FILTER (usual > 0 AND power <= 0), 0) AS down_hours,
+    coalesce(sum(held_hours * usual) FILTER (power <= 0), 0) AS lost_kwh,
+    1 - down_hours / nullif(windy_hours, 0) AS availability
+FROM held LEFT JOIN usable USING (turbine_id, speed_bin) GROUP BY turbine_id, date
+"""
+
+WIND_VANE_OFFSETS = f"""
+WITH daily AS (
+    SELECT turbine_id, {LOCATION} AS farm, date_key, avg(sin(radians(wind_direction))) AS x,
+        avg(cos(radians(wind_direction))) AS y
+    FROM turbine_facts JOIN turbine_register USING (turbine_id) GROUP BY 1, 2, 3),
+compared AS (
+    SELECT own.turbine_id, farm, atan2(own.x, own.y) - atan2(avg(peer.x), avg(peer.y)) AS turn,
+        sqrt((own.x ** 2 + own.y ** 2) * (avg(peer.x) ** 2 + avg(peer.y) ** 2)) AS weight
+    FROM daily own JOIN daily peer USING (farm, date_key)
+    WHERE farm <> 'unknown' AND peer.turbine_id <> own.turbine_id
+    GROUP BY own.turbine_id, farm, date_key, own.x, own.y HAVING count(*) >= 2)
+SELECT turbine_id, farm AS location, count(*) AS days,
+    degrees(atan2(sum(weight * sin(turn)), sum(weight * cos(turn)))) AS offset_degrees,
+    sqrt(sum(weight * sin(turn)) ** 2 + sum(weight * cos(turn)) ** 2) / sum(weight) AS steadiness
+FROM compared GROUP BY turbine_id, farm
+"""

@@ -13,10 +13,9 @@ from gustline.functions.columns import named, present
 from gustline.functions.measures import in_range
 from gustline.models.fleet import Model, predict_power
 from gustline.models.metrics import RMSE
+from gustline.operators.dating import date_as_key, with_date, with_time
 from gustline.operators.register import labels
-from gustline.operators.star import with_date_key
 from gustline.operators.summaries import power_summary
-from gustline.operators.timeseries import with_time
 from gustline.schema import MEASURES, TURBINE_DAY, UNKNOWN
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
@@ -100,12 +99,11 @@ def track_farm_power(
         avg_power_output="avg(power_output)",
         max_power_output="max(power_output)",
     )
-    window_start = F.col("window.start")
     windows = (
         with_location(usable, register)
         .groupBy("location", F.window("time", length, slide))
         .agg(*figures)
-        .withColumns({"window_start": window_start, "date_key": date_key(F.to_date(window_start))})
+        .withColumns({"window_start": F.col("window.start"), "date_key": date_key("window.start")})
     )
     return keep_current(warehouse, FARM_POWER, windows, ["location", "window_start"], every)
 
@@ -118,13 +116,13 @@ def track_model(
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Keep actual against predicted power for every turbine and day."""
-    usable = with_date_key(readings.where(in_range(*MEASURES, ranges=settings.ranges)))
+    usable = with_date(readings.where(in_range(*MEASURES, ranges=settings.ranges)))
     figures = named(
         readings="count(*)",
         avg_power_output="avg(power_output)",
         avg_predicted_power="avg(predicted_power)",
         rmse=RMSE,
     )
-    scored = predict_power(power_model, usable.where(present(*TURBINE_DAY)))
-    tracked = scored.groupBy(*TURBINE_DAY).agg(*figures)
+    scored = predict_power(power_model, usable.where(present("turbine_id", "date")))
+    tracked = date_as_key(scored.groupBy("turbine_id", "date").agg(*figures))
     return keep_current(warehouse, MODEL_TRACKING, tracked, TURBINE_DAY, every)

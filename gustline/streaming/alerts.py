@@ -3,15 +3,14 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import date_key, on_days
+from gustline.functions.clock import on_days
 from gustline.functions.columns import present
 from gustline.functions.measures import in_range
 from gustline.operators.anomalies import daily_anomalies, wind_anomalies
-from gustline.operators.loads import first_arrivals, with_date
-from gustline.operators.star import with_date_key
+from gustline.operators.dating import date_as_key, with_date, with_date_key
+from gustline.operators.loads import first_arrivals
 from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
@@ -108,12 +107,8 @@ def _sql_after(day: date | None) -> str:
 def _judge(warehouse: Warehouse, after: date | None, up_to: date, settings: Settings) -> None:
     if after is not None and up_to <= after:
         return
-    due = (
-        warehouse.read_for_update(ON_TIME)
-        .where(f"{_sql_after(after)} and not {_sql_after(up_to)}")
-        .withColumn("date_key", date_key(F.col("date")))
-    )
-    warehouse.replace_partitions(
-        DAILY_ANOMALIES, daily_anomalies(due, settings.sigmas, carry=["timestamp"])
-    )
+    is_due = f"{_sql_after(after)} and not {_sql_after(up_to)}"
+    due = warehouse.read_for_update(ON_TIME).where(is_due)
+    anomalies = daily_anomalies(due, settings.sigmas, carry=["timestamp"], day="date")
+    warehouse.replace_partitions(DAILY_ANOMALIES, date_as_key(anomalies))
     warehouse.record(JUDGED_DAYS, [(up_to,)])

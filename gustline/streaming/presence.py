@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import period_number
+from gustline.functions.clock import period_start
 from gustline.functions.columns import named
 from gustline.functions.measures import is_finite
-from gustline.operators.timeseries import with_time
+from gustline.operators.dating import with_time
 from gustline.schema import TURBINE
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.streaming.runner import includes_batch, keep_current, start
@@ -99,9 +99,9 @@ def track_sessions(
             return
         spans = materialize(
             with_time(batch)
-            .groupBy(*TURBINE, period_number("time", gap_minutes).alias("period_no"))
+            .groupBy(*TURBINE, period_start("time", f"{gap_minutes} minutes").alias("period"))
             .agg(*named(session_start="min(time)", session_end="max(time)", readings="count(*)"))
-            .drop("period_no"),
+            .drop("period"),
             warehouse.spark,
         )
         touched = stored.join(spans, "turbine_id", "left_semi").drop("batch_id")

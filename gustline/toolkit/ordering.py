@@ -240,11 +240,13 @@ def collapse_runs(
     opens = f"not ifnull({continues}, false)"
     long_enough = f"length >= {min_length}"
     if not hot:
-        return _pieces(rows, keys, order, opens, totals).where(long_enough).select(*keys, *totals)
+        runs = _pieces(rows, keys, order, opens, min_length, totals)
+        return runs.where(long_enough).select(*keys, *totals)
 
     # Only a key's first and last piece in a slice can go on in another slice. Those meet in one
     # lane per key; the others are finished runs and stay in the lane of their own slice.
-    pieces = _pieces(_in_slices(rows, [*keys, *order]), ["_slice", *keys], order, opens, totals)
+    sliced = _in_slices(rows, [*keys, *order])
+    pieces = _pieces(sliced, ["_slice", *keys], order, opens, min_length, totals)
     at_edge = "_piece = 1 or _at_end"
     lane, along = [*keys, "_lane"], ["_slice", "_piece"]
     return (
@@ -266,20 +268,24 @@ def _pieces(
     keys: Sequence[str],
     order: Sequence[str],
     opens: str,
+    min_length: int,
     totals: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """The runs of keys that fit in a task, numbered from 1 as ``_piece``."""
     fields = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
     in_order = _in_order(keys, order)
     folds = {name: f"{fold}({value})" for name, (fold, value) in totals.items()}
+    alone_in_the_middle = "_opens and ifnull(_closes, false) and _piece > 1"
     return (
         rows.selectExpr("*", f"struct({', '.join(fields)}) as later")
+        .selectExpr("*", f"lag(later) over ({in_order}) as earlier")
+        .selectExpr("* except (earlier)", f"{opens} as _opens")
         .selectExpr(
             "*",
-            f"lag(later) over ({in_order}) as earlier",
-            f"lead(true) over ({in_order}) is null as _at_end",
+            f"count_if(_opens) over ({_rows_so_far(keys, order)}) as _piece",
+            f"lead(_opens) over ({in_order}) as _closes",
         )
-        .selectExpr("*", f"count_if({opens}) over ({_rows_so_far(keys, order)}) as _piece")
+        .where(f"not ({alone_in_the_middle})" if min_length > 1 else "true")
         .groupBy(*keys, "_piece")
-        .agg(*named(_at_end="bool_or(_at_end)", **folds))
+        .agg(*named(_at_end="bool_or(_closes is null)", **folds))
     )

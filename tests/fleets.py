@@ -67,7 +67,7 @@ def _measures(rng: random.Random, speed: float | None = None) -> tuple[float, fl
 
 
 def _timeline(rng: random.Random, start: datetime) -> list[tuple]:
-    """Four days of (time, turbine, speed, direction, power), a third from one turbine's one hour."""
+    """Four days of (time, turbine, speed, direction, power), a third from one turbine-hour."""
     rows = []
     for turbine in _TURBINES:
         time = start

@@ -34,7 +34,8 @@ def records(spark, tmp_path):
 
 
 def readings(spark, speeds, powers):
-    rows = [(str(n), 1, s, 180, p, date(2024, 1, 1)) for n, (s, p) in enumerate(zip(speeds, powers))]
+    pairs = enumerate(zip(speeds, powers))
+    rows = [(str(n), 1, speed, 180, power, date(2024, 1, 1)) for n, (speed, power) in pairs]
     return few_rows(spark, LOADED_READING_COLUMNS, rows)
 
 
@@ -106,7 +107,8 @@ def test_equal_infinite_and_missing_quartiles(spark, speeds, survivors):
     ],
 )
 def test_the_two_sigma_rule(spark, powers, anomalies):
-    assert [row.power_output for row in daily_anomalies(one_day(spark, powers)).collect()] == anomalies
+    found = daily_anomalies(one_day(spark, powers)).collect()
+    assert [row.power_output for row in found] == anomalies
 
 
 def test_clipping_uncovers_the_anomaly_that_a_larger_one_masks(spark):
@@ -145,6 +147,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert_same_rows(numbered.select(*READING), in_blocks.where(~quality.has_critical_null()))
 
 
+def test_a_very_long_line_is_read_whole(spark, tmp_path):
+    # Line noise, made up for the test.
+    noise = " ~#" * 50_000 + " "
+    (tmp_path / "noisy.csv").write_text(f'{HEADER}\n{noise},1,"{noise},",3,4{"," * 5000}\n')
+    assert read_csv(spark, str(tmp_path)).collect() == [(noise, 1, None, 3, 4)]
+
+
 @pytest.mark.parametrize(
     "wrong", [{"sigmas": 0}, {"train_share": 1}, {"outlier_measures": ("x",)}, {"ranges": {}}]
 )

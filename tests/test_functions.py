@@ -50,11 +50,11 @@ def test_time_is_the_wall_clock_whatever_the_offset_or_daylight_saving(either_mo
     assert_maps(either_mode, "timestamp", "string", time_of(), expected)
 
 
-def test_only_real_date_keys_survive_a_return_trip(either_mode):
-    expected = {"20240229": "20240229", "09990101": "09990101"} | dict.fromkeys(
-        ["20230229", "2024229", " 20240229", "2024-02-29", None]
-    )
-    assert_maps(either_mode, "date_key", "string", date_key(day_from_key()), expected)
+def test_date_keys_name_real_days_only(either_mode):
+    real = {"20240229": date(2024, 2, 29), "09990101": date(999, 1, 1), None: None}
+    unreal = dict.fromkeys(["20230229", "2024229", " 20240229", "2024-02-29"])
+    assert_maps(either_mode, "date_key", "string", day_from_key(), real | unreal)
+    assert_maps(either_mode, "date", "date", date_key(), {day: key for key, day in real.items()})
 
 
 @pytest.mark.parametrize("days", [set(), {None}, {date(2024, 1, 1)}, {date(1582, 10, 10), None}])

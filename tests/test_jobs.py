@@ -168,7 +168,8 @@ def test_corrections_reach_facts_and_anomalies_once_despite_stops(spark, warehou
 
     merged = warehouse.read(FACT).toArrow()
     expected = run_sql(updates_sql.FACT_UPSERT_WITHOUT_KEYS, awkward)
-    assert_same_rows(merged.drop_columns("record_sid"), expected.drop_columns(["old_sid", "action"]))
+    without_keys = merged.drop_columns("record_sid")
+    assert_same_rows(without_keys, expected.drop_columns(["old_sid", "action"]))
     assert_same_rows(warehouse.read(ANOMALIES), daily_anomalies(warehouse.read(FACT)))
 
     corrections.merge_corrections(warehouse, changes)

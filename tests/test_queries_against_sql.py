@@ -74,6 +74,8 @@ SQL = {
     production.power_curve_until_stable: production_sql.POWER_CURVE_UNTIL_STABLE,
     production.turbine_performance_ratio: production_sql.TURBINE_PERFORMANCE_RATIO,
     production.low_power_episodes: production_sql.LOW_POWER_EPISODES,
+    production.downtime_losses: production_sql.DOWNTIME_LOSSES,
+    production.wind_vane_offsets: production_sql.WIND_VANE_OFFSETS,
     anomalies.facts_with_daily_stats: anomalies_sql.FACTS_WITH_DAILY_STATS,
     anomalies.sigma_anomalies: anomalies_sql.SIGMA_ANOMALIES,
     anomalies.raw_to_anomalies: anomalies_sql.RAW_TO_ANOMALIES,
@@ -112,6 +114,7 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
     production.power_curve,
     production.power_curve_until_stable,
     production.low_power_episodes,
+    production.downtime_losses,
     anomalies.sigma_clipping,
     anomalies.trailing_day_anomalies,
     learning.feature_drift,

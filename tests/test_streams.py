@@ -49,7 +49,7 @@ def test_each_file_is_taken_or_refused_once(spark, warehouse, awkward):
     bronze = warehouse.read(ingest.LIVE_BRONZE)
     assert_same_rows(bronze.drop("batch_id"), run_sql(streams_sql.STREAM_FILE_INGEST, awkward))
     refused = warehouse.read(ingest.REFUSED_FILES).select("source", "file_id", "critical_null_rows")
-    assert sorted(map(tuple, refused.collect())) == [("logger_dumps", -1, 9), ("logger_dumps", 2, 1)]
+    assert sorted(refused.collect()) == [("logger_dumps", -1, 9), ("logger_dumps", 2, 1)]
 
 
 def test_quality_counts_see_repeats_across_batches(feed, warehouse, awkward):
