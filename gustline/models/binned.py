@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from gustline.functions.columns import named, sql_double
@@ -76,8 +77,8 @@ class BinnedPowerModel:
         )
 
 
-def _validation_errors(sums: DataFrame, candidates: Sequence[Grid]) -> dict[Grid, float]:
-    """Each candidate's squared error when every fold is predicted from the other folds.
+def _validation_errors(sums: DataFrame, candidates: Sequence[Grid], folds: int) -> np.ndarray:
+    """By candidate and fold, the squared error when that fold is predicted from the others.
 
     Parts of the error that are the same for all candidates are left out: the sum of the squared
     powers themselves, and the rows of bins that no other fold has.
@@ -105,26 +106,35 @@ def _validation_errors(sums: DataFrame, candidates: Sequence[Grid]) -> dict[Grid
         f"({other_folds('power', in_cell)} + grid.prior * {bin_power})"
         f" / ({other_folds('readings', in_cell)} + grid.prior)"
     )
-    errors = (
+    totals = (
         tried.selectExpr("*", f"{estimate} as estimate")
-        .groupBy("grid")
+        .groupBy("grid", "fold")
         .agg(*named(error="zeroifnull(sum(estimate * (readings * estimate - 2 * power)))"))
     )
-    return {Grid(*grid): error for grid, error in errors.collect()}
+    errors = np.zeros((len(candidates), folds))
+    for grid, fold, error in totals.collect():
+        errors[candidates.index(Grid(*grid)), fold] = error
+    return errors
 
 
 def fit_binned_model(
     examples: DataFrame, candidates: Sequence[Grid] = CANDIDATES, folds: int = 10
 ) -> BinnedPowerModel:
-    """Choose a grid by cross-validation within the training examples, and fit it on all of them."""
+    """Choose a grid by cross-validation within the training examples, and fit it on all of them.
+
+    The first candidate should be the plainest. Another is only chosen if it beats that one in all
+    folds but one, so that a few spikes cannot decide.
+    """
     fold = named(fold=f"pmod(xxhash64(record_sid), {folds})")
     sums = materialize(
         _with_finest_cell(training(examples))
         .groupBy("speed_bin", "speed_cell", "sector", *fold)
         .agg(*named(readings="count(*)", power="sum(power_output)"))
     )
-    errors = _validation_errors(sums, candidates)
-    grid = min(candidates, key=lambda candidate: errors.get(candidate, 0.0))
+    errors = _validation_errors(sums, candidates, folds)
+    gains = errors[0] - errors
+    consistent = (gains > 0).sum(axis=1) >= folds - 1
+    grid = candidates[np.argmax(np.where(consistent, gains.sum(axis=1), 0))]
 
     in_bin, prior = "(partition by speed_bin)", grid.prior_rows
     cell_power = f"(power + {prior} * bin_power) / (readings + {prior})"

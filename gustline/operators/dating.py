@@ -7,7 +7,9 @@ from gustline.functions.columns import computed_once, present
 
 
 def with_date(readings: DataFrame) -> DataFrame:
-    """Add the timestamp's day as ``date``, null if it has none."""
+    """Add the timestamp's day as ``date``, null if it has none, unless the rows have it already."""
+    if "date" in readings.columns:
+        return readings
     return readings.withColumn("date", computed_once(day_of()))
 
 

@@ -37,7 +37,8 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
 def mark_known(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``known`` to stored, distinct arrivals: whether history holds an equal reading.
 
-    Equal readings share their day, so only the history of the arrivals' days is compared.
+    Equal readings share their day, so only the history of the arrivals' days is compared. If the
+    history is stored with its ``date``, the rest is not even read.
     """
     same_days = with_date(history).where(on_days("date", distinct_days(arrivals, day_of())))
     resent = keys_among(same_days, arrivals, READING).distinct().selectExpr("*", "true as known")

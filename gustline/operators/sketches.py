@@ -9,31 +9,45 @@ from gustline.operators.outliers import with_fences
 from gustline.operators.register import with_label
 from gustline.schema import MEASURES, READING
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
+from gustline.toolkit.quantiles import QUARTILES
 
-# Ranks are off by about 1 / QUANTILE_ACCURACY of the values at most.
-QUANTILE_ACCURACY = 5_000
+# Ranks are off by about 0.04% of the values at most; a sketch takes some 200 kB.
+FLEET_KLL_SIZE = 8192
 # Ranks are off by about 0.35% of the values at most; a sketch takes some 20 kB.
-KLL_SIZE = 800
+FARM_KLL_SIZE = 800
 # Distinct counts have a standard error of about 0.2%; a sketch takes up to 256 kB.
 HLL_BITS = 18
+MERGE_LANES = 512
 
 POWER_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def approximate_fences(readings: DataFrame, width: float = DEFAULTS.fence_width) -> DataFrame:
     """Estimated quartiles and fences of the finite values of each measure."""
-    finite = readings.select(*(F.when(is_finite(m), F.col(m)).alias(m) for m in MEASURES))
-    summaries = ", ".join(
-        f"struct('{measure}' as measure, count({measure}) as value_count, "
-        f"percentile_approx({measure}, array(0.25, 0.75), {QUANTILE_ACCURACY}) as quartiles)"
+    finite = [F.when(is_finite(m), F.col(m)).alias(m) for m in MEASURES]
+    sketches = {
+        m: f"struct(count({m}) as n, kll_sketch_agg_double({m}, {FLEET_KLL_SIZE}) as sketch)"
+        for m in MEASURES
+    }
+    merged = ", ".join(
+        f"struct('{measure}' as measure, zeroifnull(sum({measure}.n)) as value_count, "
+        f"kll_merge_agg_double({measure}.sketch, {FLEET_KLL_SIZE}) as sketch)"
         for measure in MEASURES
     )
-    quartiles = (
-        finite.selectExpr(f"array({summaries}) as summaries")
-        .selectExpr("inline(summaries)")
-        .selectExpr("measure", "value_count", "quartiles[0] as q1", "quartiles[1] as q3")
+    quartiles = [
+        f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, {fraction}D), null) as {name}"
+        for name, fraction in QUARTILES.items()
+    ]
+    # One task would take long over the sketches of a million splits, so they meet in lanes first.
+    estimates = (
+        readings.select(*finite, *named(lane=f"spark_partition_id() % {MERGE_LANES}"))
+        .groupBy("lane")
+        .agg(*named(**sketches))
+        .selectExpr(f"array({merged}) as measures")
+        .selectExpr("inline(measures)")
+        .selectExpr("measure", "value_count", *quartiles)
     )
-    return with_fences(quartiles, width)
+    return with_fences(estimates, width)
 
 
 def power_sketches(
@@ -41,17 +55,18 @@ def power_sketches(
 ) -> DataFrame:
     """A mergeable sketch of the plausible power values of each wind farm and load."""
     usable = readings.where(present("turbine_id")).where(in_range("power_output", ranges=ranges))
+    sketch = F.kll_sketch_agg_double("power_output", FARM_KLL_SIZE)
     return (
         with_label(usable, register, "location")
         .groupBy("location", "load_date")
-        .agg(*named(readings="count(*)", sketch=F.kll_sketch_agg_double("power_output", KLL_SIZE)))
+        .agg(*named(readings="count(*)", sketch=sketch))
     )
 
 
 def power_percentiles(sketches: DataFrame) -> DataFrame:
     """Each wind farm's power percentiles over whichever ``power_sketches`` are given."""
     merged = sketches.groupBy("location").agg(
-        *named(readings="sum(readings)", sketch=F.kll_merge_agg_double("sketch", KLL_SIZE))
+        *named(readings="sum(readings)", sketch=F.kll_merge_agg_double("sketch", FARM_KLL_SIZE))
     )
     percentiles = [
         F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)

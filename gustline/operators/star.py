@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import date_key, day_from_key, day_of
+from gustline.functions.clock import date_key, day_from_key
 from gustline.functions.columns import named
 from gustline.functions.text import or_unknown
 from gustline.operators.dating import with_date, with_date_key
@@ -21,7 +21,7 @@ def fact_table(silver: DataFrame, first_sid: int = 0) -> DataFrame:
     layout, which is what spares a shuffle. Give this function a stored table, so that a retried
     task numbers its rows the same way.
     """
-    extra = [column for column in silver.columns if column not in FACT_COLUMNS]
+    extra = [column for column in silver.columns if column not in (*FACT_COLUMNS, "date")]
     keyed = silver.withColumn("record_sid", F.monotonically_increasing_id() + first_sid)
     return with_date_key(keyed).select(*FACT_COLUMNS, *extra)
 
@@ -34,7 +34,8 @@ def with_stable_keys(readings: DataFrame) -> DataFrame:
 
 def time_dimension(rows: DataFrame) -> DataFrame:
     """One row per day of the facts or readings, and one all-null row if some have no day."""
-    day = day_from_key() if "date_key" in rows.columns else day_of()
+    if "date_key" in rows.columns:
+        rows = rows.select("date_key").distinct().withColumn("date", day_from_key())
     parts = named(
         date_key=date_key(),
         date="date",
@@ -44,7 +45,7 @@ def time_dimension(rows: DataFrame) -> DataFrame:
         day_of_week="dayofweek(date)",
         quarter="quarter(date)",
     )
-    return rows.select(day.alias("date")).distinct().select(*parts)
+    return with_date(rows).select("date").distinct().select(*parts)
 
 
 def turbine_dimension(rows: DataFrame, register: DataFrame | None = None) -> DataFrame:

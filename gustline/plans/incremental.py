@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import day_from_key, on_days
 from gustline.functions.columns import named, present
 from gustline.functions.measures import in_range
-from gustline.operators.cleaning import clean_each_load
+from gustline.operators.cleaning import clean_distinct, clean_each_load
 from gustline.operators.dating import date_as_key, with_date
 from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
 from gustline.operators.star import fact_table, time_dimension, turbine_dimension
 from gustline.operators.summaries import pooled_power, power_summary
-from gustline.schema import FACT_COLUMNS, LOADED_READING_COLUMNS, TURBINE, TURBINE_DAY
+from gustline.schema import (
+    DATED_READING_COLUMNS,
+    FACT_COLUMNS,
+    LOADED_READING_COLUMNS,
+    TURBINE,
+    TURBINE_DAY,
+)
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
 from gustline.tables import DIM_TIME, DIM_TURBINE, POWER_RANGE_COLUMNS, TURBINE_DAY_COLUMNS
@@ -28,8 +34,8 @@ _BY_LOAD = ("load_date",)
 
 PROCESSED_LOADS = Table("processed_loads", {"load_date": "date", "next_sid": "bigint"})
 SET_ASIDE_BY_LOAD = Table("bronze_set_aside_by_load", LOADED_READING_COLUMNS, _BY_LOAD)
-BRONZE_BY_LOAD = Table("bronze_by_load", LOADED_READING_COLUMNS, _BY_LOAD)
-SILVER_BY_LOAD = Table("silver_by_load", LOADED_READING_COLUMNS, _BY_LOAD)
+BRONZE_BY_LOAD = Table("bronze_by_load", DATED_READING_COLUMNS, _BY_LOAD, sort_by=("date",))
+SILVER_BY_LOAD = Table("silver_by_load", DATED_READING_COLUMNS, _BY_LOAD)
 FACT_BY_LOAD = Table("gold_fact_by_load", FACT_COLUMNS | {"load_date": "date"}, _BY_LOAD)
 RUNNING_SUMMARY = Table(
     "gold_running_daily_summary",
@@ -76,9 +82,13 @@ def process_new_loads(
         arrivals = first_arrivals(incoming.where(~has_critical_null()))
         if processed:
             arrivals = _not_in(warehouse.read(BRONZE_BY_LOAD, processed), arrivals)
-        warehouse.replace_partitions(BRONZE_BY_LOAD, arrivals)
+        warehouse.replace_partitions(BRONZE_BY_LOAD, with_date(arrivals))
         bronze = warehouse.read(BRONZE_BY_LOAD, new_loads)
-        warehouse.replace_partitions(SILVER_BY_LOAD, clean_each_load(bronze, settings))
+        if len(new_loads) == 1:
+            survivors = clean_distinct(bronze, settings).survivors
+        else:
+            survivors = clean_each_load(bronze, settings)
+        warehouse.replace_partitions(SILVER_BY_LOAD, survivors, regroup=False)
 
     with scratch_scope(spark):
         together(spark, set_aside, add_to_bronze_and_silver)
@@ -92,7 +102,7 @@ def _add_to_star(warehouse: Warehouse, loads: list[date], first_sid: int) -> int
     silver = warehouse.read(SILVER_BY_LOAD, loads)
 
     def add_facts() -> int | None:
-        warehouse.replace_partitions(FACT_BY_LOAD, fact_table(silver, first_sid))
+        warehouse.replace_partitions(FACT_BY_LOAD, fact_table(silver, first_sid), regroup=False)
         return warehouse.read(FACT_BY_LOAD, loads).agg(F.max("record_sid")).first()[0]
 
     last_sid, *_ = together(

@@ -8,6 +8,7 @@ READING_COLUMNS = {
     "power_output": "double",
 }
 LOADED_READING_COLUMNS = READING_COLUMNS | {"load_date": "date"}
+DATED_READING_COLUMNS = LOADED_READING_COLUMNS | {"date": "date"}
 CORRECTION_COLUMNS = {"correction_id": "bigint"} | LOADED_READING_COLUMNS
 FACT_COLUMNS = {
     "record_sid": "bigint",

@@ -37,12 +37,13 @@ class Table:
     """A table's name, columns and folder layout.
 
     Reads, inserts and merges are narrowed to the days they concern if the first partition column
-    is a date.
+    is a date. Filters on ``sort_by`` columns skip most of each file.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -125,10 +126,14 @@ class Warehouse:
         self.recover(table)
         self._save(table, table.conform(rows), "overwrite", "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and leave all others."""
+    def replace_partitions(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the partitions that the rows fall in, and leave all others.
+
+        Args:
+            regroup: False spares the shuffle for rows from a table with the same partitions.
+        """
         self.recover(table)
-        self._save(table, table.conform(rows), "overwrite", "dynamic")
+        self._save(table, table.conform(rows), "overwrite", "dynamic", regroup)
 
     def record(self, table: Table, entries: Sequence[tuple]) -> None:
         """Add a few entries to a log, in a single file, so that either all are there or none."""
@@ -204,7 +209,9 @@ class Warehouse:
         rows = self._load(table, self.path(table.name))
         return rows if days is None else rows.where(on_days(table.day_column, days))
 
-    def _save(self, table: Table, rows: DataFrame, mode: str, reach: str = "static") -> None:
+    def _save(
+        self, table: Table, rows: DataFrame, mode: str, reach: str = "static", regroup: bool = True
+    ) -> None:
         path = self.path(table.name)
         options = {
             "partitionOverwriteMode": reach,
@@ -213,7 +220,8 @@ class Warehouse:
         }
         if table.partition_by:
             # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-            writer = rows.hint("rebalance", *table.partition_by).write
+            grouped = rows.hint("rebalance", *table.partition_by) if regroup else rows
+            writer = grouped.sortWithinPartitions(*table.partition_by, *table.sort_by).write
             with all_cores_writing(rows.sparkSession):
                 writer.save(path, self.file_format, mode, list(table.partition_by), **options)
         else:
@@ -223,10 +231,15 @@ class Warehouse:
             self._list_in_catalog(table)
 
     def _list_in_catalog(self, table: Table) -> None:
-        catalog, name = self.spark.catalog, f"{self.database}.{table.name}"
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-        if catalog.tableExists(name):
-            catalog.refreshTable(name)
+        # Spark lists partition columns last, so such a table gets a view with the declared ones.
+        name = f"`{self.database}`.{table.name}"
+        stored = f"{name}_partitioned" if table.partition_by else name
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if self.spark.catalog.tableExists(stored):
+            self.spark.catalog.refreshTable(stored)
         else:
             schema = no_rows(self.spark, table.stored_columns).schema
-            catalog.createTable(name, self.path(table.name), self.file_format, schema)
+            self.spark.catalog.createTable(stored, self.path(table.name), self.file_format, schema)
+        if table.partition_by:
+            columns = ", ".join(table.columns)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {stored}")

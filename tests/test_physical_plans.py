@@ -2,11 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from gustline.operators.anomalies import with_daily_baseline
+from gustline.operators.dating import with_date
 from gustline.operators.imputation import fill_gaps, group_means
+from gustline.operators.loads import mark_known, split_off_latest_load
+from gustline.plans.incremental import BRONZE_BY_LOAD
 from gustline.queries import anomalies, cleaning, dimensions, production, quality
+from gustline.sources.datasets import load
 from gustline.toolkit.scratch import materialize
 
 
@@ -62,3 +67,14 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, joi
     joined = join_back(materialize(rows))
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_resends_are_looked_up_in_the_stored_days_that_a_load_concerns(spark, warehouse, awkward):
+    history, latest = split_off_latest_load(load(spark, awkward, "turbine_readings"))
+    warehouse.replace(BRONZE_BY_LOAD, with_date(history))
+    stored = warehouse.read(BRONZE_BY_LOAD)
+    for path in stored.inputFiles():
+        days = pq.read_table(path, columns=["date"])["date"].drop_null().to_pylist()
+        assert days == sorted(days)
+    one_day = latest.where("timestamp like '2024-03-11 %'")
+    assert "EqualTo(date,2024-03-11)" in plan_of(mark_known(one_day, stored))

@@ -47,7 +47,7 @@ def test_tables_can_be_read_by_their_name_in_the_catalog(spark, tmp_path):
     for table in (BY_TURBINE, BY_DAY, PLAIN):
         for rows in ([], ROWS, ROWS[:1]):
             warehouse.replace(table, frame(warehouse, rows))
-            assert_holds(spark.table(f"by_name.{table.name}").select(*COLUMNS), rows)
+            assert_holds(spark.table(f"by_name.{table.name}"), rows)
 
 
 def test_a_table_whose_write_failed_is_missing_not_partial(warehouse):
