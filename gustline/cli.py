@@ -10,6 +10,7 @@ from gustline.plans.bronze import LoadRefused
 from gustline.plans.corrections import merge_corrections
 from gustline.plans.exploration import explore
 from gustline.plans.incremental import process_new_loads
+from gustline.plans.publishing import publish_tables
 from gustline.plans.refresh import TASKS, run_tasks, steps_of
 from gustline.schema import CORRECTION_COLUMNS, LOADED_READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
@@ -30,7 +31,12 @@ _THRESHOLDS = {
 
 
 def _refresh(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
-    run_tasks(warehouse, options.tasks, options.csv, settings, options.run_id)
+    tasks, facts = options.tasks, options.fact_table
+    run_tasks(warehouse, tasks, options.csv, settings, options.run_id, fact_table_name=facts)
+
+
+def _publish(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
+    log.info("Published %s", ", ".join(publish_tables(warehouse, options.to, options.table_format)))
 
 
 def _explore(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
@@ -73,8 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("tasks", nargs="+", help=f"any of: {', '.join(TASKS)}")
     refresh.add_argument("--csv", help="the files, folder or pattern that 'warehouse' loads")
     refresh.add_argument("--run-id", help="give the same id again to resume after a stop")
+    refresh.add_argument("--fact-table", help="a catalog table for 'stats' and 'ml' to read")
     refresh.set_defaults(job=_refresh)
 
+    publish = command("publish", "copy the tables of a refresh into managed catalog tables")
+    publish.add_argument("--to", required=True, help="the database to copy them into")
+    publish.add_argument("--table-format", default="parquet", help="the format of the copies")
+    publish.set_defaults(job=_publish)
+
     exploration = command("explore", "run all stages with light cleaning and show each")
     exploration.add_argument("--csv", required=True, help="the files, folder or pattern to load")
     exploration.set_defaults(job=_explore)

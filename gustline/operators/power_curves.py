@@ -129,21 +129,22 @@ def _trim_by_ranks(binned: DataFrame, fence_width: float) -> DataFrame:
     ranked = materialize(value_ranks(binned, TURBINE_BIN, "power_output"))
     quartiles = [ranked_quantile("power_output", p).alias(q) for q, p in QUARTILES.items()]
     stable = "min_power_output >= lower_fence and max_power_output <= upper_fence"
+    figures = named(
+        readings="max(total)",
+        kept="sum(copies)",
+        min_power_output="min(power_output)",
+        max_power_output="max(power_output)",
+        avg_power_output="sum(power_output * copies) / sum(copies)",
+        cut_below="min(below)",
+    )
     rest, finished = ranked, []
     while True:
-        extent = rest.groupBy(*TURBINE_BIN).agg(
-            *named(
-                readings="max(total)",
-                kept="sum(copies)",
-                passes=str(len(finished)),
-                min_power_output="min(power_output)",
-                max_power_output="max(power_output)",
-                avg_power_output="sum(power_output * copies) / sum(copies)",
-                cut_below="min(below)",
-            )
-        )
-        reranked = attach(rest, extent, TURBINE_BIN).withColumns(
-            {"below": F.expr("below - cut_below"), "total": F.col("kept")}
+        extent = materialize(rest.groupBy(*TURBINE_BIN).agg(*figures))
+        reranked = attach(ranked, extent, TURBINE_BIN, "inner").selectExpr(
+            "* except (below, total)",
+            "below - cut_below as below",
+            "kept as total",
+            f"{len(finished)} as passes",
         )
         outcome = materialize(
             with_fences(reranked.groupBy(*_NORMAL_CURVE).agg(*quartiles), fence_width)

@@ -73,7 +73,7 @@ def process_new_loads(
     new_loads = sorted(distinct_days(readings, "load_date") - processed)
     if not new_loads:
         return []
-    incoming = readings.where(on_days("load_date", new_loads))
+    incoming, several = readings.where(on_days("load_date", new_loads)), len(new_loads) > 1
 
     def set_aside() -> None:
         warehouse.replace_partitions(SET_ASIDE_BY_LOAD, incoming.where(has_critical_null()))
@@ -82,12 +82,12 @@ def process_new_loads(
         arrivals = first_arrivals(incoming.where(~has_critical_null()))
         if processed:
             arrivals = _not_in(warehouse.read(BRONZE_BY_LOAD, processed), arrivals)
-        warehouse.replace_partitions(BRONZE_BY_LOAD, with_date(arrivals))
+        warehouse.replace_partitions(BRONZE_BY_LOAD, with_date(arrivals), regroup=several)
         bronze = warehouse.read(BRONZE_BY_LOAD, new_loads)
-        if len(new_loads) == 1:
-            survivors = clean_distinct(bronze, settings).survivors
-        else:
+        if several:
             survivors = clean_each_load(bronze, settings)
+        else:
+            survivors = clean_distinct(bronze, settings).survivors
         warehouse.replace_partitions(SILVER_BY_LOAD, survivors, regroup=False)
 
     with scratch_scope(spark):

@@ -37,6 +37,7 @@ def run_tasks(
     settings: Settings = DEFAULTS,
     run_id: str | None = None,
     stop_after: str | None = None,
+    fact_table_name: str | None = None,
 ) -> list[str]:
     """Run the tasks ``warehouse``, ``stats`` and ``ml``, or some of them. Returns the steps run.
 
@@ -47,6 +48,7 @@ def run_tasks(
         csv_path: The CSV files, folder or glob pattern that the ``warehouse`` task loads.
         run_id: Names this run. Calling again with the same id skips the steps that it finished.
         stop_after: A step after which to stop.
+        fact_table_name: Facts in Spark's catalog for ``stats`` and ``ml``, if not the warehouse's.
     """
     steps = steps_of(tasks)
     if "silver" in steps and csv_path is None:
@@ -61,8 +63,8 @@ def run_tasks(
     actions = {
         "silver": lambda: build_bronze_and_silver(warehouse, csv_path, settings),
         "gold": lambda: build_star(warehouse),
-        "stats": lambda: refresh_stats(warehouse, settings),
-        "models": lambda: train_models(warehouse, settings),
+        "stats": lambda: refresh_stats(warehouse, settings, fact_table_name),
+        "models": lambda: train_models(warehouse, settings, fact_table_name),
     }
     ran = []
     for step in steps:

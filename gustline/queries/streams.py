@@ -50,10 +50,12 @@ def _run(
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as kept from a watched folder: every file once, except those that are refused."""
     warehouse, landing = Warehouse.temporary(spark), scratch_folder(spark)
-    for deliveries in split_off_latest_load(load_deliveries(spark, data_dir, *FEEDS)):
+    archive = load_deliveries(spark, data_dir, *FEEDS)
+    batch_size = max(archive.count() // 2, 1)
+    for deliveries in split_off_latest_load(archive):
         land(deliveries, landing)
         with bundled_listing(spark):
-            ingest.ingest_files(warehouse, landing).awaitTermination()
+            ingest.ingest_files(warehouse, landing, files_per_batch=batch_size).awaitTermination()
     return warehouse.read_for_update(ingest.LIVE_BRONZE).drop("batch_id")
 
 

@@ -47,9 +47,9 @@ def load_deliveries(spark: SparkSession, data_dir: str, first: str, *others: str
 def spread(rows: DataFrame, *unique_columns: str) -> DataFrame:
     """Share a scan of a few compact files among all cores, ahead of costly work on each row.
 
-    Such a scan has a split per core, but perhaps all rows in one. Larger ones are not shuffled.
+    A table with a file for every core is left alone, so large inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > 2 * cores:
+    if len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *unique_columns)

@@ -137,7 +137,8 @@ class Warehouse:
 
     def record(self, table: Table, entries: Sequence[tuple]) -> None:
         """Add a few entries to a log, in a single file, so that either all are there or none."""
-        self._save(table, few_rows(self.spark, table.columns, entries), "append")
+        mode = "append" if self.exists(table) else "overwrite"
+        self._save(table, few_rows(self.spark, table.columns, entries), mode)
 
     def insert_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the rows, which must have distinct keys, whose keys are not stored yet."""

@@ -10,6 +10,7 @@ from gustline.operators.loads import split_off_latest_load
 from gustline.operators.register import versions, with_attributes_as_of
 from gustline.plans import bronze, corrections, incremental, register, silver
 from gustline.plans.exploration import explore
+from gustline.plans.gold import build_star, read_star
 from gustline.plans.refresh import TASKS, run_tasks, table_sizes
 from gustline.plans.training import load_models
 from gustline.queries import dimensions_sql, ingestion_sql, rebuilds_sql, updates_sql
@@ -91,6 +92,15 @@ def test_exploration_previews_each_stage_and_lists_turbines_without_facts(wareho
     assert {row.turbine_id for row in idle.collect()} == {88, 89}
 
 
+def test_the_star_can_describe_turbines_from_the_asset_list(spark, warehouse, awkward, readings):
+    warehouse.replace(SILVER, readings)
+    build_star(warehouse, register=load(spark, awkward, "turbine_register"))
+    star = read_star(warehouse)
+    places = dict(star.select("turbine_id", "location").distinct().collect())
+    assert (places[1], places[-3], places[None]) == ("north moor", "unknown", "unknown")
+    assert star.count() == readings.count()
+
+
 def test_bronze_takes_each_load_once_despite_stops(spark, warehouse, awkward):
     landing = land(load_deliveries(spark, awkward, *FEEDS))
     assert run_with_stops(lambda: bronze.append_new_loads(warehouse, landing, run_no=1)) == 2
@@ -222,6 +232,16 @@ def test_the_command_line_runs_jobs_and_reports_refusals(warehouse, awkward, fee
     facts = warehouse.spark.table(f"command_line.{FACT.name}").count()
     assert run("correct", "--corrections", table_path(awkward, "reading_corrections")) == 0
     assert warehouse.spark.table(f"command_line.{FACT.name}").count() > facts > 0
+    assert run("refresh", "ml", "--fact-table", f"command_line.{FACT.name}") == 0
+
+    for _ in range(2):
+        assert run("publish", "--to", "published", "--table-format", "orc") == 0
+    for table in CORE_TABLES.values():
+        copy = warehouse.spark.table(f"published.{table.name}")
+        assert set(copy.columns) == set(table.columns)
+        assert_same_rows(copy.select(*table.columns), warehouse.read(table))
+        assert ("turbine_id=" in "".join(copy.inputFiles())) == (table in (BRONZE, SILVER))
+
     assert run("load", "--readings", table_path(awkward, "turbine_readings")) == 0
     assert run("watch", "--landing", damaged_feed) == 0
     assert warehouse.exists(incremental.FACT_BY_LOAD) and warehouse.exists(LIVE_BRONZE)
