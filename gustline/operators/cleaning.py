@@ -56,7 +56,8 @@ def _fill_stored(distinct: DataFrame, means: DataFrame, keys: Sequence[str] = TU
 
 def clean_distinct(distinct: DataFrame, settings: Settings = DEFAULTS) -> Cleaning:
     """Clean stored readings that are distinct already. Further columns are carried along."""
-    means = group_means(distinct)
+    # Stored, so that the rules hold to the last bit the means that were filled in.
+    means = materialize(group_means(distinct))
     filled = _fill_stored(distinct, means)
     fences = successive_fences(filled, settings.outlier_measures, settings.fence_width)
     return Cleaning(filled, CleaningRules(means, fences))
