@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.toolkit import files
+from gustline.toolkit.session import all_cores_reading
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -74,5 +75,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with all_cores_reading(rows.sparkSession):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -39,6 +39,11 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def all_cores_reading(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, split even a few megabytes, which in Parquet can be a million rows."""
+    return _unless_set(spark, "spark.sql.files.openCostInBytes", "512k")
+
+
 def all_cores_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, use all cores even for few bytes, as a write of many files needs."""
     return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
