@@ -1,9 +1,9 @@
 """Toxicity scores for texts, after their disguises have been removed.
 
 A character model of the whole corpus restores each text (see ``deobfuscation``). The restored text
-is scored by a noisy-or model over its words and word stems: every cue that occurs has its own chance
-of making the document toxic. Unlike an average, that is not diluted by the length of a document.
-No list of insults is built in; all cues are learned from labelled examples.
+is scored by logistic regression on which *cues* it has: words and word stems that are typical of
+toxic examples. Weights cannot be negative, so no choice of friendly words cancels an insult. No list
+of insults is built in; all cues are learned from labels.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,15 +18,15 @@ from gustline.llm import batches
 from gustline.llm.character_model import CharacterModel, is_letter, train_character_model
 from gustline.llm.deobfuscation import Restorer
 from gustline.llm.frames import labelled_examples
+from gustline.llm.logistic import SparseMatrix, fit_nonnegative_logistic, sigmoid
 from gustline.toolkit.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 _SIEVE_BITS = 18
 _MIN_TOXIC_EXAMPLES = 2
-# A cue's chance is estimated as if it had explained this much less, and been in one more example.
-_CREDIT_DISCOUNT = 0.25
-_CONVERGED = 1e-5
+# A cue's typicality is its share of toxic examples, had it been in this many more clean ones.
+_DOUBT = 10
 
 
 def word_features(texts: Sequence[str], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -58,46 +58,27 @@ def find_cues(
     return np.divmod(np.unique(np.concatenate(pairs)), max(len(cues), 1))
 
 
-def _noisy_or(text: np.ndarray, chances: np.ndarray, leak: float, n_texts: int) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(np.bincount(text, np.log1p(-chances), n_texts))
-
-
-def fit_noisy_or(
-    text: np.ndarray, cue: np.ndarray, n_with_cue: np.ndarray, n_toxic: int, n_examples: int
-) -> tuple[np.ndarray, float]:
-    """Each cue's chance and the leak, the chance without any cue, by expectation maximisation.
-
-    Cues share the credit for each toxic example, so those that merely stand beside the real ones
-    end with none.
-
-    Args:
-        text, cue: Which toxic example has which cue. Clean examples enter by the counts alone.
-    """
-    chances = (np.bincount(cue, minlength=len(n_with_cue)) / (n_with_cue + 10)) ** 4
-    leak = (n_toxic + 0.5) / (n_examples + 2)
-    while True:
-        toxic = _noisy_or(text, chances[cue], leak, n_toxic)
-        credit = np.bincount(cue, chances[cue] / toxic[text], len(chances))
-        updated = np.maximum(credit - _CREDIT_DISCOUNT, 0) / (n_with_cue + 1)
-        leak = (np.sum(leak / toxic) + 0.5) / (n_examples + 2)
-        change, chances = np.abs(updated - chances).max(initial=0), updated
-        if change < _CONVERGED:
-            return chances, float(leak)
+def _brevity(n_chars: np.ndarray) -> np.ndarray:
+    """Falls slowly with a text's length, since long texts have more cues by chance."""
+    return -0.1 * np.log1p(n_chars / 1000)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the sorted hashes of the cues with their chances, and the leak."""
+    """The character model, and the sorted hashes of the cues with their weights in log odds."""
 
     characters: CharacterModel
     cues: np.ndarray
-    chances: np.ndarray
-    leak: float
+    weights: np.ndarray
+    brevity_weight: float
+    intercept: float
 
     def scores(self, restored: Sequence[str]) -> np.ndarray:
         """The probability that each restored text is toxic."""
         text, cue = find_cues(restored, self.characters.symbols, self.cues)
-        return _noisy_or(text, self.chances[cue], self.leak, len(restored))
+        brevity = _brevity(np.array([len(each) for each in restored]))
+        evidence = np.bincount(text, self.weights[cue], len(restored))
+        return sigmoid(self.intercept + self.brevity_weight * brevity + evidence)
 
 
 def _after_restoring(
@@ -138,58 +119,84 @@ def _feature_counts(examples: DataFrame, symbols: np.ndarray) -> DataFrame:
     return partial.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
 
 
+def _typical_cues(
+    examples: DataFrame, symbols: np.ndarray, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features most typical of toxic examples, and how typical each is."""
+    n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    best = (
+        _feature_counts(examples, symbols)
+        .where(F.col("toxic") >= _MIN_TOXIC_EXAMPLES)
+        .where(F.col("toxic") * n_examples > F.col("n") * n_toxic)
+        .select("hash", (F.col("toxic") / (F.col("n") + _DOUBT)).alias("typicality"))
+        .orderBy(F.desc("typicality"), "hash")
+        .limit(max_cues)
+        .toArrow()
+    )
+    hashes = best["hash"].to_numpy().view(np.uint64)
+    return np.sort(hashes), best["typicality"].to_numpy()[np.argsort(hashes)]
+
+
+def _cues_of_examples(examples: DataFrame, symbols: np.ndarray, cues: np.ndarray) -> pa.Table:
+    """Each example's ``toxic``, ``n_chars`` and the indexes of its ``cues``, in a fixed order."""
+
+    def cue_lists(texts: pa.Array) -> pa.Array:
+        text, cue = find_cues(texts.to_pylist(), symbols, cues)
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, cue.astype(np.int32))
+
+    described = examples.select(
+        "toxic",
+        F.length("text").alias("n_chars"),
+        batches.chunk_function(cue_lists, "array<int>")("text").alias("cues"),
+        F.xxhash64("text", "toxic").alias("order"),
+    )
+    return described.toArrow().sort_by("order")
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 2_000
 ) -> ToxicityModel:
     """Learn the character model from all documents, and the cues from labelled ones.
 
     Labels that are null or name no document are ignored, and copies of a text count once. Without
-    toxic examples the model has no cues and gives every text the same low score.
+    toxic examples the model has no cues and gives every text the same score, of at most a half.
 
     Args:
         labels: Rows of ``doc_id`` and ``toxic``, which is 1 or 0.
         max_examples: At most so many labelled documents, chosen by hash, are learned from.
-        max_cues: So many of the words and stems most typical of toxic examples enter the fit.
-            What is collected for it is bounded by this number times the toxic examples.
+        max_cues: So many words and stems enter the fit. The two bounds together limit what is
+            collected for it: which example has which cue.
     """
     characters = train_character_model(documents)
-    symbols = characters.symbols
     sample = labelled_examples(documents, labels, "toxic", max_examples).distinct()
     is_toxic = (F.col("label").cast("int") == 1).cast("int")
     examples = materialize(
         sample.select(restored_text("text", characters).alias("text"), is_toxic.alias("toxic"))
     )
-    n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-
-    typicality = F.col("toxic") / (F.col("n") + 10)
-    candidates = (
-        _feature_counts(examples, symbols)
-        .where(F.col("toxic") >= _MIN_TOXIC_EXAMPLES)
-        .where(F.col("toxic") * n_examples > F.col("n") * n_toxic)
-        .orderBy(typicality.desc(), "hash")
-        .limit(max_cues)
-        .toArrow()
+    cues, typicality = _typical_cues(examples, characters.symbols, max_cues)
+    found = _cues_of_examples(examples, characters.symbols, cues)
+
+    # Scaling a cue's column down makes its weight dearer, so the clearest cues explain first.
+    scales = (typicality / typicality.max(initial=0)) ** 2
+    lists = found["cues"].combine_chunks()
+    cue, every_example = lists.flatten().to_numpy(), np.arange(found.num_rows)
+    features = SparseMatrix(
+        rows=np.concatenate([lists.value_parent_indices().to_numpy(), every_example]),
+        columns=np.concatenate([cue, np.full(found.num_rows, len(cues))]),
+        values=np.concatenate([scales[cue], _brevity(found["n_chars"].to_numpy())]),
+        shape=(found.num_rows, len(cues) + 1),
     )
-    hashes = candidates["hash"].to_numpy().view(np.uint64)
-    cues, n_with_cue = np.sort(hashes), candidates["n"].to_numpy()[np.argsort(hashes)]
-
-    def cue_lists(texts: pa.Array) -> pa.Array:
-        text, cue = find_cues(texts.to_pylist(), symbols, cues)
-        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds, cue.astype(np.int32))
-
-    found = batches.chunk_function(cue_lists, "array<int>")("text")
-    lists = examples.where("toxic = 1").select(found).toArrow()[0].combine_chunks()
-    text, cue = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    chances, leak = fit_noisy_or(text, cue, n_with_cue, n_toxic, n_examples)
-    return ToxicityModel(characters, cues[chances > 0], chances[chances > 0], leak)
+    fitted, intercept = fit_nonnegative_logistic(features, found["toxic"].to_numpy())
+    weights = fitted[:-1] * scales
+    return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], fitted[-1], intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score``, from 0 to 1.
 
-    Only the text is looked at, and nothing is shuffled. A null or empty text has no cues and gets
-    the model's lowest score.
+    Only the text is looked at, and nothing is shuffled. A null or empty text has no cues, and so
+    gets the score of the model's intercept.
     """
     score = _after_restoring(model.characters, lambda texts: pa.array(model.scores(texts)), "double")
     return documents.withColumn("score", F.round(score("text"), 9))
