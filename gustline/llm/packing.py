@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import unused_name
 from gustline.toolkit.scratch import materialize
 
 
@@ -61,20 +60,20 @@ def pack_pieces(
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     n_groups = pieces.count() // group_size + 1
-    group = unused_name(pieces, "group")
     longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
     def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by(longest_first)
-        bins, offsets = first_fit(members["length"].to_pylist(), max_tokens)
-        sequence_ids = bins * n_groups + members[group][0].as_py()
-        placed = members.drop_columns(group).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets])
+        ordered = pa.Table.from_struct_array(members["piece"]).sort_by(longest_first)
+        bins, offsets = first_fit(ordered["length"].to_pylist(), max_tokens)
+        sequence_ids = bins * n_groups + members["group"][0].as_py()
+        columns = [ordered.to_struct_array(), sequence_ids, offsets]
+        return pa.table(columns, names=["piece", "sequence_id", "offset"])
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length")
-    packed = pieces.selectExpr("*", "bigint(null) as sequence_id", "bigint(null) as offset")
-    groups = pieces.withColumn(group, F.pmod(draw, F.lit(n_groups))).groupBy(group)
-    return groups.applyInArrow(pack, packed.schema)
+    dealt = pieces.select(F.pmod(draw, F.lit(n_groups)).alias("group"), F.struct("*").alias("piece"))
+    placed = dealt.selectExpr("piece", "bigint(null) as sequence_id", "bigint(null) as offset")
+    packed = dealt.groupBy("group").applyInArrow(pack, placed.schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, max_tokens: int, pad_id: int = 0) -> DataFrame:
