@@ -159,7 +159,6 @@ class _Page:
             element
             for element, tally in reversed(self.tallies.items())
             if element.tag in dom.CONTAINERS and element not in self.skipped
-            if tally.has_blocks or element.tag != "div"
         ]
         peak = max(containers, key=lambda element: self.tallies[element].density_sum)
         # Around a very short article, the page's other parts can add up to more than it does.
