@@ -3,12 +3,11 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gustline.functions.columns import named, sql_double
 from gustline.functions.measures import SPEED_BIN_WIDTH, speed_bin
-from gustline.functions.text import capacity_kw, tidy
 from gustline.operators.outliers import with_fences
+from gustline.operators.register import turbine_types
 from gustline.operators.summaries import pooled_means, power_summary
 from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS
@@ -25,6 +24,9 @@ from gustline.toolkit.skew import per_key
 
 TURBINE_BIN = ("turbine_id", "speed_bin")
 
+# The powers of a larger bin are never gathered into one row.
+MAX_ARRAY_VALUES = 100_000
+
 _NORMAL_CURVE = (
     *TURBINE_BIN,
     "readings",
@@ -66,7 +68,7 @@ def normal_curve(
     def trim(rows: DataFrame, hot: bool) -> DataFrame:
         return (_trim_by_ranks if hot else _trim_as_arrays)(rows, fence_width)
 
-    return per_key(_binned_power(facts, bin_width), TURBINE_BIN, trim)
+    return per_key(_binned_power(facts, bin_width), TURBINE_BIN, trim, MAX_ARRAY_VALUES)
 
 
 def _trim_as_arrays(binned: DataFrame, fence_width: float) -> DataFrame:
@@ -165,17 +167,13 @@ def performance_ratios(
 ) -> DataFrame:
     """Each turbine's power against what others of its make and rating yield in the same wind."""
     type_bin = ["manufacturer", "rated_kw", "speed_bin"]
-    types = register.select(
-        "turbine_id",
-        *named(manufacturer=F.lower(tidy("manufacturer")), rated_kw=F.round(capacity_kw())),
-    ).dropna()
     per_bin = (
         _binned_power(facts, bin_width)
         .groupBy(*TURBINE_BIN)
         .agg(*named(readings="count(*)", power_sum="sum(power_output)"))
     )
     # Stored, so that the sum taken out of a type's total is to the last bit the one that went in.
-    own = materialize(attach(per_bin, types, TURBINE, "inner"))
+    own = materialize(attach(per_bin, turbine_types(register), TURBINE, "inner"))
     totals = own.groupBy(*type_bin).agg(
         *named(type_readings="sum(readings)", type_power_sum="sum(power_sum)")
     )

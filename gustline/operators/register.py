@@ -1,15 +1,16 @@
 """The asset list and its edits: current values, versions and values as of a time."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gustline.functions.clock import time_of
 from gustline.functions.columns import computed_once, named, present
-from gustline.functions.text import group_label, or_unknown, tidy
+from gustline.functions.text import capacity_kw, group_label, or_unknown, tidy
 from gustline.schema import ATTRIBUTES, TURBINE, UNKNOWN
 from gustline.toolkit.joins import attach
 from gustline.toolkit.ordering import last_before, next_value, scan, sum_before
 from gustline.toolkit.scratch import materialize
-from gustline.toolkit.skew import hot_keys, per_key
+from gustline.toolkit.skew import hot_key_router, per_key
 
 # The facts of a turbine with more edits than this are not compared with each of its versions.
 MAX_JOINED_EDITS = 32
@@ -27,6 +28,12 @@ def with_label(rows: DataFrame, register: DataFrame, attribute: str) -> DataFram
     return attach(rows, labels(register, attribute), TURBINE).fillna({attribute: UNKNOWN})
 
 
+def turbine_types(register: DataFrame) -> DataFrame:
+    """The tidy ``manufacturer`` and ``rated_kw`` of each turbine for which both are known."""
+    make = named(manufacturer=F.lower(tidy("manufacturer")), rated_kw=F.round(capacity_kw()))
+    return register.select("turbine_id", *make).dropna()
+
+
 def _tidied(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: tidy(name) for name in ATTRIBUTES})
 
@@ -118,12 +125,11 @@ def with_attributes_as_of(
         "record_sid", "turbine_id", "power_output", computed_once(time_of()).alias("time")
     )
     entries = _entries(register, changes)
-    often_edited = hot_keys(entries, TURBINE, max_joined_edits)
-    if often_edited is None:
+    route = hot_key_router(entries, TURBINE, max_joined_edits)
+    if route is None:
         return _look_up_versions(measured, entries)
-    return _look_up_versions(measured.where(~often_edited), entries.where(~often_edited)).union(
-        _carry_edits_forward(measured.where(often_edited), entries.where(often_edited))
-    )
+    seldom_edited, often_edited = zip(route(measured), route(entries))
+    return _look_up_versions(*seldom_edited).union(_carry_edits_forward(*often_edited))
 
 
 def _look_up_versions(measured: DataFrame, entries: DataFrame) -> DataFrame:

@@ -15,23 +15,51 @@ from gustline.schema import TURBINE
 from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.joins import attach
 from gustline.toolkit.ordering import collapse_runs, next_value, scan
-from gustline.toolkit.quantiles import with_quantiles
+from gustline.toolkit.quantiles import small_group_quantile, with_quantiles
 from gustline.toolkit.skew import per_key
 
 MAX_HOLD = timedelta(hours=1)
 
 
+def _steps_of_busy_turbines(times: DataFrame) -> DataFrame:
+    """Give each distinct ``gap_start`` the turbine's next one as ``gap_end``, without a long sort.
+
+    The clock's resolution bounds the times in ten minutes. Only the first and last of each such
+    block then meet by turbine, and the calendar bounds those.
+    """
+    in_block = "over (partition by turbine_id, block order by gap_start)"
+    in_turbine = "over (partition by turbine_id order by gap_start)"
+    paired = times.withColumn("block", period_start("gap_start", "10 minutes")).selectExpr(
+        "turbine_id",
+        "gap_start",
+        f"lead(gap_start) {in_block} as gap_end",
+        f"lag(gap_start) {in_block} is null as opens",
+    )
+    across_blocks = (
+        paired.where("opens or gap_end is null")
+        .selectExpr("*", f"lead(gap_start) {in_turbine} as next")
+        .where("gap_end is null")
+        .selectExpr("turbine_id", "gap_start", "next as gap_end")
+    )
+    return paired.drop("opens").union(across_blocks)
+
+
 def reporting_gaps(readings: DataFrame, usual_steps: int = 3) -> DataFrame:
     """Silences longer than ``usual_steps`` times the turbine's median step between readings."""
 
     def with_usual_step(rows: DataFrame, hot: bool) -> DataFrame:
         times = with_time(rows).selectExpr("turbine_id", "time as gap_start").distinct()
-        steps = (
-            scan(times, TURBINE, ["gap_start"], {"gap_end": next_value("gap_start")}, hot)
-            .where(present("gap_end"))
-            .selectExpr("*", "gap_end - gap_start as step")
-        )
-        return with_quantiles(steps, TURBINE, "step", {"usual": 0.5}, hot)
+        if hot:
+            pairs = _steps_of_busy_turbines(times)
+        else:
+            pairs = scan(times, TURBINE, ["gap_start"], {"gap_end": next_value("gap_start")}, hot)
+        steps = pairs.where(present("gap_end")).selectExpr("*", "gap_end - gap_start as step")
+        if not hot:
+            return with_quantiles(steps, TURBINE, "step", {"usual": 0.5}, hot)
+        # The aggregate keeps a count per distinct step. Steps add up to the turbine's span, so
+        # there are few: at most a quarter of a million for a year of milliseconds.
+        medians = steps.groupBy(*TURBINE).agg(small_group_quantile("step", 0.5).alias("usual"))
+        return attach(steps, medians, TURBINE)
 
     lengths = named(gap_seconds=seconds("step"), usual_seconds=seconds("usual"))
     return (

@@ -50,6 +50,10 @@ def _sum(value: str, window: str) -> str:
     return f"zeroifnull(sum({value}) over ({window}))"
 
 
+def _max(value: str, window: str) -> str:
+    return f"max({value}) over ({window})"
+
+
 def _first(value: str, window: str) -> str:
     return f"first({value}) ignore nulls over ({window})"
 
@@ -118,6 +122,11 @@ def sum_of_key(value: str) -> Scan:
     return Scan(value, _all_rows, _sum, _sum, _sum, "coalesce({across}, {within})")
 
 
+def max_before(value: str) -> Scan:
+    """The greatest value among the key's earlier rows."""
+    return Scan(value, _earlier_rows, _max, _max, _max, "greatest({within}, {across})")
+
+
 def last_before(value: str) -> Scan:
     """The last non-null value among the key's earlier rows."""
     return Scan(value, _earlier_rows, _last, _last, _last)
@@ -193,12 +202,11 @@ def _scan_slices(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending order, with a single shuffle."""
-    placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() as _slice", "monotonically_increasing_id() as _id")
-    )
+    """Number all rows from 1: in ascending order with one shuffle, or in no order without any."""
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = ("spark_partition_id() as _slice", "monotonically_increasing_id() as _id")
+    placed = materialize(rows.selectExpr("*", *places))
     # One row per shuffle partition.
     slices = sorted(placed.groupBy("_slice").agg(F.min("_id"), F.count("_id")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)

@@ -2,39 +2,56 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
+
 MAX_KEY_ROWS_SETTING = "spark.gustline.maxKeyRows"
 DEFAULT_MAX_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 1_000
 
+# Divides rows into those of ordinary keys and those of hot keys.
+Router = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
-    """A test that holds for every key with more than ``max_rows`` rows; ``None`` if none has.
+def hot_key_router(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Router | None:
+    """Find the keys with more than ``max_rows`` rows; ``None`` if there are none.
 
-    It may hold for other keys as well, and does for all if the hot ones are too many to list.
+    Any number of hot keys is kept as a table, and rows are routed by joining it. If they are few, a
+    filter routes the same rows without the joins.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(key_hash)).count()
-    hot = [row[0] for row in sizes.where(f"count > {max_rows}").take(MAX_LISTED_KEYS + 1)]
-    if len(hot) > MAX_LISTED_KEYS:
-        return F.lit(True)
-    return F.expr(f"{key_hash} in ({', '.join(map(str, hot))})") if hot else None
+    hot = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
+    hashes = [row[0] for row in hot.selectExpr(key_hash).take(MAX_LISTED_KEYS + 1)]
+    if not hashes:
+        return None
+    if len(hashes) <= MAX_LISTED_KEYS:
+        is_hot = F.expr(f"{key_hash} in ({', '.join(map(str, hashes))})")
+        return lambda part: (part.where(~is_hot), part.where(is_hot))
+    hot = materialize(hot)
+    return lambda part: (attach(part, hot, keys, "left_anti"), attach(part, hot, keys, "left_semi"))
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], analysis: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    analysis: Callable[[DataFrame, bool], DataFrame],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Run ``analysis(rows, hot)``, in which keys do not affect each other, on all keys.
 
     Keys are counted first. Those with at most ``spark.gustline.maxKeyRows`` rows are shuffled once,
     after which no window or aggregate on them needs another shuffle. The others are passed with
     ``hot`` set, and the analysis must then not gather a key in one task.
+
+    Args:
+        at_most: A bound of the analysis's own, if it cannot take as many rows as a sort can.
     """
     max_rows = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
-    is_hot = hot_keys(rows, keys, max_rows)
-    if is_hot is None:
+    route = hot_key_router(rows, keys, min(max_rows, at_most or max_rows))
+    if route is None:
         return analysis(rows.repartition(*keys), False)
-    ordinary = analysis(rows.where(~is_hot).repartition(*keys), False)
-    return ordinary.unionByName(analysis(rows.where(is_hot), True))
+    ordinary, hot = route(rows)
+    return analysis(ordinary.repartition(*keys), False).unionByName(analysis(hot, True))
