@@ -26,10 +26,15 @@ MODEL_CLASSES = {LINEAR: LinearRegressionModel, LOGISTIC: LogisticRegressionMode
 
 Model = LinearRegressionModel | LogisticRegressionModel
 
+# MLlib would stop after 100 iterations, converged or not.
+_NO_LIMIT = 2**31 - 1
+
 _ESTIMATORS = {
     LINEAR: partial(LinearRegression, labelCol="power_output", solver="normal"),
     # The default tolerance can stop while probabilities are still off in the third decimal.
-    LOGISTIC: partial(LogisticRegression, labelCol="label", family="binomial", tol=1e-9),
+    LOGISTIC: partial(
+        LogisticRegression, labelCol="label", family="binomial", tol=1e-9, maxIter=_NO_LIMIT
+    ),
 }
 
 

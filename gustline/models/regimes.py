@@ -2,18 +2,21 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gustline.functions.columns import named, sql_double
+from gustline.schema import WIND
 from gustline.settings import DEFAULTS
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
-# Cells per radian of direction. The next finer grid is only tried if the facts fill too few cells.
-GRID_RESOLUTIONS = tuple(16**level for level in range(1, 8))
-MIN_CELLS_PER_REGIME = 20
+# Cells per radian of direction in the grid that only finds the starting centres.
+SEED_GRID_RESOLUTION = 16
+# The centres have converged when none moves by more than this many metres per second.
+TOLERANCE = 1e-3
 
 # A few extreme winds can leave k-means|| with too few seeds, so one start draws them at random.
 STARTS = ("k-means||", "k-means||", "random")
@@ -29,57 +32,77 @@ def _as_vectors(facts: DataFrame) -> DataFrame:
     )
 
 
-def _centroids(facts: DataFrame, resolution: int) -> DataFrame:
+def _seed_grid(winds: DataFrame) -> DataFrame:
     """The weighted centroids of a polar grid, whose cells grow with the speed."""
     cell = named(
-        ring=f"rint(asinh(wind_speed) * {resolution})",
-        ray=f"rint(radians(pmod(wind_direction, 360)) * {resolution})",
+        ring=f"rint(asinh(wind_speed) * {SEED_GRID_RESOLUTION})",
+        ray=f"rint(radians(pmod(wind_direction, 360)) * {SEED_GRID_RESOLUTION})",
+    )
+    return materialize(winds.groupBy(*cell).agg(*_centroid(), *named(weight="sum(weight)")))
+
+
+def _centroid() -> list[Column]:
+    return named(**{axis: f"sum({axis} * weight) / sum(weight)" for axis in ("east", "north")})
+
+
+def _seeds(winds: DataFrame, regimes: int, seed: int) -> list[Centre]:
+    """Rough centres: the best of several starts of k-means on the grid."""
+    cells = _seed_grid(winds)
+    if cells.count() <= regimes:
+        return [(cell.east, cell.north) for cell in cells.collect()]
+    points = VectorAssembler(inputCols=["east", "north"], outputCol="features").transform(cells)
+    k_means = partial(KMeans, k=regimes, weightCol="weight", tol=20 * TOLERANCE, maxIter=50)
+    starts = [k_means(initMode=mode, seed=seed + n) for n, mode in enumerate(STARTS)]
+    fits = together(winds.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
+    return [(float(east), float(north)) for east, north in best.clusterCenters()]
+
+
+def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the ``regime`` of the nearest centre, counted from 1, and the squared ``distance``."""
+    squares = (
+        f"pow(east - {sql_double(east)}, 2) + pow(north - {sql_double(north)}, 2)"
+        for east, north in centres
+    )
+    return (
+        points.selectExpr("*", f"array({', '.join(squares)}) as distances")
+        .selectExpr("*", "array_min(distances) as distance")
+        .selectExpr("*", "int(array_position(distances, distance)) as regime")
     )
-    centroid = named(east="avg(east)", north="avg(north)", weight="count(*)")
-    return materialize(_as_vectors(facts).groupBy(*cell).agg(*centroid))
 
 
 def find_centres(facts: DataFrame, regimes: int = 6, seed: int = DEFAULTS.seed) -> list[Centre]:
-    """The best centres, as east and north components, out of several starts of k-means.
+    """The centres, as east and north components, at which k-means over all facts comes to rest.
 
-    The facts are first reduced to the centroids of a fine grid, so the many passes of k-means cost
-    the same however many facts there are. Facts with too few different winds give fewer centres.
+    Equal winds are folded into one weighted point, which changes nothing but the cost of a pass. A
+    missing centre is put on the wind farthest from all others, so there are fewer than ``regimes``
+    only if there are fewer different winds.
     """
-    spark = facts.sparkSession
-    with scratch_scope(spark):
-        for resolution in GRID_RESOLUTIONS:
-            centroids = _centroids(facts, resolution)
-            if (cells := centroids.count()) >= regimes * MIN_CELLS_PER_REGIME:
+    with scratch_scope(facts.sparkSession):
+        winds = materialize(_as_vectors(facts.groupBy(*WIND).agg(*named(weight="count(*)"))))
+        centres = _seeds(winds, regimes, seed)
+        while centres:
+            groups = _with_nearest(winds, centres).groupBy("regime")
+            outermost = named(outermost="max(struct(distance, east, north))")
+            found = sorted(groups.agg(*_centroid(), *outermost).collect())
+            before, centres = centres, [(group.east, group.north) for group in found]
+            farthest = max(group.outermost for group in found)
+            if len(centres) < regimes and farthest.distance > TOLERANCE**4:
+                centres.append((farthest.east, farthest.north))
+            if len(centres) == len(before) and np.allclose(centres, before, 1e-12, TOLERANCE):
                 break
-        if cells <= regimes:
-            return sorted((row.east, row.north) for row in centroids.collect())
-        assembler = VectorAssembler(inputCols=["east", "north"], outputCol="features")
-        points = assembler.transform(centroids)
-        k_means = partial(KMeans, k=regimes, weightCol="weight", tol=2 / resolution, maxIter=50)
-        starts = [k_means(initMode=mode, seed=seed + n) for n, mode in enumerate(STARTS)]
-        fits = together(spark, *(partial(start.fit, points) for start in starts))
-    best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
-    return sorted((float(east), float(north)) for east, north in best.clusterCenters())
+    return sorted(centres)
 
 
 def describe_regimes(facts: DataFrame, centres: list[Centre]) -> DataFrame:
     """For each centre, the facts nearest to it: their count, mean power and squared distance."""
-
-    def option(regime: int, centre: Centre) -> str:
-        east, north = map(sql_double, centre)
-        distance = f"pow(east - {east}, 2) + pow(north - {north}, 2) as distance"
-        return f"struct({distance}, {regime} as regime, {east} as east, {north} as north)"
-
-    options = ", ".join(option(*numbered) for numbered in enumerate(centres or [(0, 0)], start=1))
-    centre = named(centre_east="nearest.east", centre_north="nearest.north")
+    centres = centres or [(0, 0)]
+    easts, norths = (", ".join(map(sql_double, axis)) for axis in zip(*centres))
     figures = named(
+        centre_east=f"array({easts})[regime - 1]",
+        centre_north=f"array({norths})[regime - 1]",
         readings="count(*)",
         avg_power_output="avg(power_output)",
-        squared_distance="sum(nearest.distance)",
-    )
-    return (
-        _as_vectors(facts)
-        .selectExpr("power_output", f"array_min(array({options})) as nearest")
-        .groupBy("nearest.regime", *centre)
-        .agg(*figures)
+        squared_distance="sum(distance)",
     )
+    return _with_nearest(_as_vectors(facts), centres).groupBy("regime").agg(*figures)

@@ -4,7 +4,6 @@ MLlib's Huber regression estimates its own threshold. Here the threshold is a nu
 so the fit is iterated directly: each step is one aggregate over the facts and a 3 by 3 solve.
 """
 
-import logging
 from dataclasses import dataclass
 from itertools import product
 
@@ -16,8 +15,6 @@ from gustline.functions.columns import sql_double
 from gustline.functions.statistics import mean, stddev
 from gustline.schema import WIND
 
-log = logging.getLogger(__name__)
-
 _TERMS = 1 + len(WIND)
 
 
@@ -78,11 +75,12 @@ def _evaluate(scaled: DataFrame, weights: np.ndarray, threshold: float) -> _Poin
 
 
 def fit_huber(
-    facts: DataFrame, threshold_kw: float = 200.0, tolerance: float = 1e-11, max_passes: int = 200
+    facts: DataFrame, threshold_kw: float = 200.0, tolerance: float = 1e-11
 ) -> HuberFit | None:
     """Minimise the mean Huber loss of power on wind speed and direction; ``None`` without facts.
 
-    The loss is quadratic for residuals up to ``threshold_kw`` and linear beyond.
+    The loss is quadratic for residuals up to ``threshold_kw`` and linear beyond. There is no
+    limit on the passes: the fit ends only when the loss cannot be lowered any more.
 
     Args:
         tolerance: Stop once a further step promises less than this share of the loss.
@@ -107,9 +105,7 @@ def fit_huber(
 
     best = _evaluate(scaled, np.array([mean_power, 0.0, 0.0]), threshold_kw)
     caution = 1.0
-    for _ in range(max_passes):
-        if best.descent @ best.step(1e-6) <= tolerance * best.loss:
-            break
+    while best.descent @ best.step(1e-6) > tolerance * best.loss:
         trial = _evaluate(scaled, best.weights + best.step(caution), threshold_kw)
         if trial.loss < best.loss:
             best, caution = trial, caution / 10
@@ -117,8 +113,6 @@ def fit_huber(
             caution = min(1.0, caution * 100)
         else:
             break
-    else:
-        log.warning("The Huber fit was still improving after %d passes", max_passes)
 
     slopes = best.weights[1:] * scales
     return HuberFit(count, float(best.weights[0] - slopes @ centres), *slopes.tolist(), best.loss)
