@@ -3,8 +3,9 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gustline.plans.bronze import LoadRefused
 from gustline.plans.corrections import merge_corrections
@@ -12,12 +13,13 @@ from gustline.plans.exploration import explore
 from gustline.plans.incremental import process_new_loads
 from gustline.plans.publishing import publish_tables
 from gustline.plans.refresh import TASKS, run_tasks, steps_of
+from gustline.plans.running_summary import update_daily_summary, withdraw_load
 from gustline.schema import CORRECTION_COLUMNS, LOADED_READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import TableUnavailable, Warehouse
 from gustline.streaming.ingest import ingest_files
 from gustline.toolkit.frames import ddl
-from gustline.toolkit.session import bundled_listing
+from gustline.toolkit.session import RECOMMENDED_SETTINGS
 
 log = logging.getLogger("gustline")
 
@@ -45,9 +47,22 @@ def _explore(warehouse: Warehouse, settings: Settings, options: argparse.Namespa
         rows.show()
 
 
+def _readings(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.read.load(options.readings, "parquet", ddl(LOADED_READING_COLUMNS))
+
+
 def _load(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
-    readings = warehouse.spark.read.load(options.readings, "parquet", ddl(LOADED_READING_COLUMNS))
-    log.info("Processed %d new loads", len(process_new_loads(warehouse, readings, settings)))
+    loads = process_new_loads(warehouse, _readings(warehouse, options), settings)
+    log.info("Processed %d new loads", len(loads))
+
+
+def _summarise(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    loads = update_daily_summary(warehouse, _readings(warehouse, options), settings)
+    log.info("Summarised %d new loads", len(loads))
+
+
+def _withdraw(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    withdraw_load(warehouse, options.load_date, settings)
 
 
 def _correct(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
@@ -56,8 +71,7 @@ def _correct(warehouse: Warehouse, settings: Settings, options: argparse.Namespa
 
 
 def _watch(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> None:
-    with bundled_listing(warehouse.spark):
-        ingest_files(warehouse, options.landing, options.every).awaitTermination()
+    ingest_files(warehouse, options.landing, options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,12 +91,12 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", "rebuild tables, statistics and models in full")
     refresh.add_argument("tasks", nargs="+", help=f"any of: {', '.join(TASKS)}")
-    refresh.add_argument("--csv", help="the files, folder or pattern that 'warehouse' loads")
+    refresh.add_argument("--csv", help="the files, folder or pattern that 'bronze' loads")
     refresh.add_argument("--run-id", help="give the same id again to resume after a stop")
     refresh.add_argument("--fact-table", help="a catalog table for 'stats' and 'ml' to read")
     refresh.set_defaults(job=_refresh)
 
-    publish = command("publish", "copy the tables of a refresh into managed catalog tables")
+    publish = command("publish", "copy bronze, silver and gold into managed catalog tables")
     publish.add_argument("--to", required=True, help="the database to copy them into")
     publish.add_argument("--table-format", default="parquet", help="the format of the copies")
     publish.set_defaults(job=_publish)
@@ -95,7 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--readings", required=True, help="Parquet readings with their load_date")
     load.set_defaults(job=_load)
 
-    correct = command("correct", "merge corrections into the stored facts and anomalies")
+    summarise = command("summarise", "add new raw loads to the running daily summary")
+    summarise.add_argument("--readings", required=True, help="Parquet readings with a load_date")
+    summarise.set_defaults(job=_summarise)
+
+    withdraw = command("withdraw", "take a faulty load back out of the running daily summary")
+    withdraw.add_argument("load_date", type=date.fromisoformat, help="the load, as yyyy-MM-dd")
+    withdraw.set_defaults(job=_withdraw)
+
+    correct = command("correct", "merge corrections into the facts and the tables drawn from them")
     correct.add_argument("--corrections", required=True, help="the corrections, as Parquet")
     correct.set_defaults(job=_correct)
 
@@ -106,21 +128,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """The job's session, with the recommended settings wherever the cluster has not chosen any."""
+    spark = SparkSession.builder.appName("gustline").getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input is refused or a table it needs is missing."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         settings = Settings(**{name: getattr(options, name) for name in _THRESHOLDS})
-        if options.command == "refresh" and "silver" in steps_of(options.tasks) and not options.csv:
-            parser.error("the warehouse task needs --csv")
+        if options.command == "refresh" and "bronze" in steps_of(options.tasks) and not options.csv:
+            parser.error("the bronze layer needs --csv")
     except ValueError as problem:
         parser.error(str(problem))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("gustline").getOrCreate()
-    warehouse = Warehouse(spark, options.warehouse, options.database, options.format)
+    warehouse = Warehouse(_session(), options.warehouse, options.database, options.format)
     try:
         options.job(warehouse, settings, options)
     except (LoadRefused, TableUnavailable) as problem:

@@ -9,13 +9,10 @@ from gustline.operators.dating import with_date_key
 from gustline.schema import MEASURES
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.joins import attach
-from gustline.toolkit.ordering import next_value, number_rows, scan
 from gustline.toolkit.scratch import materialize
-from gustline.toolkit.session import together
 
 _MATCH = ("turbine_id", "timestamp")
 _BEFORE = ("record_sid as old_sid", "power_output as old_power")
-_LOWEST_SID, _HIGHEST_SID = -(2**63), 2**63 - 1
 
 
 def is_valid_correction(ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
@@ -33,13 +30,17 @@ def winning_corrections(corrections: DataFrame, ranges: Ranges = PLAUSIBLE_RANGE
     )
 
 
+def rivals_of(corrections: DataFrame, logged: DataFrame) -> DataFrame:
+    """The logged corrections that are for the same turbine and timestamp as one of these."""
+    return attach(logged, corrections.select(*_MATCH), _MATCH, "left_semi")
+
+
 def changed_facts(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The facts that ``winning_corrections`` update or insert, materialized, without their keys.
+    """The facts that stored winning corrections update or insert, materialized, without their keys.
 
     An update keeps the fact's date key and reaches every fact with that turbine and timestamp.
     ``old_sid`` and ``old_power`` tell what it was before; they are null for an insert.
     """
-    winners = materialize(winners)
     before = facts.selectExpr(*_MATCH, "date_key", *_BEFORE)
     updated = materialize(attach(before, winners, _MATCH, "inner"))
     missing = attach(winners, updated.select(*_MATCH).distinct(), _MATCH, "left_anti")
@@ -51,26 +52,3 @@ def with_changes(facts: DataFrame, changed: DataFrame) -> DataFrame:
     before = facts.selectExpr(*_MATCH, "date_key", *MEASURES, *_BEFORE)
     replaced = changed.where(present("old_sid")).select("old_sid")
     return before.join(replaced, "old_sid", "left_anti").unionByName(changed)
-
-
-def with_record_sids(changed: DataFrame, facts: DataFrame) -> DataFrame:
-    """Give ``changed_facts`` their keys: the old one, or a free one that is the same on a rerun."""
-    inserted, highest = together(
-        facts.sparkSession,
-        lambda: number_rows(changed.where("old_sid is null"), _MATCH, "record_sid"),
-        lambda: facts.agg(F.max("record_sid")).first()[0] or 0,
-    )
-    if highest > _HIGHEST_SID // 2:
-        highest = _sid_before_gap(facts, inserted.count())
-    updated = changed.where(present("old_sid")).selectExpr("old_sid as record_sid", "*")
-    return updated.unionByName(inserted.withColumn("record_sid", F.col("record_sid") + highest))
-
-
-def _sid_before_gap(facts: DataFrame, needed: int) -> int:
-    """For keys that near the end of their range: the highest that ``needed`` free ones follow."""
-    lowest = facts.sparkSession.range(_LOWEST_SID, _LOWEST_SID + 1)
-    taken = facts.select("record_sid").union(lowest).distinct()
-    neighbours = scan(taken, [], ["record_sid"], {"next_sid": next_value("record_sid")})
-    last_free = f"ifnull(next_sid - 1, {_HIGHEST_SID})"
-    roomy = neighbours.where(f"try_add(record_sid, {needed}) <= {last_free}")
-    return roomy.agg(F.max("record_sid")).first()[0]

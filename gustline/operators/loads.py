@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_of, on_days
+from gustline.functions.clock import on_days
 from gustline.functions.columns import named, present
 from gustline.operators.dating import with_date
 from gustline.schema import READING
 from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach, keys_among
+from gustline.toolkit.scratch import materialize
+
+TURBINE_DATE = ("turbine_id", "date")
 
 
 def latest_load(rows: DataFrame) -> date | None:
@@ -34,14 +37,27 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*READING).agg(*named(load_date="min(load_date)"))
 
 
+def touched_turbine_days(readings: DataFrame) -> DataFrame:
+    """The distinct turbines and dates of the readings, stored, so that Spark knows how few."""
+    return materialize(with_date(readings).select(*TURBINE_DATE).distinct())
+
+
+def on_turbine_days(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """The readings of ``touched_turbine_days``, from a history that is stored with its ``date``.
+
+    Other days are skipped by the scan, and other turbines are dropped before any shuffle.
+    """
+    same_days = history.where(on_days("date", distinct_days(touched, "date")))
+    return attach(same_days, touched, TURBINE_DATE, "left_semi")
+
+
 def mark_known(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``known`` to stored, distinct arrivals: whether history holds an equal reading.
+    """Add ``known`` to stored, distinct arrivals: whether the dated history has an equal reading.
 
-    Equal readings share their day, so only the history of the arrivals' days is compared. If the
-    history is stored with its ``date``, the rest is not even read.
+    Equal readings share their turbine and day, so only those of the history are compared in full.
     """
-    same_days = with_date(history).where(on_days("date", distinct_days(arrivals, day_of())))
-    resent = keys_among(same_days, arrivals, READING).distinct().selectExpr("*", "true as known")
+    nearby = on_turbine_days(history, touched_turbine_days(arrivals))
+    resent = keys_among(nearby, arrivals, READING).distinct().selectExpr("*", "true as known")
     return attach(arrivals, resent, READING).fillna({"known": False})
 
 

@@ -75,6 +75,18 @@ def _rows_where(condition: str) -> str:
     return f"zeroifnull(sum(if({condition}, copies, 0)))"
 
 
+def expand_copies(counted: DataFrame, per_task: int = 1_000_000) -> DataFrame:
+    """Undo ``count_copies`` for stored rows. Very many copies of one are made by several tasks."""
+    lots = (
+        counted.where(f"copies > {per_task}")
+        .selectExpr("*", f"explode(sequence(copies, 1, -{per_task})) as remaining")
+        .repartition("remaining", *READING)
+        .selectExpr("* except (copies, remaining)", f"least(remaining, {per_task}) as copies")
+    )
+    bounded = counted.where(f"copies <= {per_task}").unionByName(lots)
+    return bounded.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+
+
 def check_totals(
     copies: DataFrame, by: Sequence[str] = (), ranges: Ranges = PLAUSIBLE_RANGES, **more: str
 ) -> DataFrame:

@@ -9,23 +9,37 @@ from gustline.functions.text import or_unknown
 from gustline.operators.dating import with_date, with_date_key
 from gustline.operators.imputation import distinct_readings
 from gustline.schema import ATTRIBUTES, FACT_COLUMNS, MEASURES, UNKNOWN
-from gustline.toolkit.ordering import number_rows
+from gustline.toolkit.ordering import next_value, number_rows, scan
 
 PREVIEW_ROWS = 20
 
+_LOWEST_SID, _HIGHEST_SID = -(2**63), 2**63 - 1
 
-def fact_table(silver: DataFrame, first_sid: int = 0) -> DataFrame:
+
+def fact_table(silver: DataFrame) -> DataFrame:
     """One fact per silver row. Further columns of the input follow those of the fact.
 
-    ``record_sid`` is unique and at least ``first_sid``, but has wide gaps and depends on the file
-    layout, which is what spares a shuffle. Give this function a stored table, so that a retried
-    task numbers its rows the same way.
+    ``record_sid`` is unique, but has wide gaps and depends on the file layout, which is what spares
+    a shuffle. Give this function a stored table, so that a retried task numbers its rows the same
+    way.
     """
     extra = [column for column in silver.columns if column not in (*FACT_COLUMNS, "date")]
-    keyed = silver.withColumn("record_sid", F.monotonically_increasing_id() + first_sid)
+    keyed = silver.withColumn("record_sid", F.monotonically_increasing_id())
     return with_date_key(keyed).select(*FACT_COLUMNS, *extra)
 
 
+def first_free_sid(facts: DataFrame) -> int:
+    """The key after the highest one or, if that nears the end of the range, in the widest gap."""
+    highest = facts.agg(F.max("record_sid")).first()[0] or 0
+    if highest <= _HIGHEST_SID // 2:
+        return highest + 1
+    lowest = facts.sparkSession.range(_LOWEST_SID, _LOWEST_SID + 1)
+    taken = facts.select("record_sid").union(lowest).distinct()
+    neighbours = scan(taken, [], ["record_sid"], {"next_sid": next_value("record_sid")})
+    gap = f"double(ifnull(next_sid, {_HIGHEST_SID})) - record_sid"
+    return neighbours.selectExpr(f"max_by(record_sid, {gap})").first()[0] + 1
+
+
 def with_stable_keys(readings: DataFrame) -> DataFrame:
     """Distinct readings numbered from 1 in the order of their fields, the same on every run."""
     order = ["turbine_id", "timestamp", *MEASURES]

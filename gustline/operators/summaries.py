@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_from_key
 from gustline.functions.columns import computed_once, named, present
@@ -19,7 +20,7 @@ def power_summary(
 ) -> DataFrame:
     """Count, lowest, highest, mean and sample deviation of power per group, by default per day.
 
-    Null keys form groups like any other. This works on streams too.
+    Null keys form groups like any other.
 
     Args:
         more: Further aggregates to compute in the same pass.
@@ -37,7 +38,17 @@ def power_summary(
 
 def pooled_means(*columns: str) -> list[Column]:
     """Aggregates over summaries: the means of their means, each weighted by its ``readings``."""
-    return named(**{column: f"sum({column} * readings) / sum(readings)" for column in columns})
+    weighted = "if(min({0}) = max({0}), min({0}), sum({0} * readings) / sum(readings))"
+    return named(**{column: weighted.format(column) for column in columns})
+
+
+def pooled_deviation() -> Column:
+    """Aggregate over one or two rows of ``power_summary``: the deviation of all their powers."""
+    within = "sum((readings - 1) * pow(ifnull(stddev_power_output, 0), 2))"
+    shift = "(max(avg_power_output) - min(avg_power_output))"
+    between = f"pow({shift}, 2) * min(readings) * max(readings) / sum(readings)"
+    both = f"sqrt(({within} + {between}) / (sum(readings) - 1))"
+    return F.expr(f"if(count(*) = 1, max(stddev_power_output), {both}) as stddev_power_output")
 
 
 def pooled_power() -> list[Column]:

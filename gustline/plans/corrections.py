@@ -1,27 +1,34 @@
-"""Merging corrections into the stored facts, and into the anomalies drawn from them."""
+"""Merging corrections into the stored facts, and into the tables drawn from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import day_from_key, day_of
 from gustline.functions.columns import present
 from gustline.operators.anomalies import verdicts_before_and_after
 from gustline.operators.corrections import (
     changed_facts,
     is_valid_correction,
+    rivals_of,
     winning_corrections,
     with_changes,
-    with_record_sids,
 )
-from gustline.operators.loads import latest_load
+from gustline.operators.dating import with_date
+from gustline.operators.loads import latest_load, on_turbine_days, touched_turbine_days
+from gustline.plans import gold
 from gustline.schema import CORRECTION_COLUMNS, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.warehouse import Table, Warehouse
-from gustline.tables import ANOMALIES, FACT
+from gustline.sources.warehouse import Table, TableUnavailable, Warehouse
+from gustline.tables import ANOMALIES, DAILY_SUMMARY, FACT
+from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
 INVALID_CORRECTIONS = Table("bronze_invalid_corrections", CORRECTION_COLUMNS)
+CORRECTION_LOG = Table(
+    "silver_corrections", CORRECTION_COLUMNS | {"date": "date"}, sort_by=("date", "turbine_id")
+)
 FACT_ACTIONS = Table("gold_fact_actions", {"record_sid": "bigint", "action": "string"})
 ALARM_CHANGES = Table(
     "gold_alarm_changes",
@@ -40,34 +47,51 @@ ALARM_CHANGES = Table(
 def merge_corrections(
     warehouse: Warehouse, corrections: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
-    """Update and insert facts, and keep the anomaly table, if there is one, in step with them.
-
-    Existing facts keep their keys, no outlier filter applies, and only the days concerned are
-    rewritten. ``FACT_ACTIONS`` notes how each fact was first touched. The facts are merged last:
-    until then a rerun finds the same changes, and afterwards it finds nothing left to change.
+    """Update and insert facts, and keep the dimensions, summary and anomalies that exist in step.
 
-    Args:
-        corrections: Loads no older than those merged before, or all corrections so far.
+    Valid corrections are logged, and each fact takes the winner among all that were ever logged for
+    it. Loads of corrections may therefore come in any order and any number of times. Existing facts
+    keep their keys, no outlier filter applies, and only the days concerned are read and rewritten.
+    ``FACT_ACTIONS`` notes how each fact was first touched. After a stop, run it again.
     """
-    warehouse.recover(FACT)
-    facts = warehouse.read(FACT)
-    invalid = corrections.where(~is_valid_correction(settings.ranges)).distinct()
-
-    def merge_valid() -> None:
-        changed = changed_facts(facts, winning_corrections(corrections, settings.ranges))
-        if warehouse.recover(ANOMALIES):
-            _judge_touched_days(warehouse, facts, changed, corrections, settings)
-        keyed = with_record_sids(changed, facts)
-        actions = keyed.selectExpr("*", "if(old_sid is null, 'inserted', 'updated') as action")
-        warehouse.insert_new(FACT_ACTIONS, actions, ["record_sid"])
-        warehouse.merge(FACT, keyed, ["record_sid"])
+    if not warehouse.recover(FACT):
+        raise TableUnavailable(f"There are no facts to correct in {warehouse.root}")
+    is_valid = is_valid_correction(settings.ranges)
+    valid = with_date(corrections.where(is_valid))
+    invalid = corrections.where(~is_valid).distinct()
 
     with scratch_scope(warehouse.spark):
-        together(
+        contenders = valid
+        if warehouse.exists(CORRECTION_LOG):
+            logged = on_turbine_days(warehouse.read(CORRECTION_LOG), touched_turbine_days(valid))
+            contenders = valid.unionByName(rivals_of(valid, logged))
+        changed, *_ = together(
             warehouse.spark,
-            merge_valid,
+            lambda: _changes(warehouse, winning_corrections(contenders, settings.ranges)),
+            lambda: warehouse.insert_new(CORRECTION_LOG, valid.distinct(), ["correction_id"]),
             lambda: warehouse.insert_new(INVALID_CORRECTIONS, invalid, ["correction_id"]),
         )
+        # Alarms are judged first, while the facts still show what they were.
+        if warehouse.recover(ANOMALIES):
+            facts = gold.facts_on(warehouse, distinct_days(changed, day_from_key()))
+            _judge_touched_days(warehouse, facts, changed, corrections, settings)
+        gold.add_members(warehouse, changed)
+        _store_changes(warehouse, changed)
+        if warehouse.exists(DAILY_SUMMARY):
+            gold.refresh_summary_of(warehouse, materialize(changed.select(*TURBINE_DAY).distinct()))
+
+
+def _changes(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    winners = materialize(winners)
+    return changed_facts(gold.facts_on(warehouse, distinct_days(winners, day_of())), winners)
+
+
+def _store_changes(warehouse: Warehouse, changed: DataFrame) -> None:
+    updated = changed.where(present("old_sid")).selectExpr("old_sid as record_sid", "*")
+    keyed = updated.unionByName(gold.with_new_sids(warehouse, changed.where("old_sid is null")))
+    actions = keyed.selectExpr("*", "if(old_sid is null, 'inserted', 'updated') as action")
+    warehouse.insert_new(FACT_ACTIONS, actions, ["record_sid"])
+    warehouse.merge(FACT, keyed, ["record_sid"])
 
 
 def refresh_anomalies(
@@ -79,8 +103,8 @@ def refresh_anomalies(
         facts: The facts as they were before the corrections.
     """
     with scratch_scope(warehouse.spark):
-        changed = changed_facts(facts, winning_corrections(corrections, settings.ranges))
-        _judge_touched_days(warehouse, facts, changed, corrections, settings)
+        winners = materialize(winning_corrections(corrections, settings.ranges))
+        _judge_touched_days(warehouse, facts, changed_facts(facts, winners), corrections, settings)
 
 
 def _judge_touched_days(

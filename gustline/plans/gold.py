@@ -1,18 +1,32 @@
 """The gold layer: the star schema, and the daily statistics that are drawn from its facts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gustline.functions.clock import day_from_key
 from gustline.operators.anomalies import daily_anomalies
-from gustline.operators.star import fact_table, time_dimension, turbine_dimension
+from gustline.operators.star import fact_table, first_free_sid, time_dimension, turbine_dimension
 from gustline.operators.summaries import power_summary
-from gustline.schema import TURBINE
+from gustline.schema import TURBINE, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.warehouse import Warehouse
-from gustline.tables import ANOMALIES, DAILY_SUMMARY, DIM_TIME, DIM_TURBINE, FACT, SILVER
+from gustline.sources.warehouse import Days, Table, Warehouse
+from gustline.tables import (
+    ANOMALIES,
+    DAILY_SUMMARY,
+    DIM_TIME,
+    DIM_TURBINE,
+    DISPUTED_DAY,
+    FACT,
+    SILVER,
+)
+from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach
+from gustline.toolkit.ordering import number_rows
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
+_NEXT_SID = "NEXT_SID"
+
 
 def build_star(
     warehouse: Warehouse, members_from: DataFrame | None = None, register: DataFrame | None = None
@@ -25,6 +39,13 @@ def build_star(
     """
     warehouse.replace(FACT, fact_table(warehouse.read(SILVER)))
     members = warehouse.read(FACT) if members_from is None else members_from
+    build_dimensions(warehouse, members, register)
+
+
+def build_dimensions(
+    warehouse: Warehouse, members: DataFrame, register: DataFrame | None = None
+) -> None:
+    """Replace both dimensions with the days and turbines of these facts or readings."""
     together(
         warehouse.spark,
         lambda: warehouse.replace(DIM_TIME, time_dimension(members)),
@@ -56,3 +77,59 @@ def refresh_stats(
             lambda: warehouse.replace(DAILY_SUMMARY, summary),
             lambda: warehouse.replace(ANOMALIES, anomalies),
         )
+
+
+def facts_on(warehouse: Warehouse, days: Days) -> DataFrame:
+    """The partitions that hold all facts whose timestamp or date key names one of the days."""
+    return warehouse.read(FACT, {*days, DISPUTED_DAY})
+
+
+def facts_of_turbine_days(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """All facts of these stored, distinct turbines and date keys."""
+    same_days = facts_on(warehouse, distinct_days(touched, day_from_key()))
+    return attach(same_days, touched, TURBINE_DAY, "left_semi")
+
+
+def with_new_sids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Give the rows keys that no fact has had, and reserve them before they are used.
+
+    The next free key is kept with the fact table, whose keys are scanned once after each rebuild.
+    """
+
+    def next_sid() -> int:
+        noted = warehouse.noted(FACT, _NEXT_SID)
+        return first_free_sid(warehouse.read(FACT)) if noted is None else noted
+
+    numbered, first = together(
+        warehouse.spark, lambda: number_rows(rows, [], "record_sid"), next_sid
+    )
+    warehouse.note(FACT, _NEXT_SID, first + numbered.count())
+    return numbered.withColumn("record_sid", F.col("record_sid") + (first - 1))
+
+
+def add_members(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Add the days and turbines of these facts to the dimensions that exist, each once."""
+
+    def extend(table: Table, members: DataFrame, key: str) -> None:
+        if warehouse.exists(table):
+            warehouse.insert_new(table, members, [key])
+
+    together(
+        warehouse.spark,
+        lambda: extend(DIM_TIME, time_dimension(facts), "date_key"),
+        lambda: extend(DIM_TURBINE, turbine_dimension(facts), "turbine_id"),
+    )
+
+
+def refresh_summary_of(warehouse: Warehouse, touched: DataFrame) -> None:
+    """Work out the daily summary of these turbine-days anew from the stored facts."""
+    summary = materialize(power_summary(facts_of_turbine_days(warehouse, touched)))
+    warehouse.merge(DAILY_SUMMARY, summary, TURBINE_DAY)
+
+
+def refresh_anomalies_of(
+    warehouse: Warehouse, touched: DataFrame, settings: Settings = DEFAULTS
+) -> None:
+    """Work out the anomalies of these turbine-days anew from the stored facts."""
+    anomalies = daily_anomalies(facts_of_turbine_days(warehouse, touched), settings.sigmas)
+    warehouse.merge(ANOMALIES, materialize(anomalies), TURBINE_DAY, touched)

@@ -5,46 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_from_key, on_days
-from gustline.functions.columns import named, present
-from gustline.functions.measures import in_range
+from gustline.functions.clock import on_days
 from gustline.operators.cleaning import clean_distinct, clean_each_load
 from gustline.operators.dating import date_as_key, with_date
+from gustline.operators.imputation import distinct_readings
 from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
-from gustline.operators.star import fact_table, time_dimension, turbine_dimension
-from gustline.operators.summaries import pooled_power, power_summary
-from gustline.schema import (
-    DATED_READING_COLUMNS,
-    FACT_COLUMNS,
-    LOADED_READING_COLUMNS,
-    TURBINE,
-    TURBINE_DAY,
-)
+from gustline.plans import gold
+from gustline.schema import DATED_READING_COLUMNS, LOADED_READING_COLUMNS, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
-from gustline.tables import DIM_TIME, DIM_TURBINE, POWER_RANGE_COLUMNS, TURBINE_DAY_COLUMNS
-from gustline.toolkit.frames import distinct_days
-from gustline.toolkit.joins import attach
+from gustline.sources.warehouse import Table, Warehouse
+from gustline.tables import ANOMALIES, BRONZE, DAILY_SUMMARY, DIM_TIME, DIM_TURBINE, FACT
+from gustline.toolkit.frames import distinct_days, no_rows
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
 _BY_LOAD = ("load_date",)
+_REMEMBERED = "REMEMBERED"
 
-PROCESSED_LOADS = Table("processed_loads", {"load_date": "date", "next_sid": "bigint"})
+CLEANED_LOADS = Table("cleaned_loads", {"load_date": "date"})
+PROCESSED_LOADS = Table("processed_loads", {"load_date": "date"})
 SET_ASIDE_BY_LOAD = Table("bronze_set_aside_by_load", LOADED_READING_COLUMNS, _BY_LOAD)
-BRONZE_BY_LOAD = Table("bronze_by_load", DATED_READING_COLUMNS, _BY_LOAD, sort_by=("date",))
-SILVER_BY_LOAD = Table("silver_by_load", DATED_READING_COLUMNS, _BY_LOAD)
-FACT_BY_LOAD = Table("gold_fact_by_load", FACT_COLUMNS | {"load_date": "date"}, _BY_LOAD)
-RUNNING_SUMMARY = Table(
-    "gold_running_daily_summary",
-    TURBINE_DAY_COLUMNS
-    | {"readings": "bigint"}
-    | POWER_RANGE_COLUMNS
-    | {"first_load": "date", "last_load": "date"},
-    (KEY_DAY,),
-)
+BRONZE_BY_LOAD = Table("bronze_by_load", DATED_READING_COLUMNS, _BY_LOAD, ("date", "turbine_id"))
+SILVER_BY_LOAD = Table("silver_by_load", DATED_READING_COLUMNS | {"record_sid": "bigint"}, _BY_LOAD)
 POWER_SKETCHES = Table(
     "gold_power_sketches",
     {"location": "string", "load_date": "date", "readings": "bigint", "sketch": "binary"},
@@ -52,104 +36,95 @@ POWER_SKETCHES = Table(
 )
 
 
-def _not_in(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return mark_known(materialize(arrivals), history).where("not known").drop("known")
-
-
 def process_new_loads(
     warehouse: Warehouse, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> list[date]:
     """Carry the loads that are not processed yet through bronze, silver and gold, and list them.
 
-    A reading is new in the first load that brings it. Each load is cleaned by its own means and
-    fences, so the result is the same however loads are grouped into runs, and the loads of a run
-    can be handled together. They are recorded last, and until then a rerun replaces their
-    partitions, so a stop loses and repeats nothing.
-    """
-    spark = warehouse.spark
-    progress = warehouse.read_for_update(PROCESSED_LOADS).collect()
-    processed = {entry.load_date for entry in progress}
-    first_sid = max((entry.next_sid for entry in progress), default=0)
-    new_loads = sorted(distinct_days(readings, "load_date") - processed)
-    if not new_loads:
-        return []
-    incoming, several = readings.where(on_days("load_date", new_loads)), len(new_loads) > 1
-
-    def set_aside() -> None:
-        warehouse.replace_partitions(SET_ASIDE_BY_LOAD, incoming.where(has_critical_null()))
-
-    def add_to_bronze_and_silver() -> None:
-        arrivals = first_arrivals(incoming.where(~has_critical_null()))
-        if processed:
-            arrivals = _not_in(warehouse.read(BRONZE_BY_LOAD, processed), arrivals)
-        warehouse.replace_partitions(BRONZE_BY_LOAD, with_date(arrivals), regroup=several)
-        bronze = warehouse.read(BRONZE_BY_LOAD, new_loads)
-        if several:
-            survivors = clean_each_load(bronze, settings)
-        else:
-            survivors = clean_distinct(bronze, settings).survivors
-        warehouse.replace_partitions(SILVER_BY_LOAD, survivors, regroup=False)
-
-    with scratch_scope(spark):
-        together(spark, set_aside, add_to_bronze_and_silver)
-    next_sid = _add_to_star(warehouse, new_loads, first_sid)
-    warehouse.record(PROCESSED_LOADS, [(load, next_sid) for load in new_loads])
-    return new_loads
+    Gold is the same fact table, dimensions, daily summary and anomalies that a full refresh builds
+    and that corrections change; those that are missing are built. A reading is new in the first
+    load that brings it. Each load is cleaned by its own means and fences, so the result is the same
+    however loads are grouped into runs, and the loads of a run can be handled together.
 
+    Loads are recorded once their rows and keys are in silver, and again once they are in gold.
+    Either half can be repeated, so a stop loses and repeats nothing.
+    """
+    cleaned, processed = (
+        {entry.load_date for entry in warehouse.read_for_update(log).collect()}
+        for log in (CLEANED_LOADS, PROCESSED_LOADS)
+    )
+    if new_loads := sorted(distinct_days(readings, "load_date") - cleaned):
+        with scratch_scope(warehouse.spark):
+            _add_to_bronze(warehouse, readings, new_loads)
+            _add_to_silver(warehouse, new_loads, settings)
+        warehouse.record(CLEANED_LOADS, [(load,) for load in new_loads])
+    if waiting := sorted(cleaned.union(new_loads) - processed):
+        with scratch_scope(warehouse.spark):
+            _add_to_gold(warehouse, waiting, settings)
+        warehouse.record(PROCESSED_LOADS, [(load,) for load in waiting])
+    return waiting
+
+
+def _remember_full_refresh(warehouse: Warehouse) -> None:
+    """File a full refresh's readings under no load, once, so that resends of them are known."""
+    if warehouse.exists(BRONZE) and warehouse.noted(BRONZE, _REMEMBERED) is None:
+        dated = with_date(distinct_readings(warehouse.read(BRONZE)))
+        undated_load = dated.withColumn("load_date", F.lit(None))
+        warehouse.replace_partitions(BRONZE_BY_LOAD, undated_load, regroup=False)
+        warehouse.note(BRONZE, _REMEMBERED, 1)
+
+
+def _add_to_bronze(warehouse: Warehouse, readings: DataFrame, loads: list[date]) -> None:
+    in_loads = on_days("load_date", loads)
+    incoming = readings.where(in_loads)
+    critical = incoming.where(has_critical_null())
+
+    def add_new_readings() -> None:
+        _remember_full_refresh(warehouse)
+        arrivals = with_date(first_arrivals(incoming.where(~has_critical_null())))
+        if warehouse.recover(BRONZE_BY_LOAD):
+            history = warehouse.read(BRONZE_BY_LOAD).where(F.isnull("load_date") | ~in_loads)
+            arrivals = mark_known(materialize(arrivals), history).where("not known")
+        warehouse.replace_partitions(BRONZE_BY_LOAD, arrivals, regroup=len(loads) > 1)
+
+    together(
+        warehouse.spark,
+        add_new_readings,
+        lambda: warehouse.replace_partitions(SET_ASIDE_BY_LOAD, critical),
+    )
 
-def _add_to_star(warehouse: Warehouse, loads: list[date], first_sid: int) -> int:
-    """Add the silver rows of these loads to the star schema, and return the next free key."""
-    silver = warehouse.read(SILVER_BY_LOAD, loads)
 
-    def add_facts() -> int | None:
-        warehouse.replace_partitions(FACT_BY_LOAD, fact_table(silver, first_sid), regroup=False)
-        return warehouse.read(FACT_BY_LOAD, loads).agg(F.max("record_sid")).first()[0]
+def _add_to_silver(warehouse: Warehouse, loads: list[date], settings: Settings) -> None:
+    bronze = warehouse.read(BRONZE_BY_LOAD, loads)
+    if len(loads) > 1:
+        survivors = clean_each_load(bronze, settings)
+    else:
+        survivors = clean_distinct(bronze, settings).survivors
+    if not warehouse.recover(FACT):
+        warehouse.replace(FACT, no_rows(warehouse.spark, FACT.columns))
+    keyed = gold.with_new_sids(warehouse, survivors)
+    warehouse.replace_partitions(SILVER_BY_LOAD, keyed, regroup=False)
 
-    last_sid, *_ = together(
-        warehouse.spark,
-        add_facts,
-        lambda: warehouse.insert_new(DIM_TIME, time_dimension(silver), ["date_key"]),
-        lambda: warehouse.insert_new(DIM_TURBINE, turbine_dimension(silver), TURBINE),
-    )
-    return first_sid if last_sid is None else last_sid + 1
 
+def _add_to_gold(warehouse: Warehouse, loads: list[date], settings: Settings) -> None:
+    facts = date_as_key(warehouse.read(SILVER_BY_LOAD, loads))
+    warehouse.insert_new(FACT, facts, ["record_sid"])
+    touched = materialize(facts.select(*TURBINE_DAY).distinct())
 
-def update_daily_summary(
-    warehouse: Warehouse, readings: DataFrame, settings: Settings = DEFAULTS
-) -> None:
-    """Fold the loads after the last one merged into the running daily summary.
+    def update_dimensions() -> None:
+        if warehouse.exists(DIM_TIME) and warehouse.exists(DIM_TURBINE):
+            gold.add_members(warehouse, touched)
+        else:
+            gold.build_dimensions(warehouse, warehouse.read(FACT))
 
-    Only the turbine-days that gain a reading change, old days included. The summary itself shows
-    how far it has got, so it cannot disagree with a separate record after a stop.
+    def update_statistics() -> None:
+        if warehouse.exists(DAILY_SUMMARY) and warehouse.exists(ANOMALIES):
+            gold.refresh_summary_of(warehouse, touched)
+            gold.refresh_anomalies_of(warehouse, touched, settings)
+        else:
+            gold.refresh_stats(warehouse, settings)
 
-    Args:
-        readings: All loads so far; the earlier ones are needed to recognise resends.
-    """
-    plausible = in_range("power_output", ranges=settings.ranges)
-    usable = readings.where(present("turbine_id")).where(plausible)
-
-    def summarise(arrivals: DataFrame) -> DataFrame:
-        loads = {"first_load": "min(load_date)", "last_load": "max(load_date)"}
-        days = power_summary(with_date(arrivals), ["turbine_id", "date"], **loads)
-        return date_as_key(days).drop("stddev_power_output")
-
-    merged_up_to = warehouse.read_for_update(RUNNING_SUMMARY).agg(F.max("last_load")).first()[0]
-    if merged_up_to is None:
-        warehouse.replace(RUNNING_SUMMARY, summarise(first_arrivals(usable)))
-        return
-
-    is_new = F.col("load_date") > F.lit(merged_up_to)
-    with scratch_scope(warehouse.spark):
-        arrivals = _not_in(usable.where(~is_new), first_arrivals(usable.where(is_new)))
-        gains = materialize(summarise(arrivals))
-        stored = warehouse.read(RUNNING_SUMMARY, distinct_days(gains, day_from_key()))
-        combined = (
-            attach(stored, gains.select(*TURBINE_DAY), TURBINE_DAY, "left_semi")
-            .unionByName(gains)
-            .groupBy(*TURBINE_DAY)
-            .agg(*pooled_power(), *named(first_load="min(first_load)", last_load="max(last_load)"))
-        )
-        warehouse.merge(RUNNING_SUMMARY, combined, TURBINE_DAY)
+    together(warehouse.spark, update_dimensions, update_statistics)
 
 
 def store_power_sketches(

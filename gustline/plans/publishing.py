@@ -1,13 +1,17 @@
-"""Handing the tables of a full refresh to readers as managed tables of Spark's catalog."""
+"""Handing the warehouse's tables to readers as managed tables of Spark's catalog."""
 
+from gustline.plans.incremental import BRONZE_BY_LOAD, SILVER_BY_LOAD
 from gustline.sources.warehouse import Warehouse
-from gustline.tables import CORE_TABLES
+from gustline.tables import BRONZE, CORE_TABLES, SILVER
+
+_LOWER_LAYERS = (BRONZE, BRONZE_BY_LOAD, SILVER, SILVER_BY_LOAD)
 
 
 def publish_tables(warehouse: Warehouse, database: str, table_format: str = "parquet") -> list[str]:
-    """Copy the seven tables into a database, replacing earlier copies, and return their names.
+    """Copy the layers into a database, replacing earlier copies, and return the tables' names.
 
-    Nothing is copied unless all seven are complete.
+    Nothing is copied unless all five gold tables are there. Bronze and silver are copied in the
+    forms that exist: that of a full refresh, that of incremental loads, or both.
 
     Args:
         database: Another database than the one in which the warehouse lists its own files.
@@ -16,7 +20,9 @@ def publish_tables(warehouse: Warehouse, database: str, table_format: str = "par
     """
     if database == warehouse.database:
         raise ValueError(f"The warehouse itself is listed in {database}; publish to another one")
-    stored = [(table, warehouse.read(table)) for table in CORE_TABLES.values()]
+    gold = [table for table in CORE_TABLES.values() if table not in _LOWER_LAYERS]
+    tables = [*filter(warehouse.exists, _LOWER_LAYERS), *gold]
+    stored = [(table, warehouse.read(table)) for table in tables]
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for table, rows in stored:
         layout = [column for column in table.partition_by if column in table.columns]

@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from gustline.plans.bronze import build_bronze
 from gustline.plans.gold import build_star, refresh_stats
-from gustline.plans.silver import build_bronze_and_silver
+from gustline.plans.silver import build_bronze_and_silver, build_silver
 from gustline.plans.training import train_models
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import Warehouse
@@ -18,8 +19,13 @@ from gustline.toolkit.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-# The steps of each task, in order. One step writes bronze and silver, which share a shuffle.
-TASKS = {"warehouse": ("silver", "gold"), "stats": ("stats",), "ml": ("models",)}
+LAYERS = ("bronze", "silver", "gold")
+STEPS = (*LAYERS, "stats", "models")
+TASKS = {layer: (layer,) for layer in LAYERS} | {
+    "warehouse": LAYERS,
+    "stats": ("stats",),
+    "ml": ("models",),
+}
 
 
 def steps_of(tasks: Iterable[str]) -> list[str]:
@@ -27,7 +33,7 @@ def steps_of(tasks: Iterable[str]) -> list[str]:
     wanted = {task.strip().lower() for task in tasks}
     if unknown := sorted(wanted - TASKS.keys()):
         raise ValueError(f"Unknown tasks {unknown}; choose from {list(TASKS)}")
-    return [step for task, steps in TASKS.items() if task in wanted for step in steps]
+    return [step for step in STEPS if any(step in TASKS[task] for task in wanted)]
 
 
 def run_tasks(
@@ -39,20 +45,21 @@ def run_tasks(
     stop_after: str | None = None,
     fact_table_name: str | None = None,
 ) -> list[str]:
-    """Run the tasks ``warehouse``, ``stats`` and ``ml``, or some of them. Returns the steps run.
+    """Run any of ``bronze``, ``silver``, ``gold``, ``stats`` and ``ml``, and list the steps run.
 
-    Every step reads what the one before stored and replaces its own tables, so repeating a step
-    is harmless. A refused input or a missing table raises, and later steps do not run.
+    ``warehouse`` stands for the first three. Every step reads what the one before stored and
+    replaces its own tables, so repeating a step is harmless. A refused input, a missing table or a
+    failed write raises; the tables not yet replaced stay as they were, and later steps do not run.
 
     Args:
-        csv_path: The CSV files, folder or glob pattern that the ``warehouse`` task loads.
+        csv_path: The CSV files, folder or glob pattern that ``bronze`` loads.
         run_id: Names this run. Calling again with the same id skips the steps that it finished.
         stop_after: A step after which to stop.
         fact_table_name: Facts in Spark's catalog for ``stats`` and ``ml``, if not the warehouse's.
     """
     steps = steps_of(tasks)
-    if "silver" in steps and csv_path is None:
-        raise ValueError("The warehouse task needs the path of the CSV files")
+    if "bronze" in steps and csv_path is None:
+        raise ValueError("The bronze layer needs the path of the CSV files")
     if run_id is not None and not re.fullmatch(r"\w[\w.-]*", run_id):
         raise ValueError("A run id consists of letters, digits, '_', '.' and '-'")
     if stop_after is not None:
@@ -61,11 +68,16 @@ def run_tasks(
         steps = steps[: steps.index(stop_after) + 1]
 
     actions = {
-        "silver": lambda: build_bronze_and_silver(warehouse, csv_path, settings),
+        "bronze": lambda: build_bronze(warehouse, csv_path, settings),
+        "silver": lambda: build_silver(warehouse, settings),
         "gold": lambda: build_star(warehouse),
         "stats": lambda: refresh_stats(warehouse, settings, fact_table_name),
         "models": lambda: train_models(warehouse, settings, fact_table_name),
     }
+    if "bronze" in steps and "silver" in steps:
+        # Run together, the two layers share a shuffle and count as one step.
+        steps.remove("bronze")
+        actions["silver"] = lambda: build_bronze_and_silver(warehouse, csv_path, settings)
     ran = []
     for step in steps:
         finished = warehouse.path("_runs", run_id, step) if run_id else None

@@ -11,6 +11,7 @@ from gustline.operators.register import (
 from gustline.schema import ATTRIBUTE_COLUMNS, REGISTER_CHANGE_COLUMNS, REGISTER_COLUMNS, TURBINE
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize, scratch_scope
 
 CURRENT_TURBINES = Table(
     "gold_dim_turbine_current",
@@ -41,7 +42,8 @@ def apply_register_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     touched = edits.select(*TURBINE).distinct()
     their_edits = attach(warehouse.read(REGISTER_EDITS), touched, TURBINE, "left_semi")
     edited = edited_turbines(warehouse.read_for_update(CURRENT_TURBINES), their_edits)
-    warehouse.merge(CURRENT_TURBINES, edited, TURBINE)
+    with scratch_scope(warehouse.spark):
+        warehouse.merge(CURRENT_TURBINES, materialize(edited), TURBINE)
 
 
 def rebuild_turbine_versions(warehouse: Warehouse, register: DataFrame, changes: DataFrame) -> None:

@@ -6,30 +6,40 @@ layers what moved.
 """
 
 from dataclasses import astuple
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import on_days
 from gustline.operators.cleaning import Cleaning, CleaningRules, clean, clean_distinct
-from gustline.operators.loads import first_arrivals, latest_load, mark_known
+from gustline.operators.dating import with_date
+from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.outliers import Fence, within
-from gustline.operators.quality import count_copies
+from gustline.operators.quality import count_copies, expand_copies
 from gustline.plans.bronze import validate
-from gustline.schema import LOADED_READING_COLUMNS, MEASURES, READING_COLUMNS
+from gustline.schema import (
+    DATED_READING_COLUMNS,
+    LOADED_READING_COLUMNS,
+    MEASURES,
+    READING,
+    READING_COLUMNS,
+)
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.csv_files import read_csv
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.tables import BRONZE, SILVER
-from gustline.toolkit.frames import few_rows
+from gustline.toolkit.frames import distinct_days, few_rows
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
+SEEN_READINGS = Table(
+    "silver_frozen_seen", DATED_READING_COLUMNS, ("load_date",), ("date", "turbine_id")
+)
 FROZEN_SILVER = Table("silver_frozen_rules", LOADED_READING_COLUMNS, ("load_date",))
 MERGE_OUTCOMES = Table(
     "silver_merge_outcomes", LOADED_READING_COLUMNS | {"outcome": "string"}, ("load_date",)
 )
-REBUILDS = Table("silver_rebuilds", {"load_date": "date"})
+REBUILDS = Table("silver_rebuilds", {"load_date": "date", "rebuild_no": "int"})
 SILVER_CHANGES = Table(
     "silver_changes",
     READING_COLUMNS | {"change": "string", "from_history": "boolean", "load_date": "date"},
@@ -58,11 +68,11 @@ def build_bronze_and_silver(
 ) -> Cleaning:
     """``build_bronze`` and ``build_silver`` in one, so that they share the search for repeats.
 
-    The cleaning that is returned lies in the caller's scratch space.
+    The files are parsed once. The cleaning that is returned lies in the caller's scratch space.
     """
-    records = read_csv(warehouse.spark, csv_path)
-    copies = materialize(count_copies(records))
+    copies = materialize(count_copies(read_csv(warehouse.spark, csv_path)))
     validate(copies, settings)
+    records = expand_copies(copies)
 
     def write_silver() -> Cleaning:
         cleaning = clean_distinct(copies.drop("copies"), settings)
@@ -97,8 +107,9 @@ def load_rules(warehouse: Warehouse, name: str) -> CleaningRules:
 
 def freeze_history(warehouse: Warehouse, history: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the cleaned history, each reading under its first load, and freeze its rules."""
+    warehouse.replace(SEEN_READINGS, with_date(first_arrivals(history)))
     with scratch_scope(warehouse.spark):
-        cleaning = clean_distinct(materialize(first_arrivals(history)), settings)
+        cleaning = clean_distinct(warehouse.read(SEEN_READINGS).drop("date"), settings)
         together(
             warehouse.spark,
             lambda: warehouse.replace(FROZEN_SILVER, cleaning.survivors),
@@ -106,23 +117,25 @@ def freeze_history(warehouse: Warehouse, history: DataFrame, settings: Settings
         )
 
 
-def merge_with_frozen_rules(warehouse: Warehouse, loads: DataFrame, history: DataFrame) -> None:
+def merge_with_frozen_rules(warehouse: Warehouse, loads: DataFrame) -> None:
     """Add the new readings of whole loads that pass the frozen rules, and log every outcome.
 
-    A load has its own partition, so earlier rows are not touched and a repeat adds nothing.
-
-    Args:
-        history: The raw readings of all earlier loads, by which resends are recognised.
+    A load has its own partition, so earlier rows are not touched and a repeat adds nothing. Resends
+    are looked up among the stored readings of the turbine-days that the loads touch.
     """
     outcome = "case when known then 'known' when passes then 'merged' else 'rejected' end"
     rules = load_rules(warehouse, _FROZEN)
     with scratch_scope(warehouse.spark):
-        arrivals = mark_known(materialize(first_arrivals(loads)), history)
-        judged = materialize(rules.judge(arrivals).selectExpr("*", f"{outcome} as outcome"))
+        arrivals = materialize(with_date(first_arrivals(loads)))
+        in_loads = on_days("load_date", distinct_days(arrivals, "load_date"))
+        history = warehouse.read_for_update(SEEN_READINGS).where(~in_loads)
+        arrivals = materialize(mark_known(arrivals, history))
+        judged = rules.judge(arrivals).selectExpr("*", f"{outcome} as outcome")
         together(
             warehouse.spark,
             lambda: warehouse.replace_partitions(FROZEN_SILVER, judged.where("outcome = 'merged'")),
             lambda: warehouse.replace_partitions(MERGE_OUTCOMES, judged),
+            lambda: warehouse.replace_partitions(SEEN_READINGS, arrivals.where("not known")),
         )
 
 
@@ -132,45 +145,41 @@ def rebuild_silver(
     settings: Settings = DEFAULTS,
     record_changes: bool = True,
 ) -> None:
-    """Rebuild silver from all loads, unless it was already rebuilt after the latest one.
+    """Rebuild silver from all loads, if any of them, however old its date, is not in it yet.
 
     Args:
-        record_changes: File the readings that entered or left silver under the latest load.
+        record_changes: File the readings that entered or left silver under the latest new load.
     """
-    rebuilds = warehouse.read_for_update(REBUILDS).collect()
-    previous = max((entry.load_date for entry in rebuilds), default=None)
-    latest = latest_load(readings)
-    if latest is None or latest == previous:
+    rebuild_of = dict(warehouse.read_for_update(REBUILDS).collect())
+    new_loads = sorted(distinct_days(readings, "load_date") - rebuild_of.keys())
+    if not new_loads:
         return
 
+    previous = max(rebuild_of.values(), default=0)
+    from_history = F.bool_or(on_days("load_date", rebuild_of)).alias("from_history")
     with scratch_scope(warehouse.spark):
-        arrivals = materialize(first_arrivals(readings)).withColumn("unfilled", F.struct(*MEASURES))
-        cleaning = clean_distinct(arrivals, settings)
+        distinct = materialize(readings.groupBy(*READING).agg(from_history))
+        cleaning = clean_distinct(distinct.withColumn("unfilled", F.struct(*MEASURES)), settings)
         writes = [
             lambda: warehouse.replace(SILVER, cleaning.survivors),
-            lambda: save_rules(warehouse, f"{latest:%Y%m%d}", cleaning.rules),
+            lambda: save_rules(warehouse, f"rebuild_{previous + 1}", cleaning.rules),
         ]
         if record_changes:
             changes = _changes_since(warehouse, previous, cleaning)
-            filed = changes.withColumn("load_date", F.lit(latest))
+            filed = changes.withColumn("load_date", F.lit(new_loads[-1]))
             writes.append(lambda: warehouse.replace_partitions(SILVER_CHANGES, filed))
         together(warehouse.spark, *writes)
-    warehouse.record(REBUILDS, [(latest,)])
+    warehouse.record(REBUILDS, [(load, previous + 1) for load in new_loads])
 
 
-def _changes_since(warehouse: Warehouse, previous: date | None, cleaning: Cleaning) -> DataFrame:
+def _changes_since(warehouse: Warehouse, rebuild_no: int, cleaning: Cleaning) -> DataFrame:
     """Judge each reading by the rules of both rebuilds, which spares joining old and new silver."""
     unfilled = {measure: F.col(f"unfilled.{measure}") for measure in MEASURES}
     rows = cleaning.filled.withColumn("in_new", within(cleaning.rules.fences)).withColumns(unfilled)
-    if previous is None:
-        rows = rows.selectExpr("*", "false as passes", "false as from_history")
+    if rebuild_no:
+        rows = load_rules(warehouse, f"rebuild_{rebuild_no}").judge(rows).withColumns(unfilled)
     else:
-        rows = (
-            load_rules(warehouse, f"{previous:%Y%m%d}")
-            .judge(rows)
-            .withColumns(unfilled)
-            .selectExpr("*", f"load_date <= date'{previous}' as from_history")
-        )
+        rows = rows.selectExpr("*", "false as passes")
     return rows.where("in_new != (from_history and passes)").selectExpr(
         "*", "if(in_new, 'added', 'removed') as change"
     )

@@ -1,20 +1,29 @@
 """Jobs that rebuild the warehouse or one of its layers in full."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import named
+from gustline.operators.loads import split_off_latest_load
 from gustline.plans.bronze import LoadRefused
 from gustline.plans.exploration import explore
 from gustline.plans.gold import build_star, read_star, refresh_stats
-from gustline.plans.refresh import TASKS, run_tasks, table_sizes
+from gustline.plans.refresh import LAYERS, TASKS, run_tasks, table_sizes
 from gustline.plans.silver import build_silver
 from gustline.schema import TURBINE_DAY
 from gustline.sources.datasets import load_deliveries, register_view
 from gustline.sources.landing import land
-from gustline.sources.warehouse import Warehouse
-from gustline.tables import ANOMALIES, DAILY_SUMMARY, DIM_TURBINE, FACT, SILVER
+from gustline.sources.warehouse import Table, Warehouse
+from gustline.tables import ANOMALIES, DAILY_SUMMARY, DIM_TIME, DIM_TURBINE, FACT, SILVER
 from gustline.toolkit.frames import no_rows
 from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.session import together
+
+log = logging.getLogger(__name__)
 
 _OVERVIEW_COUNTS = ("fact_rows", "summary_rows", "anomaly_rows")
 _OVERVIEW_COLUMNS = dict.fromkeys(("turbine_id", *_OVERVIEW_COUNTS), "bigint") | {
@@ -66,9 +75,11 @@ def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the analyst's run stores for each turbine; nothing if the feed is refused."""
     warehouse = Warehouse.temporary(spark)
     try:
-        explore(warehouse, _land_regular_feed(spark, data_dir))
+        previews = explore(warehouse, _land_regular_feed(spark, data_dir))
     except LoadRefused:
         return no_rows(spark, _OVERVIEW_COLUMNS)
+    for stage, shown in zip(previews, together(spark, *(p.collect for p in previews.values()))):
+        log.info("Preview of %s: %s", stage, shown)
 
     rows = F.count("*")
     figures = [
@@ -93,3 +104,38 @@ def full_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return no_rows(spark, {"table_name": "string", "row_count": "bigint"})
     run_tasks(Warehouse(spark, warehouse.root), TASKS, landing, run_id="refresh")
     return table_sizes(warehouse)
+
+
+class _BreakingWarehouse(Warehouse):
+    """For a recovery drill: storage that gives out when about half of the facts are written."""
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, reach: str) -> None:
+        if table != FACT:
+            return super()._write(table, rows, folder, reach)
+        super()._write(table, rows.where("hash(record_sid) < 0"), folder, reach)
+        raise InterruptedError(f"The write to {folder} broke off")
+
+
+def failed_rebuild_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after yesterday's rebuild, after today's breaks off in the facts, and after a retry."""
+    warehouse = Warehouse.temporary(spark)
+    earlier, latest = split_off_latest_load(load_deliveries(spark, data_dir, "reading_files"))
+    landing = land(earlier)
+
+    def rebuild(run_no: int, storage: Warehouse, run_id: str) -> DataFrame:
+        try:
+            for layer in LAYERS:
+                run_tasks(storage, [layer], landing, run_id=run_id)
+        except (LoadRefused, InterruptedError) as failure:
+            log.error("Run %d failed: %s", run_no, failure)
+        facts, turbines, days = map(warehouse.read_for_update, (FACT, DIM_TURBINE, DIM_TIME))
+        figures = named(fact_rows="count(*)", avg_power_output="avg(power_output)")
+        sizes = named(dim_turbine_rows=f"{turbines.count()}L", dim_time_rows=f"{days.count()}L")
+        per_turbine = facts.groupBy("turbine_id").agg(*figures)
+        return materialize(per_turbine.select(F.lit(run_no).alias("run_no"), "*", *sizes))
+
+    runs = [rebuild(1, warehouse, "yesterday")]
+    land(latest, landing)
+    runs.append(rebuild(2, _BreakingWarehouse(spark, warehouse.root), "today"))
+    runs.append(rebuild(3, warehouse, "today"))
+    return reduce(DataFrame.union, runs)

@@ -71,3 +71,25 @@ sizes AS (
     UNION ALL SELECT 'anomalies', count(*) FROM ({anomalies_of("fact")}))
 SELECT sizes.* FROM sizes, gate WHERE accepted
 """
+
+FAILED_REBUILD_RECOVERY = f"""
+WITH {CSV_RECORDS_CTE},
+today AS (SELECT * FROM records WHERE source = 'reading_files'),
+yesterday AS (SELECT * FROM today WHERE load_date < (SELECT max(load_date) FROM reading_files)),
+{cleaning_cte("earlier", f"(SELECT DISTINCT {READING} FROM yesterday)")},
+{cleaning_cte("later", f"(SELECT DISTINCT {READING} FROM today)")},
+gates AS (
+    SELECT NOT EXISTS (FROM yesterday WHERE {CRITICAL_NULL}) AS first_accepted,
+        NOT EXISTS (FROM today WHERE {CRITICAL_NULL}) AS retry_accepted),
+stored AS (
+    SELECT run_no, {READING} FROM earlier, gates, (VALUES (1), (2), (3)) runs (run_no)
+    WHERE first_accepted AND (run_no < 3 OR NOT retry_accepted)
+    UNION ALL SELECT 3, {READING} FROM later, gates WHERE retry_accepted),
+sizes AS (
+    SELECT run_no, count(DISTINCT turbine_id) AS dim_turbine_rows,
+        count(DISTINCT coalesce({DATE_KEY}, '')) AS dim_time_rows
+    FROM stored GROUP BY run_no)
+SELECT run_no, turbine_id, count(*) AS fact_rows, avg(power_output) AS avg_power_output,
+    dim_turbine_rows, dim_time_rows
+FROM stored JOIN sizes USING (run_no) GROUP BY ALL
+"""

@@ -23,7 +23,6 @@ from gustline.sources.warehouse import Warehouse
 from gustline.streaming import aggregates, alerts, ingest, presence
 from gustline.streaming.runner import watch_parquet
 from gustline.toolkit.scratch import materialize, scratch_folder
-from gustline.toolkit.session import bundled_listing
 
 _Job = Callable[[Warehouse, DataFrame], StreamingQuery]
 
@@ -54,8 +53,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_size = max(archive.count() // 2, 1)
     for deliveries in split_off_latest_load(archive):
         land(deliveries, landing)
-        with bundled_listing(spark):
-            ingest.ingest_files(warehouse, landing, files_per_batch=batch_size).awaitTermination()
+        ingest.ingest_files(warehouse, landing, files_per_batch=batch_size).awaitTermination()
     return warehouse.read_for_update(ingest.LIVE_BRONZE).drop("batch_id")
 
 
@@ -75,7 +73,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily summary. Some facts of every day, chosen by hash, come after the restart."""
     late = F.hash("record_sid") >= 2**31 * 7 // 8
     warehouse = _run(spark, data_dir, aggregates.summarise_days, "turbine_facts", lambda _: late)
-    return warehouse.read(aggregates.LIVE_DAILY_SUMMARY)
+    return warehouse.read(aggregates.LIVE_DAILY_SUMMARY).drop("batch_id")
 
 
 def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_location_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wind farm's power over three hours, for every whole hour of reading time."""
     job = partial(aggregates.track_farm_power, register=load(spark, data_dir, "turbine_register"))
-    return _run(spark, data_dir, job).read(aggregates.FARM_POWER).drop("date_key")
+    return _run(spark, data_dir, job).read(aggregates.FARM_POWER).drop("date_key", "batch_id")
 
 
 def stream_turbine_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +103,11 @@ def stream_turbine_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each turbine reports."""
-    return _run(spark, data_dir, presence.track_sessions).read(presence.SESSIONS).drop("batch_id")
+    return presence.reporting_sessions(_run(spark, data_dir, presence.track_sessions))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted power per turbine and day, scored by the saved linear model."""
     model = saved_models(spark, data_dir, [LINEAR]).get(LINEAR)
     warehouse = _run(spark, data_dir, partial(aggregates.track_model, power_model=model))
-    return warehouse.read(aggregates.MODEL_TRACKING)
+    return warehouse.read(aggregates.MODEL_TRACKING).drop("batch_id")

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from gustline.operators.anomalies import daily_anomalies
 from gustline.operators.loads import split_off_latest_load
-from gustline.plans import corrections, incremental, silver
-from gustline.schema import MEASURES
+from gustline.operators.quality import has_critical_null
+from gustline.plans import corrections, gold, incremental, running_summary, silver
+from gustline.schema import MEASURES, TURBINE_DAY
 from gustline.sources.datasets import load
 from gustline.sources.warehouse import Warehouse
-from gustline.tables import ANOMALIES, FACT
+from gustline.tables import ANOMALIES, DAILY_SUMMARY, FACT, POWER_RANGE_COLUMNS
+from gustline.toolkit.joins import attach
+from gustline.toolkit.scratch import materialize
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +22,26 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     incremental.process_new_loads(warehouse, earlier)
     incremental.process_new_loads(warehouse, readings)
-    return warehouse.read_for_update(incremental.FACT_BY_LOAD)
+    loads = warehouse.read_for_update(incremental.SILVER_BY_LOAD).select("record_sid", "load_date")
+    return warehouse.read_for_update(FACT).join(loads, "record_sid")
+
+
+def warehouse_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary after the facts have taken all loads and then the corrections."""
+    readings = load(spark, data_dir, "turbine_readings")
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace(FACT, load(spark, data_dir, "turbine_facts"))
+    gold.build_dimensions(warehouse, warehouse.read(FACT))
+    gold.refresh_stats(warehouse)
+    incremental.process_new_loads(warehouse, split_off_latest_load(readings)[0])
+    incremental.process_new_loads(warehouse, readings)
+    corrections.merge_corrections(warehouse, load(spark, data_dir, "reading_corrections"))
+
+    summary = warehouse.read(DAILY_SUMMARY)
+    for name, table in {"readings": FACT, "anomalies": ANOMALIES}.items():
+        counts = warehouse.read(table).groupBy(*TURBINE_DAY).agg(F.count("*").alias(name))
+        summary = attach(summary, counts, TURBINE_DAY).fillna({name: 0})
+    return summary.select(*TURBINE_DAY, "readings", *POWER_RANGE_COLUMNS, "anomalies")
 
 
 def silver_merge_frozen_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +49,7 @@ def silver_merge_frozen_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, latest = split_off_latest_load(load(spark, data_dir, "turbine_readings"))
     warehouse = Warehouse.temporary(spark)
     silver.freeze_history(warehouse, earlier)
-    silver.merge_with_frozen_rules(warehouse, latest, earlier)
+    silver.merge_with_frozen_rules(warehouse, latest)
     return warehouse.read(silver.MERGE_OUTCOMES).drop("load_date")
 
 
@@ -46,8 +68,8 @@ def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = load(spark, data_dir, "turbine_readings")
     earlier, _ = split_off_latest_load(readings)
     warehouse = Warehouse.temporary(spark)
-    incremental.update_daily_summary(warehouse, earlier)
-    incremental.update_daily_summary(warehouse, readings)
+    running_summary.update_daily_summary(warehouse, earlier)
+    running_summary.update_daily_summary(warehouse, readings)
 
     latest = readings.select(F.max("load_date")).scalar()
     status = (
@@ -55,10 +77,36 @@ def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("last_load") == latest, "updated")
         .otherwise("unchanged")
     )
-    summary = warehouse.read(incremental.RUNNING_SUMMARY)
+    summary = warehouse.read_for_update(running_summary.RUNNING_SUMMARY)
     return summary.withColumn("status", status).drop("first_load", "last_load")
 
 
+def load_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily summary loses when the load with the most critical nulls is withdrawn."""
+    readings = load(spark, data_dir, "turbine_readings")
+    warehouse = Warehouse.temporary(spark)
+    running_summary.update_daily_summary(warehouse, readings)
+    before = warehouse.read_for_update(running_summary.RUNNING_SUMMARY)
+    before = materialize(before.selectExpr(*TURBINE_DAY, "readings as readings_before"))
+
+    faults = readings.groupBy("load_date").agg(F.count_if(has_critical_null()).alias("faults"))
+    if worst := faults.orderBy(F.desc("faults"), "load_date").first():
+        running_summary.withdraw_load(warehouse, worst.load_date)
+    after = warehouse.read_for_update(running_summary.RUNNING_SUMMARY)
+    status = "if(readings = 0, 'deleted', if(readings = readings_before, 'unchanged', 'updated'))"
+    return (
+        attach(before, after, TURBINE_DAY)
+        .fillna({"readings": 0})
+        .selectExpr(
+            *TURBINE_DAY,
+            "readings_before - readings as removed_readings",
+            "readings",
+            *POWER_RANGE_COLUMNS,
+            f"{status} as status",
+        )
+    )
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after the corrections, each marked as kept, updated or inserted."""
     warehouse = Warehouse.temporary(spark)

@@ -18,7 +18,10 @@ from gustline.queries.common_sql import (
 
 _HISTORY = f"(SELECT * FROM {FIRST_ARRIVALS} WHERE load_date < {LATEST_LOAD})"
 _SOUND_ARRIVALS = f"(SELECT * FROM {FIRST_ARRIVALS} WHERE NOT {CRITICAL_NULL})"
-_CORRECTED_FACTS_CTE = f"""
+
+
+def _corrected_cte(facts: str) -> str:
+    return f"""
 winners AS (
     SELECT * FROM reading_corrections
     WHERE turbine_id IS NOT NULL AND timestamp IS NOT NULL AND {ALL_IN_RANGE}
@@ -31,7 +34,10 @@ corrected AS (
         CASE WHEN record_sid IS NULL THEN {DATE_KEY} ELSE f.date_key END AS date_key,
         CASE WHEN record_sid IS NULL THEN 'inserted'
             WHEN correction_id IS NULL THEN 'kept' ELSE 'updated' END AS action
-    FROM turbine_facts f FULL JOIN winners w USING (turbine_id, timestamp))"""
+    FROM {facts} f FULL JOIN winners w USING (turbine_id, timestamp))"""
+
+
+_CORRECTED_FACTS_CTE = _corrected_cte("turbine_facts")
 
 WAREHOUSE_INCREMENTAL_RUN_WITHOUT_KEYS = f"""
 WITH {cleaning_cte("silver", _SOUND_ARRIVALS, per_load=True)}
@@ -91,3 +97,31 @@ UNION ALL
 SELECT old_sid, turbine_id, timestamp, date_key, power_output, 'withdrawn'
 FROM corrected SEMI JOIN earlier USING (old_sid) ANTI JOIN later USING (old_sid)
 """
+
+WAREHOUSE_DAILY_CYCLE = f"""
+WITH {cleaning_cte("silver", _SOUND_ARRIVALS, per_load=True)},
+loaded AS (
+    SELECT record_sid, {READING}, date_key FROM turbine_facts
+    UNION ALL SELECT 0, {READING}, {DATE_KEY} FROM silver),
+{_corrected_cte("loaded")},
+flagged AS (SELECT turbine_id AS id, date_key AS day FROM ({anomalies_of("corrected")}))
+SELECT turbine_id, date_key, count(*) AS readings, {POWER_RANGE},
+    (SELECT count(*) FROM flagged WHERE id = turbine_id AND day = date_key) AS anomalies
+FROM corrected GROUP BY turbine_id, date_key
+"""
+
+LOAD_WITHDRAWAL = f"""
+WITH worst AS (
+    SELECT load_date AS withdrawn FROM turbine_readings GROUP BY 1
+    ORDER BY count(*) FILTER ({CRITICAL_NULL}) DESC, 1 LIMIT 1),
+judged AS (
+    SELECT turbine_id, {DATE_KEY} AS date_key,
+        if(bool_or(load_date <> withdrawn), any_value(power_output), NULL) AS power_left
+    FROM turbine_readings, worst WHERE turbine_id IS NOT NULL AND {POWER_IN_RANGE}
+    GROUP BY {READING})
+SELECT turbine_id, date_key, count(*) - count(power_output) AS removed_readings,
+    count(power_output) AS readings, {POWER_RANGE},
+    CASE 0 WHEN readings THEN 'deleted' WHEN removed_readings THEN 'unchanged' ELSE 'updated' END
+        AS status
+FROM (SELECT turbine_id, date_key, power_left AS power_output FROM judged) GROUP BY 1, 2
+"""

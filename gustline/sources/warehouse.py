@@ -1,35 +1,37 @@
 """A folder of named tables, and the ways in which jobs write to them.
 
-Tables are plain folders written by Spark's own writer. What is added here is only what a job needs
-to be run again after a stop: a mark on each finished table, and staging for merges.
+Tables are plain folders written by Spark's own writer. Each has two places, ``a`` and ``b``. A
+rebuild fills the spare one and then marks it as the newer, so a failed write leaves the table as it
+was. A change to some partitions is Spark's dynamic overwrite, which writes beside them and then
+swaps.
 """
 
 import secrets
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gustline.functions.clock import day_from_key, on_days
 from gustline.toolkit import files
 from gustline.toolkit.frames import ddl, distinct_days, few_rows, no_rows
 from gustline.toolkit.joins import attach, keys_among
 from gustline.toolkit.scratch import materialize, scratch_folder, scratch_scope
-from gustline.toolkit.session import all_cores_writing, bundled_listing
 
 # A partition column that the warehouse derives from ``date_key`` and hides from readers.
 KEY_DAY = "key_day"
 
-_COMPLETE, _READY, _PUBLISHED, _EMPTIED = "_COMPLETE", "_READY", "_PUBLISHED", "_EMPTIED"
+_PLACES = ("a", "b")
+_VERSION, _RECOVERED = "VERSION", "_RECOVERED"
+_WHOLE, _PARTITIONS, _APPEND = "whole", "partitions", "append"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
 
 
 class TableUnavailable(LookupError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or a job was killed while swapping its partitions."""
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,16 @@ class Table:
 
     Reads, inserts and merges are narrowed to the days they concern if the first partition column
     is a date. Filters on ``sort_by`` columns skip most of each file.
+
+    Attributes:
+        key_day: What a row has in the hidden partition column ``KEY_DAY``.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    key_day: Callable[[], Column] = day_from_key
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -58,7 +64,7 @@ class Table:
 
     def with_hidden_columns(self, rows: DataFrame) -> DataFrame:
         """Add the hidden partition column, if the table has one."""
-        return rows.withColumn(KEY_DAY, day_from_key()) if KEY_DAY in self.partition_by else rows
+        return rows.withColumn(KEY_DAY, self.key_day()) if KEY_DAY in self.partition_by else rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns of these rows, in their declared order and types."""
@@ -96,151 +102,176 @@ class Warehouse:
         """A location under the root."""
         return "/".join((self.root, *parts))
 
+    def folder(self, table: Table) -> str | None:
+        """The folder that holds the table's rows now, if it was ever written to the end."""
+        return self._highest_note(self.path(table.name, "?"), _VERSION)[1]
+
     def exists(self, table: Table) -> bool:
-        """Whether the table has been written to the end."""
-        return files.exists(self.spark, self.path(table.name, _COMPLETE))
+        """Whether the table was ever written to the end."""
+        return self.folder(table) is not None
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table's rows, or only those in the partitions of the given days."""
-        if self._unpublished_merges(table):
-            raise TableUnavailable(f"A merge into {table.name} is unfinished; run its job again")
-        if not self.exists(table):
+        folder = self.folder(table)
+        if folder is None:
             raise TableUnavailable(f"There is no table {table.name} in {self.root}")
-        return self._stored(table, days).drop(KEY_DAY)
+        if self._unfinished_swaps(folder):
+            raise TableUnavailable(f"A merge into {table.name} is unfinished; run its job again")
+        return self._load(table, folder, days).drop(KEY_DAY)
 
     def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
         """``read`` for the table's own writer: a missing table is empty, a broken merge mended."""
-        if not self.recover(table):
-            return no_rows(self.spark, table.columns)
-        return self._stored(table, days).drop(KEY_DAY)
+        return self.read(table, days) if self.recover(table) else no_rows(self.spark, table.columns)
 
     def recover(self, table: Table) -> bool:
-        """Finish any merge that was staged but not wholly copied in; say if the table exists."""
-        for staging in self._unpublished_merges(table):
-            self._publish(table, staging)
-            files.touch(self.spark, f"{staging}/{_PUBLISHED}")
-        return self.exists(table)
+        """Swap in any partitions that a killed job left staged, and say if the table exists."""
+        folder = self.folder(table)
+        for staging in self._unfinished_swaps(folder) if folder else ():
+            self._save(table, self._load(table, staging), _PARTITIONS)
+            files.touch(self.spark, f"{staging}/{_RECOVERED}")
+        return folder is not None
+
+    def note(self, table: Table, name: str, number: int) -> None:
+        """Raise a counter that is kept with an existing table, until that is replaced whole."""
+        files.touch(self.spark, f"{self.folder(table)}/_{name}.{number}")
+
+    def noted(self, table: Table, name: str) -> int | None:
+        """The highest number that ``note`` has put under this name."""
+        folder = self.folder(table)
+        return self._highest_note(folder, name)[0] if folder else None
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table. Until that is finished, the table counts as missing."""
-        self.recover(table)
-        self._save(table, table.conform(rows), "overwrite", "static")
+        """Replace the whole table. Until that is finished, and if it fails, the old rows stay."""
+        self._save(table, table.conform(rows), _WHOLE)
 
     def replace_partitions(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace the partitions that the rows fall in, and leave all others.
+        """Replace the partitions that the rows fall in. The rows may be drawn from those very ones.
 
         Args:
             regroup: False spares the shuffle for rows from a table with the same partitions.
         """
         self.recover(table)
-        self._save(table, table.conform(rows), "overwrite", "dynamic", regroup)
+        self._save(table, table.conform(rows), _PARTITIONS, regroup)
+
+    def clear_days(self, table: Table, days: Days) -> None:
+        """Leave the partitions of these days, in a table partitioned by day alone, without rows."""
+        if not days or not self.recover(table):
+            return
+        folder = self.folder(table)
+        nothing = no_rows(self.spark, table.stored_columns).drop(table.day_column)
+        for day in days:
+            partition = f"{folder}/{table.day_column}={day or _NULL_PARTITION}"
+            nothing.write.save(partition, self.file_format, "overwrite")
+        self._list_in_catalog(table, folder)
 
     def record(self, table: Table, entries: Sequence[tuple]) -> None:
         """Add a few entries to a log, in a single file, so that either all are there or none."""
-        mode = "append" if self.exists(table) else "overwrite"
-        self._save(table, few_rows(self.spark, table.columns, entries), mode)
+        self._save(table, few_rows(self.spark, table.columns, entries), _APPEND)
 
     def insert_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of the rows, which must have distinct keys, whose keys are not stored yet."""
+        """Add those of the rows, which must have distinct keys, whose keys are not stored yet.
+
+        The keys must settle a row's day and its ``sort_by`` columns. Only stored rows that share
+        those with an incoming row are compared by key.
+        """
         if not self.recover(table):
-            self._save(table, table.conform(rows), "overwrite", "static")
+            self.replace(table, rows)
             return
         with scratch_scope(self.spark):
             incoming = materialize(table.conform(rows), self.spark)
-            known = keys_among(self._stored(table, self._days_of(table, incoming)), incoming, keys)
-            self._save(table, attach(incoming, known, keys, "left_anti"), "append")
+            stored = self._load(table, self.folder(table), self._days_of(table, incoming))
+            if table.sort_by:
+                group = [*filter(None, [table.day_column]), *table.sort_by]
+                touched = materialize(incoming.select(group).distinct())
+                stored = attach(stored, touched, group, "left_semi")
+            known = keys_among(stored, incoming, keys)
+            self._save(table, attach(incoming, known, keys, "left_anti"), _APPEND)
 
     def merge(
         self, table: Table, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
     ) -> None:
         """Put the rows in place of all stored rows with the same keys.
 
-        Only the partitions concerned are rewritten, so a key must stay in its partition. Their new
-        content is staged in full first: if the job stops while it is copied in, the next write to
-        the table finishes the copy, and until then the table cannot be read.
+        Only the partitions concerned are rewritten, once each, so a key must stay in its partition.
+        The rows are read several times and should come from stored tables, but not from this one.
 
         Args:
             scope: The distinct keys to replace, if some of them are to be left without rows. Where
                 the table is partitioned by ``KEY_DAY``, ``date_key`` must be among the keys.
         """
-        staging = self.path("_merges", table.name, uuid.uuid4().hex)
-        with scratch_scope(self.spark):
-            exists = self.recover(table)
-            incoming = materialize(table.conform(rows), self.spark)
-            if not exists:
-                self._save(table, incoming, "overwrite", "static")
-                return
-            replaced = incoming if scope is None else table.with_hidden_columns(scope)
-            days = self._days_of(table, replaced)
-            kept = attach(self._stored(table, days), replaced.select(*keys), keys, "left_anti")
-            kept.unionByName(incoming).write.save(f"{staging}/rows", self.file_format)
-        if scope is not None and days:
-            for day in days - self._days_of(table, self._load(table, f"{staging}/rows")):
-                partition = f"{table.day_column}={day or _NULL_PARTITION}"
-                files.touch(self.spark, f"{staging}/{_EMPTIED}/{partition}")
-        files.touch(self.spark, f"{staging}/{_READY}")
-        self._publish(table, staging)
-        for made_above in (f"{staging}/{_READY}", staging):
-            file_system, location = files.hadoop_path(self.spark, made_above)
-            file_system.delete(location, True)
-
-    def _unpublished_merges(self, table: Table) -> list[str]:
-        markers = files.matching(self.spark, self.path("_merges", table.name, "*", _READY))
-        folders = [marker.removesuffix(f"/{_READY}") for marker in markers]
-        return [f for f in folders if not files.exists(self.spark, f"{f}/{_PUBLISHED}")]
-
-    def _publish(self, table: Table, staging: str) -> None:
-        staged = self._load(table, f"{staging}/rows")
+        if not self.recover(table):
+            self.replace(table, rows)
+            return
+        incoming = table.conform(rows)
+        replaced = incoming if scope is None else table.with_hidden_columns(scope)
+        days = self._days_of(table, replaced)
+        stored = self._load(table, self.folder(table), days)
+        merged = attach(stored, replaced.select(*keys), keys, "left_anti").unionByName(incoming)
         # Spark only overwrites the partitions that it has rows for.
-        for marker in files.matching(self.spark, f"{staging}/{_EMPTIED}/*"):
-            partition = self.path(table.name, marker.rsplit("/", 1)[1])
-            nothing = staged.drop(table.day_column).limit(0)
-            nothing.write.save(partition, self.file_format, "overwrite")
-        self._save(table, staged, "overwrite", "dynamic")
+        emptied = days - self._days_of(table, merged) if days and scope is not None else ()
+        self._save(table, merged, _PARTITIONS)
+        self.clear_days(table, emptied)
+
+    def _highest_note(self, folders: str, name: str) -> tuple[int, str] | tuple[None, None]:
+        notes = (path.rsplit(f"/_{name}.", 1) for path in self._matching(f"{folders}/_{name}.*"))
+        return max(((int(number), folder) for folder, number in notes), default=(None, None))
+
+    def _unfinished_swaps(self, folder: str) -> list[str]:
+        """Spark marks its staging folder when all tasks are done, and removes it after the swap."""
+        marks = self._matching(f"{folder}/.spark-staging-*/_SUCCESS")
+        stagings = [mark.removesuffix("/_SUCCESS") for mark in marks]
+        return [path for path in stagings if not files.exists(self.spark, f"{path}/{_RECOVERED}")]
+
+    def _matching(self, pattern: str) -> list[str]:
+        return files.matching(self.spark, pattern)
 
     def _days_of(self, table: Table, rows: DataFrame) -> set[date | None] | None:
         return distinct_days(rows, table.day_column) if table.day_column else None
 
-    def _load(self, table: Table, path: str) -> DataFrame:
-        with bundled_listing(self.spark):
-            rows = self.spark.read.load(path, self.file_format, ddl(table.stored_columns))
-        return rows.selectExpr(*table.stored_columns)
-
-    def _stored(self, table: Table, days: Days | None) -> DataFrame:
-        rows = self._load(table, self.path(table.name))
+    def _load(self, table: Table, folder: str, days: Days | None = None) -> DataFrame:
+        rows = self.spark.read.load(folder, self.file_format, ddl(table.stored_columns))
+        rows = rows.selectExpr(*table.stored_columns)
         return rows if days is None else rows.where(on_days(table.day_column, days))
 
-    def _save(
-        self, table: Table, rows: DataFrame, mode: str, reach: str = "static", regroup: bool = True
-    ) -> None:
-        path = self.path(table.name)
+    def _save(self, table: Table, rows: DataFrame, reach: str, regroup: bool = True) -> None:
+        if table.partition_by and regroup:
+            # Rebalancing gives a small partition one file and shares a hot one among many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
+        if table.partition_by or table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        if reach == _PARTITIONS and not table.partition_by:
+            reach = _WHOLE
+        version, folder = self._highest_note(self.path(table.name, "?"), _VERSION)
+        if folder and reach != _WHOLE:
+            self._write(table, rows, folder, reach)
+        else:
+            version = 0 if version is None else version + 1
+            folder = self.path(table.name, _PLACES[version % len(_PLACES)])
+            self._write(table, rows, folder, _WHOLE)
+            files.touch(self.spark, f"{folder}/_{_VERSION}.{version}")
+        self._list_in_catalog(table, folder)
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, reach: str) -> None:
         options = {
-            "partitionOverwriteMode": reach,
+            "partitionOverwriteMode": "dynamic" if reach == _PARTITIONS else "static",
             # Under the default id, this write would also commit the files that a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
         }
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-            grouped = rows.hint("rebalance", *table.partition_by) if regroup else rows
-            writer = grouped.sortWithinPartitions(*table.partition_by, *table.sort_by).write
-            with all_cores_writing(rows.sparkSession):
-                writer.save(path, self.file_format, mode, list(table.partition_by), **options)
-        else:
-            rows.write.save(path, self.file_format, mode, **options)
-        files.touch(self.spark, f"{path}/{_COMPLETE}")
-        if self.database:
-            self._list_in_catalog(table)
+        mode = "append" if reach == _APPEND else "overwrite"
+        rows.write.save(folder, self.file_format, mode, list(table.partition_by) or None, **options)
 
-    def _list_in_catalog(self, table: Table) -> None:
-        # Spark lists partition columns last, so such a table gets a view with the declared ones.
+    def _list_in_catalog(self, table: Table, folder: str) -> None:
+        """The table's name is a view, with the declared columns, of the place that is current."""
+        if not self.database:
+            return
         name = f"`{self.database}`.{table.name}"
-        stored = f"{name}_partitioned" if table.partition_by else name
+        stored = f"{name}_{folder.rsplit('/', 1)[1]}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         if self.spark.catalog.tableExists(stored):
             self.spark.catalog.refreshTable(stored)
         else:
             schema = no_rows(self.spark, table.stored_columns).schema
-            self.spark.catalog.createTable(stored, self.path(table.name), self.file_format, schema)
-        if table.partition_by:
-            columns = ", ".join(table.columns)
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {stored}")
+            self.spark.catalog.createTable(stored, folder, self.file_format, schema)
+        columns = ", ".join(table.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored}")

@@ -1,7 +1,8 @@
 """Live summaries. Rows count however late they come, so there is no watermark.
 
-State is one small row per group, never per reading, and rows are combined before the shuffle, so a
-busy turbine weighs no more than a quiet one.
+Nothing is kept in a state store. Each batch is reduced to mergeable figures, in which a busy
+turbine weighs no more than a quiet one, and those are folded into the stored days that they
+concern.
 """
 
 from pyspark.sql import DataFrame
@@ -14,25 +15,21 @@ from gustline.functions.measures import in_range
 from gustline.models.fleet import Model, predict_power
 from gustline.models.metrics import RMSE
 from gustline.operators.dating import date_as_key, with_date, with_time
-from gustline.operators.register import labels
-from gustline.operators.summaries import power_summary
-from gustline.schema import MEASURES, TURBINE_DAY, UNKNOWN
+from gustline.operators.register import with_label
+from gustline.operators.summaries import pooled_deviation, pooled_means, pooled_power, power_summary
+from gustline.schema import MEASURES, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
-from gustline.streaming.runner import keep_current
+from gustline.streaming.runner import BATCH_COLUMN, accumulate
 from gustline.tables import POWER_RANGE_COLUMNS, TURBINE_DAY_COLUMNS
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
-
-_ROW_OVERHEAD_BYTES = 32
-
 LIVE_DAILY_SUMMARY = Table(
     "live_daily_summary",
     TURBINE_DAY_COLUMNS
     | {"readings": "bigint"}
     | POWER_RANGE_COLUMNS
-    | {"stddev_power_output": "double"},
+    | {"stddev_power_output": "double"}
+    | BATCH_COLUMN,
     (KEY_DAY,),
 )
 FARM_POWER = Table(
@@ -44,14 +41,16 @@ FARM_POWER = Table(
         "avg_power_output": "double",
         "max_power_output": "double",
         "date_key": "string",
-    },
+    }
+    | BATCH_COLUMN,
     (KEY_DAY,),
 )
 MODEL_TRACKING = Table(
     "live_model_tracking",
     TURBINE_DAY_COLUMNS
     | {"readings": "bigint"}
-    | dict.fromkeys(("avg_power_output", "avg_predicted_power", "rmse"), "double"),
+    | dict.fromkeys(("avg_power_output", "avg_predicted_power", "rmse"), "double")
+    | BATCH_COLUMN,
     (KEY_DAY,),
 )
 
@@ -60,27 +59,11 @@ def summarise_days(
     warehouse: Warehouse, facts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the power summary of every turbine and day current as facts are appended."""
-    return keep_current(warehouse, LIVE_DAILY_SUMMARY, power_summary(facts), TURBINE_DAY, every)
-
 
-def with_location(
-    readings: DataFrame, register: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Add each reading's wind farm ahead of a stateful step.
+    def pool(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*TURBINE_DAY).agg(*pooled_power(), pooled_deviation())
 
-    Spark does not split hot keys in a stateful stream. So the asset list is broadcast if it is
-    measured to be small, and otherwise every turbine's rows are salted over many tasks. The salt
-    goes by a row's place in its input split, so a retried task sends it the same way.
-    """
-    farms = labels(register, "location")
-    size = farms.selectExpr(f"sum(octet_length(location) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
-    if size <= max_broadcast_bytes:
-        located = readings.join(F.broadcast(farms), "turbine_id", "left")
-    else:
-        salted_farms = farms.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as salt")
-        salted = readings.selectExpr("*", f"int(rand(0) * {SALTS}) as salt")
-        located = salted.join(salted_farms, ["turbine_id", "salt"], "left").drop("salt")
-    return located.fillna({"location": UNKNOWN})
+    return accumulate(warehouse, LIVE_DAILY_SUMMARY, facts, power_summary, pool, every)
 
 
 def track_farm_power(
@@ -93,19 +76,20 @@ def track_farm_power(
     slide: str = "1 hour",
 ) -> StreamingQuery:
     """Keep each wind farm's power over sliding windows of reading time."""
-    usable = with_time(readings.where(in_range("power_output", ranges=settings.ranges)))
-    figures = named(
-        readings="count(*)",
-        avg_power_output="avg(power_output)",
-        max_power_output="max(power_output)",
-    )
-    windows = (
-        with_location(usable, register)
-        .groupBy("location", F.window("time", length, slide))
-        .agg(*figures)
-        .withColumns({"window_start": F.col("window.start"), "date_key": date_key("window.start")})
-    )
-    return keep_current(warehouse, FARM_POWER, windows, ["location", "window_start"], every)
+
+    def pool(summaries: DataFrame) -> DataFrame:
+        totals = named(readings="sum(readings)", max_power_output="max(max_power_output)")
+        farm_windows = summaries.groupBy("location", "window_start", "date_key")
+        return farm_windows.agg(*totals, *pooled_means("avg_power_output"))
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        usable = with_time(batch.where(in_range("power_output", ranges=settings.ranges)))
+        windowed = usable.withColumn("window_start", F.window("time", length, slide)["start"])
+        per_turbine = power_summary(windowed, ["turbine_id", "window_start"])
+        located = with_label(per_turbine, register, "location")
+        return pool(located.withColumn("date_key", date_key("window_start")))
+
+    return accumulate(warehouse, FARM_POWER, readings, summarise, pool, every)
 
 
 def track_model(
@@ -116,13 +100,23 @@ def track_model(
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Keep actual against predicted power for every turbine and day."""
-    usable = with_date(readings.where(in_range(*MEASURES, ranges=settings.ranges)))
-    figures = named(
-        readings="count(*)",
-        avg_power_output="avg(power_output)",
-        avg_predicted_power="avg(predicted_power)",
-        rmse=RMSE,
-    )
-    scored = predict_power(power_model, usable.where(present("turbine_id", "date")))
-    tracked = date_as_key(scored.groupBy("turbine_id", "date").agg(*figures))
-    return keep_current(warehouse, MODEL_TRACKING, tracked, TURBINE_DAY, every)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        usable = with_date(batch.where(in_range(*MEASURES, ranges=settings.ranges)))
+        figures = named(
+            readings="count(*)",
+            avg_power_output="avg(power_output)",
+            avg_predicted_power="avg(predicted_power)",
+            rmse=RMSE,
+        )
+        scored = predict_power(power_model, usable.where(present("turbine_id", "date")))
+        return date_as_key(scored.groupBy("turbine_id", "date").agg(*figures))
+
+    def pool(summaries: DataFrame) -> DataFrame:
+        rmse = "sqrt(sum(rmse * rmse * readings) / sum(readings))"
+        return summaries.groupBy(*TURBINE_DAY).agg(
+            *named(readings="sum(readings)", rmse=rmse),
+            *pooled_means("avg_power_output", "avg_predicted_power"),
+        )
+
+    return accumulate(warehouse, MODEL_TRACKING, readings, summarise, pool, every)

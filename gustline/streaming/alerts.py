@@ -11,7 +11,7 @@ from gustline.functions.measures import in_range
 from gustline.operators.anomalies import daily_anomalies, wind_anomalies
 from gustline.operators.dating import date_as_key, with_date, with_date_key
 from gustline.operators.loads import first_arrivals
-from gustline.schema import DATED_READING_COLUMNS, READING, READING_COLUMNS
+from gustline.schema import DATED_READING_COLUMNS, READING, READING_COLUMNS, TURBINE
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
 from gustline.streaming.runner import start
@@ -23,8 +23,8 @@ from gustline.toolkit.session import together
 ALERTS = Table(
     "live_alerts", READING_COLUMNS | BASELINE_COLUMNS | {"date_key": "string"}, (KEY_DAY,)
 )
-ON_TIME = Table("live_on_time_readings", DATED_READING_COLUMNS, ("date",))
-TOO_LATE = Table("live_late_readings", DATED_READING_COLUMNS, ("date",))
+ON_TIME = Table("live_on_time_readings", DATED_READING_COLUMNS, ("date",), TURBINE)
+TOO_LATE = Table("live_late_readings", DATED_READING_COLUMNS, ("date",), TURBINE)
 JUDGED_DAYS = Table("live_judged_days", {"up_to": "date"})
 DAILY_ANOMALIES = Table(
     "live_daily_anomalies",

@@ -2,7 +2,7 @@
 
 A copy of a reading can come at any later time, so no watermark could ever let Spark forget one.
 Rather than hold every reading in a state store, these jobs look resends up in their own tables,
-reading only the partitions that a batch concerns.
+among just the turbine-days, or turbines of a load, that a batch concerns.
 """
 
 from functools import partial
@@ -11,41 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.columns import named
+from gustline.functions.columns import any_null, named
 from gustline.operators.cleaning import CleaningRules
+from gustline.operators.dating import with_date_key
 from gustline.operators.imputation import distinct_readings, group_means
 from gustline.operators.outliers import fleet_fence
 from gustline.operators.quality import check_totals, has_critical_null
-from gustline.operators.star import with_date_key
-from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS, WIND
+from gustline.schema import LOADED_READING_COLUMNS, READING, READING_COLUMNS, TURBINE, WIND
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.landing import DELIVERY_KEY, delivery_columns
 from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
-from gustline.streaming.runner import includes_batch, start, watch_csv
+from gustline.streaming.runner import BATCH_COLUMN, includes_batch, start, watch_csv
 from gustline.tables import QUALITY_COLUMNS
-from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 from gustline.toolkit.session import together
 
-_BATCH = {"batch_id": "bigint"}
 _UNFILLED_WIND = {f"unfilled_{measure}": measure for measure in WIND}
 
 LIVE_BRONZE = Table(
-    "live_bronze", DELIVERY_KEY | READING_COLUMNS | _BATCH, ("load_date", "batch_id")
+    "live_bronze", DELIVERY_KEY | READING_COLUMNS | BATCH_COLUMN, ("load_date", "batch_id")
 )
 REFUSED_FILES = Table(
-    "live_refused_files", DELIVERY_KEY | {"critical_null_rows": "bigint"} | _BATCH, ("batch_id",)
+    "live_refused_files",
+    {"file_path": "string"} | DELIVERY_KEY | {"critical_null_rows": "bigint"} | BATCH_COLUMN,
+    ("batch_id",),
+)
+SEEN_IN_LOAD = Table(
+    "live_seen_in_load", LOADED_READING_COLUMNS | BATCH_COLUMN, ("load_date", "batch_id"), TURBINE
 )
-SEEN_IN_LOAD = Table("live_seen_in_load", LOADED_READING_COLUMNS, ("load_date",))
 LIVE_QUALITY = Table(
-    "live_quality", {"load_date": "date"} | QUALITY_COLUMNS | {"fatal": "boolean"} | _BATCH
+    "live_quality", {"load_date": "date"} | QUALITY_COLUMNS | {"fatal": "boolean"} | BATCH_COLUMN
 )
-SET_ASIDE = Table("live_set_aside", LOADED_READING_COLUMNS | _BATCH, ("batch_id",))
+SET_ASIDE = Table("live_set_aside", LOADED_READING_COLUMNS | BATCH_COLUMN, ("batch_id",))
 LIVE_SILVER = Table(
     "live_silver",
     READING_COLUMNS | dict.fromkeys(_UNFILLED_WIND, "double") | {"date_key": "string"},
     (KEY_DAY,),
+    TURBINE,
 )
 
 
@@ -57,23 +60,24 @@ def ingest_files(
 ) -> StreamingQuery:
     """Add each new file of the landing folder to bronze, unless it has a critical null.
 
-    A refused file is noted with its count of such rows, and the stream goes on.
+    A file whose path gives no id or no load date is refused as well. A refused file is noted with
+    its path and its count of critical rows, and the stream goes on.
     """
-    delivery = list(DELIVERY_KEY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         records = batch.withColumn("batch_id", F.lit(batch_id))
         refusals = (
-            records.where(has_critical_null())
-            .groupBy(*delivery, "batch_id")
-            .agg(*named(critical_null_rows="count(*)"))
+            records.where(has_critical_null() | any_null("file_id", "load_date"))
+            .groupBy("file_path", *DELIVERY_KEY, "batch_id")
+            .agg(*named(critical_null_rows=F.count_if(has_critical_null())))
         )
         warehouse.replace_partitions(REFUSED_FILES, refusals)
-        refused = warehouse.read(REFUSED_FILES).where(f"batch_id = {batch_id}").select(*delivery)
-        warehouse.replace_partitions(LIVE_BRONZE, attach(records, refused, delivery, "left_anti"))
+        refused = warehouse.read(REFUSED_FILES).where(f"batch_id = {batch_id}").select("file_path")
+        accepted = attach(records, refused, ["file_path"], "left_anti")
+        warehouse.replace_partitions(LIVE_BRONZE, accepted)
 
     records = watch_csv(warehouse.spark, landing, files_per_batch)
-    stream = records.select(*delivery_columns(), *READING)
+    stream = records.select("_metadata.file_path", *delivery_columns(), *READING)
     return start(warehouse, LIVE_BRONZE.name, stream, store_batch, every)
 
 
@@ -85,32 +89,29 @@ def monitor_quality(
 ) -> StreamingQuery:
     """Keep the counts of the five checks for every load. A fatal count does not stop the stream."""
     identity = list(LOADED_READING_COLUMNS)
-    sums = {count: f"sum({count})" for count in QUALITY_COLUMNS if count != "duplicate_rows"}
+    sums = {count: f"sum({count})" for count in QUALITY_COLUMNS}
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         stored = warehouse.read_for_update(LIVE_QUALITY)
         if includes_batch(stored, batch_id):
             return
         counts = check_totals(batch.selectExpr("*", "1 as copies"), ["load_date"], settings.ranges)
+        distinct = batch.dropDuplicates(identity).withColumn("batch_id", F.lit(batch_id))
         gains, _ = together(
             warehouse.spark,
             lambda: materialize(counts, warehouse.spark),
-            lambda: warehouse.insert_new(SEEN_IN_LOAD, batch.dropDuplicates(identity), identity),
+            lambda: warehouse.insert_new(SEEN_IN_LOAD, distinct, identity),
         )
-        seen = warehouse.read(SEEN_IN_LOAD, distinct_days(gains, "load_date"))
+        first_seen = warehouse.read(SEEN_IN_LOAD).where(f"batch_id = {batch_id}")
         totals = (
-            gains.unionByName(stored.drop("fatal", "batch_id"))
+            attach(gains, first_seen.groupBy("load_date").count(), ["load_date"])
+            .withColumn("duplicate_rows", F.expr("row_count - zeroifnull(count)"))
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy("load_date")
             .agg(*named(**sums))
-            .join(seen.groupBy("load_date").count(), "load_date")
-            .selectExpr(
-                "*",
-                "row_count - count as duplicate_rows",
-                "critical_null_rows > 0 as fatal",
-                f"{batch_id} as batch_id",
-            )
+            .selectExpr("*", "critical_null_rows > 0 as fatal", f"{batch_id} as batch_id")
         )
-        warehouse.merge(LIVE_QUALITY, totals, ["load_date"])
+        warehouse.replace(LIVE_QUALITY, totals)
 
     return start(warehouse, LIVE_QUALITY.name, readings, store_batch, every)
 

@@ -1,19 +1,21 @@
 """Which turbines are reporting: their latest readings, and their unbroken reporting periods."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import period_start
+from gustline.functions.clock import date_key, period_start
 from gustline.functions.columns import named
 from gustline.functions.measures import is_finite
 from gustline.operators.dating import with_time
-from gustline.schema import TURBINE
-from gustline.sources.warehouse import Table, Warehouse
-from gustline.streaming.runner import includes_batch, keep_current, start
-from gustline.toolkit.scratch import materialize
+from gustline.schema import TURBINE, TURBINE_DAY
+from gustline.sources.warehouse import KEY_DAY, Table, Warehouse
+from gustline.streaming.runner import BATCH_COLUMN, accumulate, keep_current
+
+SESSION_GAP_MINUTES = 150
 
 LATEST_READINGS = Table(
     "live_latest_readings",
@@ -25,15 +27,17 @@ LATEST_READINGS = Table(
         "readings": "bigint",
     },
 )
-SESSIONS = Table(
-    "live_reporting_sessions",
+DAILY_SESSIONS = Table(
+    "live_daily_sessions",
     {
         "turbine_id": "bigint",
         "session_start": "timestamp_ntz",
         "session_end": "timestamp_ntz",
         "readings": "bigint",
-        "batch_id": "bigint",
-    },
+        "date_key": "string",
+    }
+    | BATCH_COLUMN,
+    (KEY_DAY,),
 )
 
 
@@ -63,13 +67,13 @@ def turbine_status(warehouse: Warehouse, silence: timedelta = timedelta(hours=6)
     return latest.withColumn("silent", newest - F.col("last_time") > F.lit(silence))
 
 
-def join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join each turbine's spans, which may overlap, wherever they are less than the gap apart.
+def join_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
+    """Join the spans of each key, which may overlap, wherever they are less than the gap apart.
 
     Spans come at most one per gap of time from either source, so the calendar limits how many a
     turbine has, however fast it logs.
     """
-    in_time = "partition by turbine_id order by session_start, session_end"
+    in_time = f"partition by {', '.join(keys)} order by session_start, session_end"
     reached = f"max(session_end) over ({in_time} rows between unbounded preceding and 1 preceding)"
     opens = f"ifnull(session_start - {reached} >= interval {gap_minutes} minutes, true)"
     extent = named(
@@ -78,34 +82,36 @@ def join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     return (
         spans.selectExpr("*", f"{opens} as opens")
         .selectExpr("*", f"count_if(opens) over ({in_time}) as session_no")
-        .groupBy(*TURBINE, "session_no")
+        .groupBy(*keys, "session_no")
         .agg(*extent)
         .drop("session_no")
     )
 
 
 def track_sessions(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = None, gap_minutes: int = 150
+    warehouse: Warehouse,
+    readings: DataFrame,
+    every: str | None = None,
+    gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> StreamingQuery:
-    """Keep the periods in which each turbine's rows are less than ``gap_minutes`` apart.
+    """Keep the periods of each day in which a turbine's rows are less than ``gap_minutes`` apart.
 
-    A late row can join two stored periods. Spark's session windows would send all rows of a
-    turbine to one task, so rows are first reduced to one span per fixed period of the gap's length.
+    A late row can join two stored periods. They are stored cut at midnight, so that a batch touches
+    only its own days however long a turbine has been reporting. Spark's session windows would send
+    all rows of a turbine to one task, so rows are first reduced to one span per gap's length.
     """
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.read_for_update(SESSIONS)
-        if includes_batch(stored, batch_id):
-            return
-        spans = materialize(
-            with_time(batch)
-            .groupBy(*TURBINE, period_start("time", f"{gap_minutes} minutes").alias("period"))
-            .agg(*named(session_start="min(time)", session_end="max(time)", readings="count(*)"))
-            .drop("period"),
-            warehouse.spark,
-        )
-        touched = stored.join(spans, "turbine_id", "left_semi").drop("batch_id")
-        sessions = join_spans(spans.unionByName(touched), gap_minutes)
-        warehouse.merge(SESSIONS, sessions.withColumn("batch_id", F.lit(batch_id)), TURBINE)
+    def pool(spans: DataFrame) -> DataFrame:
+        return join_spans(spans, TURBINE_DAY, gap_minutes)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        slot = named(date_key=date_key("time"), slot=period_start("time", f"{gap_minutes} minutes"))
+        extent = named(session_start="min(time)", session_end="max(time)", readings="count(*)")
+        return pool(with_time(batch).groupBy(*TURBINE, *slot).agg(*extent))
+
+    return accumulate(warehouse, DAILY_SESSIONS, readings, summarise, pool, every)
+
 
-    return start(warehouse, SESSIONS.name, readings, store_batch, every)
+def reporting_sessions(warehouse: Warehouse, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The periods of ``track_sessions``, which had the same gap, joined across midnights."""
+    return join_spans(warehouse.read(DAILY_SESSIONS), TURBINE, gap_minutes)

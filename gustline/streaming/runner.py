@@ -3,14 +3,17 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from gustline.schema import READING_COLUMNS
-from gustline.sources.csv_files import CSV_OPTIONS
+from gustline.functions.clock import day_from_key
+from gustline.sources.csv_files import LINE_COLUMNS, LINE_OPTIONS, as_records
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.toolkit import files
-from gustline.toolkit.frames import ddl
-from gustline.toolkit.scratch import scratch_scope
+from gustline.toolkit.frames import ddl, distinct_days
+from gustline.toolkit.scratch import materialize, scratch_scope
+
+BATCH_COLUMN = {"batch_id": "bigint"}
 
 # By default Spark passes over files a week older than the newest, such as copies from a logger.
 _MAX_FILE_AGE = "36500d"
@@ -36,7 +39,8 @@ def watch_parquet(
 
 def watch_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the records of the CSV files that appear anywhere under a folder."""
-    return _watcher(spark, READING_COLUMNS, files_per_batch).options(**CSV_OPTIONS).csv(folder)
+    reader = _watcher(spark, LINE_COLUMNS, files_per_batch).options(**LINE_OPTIONS)
+    return as_records(reader.csv(folder))
 
 
 def start(
@@ -78,14 +82,48 @@ def keep_current(
     keys: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, by merging the groups that each batch changes."""
+    """Mirror a streaming aggregate in a table, by merging the groups that each batch changes.
+
+    Spark keeps every group as state, so this is only for groups that do not multiply with time.
+    """
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        warehouse.merge(table, changed, keys)
+        warehouse.merge(table, materialize(changed, warehouse.spark), keys)
 
     return start(warehouse, table.name, aggregate, store_batch, every, "update")
 
 
+def accumulate(
+    warehouse: Warehouse,
+    table: Table,
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    pool: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Fold each batch into a table of summaries by day, with no state but the table itself.
+
+    No row is too late, and a batch reads and rewrites only the days that it has rows for. Those
+    days note its ``batch_id``, so a batch that is repeated after a stop is not counted twice.
+
+    Args:
+        summarise: Turns a batch into rows like the table's, with a ``date_key``.
+        pool: Combines such rows with the stored ones of the same groups.
+    """
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        summaries = summarise(batch)
+        if warehouse.recover(table):
+            gains = materialize(summaries, warehouse.spark)
+            stored = warehouse.read(table, distinct_days(gains, day_from_key()))
+            if includes_batch(stored, batch_id):
+                return
+            summaries = pool(stored.drop("batch_id").unionByName(gains))
+        warehouse.replace_partitions(table, summaries.withColumn("batch_id", F.lit(batch_id)))
+
+    return start(warehouse, table.name, stream, store_batch, every)
+
+
 def includes_batch(stored: DataFrame, batch_id: int) -> bool:
     """Whether a table of running totals, which notes the last ``batch_id`` of each row, has it."""
     return not stored.where(f"batch_id = {batch_id}").isEmpty()

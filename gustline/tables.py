@@ -1,5 +1,11 @@
 """The seven tables of a full refresh. Tables that one job keeps for itself are declared with it."""
 
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gustline.functions.clock import day_from_key, day_of
 from gustline.schema import FACT_COLUMNS, READING_COLUMNS, REGISTER_COLUMNS
 from gustline.sources.warehouse import KEY_DAY, Table
 
@@ -19,9 +25,19 @@ QUALITY_COLUMNS = {
     "nan_rows": "bigint",
 }
 
+# The partition of facts whose date key and timestamp name different days. With it, a few partitions
+# hold all facts of a day, whichever of the two they are looked up by.
+DISPUTED_DAY = date.max
+
+
+def _agreed_day() -> Column:
+    day = day_from_key()
+    return F.when(day.eqNullSafe(day_of()), day).otherwise(F.lit(DISPUTED_DAY))
+
+
 BRONZE = Table("bronze_turbine_data", READING_COLUMNS, ("turbine_id",))
 SILVER = Table("silver_turbine_data", READING_COLUMNS, ("turbine_id",))
-FACT = Table("gold_fact_turbine_metrics", FACT_COLUMNS, (KEY_DAY,))
+FACT = Table("gold_fact_turbine_metrics", FACT_COLUMNS, (KEY_DAY,), key_day=_agreed_day)
 DIM_TIME = Table(
     "gold_dim_time",
     {
@@ -35,7 +51,7 @@ DIM_TIME = Table(
     },
 )
 DIM_TURBINE = Table("gold_dim_turbine", REGISTER_COLUMNS)
-DAILY_SUMMARY = Table("gold_daily_summary", TURBINE_DAY_COLUMNS | POWER_RANGE_COLUMNS)
+DAILY_SUMMARY = Table("gold_daily_summary", TURBINE_DAY_COLUMNS | POWER_RANGE_COLUMNS, (KEY_DAY,))
 ANOMALIES = Table(
     "gold_anomalies",
     TURBINE_DAY_COLUMNS | {"power_output": "double"} | BASELINE_COLUMNS,

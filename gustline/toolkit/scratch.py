@@ -4,32 +4,37 @@ What is written there survives the loss of any executor. Every folder gets a fre
 only folders made here, by this application, are ever removed.
 """
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.toolkit import files
-from gustline.toolkit.session import all_cores_reading
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="gustline-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -75,6 +80,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with all_cores_reading(rows.sparkSession):
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job, and free all other scratch space that the job took."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = job()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,14 +1,23 @@
-"""Getting more out of the caller's session: concurrent actions and short-lived tuning."""
+"""Getting more out of the caller's session: concurrent actions, and settings to start it with."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# For ``SparkSession.builder.config(map=...)``. The library itself changes no setting of a session.
+RECOMMENDED_SETTINGS = {
+    # List many folders in a few tasks, not in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Split even a few megabytes, which in Parquet can be a million rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Use all cores even for few bytes, as a write of many files needs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that each fills the cores the others leave.
@@ -19,31 +28,3 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [future.result() for future in futures]
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
-
-
-def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, list many folders in a few tasks per core, not in one task each."""
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
-
-
-def all_cores_reading(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, split even a few megabytes, which in Parquet can be a million rows."""
-    return _unless_set(spark, "spark.sql.files.openCostInBytes", "512k")
-
-
-def all_cores_writing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, use all cores even for few bytes, as a write of many files needs."""
-    return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")

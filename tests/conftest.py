@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gustline import Warehouse
+from gustline.toolkit.session import RECOMMENDED_SETTINGS
 from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING
 from tests.fleets import awkward_fleet, write_data_set
 
 QUERIES_AT_ONCE = 4
+HAS_SAMPLE = "TEST_DATA_DIR" in os.environ
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -59,6 +62,8 @@ def empty(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
+    if not HAS_SAMPLE:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -78,6 +83,7 @@ def running(request, spark):
     yield {
         (query, fleet): pool.submit(run, query, request.getfixturevalue(fleet))
         for query, fleet in cases
+        if HAS_SAMPLE or fleet != "sample"
     }
     pool.shutdown(cancel_futures=True)
 

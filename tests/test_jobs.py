@@ -1,6 +1,7 @@
 """Batch jobs: refusals, reruns, and a stop after each of their writes."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,19 +9,32 @@ from gustline.cli import main
 from gustline.operators.anomalies import daily_anomalies
 from gustline.operators.loads import split_off_latest_load
 from gustline.operators.register import versions, with_attributes_as_of
-from gustline.plans import bronze, corrections, incremental, register, silver
+from gustline.operators.star import time_dimension, turbine_dimension
+from gustline.operators.summaries import power_summary
+from gustline.plans import bronze, corrections, incremental, register, running_summary, silver
 from gustline.plans.exploration import explore
-from gustline.plans.gold import build_star, read_star
+from gustline.plans.gold import build_dimensions, build_star, read_star, refresh_stats
 from gustline.plans.refresh import TASKS, run_tasks, table_sizes
 from gustline.plans.training import load_models
 from gustline.queries import dimensions_sql, ingestion_sql, rebuilds_sql, updates_sql
 from gustline.queries.ingestion import FEEDS
+from gustline.schema import CORRECTION_COLUMNS, MEASURES
 from gustline.sources.datasets import load, load_deliveries, table_path
 from gustline.sources.landing import land
 from gustline.sources.warehouse import TableUnavailable, Warehouse
 from gustline.streaming.ingest import LIVE_BRONZE
-from gustline.tables import ANOMALIES, BRONZE, CORE_TABLES, DIM_TIME, DIM_TURBINE, FACT, SILVER
+from gustline.tables import (
+    ANOMALIES,
+    BRONZE,
+    CORE_TABLES,
+    DAILY_SUMMARY,
+    DIM_TIME,
+    DIM_TURBINE,
+    FACT,
+    SILVER,
+)
 from gustline.toolkit import files
+from gustline.toolkit.scratch import materialize
 from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import run_with_stops
@@ -45,6 +59,16 @@ def stored_files(warehouse, *tables):
     return {path for table in tables for path in warehouse.read(table).inputFiles()}
 
 
+def assert_gold_agrees_with_its_facts(warehouse):
+    facts = warehouse.read(FACT)
+    assert facts.select("record_sid").distinct().count() == facts.count()
+    assert_same_rows(warehouse.read(DIM_TIME), time_dimension(facts))
+    assert_same_rows(warehouse.read(DIM_TURBINE), turbine_dimension(facts))
+    assert_same_rows(warehouse.read(ANOMALIES), daily_anomalies(facts))
+    summary = power_summary(facts).select(*DAILY_SUMMARY.columns)
+    assert_same_rows(warehouse.read(DAILY_SUMMARY), summary)
+
+
 def test_a_refresh_finishes_after_stops_and_a_rerun_adds_nothing(warehouse, awkward, feed):
     expected = run_sql(rebuilds_sql.FULL_REFRESH_WITH_RESTART, awkward)
     assert run_with_stops(lambda: run_tasks(warehouse, TASKS, feed, run_id="monday")) >= 3
@@ -61,7 +85,7 @@ def test_a_refused_or_mistaken_refresh_writes_nothing(warehouse, feed, damaged_f
         run_tasks(warehouse, TASKS, damaged_feed)
     with pytest.raises(ValueError, match="Unknown tasks"):
         run_tasks(warehouse, ["warehouse", "statistics"], feed)
-    for task in ("stats", "ml"):
+    for task in ("silver", "gold", "stats", "ml"):
         with pytest.raises(TableUnavailable):
             run_tasks(warehouse, [task])
     assert not files.exists(warehouse.spark, warehouse.root)
@@ -115,33 +139,29 @@ def test_bronze_takes_each_load_once_despite_stops(spark, warehouse, awkward):
 
 def test_incremental_runs_keep_their_keys_and_survive_stops(warehouse, awkward, readings):
     incremental.process_new_loads(warehouse, readings.where("load_date < '2024-03-11'"))
-    earlier_facts = warehouse.read(incremental.FACT_BY_LOAD).toArrow()
+    earlier_facts = materialize(warehouse.read(FACT))
     assert run_with_stops(lambda: incremental.process_new_loads(warehouse, readings)) >= 6
 
-    facts = warehouse.read(incremental.FACT_BY_LOAD)
+    facts = warehouse.read(FACT)
     expected = run_sql(updates_sql.WAREHOUSE_INCREMENTAL_RUN_WITHOUT_KEYS, awkward)
-    assert_same_rows(facts.drop("record_sid"), expected)
-    assert_same_rows(facts.where("load_date < '2024-03-11'"), earlier_facts)
-    assert facts.select("record_sid").distinct().count() == expected.num_rows
-    for dimension, key in ((DIM_TIME, "date_key"), (DIM_TURBINE, "turbine_id")):
-        assert_same_rows(warehouse.read(dimension).select(key), facts.select(key).distinct())
+    assert_same_rows(facts.drop("record_sid"), expected.drop_columns("load_date"))
+    assert earlier_facts.exceptAll(facts).isEmpty()
+    assert_gold_agrees_with_its_facts(warehouse)
     assert incremental.process_new_loads(warehouse, readings) == []
 
 
 def test_loads_too_large_for_one_task_are_cleaned_the_same(slicing_spark, tmp_path, awkward):
     warehouse = Warehouse(slicing_spark, str(tmp_path))
     incremental.process_new_loads(warehouse, load(slicing_spark, awkward, "turbine_readings"))
-    assert_same_rows(
-        warehouse.read(incremental.FACT_BY_LOAD).drop("record_sid"),
-        run_sql(updates_sql.WAREHOUSE_INCREMENTAL_RUN_WITHOUT_KEYS, awkward),
-    )
+    expected = run_sql(updates_sql.WAREHOUSE_INCREMENTAL_RUN_WITHOUT_KEYS, awkward)
+    assert_same_rows(warehouse.read(FACT).drop("record_sid"), expected.drop_columns("load_date"))
 
 
 def test_frozen_rules_add_a_load_once_and_leave_history_alone(warehouse, readings):
     history, latest = split_off_latest_load(readings)
     silver.freeze_history(warehouse, history)
     before = stored_files(warehouse, silver.FROZEN_SILVER)
-    run_with_stops(lambda: silver.merge_with_frozen_rules(warehouse, latest, history))
+    run_with_stops(lambda: silver.merge_with_frozen_rules(warehouse, latest))
     assert stored_files(warehouse, silver.FROZEN_SILVER) > before
     assert_same_rows(
         warehouse.read(silver.FROZEN_SILVER, [date(2024, 3, 12)]),
@@ -160,14 +180,67 @@ def test_a_stopped_rebuild_still_reports_its_changes(warehouse, awkward, reading
     )
 
 
-def test_the_running_summary_counts_each_load_once(warehouse, awkward, readings):
-    for up_to in ("2024-03-09", "2024-03-11"):
-        incremental.update_daily_summary(warehouse, readings.where(f"load_date <= '{up_to}'"))
-    run_with_stops(lambda: incremental.update_daily_summary(warehouse, readings))
+def test_silver_is_rebuilt_for_a_backfilled_load(warehouse, awkward, readings):
+    with_a_hole = readings.where("load_date != '2024-03-10'")
+    silver.rebuild_silver(warehouse, with_a_hole, record_changes=False)
+    before = warehouse.read(SILVER).count()
+    silver.rebuild_silver(warehouse, readings)
+    assert_same_rows(warehouse.read(SILVER), run_sql(rebuilds_sql.SILVER_BUILD, awkward))
+    net_gain = warehouse.read(silver.SILVER_CHANGES).selectExpr("sum(if(change = 'added', 1, -1))")
+    assert before + net_gain.first()[0] == warehouse.read(SILVER).count()
+
+
+def test_the_running_summary_takes_backfills_withdrawals_and_stops(warehouse, awkward, readings):
+    def stored():
+        return warehouse.read(running_summary.RUNNING_SUMMARY).drop("first_load", "last_load")
+
+    late = date(2024, 3, 10)
+    whole = run_sql(updates_sql.DAILY_SUMMARY_MERGE, awkward).drop_columns("status")
+    running_summary.update_daily_summary(warehouse, readings.where(readings.load_date != late))
+    without_it = stored().toArrow()
+    run_with_stops(lambda: running_summary.update_daily_summary(warehouse, readings))
+    assert_same_rows(stored(), whole)
+
+    assert run_with_stops(lambda: running_summary.withdraw_load(warehouse, late)) == 2
+    assert_same_rows(stored(), without_it)
+    bronze_rows = warehouse.read(running_summary.RAW_LOADS).drop("date")
+    assert_same_rows(bronze_rows, readings.where(readings.load_date != late))
+    assert running_summary.update_daily_summary(warehouse, readings) == [late]
+    assert_same_rows(stored(), whole)
+
+
+def test_corrections_may_come_in_any_order_and_keep_the_star_whole(spark, warehouse, awkward):
+    facts, changes = (load(spark, awkward, t) for t in ("turbine_facts", "reading_corrections"))
+    warehouse.replace(FACT, facts)
+    build_dimensions(warehouse, facts)
+    refresh_stats(warehouse)
+    for days in ("1", "3", "1, 2"):
+        corrections.merge_corrections(warehouse, changes.where(f"day(load_date) in ({days})"))
+    expected = run_sql(updates_sql.FACT_UPSERT_WITHOUT_KEYS, awkward)
     assert_same_rows(
-        warehouse.read(incremental.RUNNING_SUMMARY).drop("first_load", "last_load"),
-        run_sql(updates_sql.DAILY_SUMMARY_MERGE, awkward).drop_columns("status"),
+        warehouse.read(FACT).drop("record_sid"), expected.drop_columns(["old_sid", "action"])
     )
+    assert_gold_agrees_with_its_facts(warehouse)
+
+
+def test_a_correction_reads_only_its_own_day(spark, warehouse):
+    facts = spark.range(1, 4).selectExpr(
+        "id as record_sid",
+        "1L as turbine_id",
+        *(f"1D as {measure}" for measure in MEASURES),
+        "concat('2024-01-0', id) as timestamp",
+        "concat('2024010', id) as date_key",
+    )
+    fixes = facts.selectExpr("*", "record_sid as correction_id", "current_date() as load_date")
+    fixes = fixes.withColumn("power_output", fixes.power_output + 1).select(*CORRECTION_COLUMNS)
+    warehouse.replace(FACT, facts)
+    refresh_stats(warehouse)
+    corrections.merge_corrections(warehouse, fixes.where("correction_id = 1"))
+    for path in warehouse.read(FACT).inputFiles():
+        if "2024-01-02" not in path:
+            Path(path.removeprefix("file:")).write_bytes(b"unreadable")
+    corrections.merge_corrections(warehouse, fixes.where("correction_id = 2"))
+    assert warehouse.read(FACT, [date(2024, 1, 2)]).first().power_output == 2
 
 
 def test_corrections_reach_facts_and_anomalies_once_despite_stops(spark, warehouse, awkward):
@@ -227,12 +300,10 @@ def test_the_command_line_runs_jobs_and_reports_refusals(warehouse, awkward, fee
         with pytest.raises(SystemExit, match="2"):
             run(*mistake)
 
-    assert run("refresh", "warehouse", "stats", "--csv", feed, "--sigmas", "100") == 0
+    assert run("refresh", "bronze", "--csv", feed) == 0
+    assert run("refresh", "gold") == 1
+    assert run("refresh", "silver") == run("refresh", "gold", "stats", "--sigmas", "100") == 0
     assert warehouse.read(ANOMALIES).isEmpty()
-    facts = warehouse.spark.table(f"command_line.{FACT.name}").count()
-    assert run("correct", "--corrections", table_path(awkward, "reading_corrections")) == 0
-    assert warehouse.spark.table(f"command_line.{FACT.name}").count() > facts > 0
-    assert run("refresh", "ml", "--fact-table", f"command_line.{FACT.name}") == 0
 
     for _ in range(2):
         assert run("publish", "--to", "published", "--table-format", "orc") == 0
@@ -242,6 +313,25 @@ def test_the_command_line_runs_jobs_and_reports_refusals(warehouse, awkward, fee
         assert_same_rows(copy.select(*table.columns), warehouse.read(table))
         assert ("turbine_id=" in "".join(copy.inputFiles())) == (table in (BRONZE, SILVER))
 
-    assert run("load", "--readings", table_path(awkward, "turbine_readings")) == 0
-    assert run("watch", "--landing", damaged_feed) == 0
-    assert warehouse.exists(incremental.FACT_BY_LOAD) and warehouse.exists(LIVE_BRONZE)
+    facts = warehouse.spark.table(f"command_line.{FACT.name}").count()
+    assert run("correct", "--corrections", table_path(awkward, "reading_corrections")) == 0
+    assert warehouse.spark.table(f"command_line.{FACT.name}").count() > facts > 0
+    assert run("refresh", "ml", "--fact-table", f"command_line.{FACT.name}") == 0
+
+    assert run("watch", "--landing", damaged_feed) == 0 and warehouse.exists(LIVE_BRONZE)
+    assert run("summarise", "--readings", table_path(awkward, "turbine_readings")) == 0
+    assert run("withdraw", "2024-03-12") == 0
+    assert warehouse.read(running_summary.RAW_LOADS, [date(2024, 3, 12)]).isEmpty()
+
+
+def test_loads_go_on_from_a_full_refresh_and_know_its_readings(warehouse, feed, tmp_path):
+    run_tasks(warehouse, ["warehouse", "stats"], feed)
+    before = warehouse.read(FACT).count()
+    resent = warehouse.read(BRONZE).selectExpr("*", "date'2024-04-01' as load_date")
+    new = resent.limit(1).selectExpr("'2024-03-31'", "99L", "1D", "1D", "1D", "load_date")
+    resent.union(new).write.parquet(str(tmp_path / "load"))
+    assert main(["load", "--readings", str(tmp_path / "load"), "--warehouse", warehouse.root]) == 0
+    assert warehouse.read(FACT).count() == before + 1
+    assert_gold_agrees_with_its_facts(warehouse)
+    assert main(["publish", "--to", "both_kinds", "--warehouse", warehouse.root]) == 0
+    assert warehouse.spark.table(f"both_kinds.{incremental.SILVER_BY_LOAD.name}").count() == 1

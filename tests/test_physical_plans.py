@@ -8,7 +8,12 @@ import pytest
 from gustline.operators.anomalies import with_daily_baseline
 from gustline.operators.dating import with_date
 from gustline.operators.imputation import fill_gaps, group_means
-from gustline.operators.loads import mark_known, split_off_latest_load
+from gustline.operators.loads import (
+    mark_known,
+    on_turbine_days,
+    split_off_latest_load,
+    touched_turbine_days,
+)
 from gustline.plans.incremental import BRONZE_BY_LOAD
 from gustline.queries import anomalies, cleaning, dimensions, production, quality
 from gustline.sources.datasets import load
@@ -78,3 +83,14 @@ def test_resends_are_looked_up_in_the_stored_days_that_a_load_concerns(spark, wa
         assert days == sorted(days)
     one_day = latest.where("timestamp like '2024-03-11 %'")
     assert "EqualTo(date,2024-03-11)" in plan_of(mark_known(one_day, stored))
+
+
+def test_only_touched_turbine_days_enter_the_resend_check(spark, warehouse, awkward):
+    history, latest = split_off_latest_load(load(spark, awkward, "turbine_readings"))
+    warehouse.replace(BRONZE_BY_LOAD, with_date(history))
+    stored = warehouse.read(BRONZE_BY_LOAD)
+    nearby = on_turbine_days(stored, touched_turbine_days(latest.where("turbine_id = 1")))
+    assert {row.turbine_id for row in nearby.collect()} == {1}
+    assert "BroadcastHashJoin" in plan_of(nearby) and "Exchange hash" not in plan_of(nearby)
+    narrowing = r"Join \[coalesce\(turbine_id\S+ 0\), isnull\S+ coalesce\(date.*LeftSemi"
+    assert re.search(narrowing, plan_of(mark_known(latest, stored)))

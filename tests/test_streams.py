@@ -17,6 +17,7 @@ from gustline.sources.landing import land
 from gustline.streaming import aggregates, alerts, ingest, presence
 from gustline.streaming.runner import watch_parquet
 from tests.compare import assert_same_rows, run_sql
+from tests.fleets import HEADER
 from tests.stops import run_with_stops
 
 BATCHES = 3
@@ -91,17 +92,13 @@ def test_days_are_judged_once_their_wait_is_over(feed, warehouse, awkward):
 
 def test_the_daily_summary_takes_late_facts(feed, warehouse, awkward):
     feed(aggregates.summarise_days, "turbine_facts")
-    summary = warehouse.read(aggregates.LIVE_DAILY_SUMMARY)
+    summary = warehouse.read(aggregates.LIVE_DAILY_SUMMARY).drop("batch_id")
     assert_same_rows(summary, run_sql(streams_sql.STREAM_DAILY_SUMMARY, awkward))
 
 
-def test_farm_power_with_an_asset_list_too_large_to_broadcast(
-    monkeypatch, spark, feed, warehouse, awkward
-):
-    salted = partial(aggregates.with_location, max_broadcast_bytes=0)
-    monkeypatch.setattr(aggregates, "with_location", salted)
+def test_farm_windows_take_late_readings(spark, feed, warehouse, awkward):
     feed(partial(aggregates.track_farm_power, register=load(spark, awkward, "turbine_register")))
-    windows = warehouse.read(aggregates.FARM_POWER).drop("date_key")
+    windows = warehouse.read(aggregates.FARM_POWER).drop("date_key", "batch_id")
     assert_same_rows(windows, run_sql(streams_sql.STREAM_SLIDING_LOCATION_POWER, awkward))
 
 
@@ -113,5 +110,44 @@ def test_late_data_does_not_overwrite_the_latest_reading(feed, warehouse, awkwar
 
 def test_late_rows_join_reporting_periods(feed, warehouse, awkward):
     feed(presence.track_sessions)
-    sessions = warehouse.read(presence.SESSIONS).drop("batch_id")
+    sessions = presence.reporting_sessions(warehouse)
     assert_same_rows(sessions, run_sql(streams_sql.STREAM_REPORTING_SESSIONS, awkward))
+
+
+def test_no_single_file_stops_ingestion(warehouse, tmp_path):
+    record = "2024-03-01 00:00:00,1,2,3,4"
+    contents = {
+        "2024-03-02/feed/1.csv": record + ",x" * 21_000,
+        "2024-03-02/feed/farm_a.csv": record,
+        "7.csv": record,
+    }
+    for name, line in contents.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(f"{HEADER}\n{line}\n")
+    ingest.ingest_files(warehouse, str(tmp_path / "inbox")).awaitTermination()
+    bronze = warehouse.read(ingest.LIVE_BRONZE).select("file_id", *READING)
+    assert bronze.collect() == [(1, "2024-03-01 00:00:00", 1, 2, 3, 4)]
+    refused = warehouse.read(ingest.REFUSED_FILES).collect()
+    assert {row.file_path.rsplit("/", 1)[1] for row in refused} == {"farm_a.csv", "7.csv"}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (aggregates.summarise_days, aggregates.LIVE_DAILY_SUMMARY),
+        (presence.track_sessions, presence.DAILY_SESSIONS),
+    ],
+)
+def test_a_one_row_batch_keeps_no_state_and_rewrites_one_day(
+    spark, warehouse, awkward, tmp_path, job, table
+):
+    facts, inbox = load(spark, awkward, "turbine_facts"), str(tmp_path / "inbox")
+    one_row = facts.where("date_key = '20240101' and timestamp like '2024-01-01 %'").limit(1)
+    files = []
+    for rows in (facts, one_row):
+        rows.write.parquet(inbox, mode="append")
+        stream = job(warehouse, watch_parquet(spark, inbox, DATASET_TABLES["turbine_facts"]))
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+        files.append(set(warehouse.read(table).inputFiles()))
+    assert {path.split("/")[-2] for path in files[0] ^ files[1]} == {"key_day=2024-01-01"}

@@ -15,7 +15,7 @@ from gustline.toolkit import files, ordering, skew
 from gustline.toolkit.frames import few_rows
 from gustline.toolkit.quantiles import exact_quantiles, group_quantiles
 from gustline.toolkit.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
-from gustline.toolkit.session import all_cores_writing, together
+from gustline.toolkit.session import together
 
 COLUMNS = {"key": "bigint", "place": "bigint", "value": "double"}
 
@@ -119,12 +119,18 @@ def test_group_quantiles_are_values_from_the_data(rows, series, hot):
     }
 
 
-@pytest.mark.parametrize(("listed_keys", "hot_keys"), [(10, {2}), (0, {None, 1, 2, 3})])
-def test_each_row_takes_one_route_by_the_size_of_its_key(monkeypatch, rows, listed_keys, hot_keys):
+@pytest.mark.parametrize("listed_keys", [10, 0])
+def test_each_row_takes_one_route_by_the_size_of_its_key(monkeypatch, rows, listed_keys):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
     routed = skew.per_key(rows, ["key"], lambda part, hot: part.selectExpr("*", f"{hot} as hot"))
     assert routed.count() == rows.count()
-    assert all(row.hot == (row.key in hot_keys) for row in routed.collect())
+    assert all(row.hot == (row.key == 2) for row in routed.collect())
+
+
+def test_thousands_of_hot_keys_leave_the_others_on_the_cheap_route(spark):
+    rows = spark.range(5000).selectExpr("if(id < 4000, id % 2000, id) as key")
+    ordinary, hot = skew.hot_key_router(rows, ["key"], max_rows=1)(rows)
+    assert (ordinary.count(), hot.count()) == (1000, 4000)
 
 
 def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
@@ -149,14 +155,3 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
-
-
-def test_tuning_is_undone_and_yields_to_the_callers_own_setting(spark):
-    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    with all_cores_writing(session):
-        assert session.conf.get(setting, None) is not None
-    assert session.conf.get(setting, None) is None
-    session.conf.set(setting, "5m")
-    with all_cores_writing(session):
-        assert session.conf.get(setting) == "5m"
-    assert session.conf.get(setting) == "5m"

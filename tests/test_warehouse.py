@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,6 @@ from pyspark.errors import PySparkException
 from gustline import Warehouse
 from gustline.sources.warehouse import KEY_DAY, Table, TableUnavailable
 from gustline.toolkit.frames import few_rows
-from tests.stops import Stopped
 
 COLUMNS = {"turbine_id": "bigint", "date_key": "string", "power": "double"}
 BY_TURBINE = Table("by_turbine", COLUMNS, ("turbine_id",))
@@ -29,8 +29,8 @@ def assert_holds(stored, rows):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
 
 
-def folder(warehouse, *parts):
-    return Path(warehouse.path(*parts).removeprefix("file:"))
+def folder(warehouse, table, *parts):
+    return Path(warehouse.folder(table).removeprefix("file:"), *parts)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -39,7 +39,7 @@ def test_replacing_leaves_no_old_partition_behind(spark, tmp_path, file_format):
     for rows in (ROWS, ROWS[1:2], []):
         warehouse.replace(BY_TURBINE, frame(warehouse, rows))
         assert_holds(warehouse.read(BY_TURBINE), rows)
-        assert folder(warehouse, BY_TURBINE.name, "turbine_id=2").exists() == bool(rows)
+        assert folder(warehouse, BY_TURBINE, "turbine_id=2").exists() == bool(rows)
 
 
 def test_tables_can_be_read_by_their_name_in_the_catalog(spark, tmp_path):
@@ -50,15 +50,24 @@ def test_tables_can_be_read_by_their_name_in_the_catalog(spark, tmp_path):
             assert_holds(spark.table(f"by_name.{table.name}"), rows)
 
 
-def test_a_table_whose_write_failed_is_missing_not_partial(warehouse):
-    warehouse.replace(PLAIN, frame(warehouse, ROWS))
-    failing = warehouse.spark.range(1).selectExpr(
-        "id as turbine_id", "raise_error('lost') as date_key", "0 as power"
+@pytest.mark.parametrize("table", [BY_DAY, PLAIN], ids=lambda table: table.name)
+def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path, table):
+    warehouse = Warehouse(spark, str(tmp_path), database=f"failing_{table.name}")
+    failing = spark.range(4).selectExpr(
+        "id as turbine_id", "if(id = 3, raise_error('lost'), '20240101') as date_key", "0 as power"
     )
     with pytest.raises(PySparkException):
-        warehouse.replace(PLAIN, failing)
+        warehouse.replace(table, failing)
     with pytest.raises(TableUnavailable):
-        warehouse.read(PLAIN)
+        warehouse.read(table)
+
+    for rows in (ROWS, ROWS[1:], ROWS[:2]):
+        warehouse.replace(table, frame(warehouse, rows))
+        for write in (warehouse.replace, partial(warehouse.replace_partitions, regroup=False)):
+            with pytest.raises(PySparkException):
+                write(table, failing)
+        assert_holds(warehouse.read(table), rows)
+        assert_holds(spark.table(f"{warehouse.database}.{table.name}"), rows)
 
 
 def test_inserting_skips_stored_keys_null_ones_included(warehouse):
@@ -69,8 +78,8 @@ def test_inserting_skips_stored_keys_null_ones_included(warehouse):
 
 def test_inserting_does_not_commit_the_files_of_a_killed_write(warehouse):
     warehouse.replace(PLAIN, frame(warehouse, ROWS[1:]))
-    (stored_file,) = folder(warehouse, PLAIN.name).glob("part-*")
-    finished_task = folder(warehouse, PLAIN.name, "_temporary/0/task_202401010000_0001_m_000000")
+    (stored_file,) = folder(warehouse, PLAIN).glob("part-*")
+    finished_task = folder(warehouse, PLAIN, "_temporary/0/task_202401010000_0001_m_000000")
     finished_task.mkdir(parents=True)
     shutil.copy(stored_file, finished_task / "part-left-behind.parquet")
     warehouse.insert_new(PLAIN, frame(warehouse, ROWS), KEYS)
@@ -79,12 +88,12 @@ def test_inserting_does_not_commit_the_files_of_a_killed_write(warehouse):
 
 def test_merging_rewrites_only_the_days_concerned(warehouse):
     warehouse.merge(BY_DAY, frame(warehouse, ROWS), KEYS)
-    untouched = set(folder(warehouse, BY_DAY.name, "key_day=2024-01-02").iterdir())
+    untouched = set(folder(warehouse, BY_DAY, "key_day=2024-01-02").iterdir())
     changes = [(1, "20240101", 7.0), (None, None, 8.0), (3, "20240103", 9.0)]
     warehouse.merge(BY_DAY, frame(warehouse, changes), KEYS)
     assert_holds(warehouse.read(BY_DAY), ROWS[1:3] + changes)
     assert_holds(warehouse.read(BY_DAY, [date(2024, 1, 3), None]), changes[1:])
-    assert set(folder(warehouse, BY_DAY.name, "key_day=2024-01-02").iterdir()) == untouched
+    assert set(folder(warehouse, BY_DAY, "key_day=2024-01-02").iterdir()) == untouched
 
 
 def test_merging_can_leave_a_day_without_rows(warehouse):
@@ -93,22 +102,26 @@ def test_merging_can_leave_a_day_without_rows(warehouse):
     assert_holds(warehouse.read(BY_DAY), ROWS[:1])
 
 
-@pytest.mark.parametrize("table", [BY_DAY, PLAIN], ids=lambda table: table.name)
-def test_a_merge_that_stops_while_copying_in_loses_nothing(monkeypatch, warehouse, table):
-    def lose_old_rows_and_stop(*_):
-        for path in folder(warehouse, table.name).rglob("part-*"):
-            if table is PLAIN or "2024-01-01" in path.parent.name:
-                path.write_bytes(b"")
-        raise Stopped
-
-    warehouse.replace(table, frame(warehouse, ROWS))
-    change = (1, "20240101", 7.0)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "_save", lose_old_rows_and_stop)
-        warehouse.merge(table, frame(warehouse, [change]), KEYS)
-    with pytest.raises(TableUnavailable):
-        warehouse.read(table)
-    assert_holds(warehouse.read_for_update(table), [change, *ROWS[1:]])
+def test_a_merge_writes_its_rows_once(monkeypatch, warehouse):
+    warehouse.replace(BY_DAY, frame(warehouse, ROWS))
+    writes, writer = [], type(frame(warehouse, [])).write
+    counted = property(lambda rows: writes.append(rows) or writer.fget(rows))
+    monkeypatch.setattr(type(frame(warehouse, [])), "write", counted)
+    warehouse.merge(BY_DAY, frame(warehouse, [(1, "20240101", 7.0)]), KEYS)
+    assert len(writes) == 1
+
 
-    warehouse.merge(table, frame(warehouse, ROWS[:1]), KEYS)
-    assert_holds(warehouse.read_for_update(table), ROWS)
+def test_a_job_killed_while_it_swaps_partitions_loses_nothing(warehouse):
+    warehouse.replace(BY_DAY, frame(warehouse, ROWS))
+    # What Spark leaves if it dies then: the new day is staged in full and the old one is damaged.
+    new_day = [(1, "20240101", 7.0), ROWS[1]]
+    staging = str(folder(warehouse, BY_DAY, ".spark-staging-killed"))
+    BY_DAY.conform(frame(warehouse, new_day)).write.partitionBy(KEY_DAY).parquet(staging)
+    for path in folder(warehouse, BY_DAY, "key_day=2024-01-01").glob("part-*"):
+        path.write_bytes(b"")
+
+    with pytest.raises(TableUnavailable):
+        warehouse.read(BY_DAY)
+    assert_holds(warehouse.read_for_update(BY_DAY), new_day + ROWS[2:])
+    warehouse.merge(BY_DAY, frame(warehouse, ROWS[:1]), KEYS)
+    assert_holds(warehouse.read_for_update(BY_DAY), ROWS)
