@@ -4,33 +4,50 @@ from pyspark.sql import DataFrame
 
 from gustline.functions.columns import named, present, sql_double
 from gustline.functions.measures import speed_bin
-from gustline.operators.register import with_label
+from gustline.operators.register import turbine_types, with_label
 from gustline.operators.timeseries import with_hours_held
-from gustline.schema import TURBINE_DAY, UNKNOWN
+from gustline.schema import TURBINE, TURBINE_DAY, UNKNOWN
 from gustline.settings import DEFAULTS
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 
 
+def _running_curves(binned: DataFrame, register: DataFrame, min_rows: int) -> DataFrame:
+    """The ``running_power`` to expect in every speed bin that a turbine has met."""
+    own = binned.groupBy("turbine_id", "speed_bin").agg(
+        *named(own_rows="count_if(power_output > 0)", own_sum="sum(greatest(power_output, 0))")
+    )
+    curves = own = materialize(attach(own, turbine_types(register), TURBINE))
+    for pool, keys in {"type": ["manufacturer", "rated_kw"], "fleet": []}.items():
+        totals = named(**{f"{pool}_rows": "sum(own_rows)", f"{pool}_sum": "sum(own_sum)"})
+        group = [*keys, "speed_bin"]
+        curves = attach(curves, own.where(present(*group)).groupBy(*group).agg(*totals), group)
+    expected = f"""case when own_rows >= {max(min_rows, 1)} then own_sum / own_rows
+        when type_rows >= {max(min_rows, 1)} then type_sum / type_rows
+        else try_divide(fleet_sum, fleet_rows) end"""
+    return curves.selectExpr("turbine_id", "speed_bin", f"{expected} as running_power")
+
+
 def downtime_losses(
-    facts: DataFrame, low_power_kw: float = DEFAULTS.low_power_kw, min_rows: int = 3
+    facts: DataFrame,
+    register: DataFrame,
+    low_power_kw: float = DEFAULTS.low_power_kw,
+    min_rows: int = 3,
 ) -> DataFrame:
     """Per turbine and day: how long it stood still in usable wind, and the energy that this cost.
 
-    A turbine runs when its power is above zero. Wind is usable if the turbine, running in that
-    speed bin at least ``min_rows`` times, made ``low_power_kw`` or more on average; that average is
-    what a standstill loses. ``availability`` is the share of the usable wind in which it ran.
+    A turbine runs when its power is above zero. A standstill loses the turbine's mean running power
+    in that speed bin. If it has not run there ``min_rows`` times, the mean of its make and rating
+    is taken, and failing that the fleet's, so a turbine that never ran is priced too. Wind is
+    usable if that power reaches ``low_power_kw``, and ``availability`` is the share of it spent
+    running.
     """
     turbine_bin = ["turbine_id", "speed_bin"]
     binned = facts.select(
         "turbine_id", "timestamp", "record_sid", "power_output", speed_bin().alias("speed_bin")
     )
-    usable_bins = materialize(
-        binned.where("power_output > 0")
-        .groupBy(*turbine_bin)
-        .agg(*named(running_rows="count(*)", running_power="avg(power_output)"))
-        .where(f"running_rows >= {min_rows} and running_power >= {sql_double(low_power_kw)}")
-    )
+    curves = _running_curves(binned, register, min_rows)
+    usable_bins = materialize(curves.where(f"running_power >= {sql_double(low_power_kw)}"))
     windy = "running_power is not null"
     figures = named(
         windy_hours=f"sum(if({windy}, hours_held, 0))",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators import anomalies
+from gustline.operators import anomalies, status
 from gustline.operators.cleaning import clean
 from gustline.operators.dating import date_as_key, with_date
 from gustline.operators.summaries import power_summary
@@ -58,3 +58,9 @@ def anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.worst_turbines(
         load(spark, data_dir, "turbine_facts"), load(spark, data_dir, "turbine_register")
     )
+
+
+def anomaly_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By cause: the anomalies that the status log explains, and the events that they detect."""
+    facts = load(spark, data_dir, "turbine_facts")
+    return status.confirm_anomalies(facts, load(spark, data_dir, "status_events"))

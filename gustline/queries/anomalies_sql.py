@@ -1,6 +1,7 @@
 """DuckDB SQL that is equivalent to the queries in ``anomalies``."""
 
 from gustline.queries.common_sql import (
+    COVERING_EVENTS,
     DATE_KEY,
     IS_ANOMALY,
     LOCATION,
@@ -91,3 +92,22 @@ SELECT farm AS location,
     * EXCLUDE (farm)
 FROM rates QUALIFY place <= 3
 """
+
+ANOMALY_CONFIRMATION = f"""
+WITH timed AS (
+    SELECT record_sid, turbine_id, {TIME} AS instant,
+        record_sid IN (SELECT record_sid FROM ({anomalies_of("turbine_facts")})) AS odd
+    FROM turbine_facts WHERE instant IS NOT NULL),
+matches AS (
+    SELECT record_sid, odd, event_id, cause,
+        (epoch_us(instant) - epoch_us(started_at)) / 1e6 AS delay
+    FROM timed LEFT JOIN {COVERING_EVENTS} e ON e.turbine_id = timed.turbine_id
+        AND instant >= started_at AND instant < coalesce(ended_at, 'infinity')),
+by_event AS (SELECT cause, min(delay) FILTER (odd) AS delay FROM matches GROUP BY cause, event_id)
+SELECT cause, count(DISTINCT record_sid) AS readings,
+    count(DISTINCT record_sid) FILTER (odd) AS anomalies,
+    anomalies / (SELECT nullif(count(*), 0) FROM timed WHERE odd) AS anomaly_share,
+    count(DISTINCT event_id) AS events, count(DISTINCT event_id) FILTER (odd) AS detected_events,
+    (SELECT avg(delay) FROM by_event WHERE by_event.cause = matches.cause) AS avg_delay_seconds
+FROM matches GROUP BY cause
+"""

@@ -56,6 +56,13 @@ DISTINCT_READINGS = f"(SELECT DISTINCT {READING} FROM turbine_readings)"
 FIRST_ARRIVALS = (
     f"(SELECT {READING}, min(load_date) AS load_date FROM turbine_readings GROUP BY ALL)"
 )
+HOURLY_MEANS = f"""(
+    SELECT turbine_id, date_trunc('hour', {TIME}) AS hour_start, avg(power_output) AS power_output
+    FROM turbine_facts WHERE hour_start IS NOT NULL GROUP BY 1, 2)"""
+COVERING_EVENTS = """(
+    SELECT DISTINCT * REPLACE (coalesce(nullif(lower(trim(cause, ' ')), ''), 'unknown') AS cause)
+    FROM status_events
+    WHERE turbine_id IS NOT NULL AND started_at < coalesce(ended_at, 'infinity'))"""
 
 _FIELD = '("[^"]*"|[^,]*)'
 _FIELDS = "^" + _FIELD + f"(?:,{_FIELD})?" * 4

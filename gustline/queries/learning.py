@@ -6,7 +6,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.models import binned, fleet, grouped, metrics, regimes, robust
+from gustline.models import binned, fleet, forecast, grouped, metrics, regimes, robust
 from gustline.models.examples import as_examples, held_out
 from gustline.operators.drift import load_drift
 from gustline.operators.imputation import distinct_readings
@@ -124,3 +124,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_drift(
         load(spark, data_dir, "turbine_facts"), load(spark, data_dir, "turbine_readings")
     )
+
+
+def power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's hourly power as forecast six hours before, for the last fifth of the facts."""
+    return forecast.backtest_forecasts(load(spark, data_dir, "turbine_facts"))

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import maintenance, power_curves, sketches, summaries, timeseries
+from gustline.operators import (
+    maintenance,
+    power_curves,
+    ramps,
+    sketches,
+    status,
+    summaries,
+    timeseries,
+)
 from gustline.plans.incremental import POWER_SKETCHES, store_power_sketches
 from gustline.sources.datasets import load
 from gustline.sources.warehouse import Warehouse
@@ -58,7 +66,19 @@ def low_power_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downtime_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's daily standstill in usable wind, its availability and the energy lost."""
-    return maintenance.downtime_losses(load(spark, data_dir, "turbine_facts"))
+    facts = load(spark, data_dir, "turbine_facts")
+    return maintenance.downtime_losses(facts, load(spark, data_dir, "turbine_register"))
+
+
+def power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten steepest hourly rises and falls of each wind farm, which the grid must cover."""
+    facts = load(spark, data_dir, "turbine_facts")
+    return ramps.steepest_ramps(facts, load(spark, data_dir, "turbine_register"))
+
+
+def turbine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's outages: time to repair, time between failures and the usual first alarm."""
+    return status.reliability(load(spark, data_dir, "status_events"))
 
 
 def wind_vane_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from gustline.queries.common_sql import (
     ALL_IN_RANGE,
     CAPACITY_KW,
+    COVERING_EVENTS,
     DISTINCT_READINGS,
+    HOURLY_MEANS,
     LOCATION,
     POWER_RANGE,
     POWER_STDDEV,
@@ -130,9 +132,19 @@ FROM numbered WHERE low GROUP BY turbine_id, episode HAVING count(*) >= 3
 
 DOWNTIME_LOSSES = f"""
 WITH {_HELD_CTE},
+typed AS (
+    SELECT turbine_id, {SPEED_BIN} AS speed_bin,
+        if(power_output > 0, power_output, NULL) AS running,
+        nullif(lower(trim(manufacturer, ' ')), '') || '/' || round({CAPACITY_KW}) AS make
+    FROM turbine_facts LEFT JOIN turbine_register USING (turbine_id)),
 usable AS (
-    SELECT turbine_id, {SPEED_BIN} AS speed_bin, avg(power_output) AS usual FROM turbine_facts
-    WHERE power_output > 0 GROUP BY 1, 2 HAVING count(*) >= 3 AND usual >= 100)
+    SELECT DISTINCT turbine_id, speed_bin,
+        CASE WHEN count(running) OVER own >= 3 THEN avg(running) OVER own
+            WHEN make IS NOT NULL AND count(running) OVER alike >= 3 THEN avg(running) OVER alike
+            ELSE avg(running) OVER (PARTITION BY speed_bin) END AS usual
+    FROM typed WINDOW own AS (PARTITION BY turbine_id, speed_bin),
+        alike AS (PARTITION BY make, speed_bin)
+    QUALIFY usual >= 100)
 SELECT turbine_id, date, coalesce(sum(held_hours) FILTER (usual > 0), 0) AS windy_hours,
     coalesce(sum(held_hours) FILTER (usual > 0 AND power <= 0), 0) AS down_hours,
     coalesce(sum(held_hours * usual) FILTER (power <= 0), 0) AS lost_kwh,
@@ -156,3 +168,45 @@ SELECT turbine_id, farm AS location, count(*) AS days,
     sqrt(sum(weight * sin(turn)) ** 2 + sum(weight * cos(turn)) ** 2) / sum(weight) AS steadiness
 FROM compared GROUP BY turbine_id, farm
 """
+
+POWER_RAMPS = f"""
+WITH ramps AS (
+    SELECT {LOCATION} AS farm, later.hour_start, count(*) AS turbines,
+        sum(earlier.power_output) AS power_before, sum(later.power_output) AS power_after,
+        round(power_after - power_before, 6) AS ramp_kw,
+        if(ramp_kw > 0, 'rise', 'fall') AS direction
+    FROM {HOURLY_MEANS} later JOIN {HOURLY_MEANS} earlier USING (turbine_id)
+    JOIN turbine_register USING (turbine_id)
+    WHERE earlier.hour_start + INTERVAL 1 HOUR = later.hour_start GROUP BY 1, 2)
+SELECT farm AS location, direction,
+    row_number() OVER (PARTITION BY farm, direction ORDER BY abs(ramp_kw) DESC, hour_start)::INTEGER
+        AS place,
+    hour_start, turbines, power_before, power_after, ramp_kw
+FROM ramps WHERE farm <> 'unknown' AND ramp_kw <> 0 QUALIFY place <= 10
+"""
+
+TURBINE_RELIABILITY = f"""
+WITH faults AS (SELECT * FROM {COVERING_EVENTS} WHERE cause = 'fault'),
+beginnings AS (
+    SELECT DISTINCT turbine_id, started_at AS began FROM faults own WHERE NOT EXISTS (
+        FROM faults other WHERE other.turbine_id = own.turbine_id
+            AND other.started_at < own.started_at
+            AND coalesce(other.ended_at >= own.started_at, true))),
+outages AS (
+    SELECT faults.turbine_id, began, count(*) AS alarms,
+        if(count(ended_at) = count(*), max(ended_at), NULL) AS ended,
+        first(alarm_code ORDER BY started_at, event_id) AS first_alarm
+    FROM faults ASOF JOIN beginnings
+        ON faults.turbine_id = beginnings.turbine_id AND started_at >= began
+    GROUP BY 1, 2),
+compared AS (
+    SELECT *, lead(began) OVER (PARTITION BY turbine_id ORDER BY began) AS next_began,
+        count(first_alarm) OVER (PARTITION BY turbine_id, first_alarm) AS frequency
+    FROM outages)
+SELECT turbine_id, sum(alarms)::BIGINT AS alarms, count(*) AS outages,
+    bool_or(ended IS NULL) AS still_open,
+    avg(epoch_us(ended) - epoch_us(began)) / 3.6e9 AS mean_repair_hours,
+    avg(epoch_us(next_began) - epoch_us(ended)) / 3.6e9 AS mean_hours_between,
+    first(first_alarm ORDER BY frequency DESC, first_alarm) AS main_alarm_code
+FROM compared GROUP BY turbine_id
+"""

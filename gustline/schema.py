@@ -32,6 +32,14 @@ DELIVERY_COLUMNS = {
     "load_date": "date",
     "content": "string",
 }
+STATUS_EVENT_COLUMNS = {
+    "event_id": "bigint",
+    "turbine_id": "bigint",
+    "started_at": "timestamp_ntz",
+    "ended_at": "timestamp_ntz",
+    "cause": "string",
+    "alarm_code": "int",
+}
 
 READING = tuple(READING_COLUMNS)
 WIND = ("wind_speed", "wind_direction")

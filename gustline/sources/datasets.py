@@ -16,6 +16,7 @@ DATASET_TABLES = {
     "reading_corrections": schema.CORRECTION_COLUMNS,
     "turbine_register": schema.REGISTER_COLUMNS,
     "register_changes": schema.REGISTER_CHANGE_COLUMNS,
+    "status_events": schema.STATUS_EVENT_COLUMNS,
 }
 
 

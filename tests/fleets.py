@@ -16,6 +16,7 @@ BUSY_TURBINE = 7
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
@@ -141,6 +142,23 @@ def _register_changes(rng: random.Random) -> list[tuple]:
     return rows + rows[:10] + [(501, 405, instants[0], None, " ", None)]
 
 
+def _status_events(rng: random.Random) -> list[tuple]:
+    """A flood of short alarms in the busy hour, and events that overlap, touch or never end."""
+    rows = []
+    for number in rng.sample(range(5000), 900):
+        turbine = rng.choice((*_TURBINES[:5], 404, None, *[BUSY_TURBINE] * 20))
+        busy = turbine == BUSY_TURBINE
+        first, step = (datetime(2023, 12, 31, 5), 3) if busy else (datetime(2023, 12, 30), 1800)
+        start = first + timedelta(seconds=step * rng.randrange(1200 if busy else 200))
+        end = start + timedelta(seconds=step * rng.randint(-1, 6))
+        if turbine in (0, 1) and rng.random() < 0.1:
+            end = None
+        cause = rng.choice(("fault", "fault", "fault", " Fault ", "warning", " ", None))
+        started = start if rng.random() > 0.02 else None
+        rows.append((number, turbine, started, end, cause, rng.choice((None, -1, 7, 8))))
+    return rows + rows[:30]
+
+
 def _csv_files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     lines: dict[date, list[str]] = {}
     for time, *fields in _timeline(rng, datetime(2024, 3, 14)):
@@ -192,6 +210,7 @@ def awkward_fleet(seed: int = 1) -> dict[str, list[tuple]]:
         "reading_files": regular_files,
         "logger_dumps": dumps,
         "register_changes": _register_changes(rng),
+        "status_events": _status_events(rng),
         "turbine_register": [
             (0, "North Moor", "Éole", "2 MW"),
             (1, " north moor", "éole ", "2000kW"),

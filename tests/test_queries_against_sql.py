@@ -34,10 +34,13 @@ SQL = {
     rebuilds.stats_refresh: rebuilds_sql.STATS_REFRESH,
     rebuilds.exploration_run: rebuilds_sql.EXPLORATION_RUN,
     rebuilds.full_refresh_with_restart: rebuilds_sql.FULL_REFRESH_WITH_RESTART,
+    rebuilds.failed_rebuild_recovery: rebuilds_sql.FAILED_REBUILD_RECOVERY,
     updates.silver_merge_frozen_stats: updates_sql.SILVER_MERGE_FROZEN_STATS,
     updates.silver_rebuild_changes: updates_sql.SILVER_REBUILD_CHANGES,
     updates.daily_summary_merge: updates_sql.DAILY_SUMMARY_MERGE,
+    updates.load_withdrawal: updates_sql.LOAD_WITHDRAWAL,
     updates.anomaly_refresh: updates_sql.ANOMALY_REFRESH,
+    updates.warehouse_daily_cycle: updates_sql.WAREHOUSE_DAILY_CYCLE,
     ingestion.csv_scan: ingestion_sql.CSV_SCAN,
     ingestion.csv_quarantine: ingestion_sql.CSV_QUARANTINE,
     ingestion.file_delivery_audit: ingestion_sql.FILE_DELIVERY_AUDIT,
@@ -75,6 +78,8 @@ SQL = {
     production.turbine_performance_ratio: production_sql.TURBINE_PERFORMANCE_RATIO,
     production.low_power_episodes: production_sql.LOW_POWER_EPISODES,
     production.downtime_losses: production_sql.DOWNTIME_LOSSES,
+    production.power_ramps: production_sql.POWER_RAMPS,
+    production.turbine_reliability: production_sql.TURBINE_RELIABILITY,
     production.wind_vane_offsets: production_sql.WIND_VANE_OFFSETS,
     anomalies.facts_with_daily_stats: anomalies_sql.FACTS_WITH_DAILY_STATS,
     anomalies.sigma_anomalies: anomalies_sql.SIGMA_ANOMALIES,
@@ -83,6 +88,7 @@ SQL = {
     anomalies.trailing_day_anomalies: anomalies_sql.TRAILING_DAY_ANOMALIES,
     anomalies.peer_turbine_anomalies: anomalies_sql.PEER_TURBINE_ANOMALIES,
     anomalies.anomaly_ranking: anomalies_sql.ANOMALY_RANKING,
+    anomalies.anomaly_confirmation: anomalies_sql.ANOMALY_CONFIRMATION,
     learning.training_examples: learning_sql.TRAINING_EXAMPLES,
     learning.power_predictions: learning_sql.POWER_PREDICTIONS,
     learning.regression_metrics: learning_sql.REGRESSION_METRICS,
@@ -115,6 +121,8 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
     production.power_curve_until_stable,
     production.low_power_episodes,
     production.downtime_losses,
+    production.turbine_reliability,
+    anomalies.anomaly_confirmation,
     anomalies.sigma_clipping,
     anomalies.trailing_day_anomalies,
     learning.feature_drift,

@@ -9,6 +9,7 @@ from gustline.queries import cleaning, learning, production, quality
 from gustline.queries.common_sql import (
     DISTINCT_READINGS,
     FOR_TRAINING,
+    HOURLY_MEANS,
     LOCATION,
     POWER_IN_RANGE,
     READING,
@@ -218,11 +219,29 @@ def test_regimes_hold_their_nearest_facts_and_beat_compass_sectors(result, data_
     assert list(regimes.readings) == list(nearest.size())
     np.testing.assert_allclose(regimes.avg_power_output, nearest.power_output.mean())
     np.testing.assert_allclose(regimes.squared_distance, nearest.distance.sum())
+    means = [wind[distances.argmin(axis=1) == regime].mean() for regime in range(6)]
+    np.testing.assert_allclose(centres, means, atol=0.005)
 
     sectors = [wind[rows.wind_direction % 360 // 60 == sector] for sector in range(6)]
     assert regimes.squared_distance.sum() <= 0.95 * sum(part.var() * len(part) for part in sectors)
 
 
+@on_both_fleets
+@of(learning.power_forecast)
+def test_forecasts_cover_the_last_fifth_and_match_a_straight_line(result, data_dir):
+    examples = f"""SELECT turbine_id, now.hour_start, origin.power_output AS origin_power,
+        now.power_output FROM {HOURLY_MEANS} now JOIN {HOURLY_MEANS} origin USING (turbine_id)
+        WHERE now.hour_start = origin.hour_start + INTERVAL 6 HOURS"""
+    cutoff = f"(SELECT quantile_disc(hour_start, 0.8) FROM ({examples}))"
+    past = run_sql(f"{examples} AND now.hour_start <= {cutoff}", data_dir)
+    ahead = run_sql(f"{examples} AND origin.hour_start >= {cutoff}", data_dir)
+    assert_same_rows(result.drop_columns("forecast"), ahead)
+    line = np.polyfit(past["origin_power"], past["power_output"], 1)
+    actual = result["power_output"].to_numpy()
+    error = np.linalg.norm(result["forecast"].to_numpy() - actual)
+    assert error <= 1.05 * np.linalg.norm(np.polyval(line, result["origin_power"]) - actual)
+
+
 @pytest.mark.parametrize("fleet", ["empty"])
 @pytest.mark.parametrize(
     ("query", "rows"),
@@ -237,6 +256,7 @@ def test_regimes_hold_their_nearest_facts_and_beat_compass_sectors(result, data_
         (learning.nonlinear_power_model, 0),
         (learning.robust_power_fit, 0),
         (learning.wind_regime_clusters, 0),
+        (learning.power_forecast, 0),
     ],
 )
 def test_empty_tables_give_no_figures(result, rows):
