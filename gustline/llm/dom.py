@@ -3,6 +3,8 @@
 End tags may be missing or stray, as on real pages. Nothing here is recursive, so depth is no limit.
 """
 
+from __future__ import annotations
+
 import re
 from collections import defaultdict
 from collections.abc import Container, Iterator
@@ -51,21 +53,21 @@ class Element:
 
     tag: str
     attributes: dict[str, str | None]
-    parent: "Element | None"
-    content: "list[Element | str]" = field(default_factory=list)
+    parent: Element | None
+    content: list[Element | str] = field(default_factory=list)
 
-    def children(self) -> "list[Element]":
+    def children(self) -> list[Element]:
         """The child elements."""
         return [part for part in self.content if not isinstance(part, str)]
 
-    def path(self) -> "Iterator[Element]":
+    def path(self) -> Iterator[Element]:
         """This element and its ancestors, up to the body."""
         element = self
         while element:
             yield element
             element = element.parent
 
-    def blocks(self, skipped: "Container[Element]") -> Iterator[str]:
+    def blocks(self, skipped: Container[Element]) -> Iterator[str]:
         """The text of each block inside, in page order, without the skipped elements."""
         pending: list[Element | str | None] = [None, self]
         parts: list[str] = []

@@ -5,8 +5,9 @@ element's density sum adds up the densities of its children, so it peaks where m
 side by side. The subtree with the greatest sum is the article. The lowest density on the path from
 there to the body is the threshold for what else belongs to it, and for link lists inside it.
 
-Markup that declares an element to be page furniture is believed: such an element still lowers the
-density of the page, but adds nothing to a sum and gives no text.
+What markup says about itself is believed. Declared page furniture still lowers the density of the
+page, but adds nothing to a sum and gives no text. A declared article, or a container that starts
+with the page's title, is preferred to one with a similar sum, such as a long thread of comments.
 """
 
 import math
@@ -24,11 +25,16 @@ from gustline.llm.dom import Element
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe toolbar".split()
+    " complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal"
+    " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
+    " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Tags and words that mark the article. A header inside such an element is the article's own.
+ARTICLE_TAGS = frozenset(["article", "main"])
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+_PREFERENCE = 8
+_NAME_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,7 +100,7 @@ class _Page:
         self._sum_densities(loose_text)
 
     def _count(self) -> dict[Element, _Tally]:
-        """Fill the tallies from the leaves up, and return each element's text outside its blocks."""
+        """Fill the tallies from the leaves up; return each element's text outside its blocks."""
         loose_text = {}
         for element, tally in reversed(self.tallies.items()):
             loose = loose_text[element] = _Tally()
@@ -118,21 +124,21 @@ class _Page:
         return tally.has_blocks or (element.tag in dom.BLOCKS and tally.chars > 0)
 
     def _wrappers(self) -> set[Element]:
-        """The elements around the article, which may well have a class like ``has-sidebar``."""
+        """The elements around the article, which may well have a class like ``sidebar-layout``."""
         titled: set[Element] = set()
         for element in reversed(self.tallies):
             if element.tag in ("h1", "main") or element in titled:
                 titled.update((element, element.parent or element))
         half = self.tallies[self.body].chars / 2
-        return {e for e in titled if e.tag == "main" or self.tallies[e].chars > half}
+        return {e for e in titled if e.tag in ARTICLE_TAGS or self.tallies[e].chars > half}
 
     def _skip_furniture(self) -> None:
         wrappers = self._wrappers()
         in_article: set[Element] = set()
         for element in self.tallies:
-            if element.tag in ("article", "main") or element.parent in in_article:
-                in_article.add(element)
             words = _name_words(element)
+            if element.tag in ARTICLE_TAGS or words & ARTICLE_WORDS or element.parent in in_article:
+                in_article.add(element)
             page_header = "header" in {element.tag, *words} and element not in in_article
             doubtful = page_header or element.tag == "form" or words & FURNITURE_WORDS
             if (
@@ -153,24 +159,27 @@ class _Page:
                 if element.parent and self._is_block(element):
                     self.tallies[element.parent].density_sum += tally.density
 
+    def _claim(self, container: Element) -> float:
+        """The density sum, raised for a declared article and for a title above paragraphs."""
+        shown = (child for child in container.children() if child not in self.skipped)
+        tags = [child.tag for child in shown if self._is_block(child)]
+        hints = (container.tag in ARTICLE_TAGS) + ("p" in tags and tags[0] == "h1")
+        return self.tallies[container].density_sum * _PREFERENCE**hints
+
     def _peak(self) -> Element:
-        """The container with the greatest density sum; of equals, the innermost or last."""
-        containers = [
-            element
-            for element, tally in reversed(self.tallies.items())
-            if element.tag in dom.CONTAINERS and element not in self.skipped
-        ]
-        peak = max(containers, key=lambda element: self.tallies[element].density_sum)
+        """The container with the greatest claim; of equals, the innermost or last."""
+        shown = (element for element in reversed(self.tallies) if element not in self.skipped)
+        peak = max((element for element in shown if element.tag in dom.CONTAINERS), key=self._claim)
         # Around a very short article, the page's other parts can add up to more than it does.
-        marked = [
-            element
-            for element in peak.children()
-            if element.tag in ("article", "main") and element not in self.skipped
-        ]
-        return marked[0] if len(marked) == 1 and peak.tag != "article" else peak
+        while peak.tag != "article":
+            marked = [e for e in peak.children() if e.tag in ARTICLE_TAGS and e not in self.skipped]
+            if len(marked) != 1:
+                break
+            (peak,) = marked
+        return peak
 
     def _continues(self, peak: Element, sibling: Element, threshold: float) -> bool:
-        """Whether a neighbour of the peak is its heading, or a further part that is dense enough."""
+        """Whether a neighbour of the peak is its heading, or another part that is dense enough."""
         if sibling in self.skipped:
             return False
         if sibling is peak or (sibling.tag == "h1" and peak.tag not in ("article", "main")):

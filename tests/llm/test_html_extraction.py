@@ -19,6 +19,7 @@ STORY = TITLE + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(8)) + "</ul>"
 REPLIES = "".join(f"<div><b>reader {n}</b><p>{prose(n, 40)}</p></div>" for n in range(6))
 BLURB = prose(9, 25)
+SOUP = [*"<>&/! x\n", "<p>", "</p>", "<a href=x>", "<td>", "<div>", "<h1>", "<main>", "<!["]
 
 LAYOUTS = {
     "named by tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -28,6 +29,9 @@ LAYOUTS = {
     f"{''.join(PARAGRAPHS[1:])}<div id=comments>{REPLIES * 9}</div></div></div>",
     "not named at all": f"<div>{LINKS}</div><div>{BLURB}</div><div>{STORY}</div>"
     f"<div>{REPLIES}</div><div><p>{BLURB}</p></div>",
+    "long thread": f"{LINKS}<div>{STORY}</div><div>{REPLIES * 8}</div>",
+    "own header": f"<div class=header>{BLURB}</div><div class='entry has-comments'>"
+    f"<header>{TITLE}</header>{''.join(PARAGRAPHS)}</div><div class=replies>{REPLIES * 9}</div>",
     "links inside": f"<div>{LINKS}</div><div>{TITLE}{LINKS}{''.join(PARAGRAPHS)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{BLURB}</table>",
     "in parts": f"{LINKS}<div>{TITLE}<section>{''.join(PARAGRAPHS[:2])}</section><div>{BLURB}</div>"
@@ -59,7 +63,7 @@ def test_blocks_are_decoded_and_tidied(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>&/! x\n", "<p>", "</p>", "<a href=x>", "<td>", "<div>", "<!["])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block == block.strip() != "" for block in text.split("\n"))
