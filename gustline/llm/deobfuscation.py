@@ -2,8 +2,8 @@
 
 Every observed character may stand for itself, for a letter that it resembles, or for nothing, each
 at a cost. Viterbi decoding finds the path through that lattice whose channel cost and cost under
-the character model are least together. Most of a text offers no choice, so the stretches that do are
-found with array operations and only those are decoded.
+the character model are least together. Most of a text offers no choice, so the stretches that do
+are found with array operations and only those are decoded.
 """
 
 from collections.abc import Sequence
@@ -23,12 +23,13 @@ LOOKS_LIKE = {
 # Of those, the ones that are mere punctuation at the end of a word.
 TRAILING_PUNCTUATION = "!|*"
 # What is put between the letters of a word, besides spaces; the last four are invisible.
-SPACERS = "._-~\u00ad\u200b\u200c\u200d"
+SPACERS = "._-~*|\u00ad\u200b\u200c\u200d"
 
 # Channel costs in nats.
 SUBSTITUTION_COST = 1.0
 SPACER_COST = 0.5
-REPETITION_COST = 1.0
+DOUBLING_COST = 3.0
+STRETCHING_COST = 0.5
 
 _BEAM = 12.0
 _CACHED_STRETCHES = 1 << 16
@@ -44,12 +45,14 @@ def _shifted(marks: np.ndarray, by: int) -> np.ndarray:
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
     """For each observed character, what it may stand for and at which channel cost."""
     columns = []
-    for previous, seen in zip(" " + stretch, stretch):
-        options = [(seen, 0.0), *((letter, SUBSTITUTION_COST) for letter in LOOKS_LIKE.get(seen, ""))]
+    for place, seen in enumerate(stretch):
+        options = [(seen, 0.0)]
+        options += ((letter, SUBSTITUTION_COST) for letter in LOOKS_LIKE.get(seen, ""))
         if seen == " " or seen in SPACERS:
             options.append(("", SPACER_COST))
-        elif seen == previous:
-            options.append(("", REPETITION_COST))
+        elif stretch.endswith(seen, 0, place):
+            third_or_later = stretch.endswith(2 * seen, 0, place)
+            options.append(("", STRETCHING_COST if third_or_later else DOUBLING_COST))
         columns.append(options)
     return columns
 
@@ -84,7 +87,8 @@ class Restorer:
                     cost += channel_cost
                     if output:
                         gram = context << SYMBOL_BITS | symbol
-                        cost, context, path = cost + costs[gram], gram & CONTEXT_MASK, (path, output)
+                        cost += costs[gram]
+                        context, path = gram & CONTEXT_MASK, (path, output)
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, path)
             states = reached
@@ -96,7 +100,7 @@ class Restorer:
         return "".join(reversed(outputs))
 
     def _doubtful_stretches(self, points: np.ndarray) -> zip:
-        """Where a word has a disguised letter, a spacer or a threefold letter, or is spelt out."""
+        """Where a word is spelt out, or has a disguise, a spacer, a triple or three doubles."""
         kinds = self._kinds.take(points, mode="clip")
         latin = (points >= ord("a")) & (points <= ord("z"))
         disguise, spacer, trailing = (kinds & kind > 0 for kind in (_DISGUISE, _SPACER, _TRAILING))
@@ -110,7 +114,8 @@ class Restorer:
         joiner = spelt_out | (spacer & before & after)
         doubled = latin & np.append(False, points[1:] == points[:-1])
         by_latin = _shifted(latin, -1) | _shifted(latin, 1)
-        doubts = ((disguise & solid) | joiner) & by_latin | (doubled & _shifted(doubled, 1))
+        stretched = doubled & (_shifted(doubled, 1) | _shifted(doubled, 2) & _shifted(doubled, 4))
+        doubts = ((disguise & solid) | joiner) & by_latin | stretched
 
         starts, ends = batches.runs(solid | joiner)
         chosen = np.unique(np.searchsorted(ends, np.flatnonzero(doubts), "right"))

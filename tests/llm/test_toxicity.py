@@ -1,4 +1,4 @@
-"""Restoring disguised text and scoring it. The insults and their disguises are made up for the test."""
+"""Restoring and scoring text. The insults and their disguises are made up for the test."""
 
 import random
 from collections import Counter
@@ -26,6 +26,8 @@ DISGUISES = {
     "nit\u200bwit": "nitwit",
     "buuufffoooooon": "buffoon",
     "u-s-3-l-3-s-s": "useless",
+    "n*i*t*w*i*t": "nitwit",
+    "nniittwwiitt": "nitwit",
     "bl*ckhead": "blockhead",
     "us\u0435l\u0435ss": "useless",
 }
@@ -39,7 +41,7 @@ def with_words(seed, words):
 def model(spark):
     rng = random.Random(0)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(1, 400)]
-    rows = [(n, with_words(n, rng.sample(INSULTS, toxic * rng.randint(1, 2)))) for n, toxic in labels]
+    rows = [(n, with_words(n, rng.sample(INSULTS, bad * rng.randint(1, 2)))) for n, bad in labels]
     labels += [labels[0], (None, 1), (5, None), (-7, 0), (9999, 1)]
     return train_toxicity_model(table(spark, rows + ODD_ROWS), table(spark, labels, LABEL_COLUMNS))
 
@@ -99,7 +101,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_the_fit_reaches_the_observed_shares_but_no_negative_weight():
-    groups, labels = np.repeat([0, 1, 2], 10), np.concatenate([np.arange(10) < n for n in (8, 1, 3)])
+    groups = np.repeat([0, 1, 2], 10)
+    labels = np.concatenate([np.arange(10) < n for n in (8, 1, 3)])
     rows = np.flatnonzero(groups < 2)
     features = SparseMatrix(rows, groups[rows], np.ones(20), (30, 2))
     weights, intercept = fit_nonnegative_logistic(features, labels.astype(int))
