@@ -9,11 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import fingerprints, mixing, packing, quality_rules, toxicity, url_filter
+from gustline.llm import mixing, packing, quality_rules, toxicity, url_filter
 from gustline.llm.domains import DomainClassifier, train_domain_classifier
 from gustline.llm.frames import text_or_empty
 from gustline.llm.html_extraction import extract_main_text
-from gustline.llm.id_order import with_next_text
 from gustline.llm.jaccard_join import similarity_classes
 from gustline.llm.personal_data import KINDS
 from gustline.llm.sanitisation import TERM_KIND, sanitise
@@ -89,8 +88,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_classifier(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
@@ -105,7 +104,9 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     classifier = language_classifier(documents, read_table(spark, data_dir, "labels"))
     carry = ["doc_id", "lang", "source"]
-    return mixing.plan_mix(documents, classifier, LANGUAGE_WEIGHTS, carry=carry)
+    planned = mixing.plan_mix(documents, classifier, LANGUAGE_WEIGHTS, carry=carry)
+    posteriors = {f"p_{name}": F.zeroifnull(F.col("posteriors")[name]) for name in LANGUAGE_WEIGHTS}
+    return planned.withColumns(posteriors).drop("posteriors")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from gustline.llm import queries
 from gustline.llm.domains import train_domain_classifier
 from gustline.llm.mixing import draw_mix, fit_rates, plan_mix
-from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, records, same_bag, table, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_untouched,
+    prose,
+    records,
+    same_bag,
+    table,
+    with_clashes,
+)
 
 LABEL_COLUMNS = {"doc_id": "bigint", "domain": "string"}
 MEMBER_COLUMNS = {"n_tokens": "bigint", "posteriors": "array<double>"}
@@ -64,7 +72,8 @@ def test_the_drawn_corpus_has_the_target_shares_and_is_repeatable(spark, classif
 
 
 def test_odd_rows_each_get_a_rate(spark, classifier):
-    odd = with_clashes(table(spark, ROWS[::20] + ODD_ROWS), "rate", "posteriors", "_draw", "current")
+    odd = table(spark, ROWS[::20] + ODD_ROWS)
+    odd = with_clashes(odd, "rate", "posteriors", "_draw", "current")
     rows = records(plan_mix(odd, classifier, {"news": 1}, size=0.5, max_rate=1))
     assert same_bag([(row["doc_id"], row["text"]) for row in rows], ROWS[::20] + ODD_ROWS)
     assert {row["copies"] for row in rows} == {0, 1}
@@ -74,14 +83,15 @@ def test_odd_rows_each_get_a_rate(spark, classifier):
 def test_no_documents_or_no_examples(spark, classifier):
     assert plan_mix(table(spark, []), classifier, {"news": 1}).collect() == []
     blank = train_domain_classifier(table(spark, ROWS), table(spark, [], LABEL_COLUMNS))
-    assert {row.rate for row in plan_mix(table(spark, ROWS[:9]), blank, {"news": 1}).collect()} == {1}
+    planned = plan_mix(table(spark, ROWS[:9]), blank, {"news": 1})
+    assert {row.rate for row in planned.collect()} == {1}
 
 
 def test_the_query_meets_the_language_weights(spark, sample):
     rows = queries.language_mix(spark, sample).collect()
     size = sum(row.n_tokens for row in rows)
     for language, weight in queries.LANGUAGE_WEIGHTS.items():
-        expected = sum(row.rate * row.n_tokens * row.posteriors[language] for row in rows)
+        expected = sum(row.rate * row.n_tokens * row[f"p_{language}"] for row in rows)
         truly = sum(row.rate * row.n_tokens for row in rows if row.lang == language)
         assert expected / size == pytest.approx(weight, abs=1e-4)
         assert truly / size == pytest.approx(weight, abs=0.06)
