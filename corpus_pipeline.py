@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Every stage accepts an
 repeated rows and further columns, with the results that its operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from gustline.llm.jaccard_join import drop_near_duplicates
 from gustline.llm.mixing import draw_mix, plan_mix
 from gustline.llm.quality_rules import apply_quality_rules
 from gustline.llm.sanitisation import sanitise
-from gustline.toolkit.scratch import materialize
+from gustline.toolkit.scratch import materialize_outcome
 
 # At half the size of the corpus, even the scarcest language reaches its weight without repeats.
 MIX_SIZE = 0.5
@@ -43,9 +45,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it, and bring ``n_chars`` up to date."""
     cleaned = sanitise(_set_aside(docs, "doc_id", "text"))
-    recounted = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("others.n_chars"))
-    changes = {"text": F.col("sanitised"), "others": F.col("others").withField("n_chars", recounted)}
-    return _restore(cleaned.withColumns(changes), docs)
+    n_chars = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("others.n_chars"))
+    others = F.col("others").withField("n_chars", n_chars)
+    return _restore(cleaned.withColumns({"text": F.col("sanitised"), "others": others}), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data set's documents, storing each result as Parquet for the next."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
