@@ -1,9 +1,9 @@
 """Operators that turn raw documents and web pages into training data for language models.
 
 Documents have an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
-counts as empty, every input row gives one result row even if it is repeated or its id is null, other
-columns pass through untouched, a result column replaces an input column of the same name, and an
-empty table gives an empty result. Nothing else in the library depends on this package.
+counts as empty, every input row gives one result row even if it is repeated or its id is null,
+other columns pass through untouched, a result column replaces an input column of the same name, and
+an empty table gives an empty result. Nothing else in the library depends on this package.
 """
 
 import sys

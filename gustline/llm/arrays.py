@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Excerpt = Callable[[Column, Column], Column]
+
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -54,7 +56,7 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
     """``body(excerpt)``, where ``excerpt(start, end)`` cuts the text by code points from 0.
 
     ``substring`` walks UTF-8 from the beginning for every cut. A fixed-width copy makes each cut

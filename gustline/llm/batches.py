@@ -52,7 +52,9 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Regroup the batches of a partition that is sorted by integer keys, one batch per key."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
@@ -140,5 +142,5 @@ class Words:
     def of(cls, data: np.ndarray, text_bounds: np.ndarray) -> "Words":
         """The words in the result of ``utf8_bytes``."""
         starts, ends = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
-        lengths = ends - starts
-        return cls(span_hashes(data, starts, lengths), lengths, np.searchsorted(starts, text_bounds))
+        hashes = span_hashes(data, starts, ends - starts)
+        return cls(hashes, ends - starts, np.searchsorted(starts, text_bounds))

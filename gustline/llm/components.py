@@ -36,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(node, other)``, each linked ``node`` with the lowest of its component as ``root``.
+    """For links ``(node, other)``: each ``node``, with the lowest of its component as ``root``.
 
     Links from a node to itself are ignored.
     """

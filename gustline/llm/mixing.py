@@ -2,7 +2,8 @@
 
 A classifier gives each document a posterior over the domains, so a document with sampling rate r is
 expected to add ``r * n_tokens * posterior`` tokens to each. Projected gradient descent finds
-nonnegative rates, one per document, that bring those totals closest to the targets in least squares.
+nonnegative rates, one per document, that bring those totals closest to the targets in least
+squares.
 
 A document's gradient is its posterior times one small vector that is the same for all. The descent
 is therefore kept as the list of those vectors, and a pass is one aggregate over two stored columns:
@@ -131,15 +132,16 @@ def plan_mix(
     if wanted:
         shares = [weights.get(domain, 0) / wanted for domain in domains]
         rate = fit_rates(members, shares, size, max_rate, tolerance)
+    by_domain = F.map_from_arrays(constant(domains, "array<string>"), "posteriors")
     return (
         members.withColumn("rate", rate)
         .withColumn("copies", F.floor(F.col("rate") + F.col(draw)).cast("int"))
-        .withColumn("posteriors", F.map_from_arrays(constant(domains, "array<string>"), "posteriors"))
+        .withColumn("posteriors", by_domain)
         .drop(draw)
     )
 
 
 def draw_mix(planned: DataFrame) -> DataFrame:
-    """The mixed corpus: each planned row as often as its ``copies``, numbered from 0 as ``copy``."""
+    """The mixed corpus: each row as often as its ``copies``, numbered from 0 as ``copy``."""
     drawn = planned.where("copies > 0")
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

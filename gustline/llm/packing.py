@@ -69,8 +69,8 @@ def pack_pieces(
         columns = [ordered.to_struct_array(), sequence_ids, offsets]
         return pa.table(columns, names=["piece", "sequence_id", "offset"])
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length")
-    dealt = pieces.select(F.pmod(draw, F.lit(n_groups)).alias("group"), F.struct("*").alias("piece"))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(n_groups))
+    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece"))
     placed = dealt.selectExpr("piece", "bigint(null) as sequence_id", "bigint(null) as offset")
     packed = dealt.groupBy("group").applyInArrow(pack, placed.schema)
     return packed.select("piece.*", "sequence_id", "offset")

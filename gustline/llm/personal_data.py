@@ -1,8 +1,9 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, with their positions.
 
-Matches are leftmost and do not overlap within a kind. One that fails its kind's test is dropped, and
-no shorter match is tried in its place. The patterns are written with possessive quantifiers and start
-only where a match can, so that a long run of letters or digits takes linear time and no stack.
+Matches are leftmost and do not overlap within a kind. One that fails its kind's test is dropped,
+and no shorter match is tried in its place. The patterns are written with possessive quantifiers and
+start only where a match can, so that a long run of letters or digits takes linear time and no
+stack.
 """
 
 from collections.abc import Callable

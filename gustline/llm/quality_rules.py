@@ -121,7 +121,7 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def host_verdicts(measured: DataFrame, host: str, rules: QualityRules = QualityRules()) -> DataFrame:
+def host_verdicts(measured: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """Per ``host``: ``n_documents``, ``n_failed``, the shrunk ``failure_rate`` and ``blocked``."""
     hosts = materialize(
         measured.where(F.col(host).isNotNull())
@@ -146,7 +146,8 @@ def apply_quality_rules(
     Adds the counts of ``measure_documents``, ``base_failed``, ``rules_failed`` (any rule),
     ``host_failure_rate``, ``host_blocked`` and ``kept``: the document breaks no rule and its host
     is not blocked. A null or empty text is too short. A document with a null host has a null rate
-    and is judged by the rules alone. Repeated rows each count, and a value exactly at a limit passes.
+    and is judged by the rules alone. Repeated rows each count, and a value exactly at a limit
+    passes.
 
     Args:
         host: The column that names a document's domain or other origin.

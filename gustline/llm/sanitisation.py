@@ -2,9 +2,9 @@
 
 Every e-mail address, IP address, card number and phone number in the corpus is a protected entity.
 Masking it is not enough if a name or an account number beside it points to it just as well. The
-*disclosure* of a term is its pointwise mutual information with an entity, as a share of the entity's
-whole information content: 0 if the term says nothing about the entity and 1 if it settles it. All
-probabilities are shares of documents. Only built-in DataFrame functions are used.
+*disclosure* of a term is its pointwise mutual information with an entity, as a share of the
+entity's whole information content: 0 if the term says nothing about the entity and 1 if it settles
+it. All probabilities are shares of documents. Only built-in DataFrame functions are used.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import computed_once
-from gustline.llm.arrays import let, matches, running, with_excerpts
+from gustline.llm.arrays import Excerpt, let, matches, running, with_excerpts
 from gustline.llm.frames import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
@@ -84,7 +84,7 @@ def _cooccurrences(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each entity and term near it, the documents, texts and wordings in which that happens."""
     reach = policy.context_chars + 1
 
-    def contexts(excerpt) -> Column:
+    def contexts(excerpt: Excerpt) -> Column:
         def around(found: Column) -> Column:
             # The text is padded by the reach, and a term that touches the far edge is cut off.
             before = excerpt(found["start"], found["start"] + reach)
@@ -194,7 +194,7 @@ def _without_covered_terms(spans: Column) -> Column:
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
-    def rewrite(excerpt) -> Column:
+    def rewrite(excerpt: Excerpt) -> Column:
         def pieces(reaches: Column) -> Column:
             def up_to_end(found: Column, place: Column) -> Column:
                 gap = excerpt(reaches[place], F.greatest(reaches[place], found["start"]))

@@ -24,7 +24,7 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
 
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether white space only divides words, so that a word has the same ids wherever it stands."""
+    """Whether white space only divides words, so that a word always has the same ids."""
     whole, separator, *words = _ids(tokenizer, [_PROBE, _WORD_SEPARATOR, *_PROBE.split()])
     return len(separator) == 1 and whole == [token for word in words for token in word]
 
@@ -118,7 +118,8 @@ def tokenize_into_pieces(
                 tokenizer.no_padding()
             done = 0
             for encoded in encode(tokenizer, batch["text"]):
-                yield _pieces(batch["doc_id"].slice(done, len(encoded)), encoded, end_id, max_tokens)
+                doc_ids = batch["doc_id"].slice(done, len(encoded))
+                yield _pieces(doc_ids, encoded, end_id, max_tokens)
                 done += len(encoded)
 
     texts = documents.select(documents["doc_id"].cast("long"), text_or_empty().alias("text"))

@@ -2,8 +2,8 @@
 
 A character model of the whole corpus restores each text (see ``deobfuscation``). The restored text
 is scored by logistic regression on which *cues* it has: words and word stems that are typical of
-toxic examples. Weights cannot be negative, so no choice of friendly words cancels an insult. No list
-of insults is built in; all cues are learned from labels.
+toxic examples. Weights cannot be negative, so no choice of friendly words cancels an insult. No
+list of insults is built in; all cues are learned from labels.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -101,6 +101,15 @@ def restored_text(text: Column | str, characters: CharacterModel) -> Column:
     return _after_restoring(characters, lambda texts: pa.array(texts, pa.string()), "string")(text)
 
 
+def _tally(hashes: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    """Count each feature once for every text that has it."""
+    features, index = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(index * len(toxic) + owner)
+    index, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(toxic))
+    totals = np.bincount(index), np.bincount(index, toxic[owner]).astype(np.int64)
+    return pa.record_batch([features.view(np.int64), *totals], ["hash", "n", "toxic"])
+
+
 def _feature_counts(examples: DataFrame, symbols: np.ndarray) -> DataFrame:
     """For each word and stem, the number of examples that have it, and of toxic ones among them."""
 
@@ -109,11 +118,7 @@ def _feature_counts(examples: DataFrame, symbols: np.ndarray) -> DataFrame:
             for chunk in batches.chunks(batch.columns, 8 * batches.CHUNK_BYTES):
                 toxic = batch["toxic"][chunk].to_numpy()
                 for owner, hashes in word_features(batch["text"][chunk].to_pylist(), symbols):
-                    features, index = np.unique(hashes, return_inverse=True)
-                    pairs = np.sort(index * len(toxic) + owner)
-                    index, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(toxic))
-                    totals = np.bincount(index), np.bincount(index, toxic[owner]).astype(np.int64)
-                    yield pa.record_batch([features.view(np.int64), *totals], ["hash", "n", "toxic"])
+                    yield _tally(hashes, owner, toxic)
 
     partial = examples.mapInArrow(count, "hash long, n long, toxic long")
     return partial.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
@@ -198,5 +203,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at, and nothing is shuffled. A null or empty text has no cues, and so
     gets the score of the model's intercept.
     """
-    score = _after_restoring(model.characters, lambda texts: pa.array(model.scores(texts)), "double")
+    score = _after_restoring(model.characters, lambda part: pa.array(model.scores(part)), "double")
     return documents.withColumn("score", F.round(score("text"), 9))

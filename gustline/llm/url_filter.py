@@ -96,16 +96,15 @@ def seeds_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``(host, verdict)`` for the hosts most of whose pages get that verdict from a rule."""
     ruled = pages.select(_host().alias("host"), _path().alias("path")).where("host != ''")
     ruled = ruled.select("host", _best_rule(rules)["verdict"].alias("verdict"))
-    allowed, blocked = (2 * F.count_if(F.col("verdict") == v) > F.count("*") for v in (ALLOW, BLOCK))
+    allowed, blocked = (F.expr(f"2 * count_if(verdict = '{v}') > count(*)") for v in (ALLOW, BLOCK))
     majority = F.when(allowed, ALLOW).when(blocked, BLOCK)
     return ruled.groupBy("host").agg(majority.alias("verdict")).dropna()
 
 
 def _channels(links: DataFrame, damping: float) -> DataFrame:
-    """The share of a host's score that reaches each receiver: forwards for trust, else backwards."""
-    arcs = materialize(links).selectExpr(
-        f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) as (verdict, host, receiver)"
-    )
+    """The share of a host's score that reaches each receiver. Distrust goes against links."""
+    both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)"
+    arcs = materialize(links).selectExpr(f"{both_ways} as (verdict, host, receiver)")
     shares = arcs.groupBy("verdict", "host").agg((damping / F.count("*")).alias("share"))
     return materialize(attach(arcs, shares, ["verdict", "host"]))
 
@@ -178,7 +177,8 @@ def judge_urls(
         )
     )
     rule, known = unused_name(pages, "rule"), unused_name(pages, "reputation")
-    parsed = pages.withColumns({"host": _host(), "path": _path()}).withColumn(rule, _best_rule(rules))
+    parsed = pages.withColumns({"host": _host(), "path": _path()})
+    parsed = parsed.withColumn(rule, _best_rule(rules))
     results = {
         "rule": F.concat(F.col(rule)["host"], F.col(rule)["path"]),
         "verdict": F.coalesce(F.col(rule)["verdict"], F.col(known)["verdict"], F.lit(ALLOW)),

@@ -1,4 +1,4 @@
-"""Each stage's decisions take effect. The planted copies and the address are made up for the test."""
+"""Each stage's decisions take effect. The added texts and address are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -21,7 +21,7 @@ def test_a_span_hash_is_the_polynomial_of_its_code_points():
     hashes = PrefixHashes(code_points([text])[0])
     for start, length in [(0, 0), (0, 2047), (1, 2048), (2048, 1), (77, 9000), (0, len(text))]:
         span = list(enumerate(text[start : start + length], start=1))
-        expected = [sum(ord(c) * pow(base, k, MODULUS) for k, c in span) % MODULUS for base in BASES]
+        expected = [sum(ord(c) * pow(b, k, MODULUS) for k, c in span) % MODULUS for b in BASES]
         assert hashes.spans(np.array([start]), np.array([length]))[:, 0].tolist() == expected
 
 

@@ -15,7 +15,15 @@ from tokenizers import Tokenizer
 from gustline.llm import queries
 from gustline.llm.packing import assemble_sequences, first_fit, pack_pieces
 from gustline.llm.tokenizing import encode, encodes_word_by_word, tokenize_into_pieces
-from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, records, same_bag, table, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_untouched,
+    prose,
+    records,
+    same_bag,
+    table,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,11 +65,11 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(lengths):
     assert list(zip(*first_fit(lengths, 20))) == expected
 
 
-FRAGMENTS = st.sampled_from([*" \n\x0b\x1c\xa0\0\u0301Σ'", "'s", "<|endoftext|>"]) | st.text(max_size=3)
+FRAGMENTS = st.sampled_from([*" \n\x0b\x1c\xa0\0\u0301Σ'", "'s", "<|endoftext|>"])
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
 def test_encoding_each_word_once_gives_the_same_ids(tokenizer, texts):
     assert encoded(tokenizer, texts) == [ids_of(tokenizer, text) for text in texts]
 
@@ -85,7 +93,8 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer, tokeni
         assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (96 - used))
         found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
     whole = [(doc_id, [*ids_of(tokenizer, text), 2]) for doc_id, text in rows]
-    assert same_bag(found, [(n, s, ids[s : s + 96]) for n, ids in whole for s in range(0, len(ids), 96)])
+    expected = [(n, s, ids[s : s + 96]) for n, ids in whole for s in range(0, len(ids), 96)]
+    assert same_bag(found, expected)
 
 
 def test_no_documents_give_no_pieces(spark, tokenizer_dir):

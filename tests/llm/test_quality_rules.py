@@ -41,7 +41,8 @@ def test_counts_equal_brute_force_on_random_and_odd_rows(spark):
     parts = ["a ", "a ", "a\n", "b ", "é#\r\n", "\n", "\xa0", "w" * 40 + " ", "\x0b"]
     soups = [(n, "".join(rng.choices(parts[: 2 + n % 8], k=n % 90))) for n in range(400)]
     rows = [(*row, rng.choice(["a", "b", None])) for row in soups + ODD_ROWS]
-    judged = records(apply_quality_rules(with_clashes(table(spark, rows, COLUMNS), "kept", "_host")))
+    documents = with_clashes(table(spark, rows, COLUMNS), "kept", "_host")
+    judged = records(apply_quality_rules(documents))
     assert len(judged) == len(rows)
     for row in judged:
         n_words, *_, n_repeats = expected = brute_force_measures(row["text"] or "")

@@ -56,7 +56,8 @@ def test_spans_and_texts_equal_brute_force_on_random_and_odd_rows(spark):
     parts = [
         *"😀é \n.-+@_a7\ufeff",
         *("a.b@c.example", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199"),
-        *("192.0.2.1", "0000192.0.2.256", "+4111111111111111", "99999999999.1.1.1", "+30569309025904"),
+        *("192.0.2.1", "0000192.0.2.256", "99999999999.1.1.1"),
+        *("+4111111111111111", "+30569309025904"),
     ]
     rows = [(n, "".join(rng.choices(parts, k=n % 14))) for n in range(1500)] + ODD_ROWS
     found = records(sanitise(with_clashes(table(spark, rows), "spans", "_spans", "key", "risks")))

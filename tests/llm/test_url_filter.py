@@ -11,6 +11,7 @@ from gustline.llm.url_filter import Propagation, Rule, host_links, host_reputati
 from tests.llm.corpora import assert_untouched, records, same_bag, table, with_clashes
 
 PAGE_COLUMNS = {"url": "string", "html": "string"}
+LINK_COLUMNS = {"source": "string", "target": "string"}
 SEED_COLUMNS = {"host": "string", "verdict": "string"}
 
 
@@ -42,7 +43,8 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = (
-        "<A class=x HREF = 'HTTP://B.org/p'><a href=//c.org><a href='/local'><a href='http://a.org'>"
+        "<A class=x HREF = 'HTTP://B.org/p'><a href=//c.org><a href='/local'>"
+        "<a href='http://a.org'>"
         "<img src='http://d.org'><a data-href='http://e.org'><a href='https://b.org?q'>"
     )
     pages = table(spark, [("http://a.org/", html + "<a " * 50_000), (None, html)], PAGE_COLUMNS)
@@ -71,9 +73,10 @@ def test_scores_solve_the_pagerank_equations(spark):
     links = {(rng.randrange(size), rng.choice([0, rng.randrange(size)])) for _ in range(120)}
     adjacent = np.zeros((size, size))
     adjacent[tuple(zip(*links))] = 1
+    verdicts = [("1", "allow"), ("1", "allow"), ("2", "allow"), ("0", "block")]
     found = host_reputation(
-        table(spark, [(str(a), str(b)) for a, b in links], {"source": "string", "target": "string"}),
-        table(spark, [("1", "allow"), ("1", "allow"), ("2", "allow"), ("0", "block")], SEED_COLUMNS),
+        table(spark, [(str(a), str(b)) for a, b in links], LINK_COLUMNS),
+        table(spark, verdicts, SEED_COLUMNS),
         Propagation(damping, tolerance=1e-4),
     ).collect()
     for score, arcs, seeds in (("trust", adjacent, [1, 2]), ("distrust", adjacent.T, [0])):
