@@ -1,7 +1,6 @@
 """Token ids for whole documents, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from gustline.llm.frames import text_or_empty
 
 _ID_BYTES = 4
 _VOCABULARY_CHUNK_BYTES = 48 << 20
+_SPLIT_CHUNK_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 _WORD_SEPARATOR = "\x00"
 _PROBE = "It's  12 o'clock,\tsays Zoë.\n\nYes? (No.) x\u0301 \x00 end"
@@ -44,21 +44,26 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_separator])
 
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, and the texts' bounds in them."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), batches.bounds_of(split.value_lengths().to_numpy())
+
+
 def _encode_by_vocabulary(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
     """Encode each distinct word once, and put the texts' ids together from those of their words."""
-    split = pc.ascii_split_whitespace(texts)
-    word_bounds = batches.bounds_of(split.value_lengths().to_numpy())
-    words = split.flatten().dictionary_encode()
-    del split
-    vocabulary = words.dictionary
+    parts = [_split(texts[rows]) for rows in batches.chunks([texts], _SPLIT_CHUNK_BYTES)]
+    distinct = pa.chunked_array([words.dictionary for words, _ in parts]).dictionary_encode()
+    # Workers outlive their tasks, and Arrow would keep the hash table's memory for good.
+    pa.default_memory_pool().release_unused()
+    vocabulary = distinct.chunks[-1].dictionary
     calls = range(0, len(vocabulary), _WORDS_PER_CALL)
     known = pa.concat_arrays(
         [_encode_words(tokenizer, vocabulary.slice(first, _WORDS_PER_CALL)) for first in calls]
     )
-    for rows in batches.chunks([texts]):
-        bounds = word_bounds[rows.start : rows.stop + 1]
-        by_word = known.take(words.indices[bounds[0] : bounds[-1]])
-        yield pa.ListArray.from_arrays(by_word.offsets.take(bounds - bounds[0]), by_word.values)
+    for (words, bounds), in_vocabulary in zip(parts, distinct.chunks, strict=True):
+        by_word = known.take(in_vocabulary.indices).take(words.indices)
+        yield pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
@@ -106,21 +111,20 @@ def tokenize_into_pieces(
     """
     if max_tokens < 1:
         raise ValueError("A piece must hold at least one token")
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    loaded = Tokenizer.from_file(tokenizer_file)
+    loaded.no_truncation()
+    loaded.no_padding()
+    # A worker unpacks a broadcast once for all its tasks. Every tokenizer leaves a cache behind.
+    shared = documents.sparkSession.sparkContext.broadcast(loaded)
 
     def tokenize(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in rows:
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition.value)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
             done = 0
-            for encoded in encode(tokenizer, batch["text"]):
+            for encoded in encode(shared.value, batch["text"]):
                 doc_ids = batch["doc_id"].slice(done, len(encoded))
                 yield _pieces(doc_ids, encoded, end_id, max_tokens)
                 done += len(encoded)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(documents["doc_id"].cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(

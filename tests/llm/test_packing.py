@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gustline.llm import queries
+from gustline.llm import queries, tokenizing
 from gustline.llm.packing import assemble_sequences, first_fit, pack_pieces
 from gustline.llm.tokenizing import encode, encodes_word_by_word, tokenize_into_pieces
 from tests.llm.corpora import (
@@ -74,6 +74,13 @@ def test_encoding_each_word_once_gives_the_same_ids(tokenizer, texts):
     assert encoded(tokenizer, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_ids_do_not_depend_on_how_a_batch_is_cut(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_VOCABULARY_CHUNK_BYTES", 3000)
+    monkeypatch.setattr(tokenizing, "_SPLIT_CHUNK_BYTES", 1)
+    texts = [prose(seed, seed % 5 * 40) for seed in range(31)]
+    assert encoded(tokenizer, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(tokenizer, tokenizer_dir):
     by_bytes = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     assert encodes_word_by_word(tokenizer) and not encodes_word_by_word(by_bytes)
