@@ -9,20 +9,24 @@ twice, and only the texts that have a candidate partner are moved.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm import lsh_forest
 from gustline.llm.components import connected_components
+from gustline.llm.crowds import find_cores
 from gustline.llm.frames import broadcast_if_small, look_up, text_or_empty, unused_name
-from gustline.llm.lsh_forest import Forest
+from gustline.llm.lsh_forest import Forest, matched_leaves
+from gustline.llm.shingles import LABEL_DIGITS
+from gustline.llm.tiles import Report, verify_level
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 
 _ROW_KEY = ["doc_id", "digest"]
+_SIMILARITY_BINS = 200
 
 
 def _digest() -> Column:
@@ -30,15 +34,23 @@ def _digest() -> Column:
 
 
 @dataclass(frozen=True)
-class _Joined:
-    """Stored tables: a row per document, a row per distinct text with words, and what was found."""
+class _Index:
+    """A corpus made ready for searching, as stored tables.
+
+    Attributes:
+        rows: Every document's id and the digest of its text.
+        nodes: Every distinct text that has words, with its lowest id and its ``copies``.
+        leaves: Where in the forest those nodes lie that match another.
+        texts: The matching nodes with their ``text``.
+    """
 
     rows: DataFrame
     nodes: DataFrame
-    findings: DataFrame
+    leaves: DataFrame
+    texts: DataFrame
 
 
-def _join(documents: DataFrame, forest: Forest, report: lsh_forest.Report) -> _Joined:
+def _index(documents: DataFrame, forest: Forest) -> _Index:
     keyed = documents.select("doc_id", _digest().alias("digest"), "text")
     rows = materialize(
         keyed.select(
@@ -57,12 +69,30 @@ def _join(documents: DataFrame, forest: Forest, report: lsh_forest.Report) -> _J
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    leaves = materialize(lsh_forest.matched_leaves(nodes, forest))
+    leaves = materialize(matched_leaves(nodes, forest))
     matched = materialize(nodes.join(leaves.select("node").distinct(), "node"))
     wanted = broadcast_if_small(matched.select(*_ROW_KEY, "node"))
     fetched = attach(keyed, wanted, _ROW_KEY, "inner").select("node", "text")
     texts = materialize(fetched.dropDuplicates(["node"]).join(matched, "node"))
-    return _Joined(rows, nodes, lsh_forest.search(leaves, texts, forest, report))
+    return _Index(rows, nodes, leaves, texts)
+
+
+def _search(index: _Index, forest: Forest, report: Report, cores: DataFrame | None) -> DataFrame:
+    """Shorten the matched prefix until the target recall, verifying the new pairs each time."""
+    if cores is None:
+        leaves = index.leaves.selectExpr("*", "bigint(null) as core")
+    else:
+        leaves = materialize(index.leaves.join(cores.select("node", "core"), "node", "left"))
+    levels: list[DataFrame] = []
+    depth, searched = LABEL_DIGITS, None
+    while depth != searched:
+        level = verify_level(leaves, index.texts, forest, report, depth, searched)
+        levels.append(materialize(level))
+        findings = reduce(DataFrame.unionByName, levels)
+        floor = F.floor(F.col("similarity") * _SIMILARITY_BINS) / _SIMILARITY_BINS
+        histogram = findings.groupBy(F.greatest(floor, F.lit(forest.threshold))).sum("n_pairs")
+        searched, depth = depth, forest.depth_for_recall(dict(histogram.collect()), depth)
+    return findings
 
 
 def _report_pairs(
@@ -105,18 +135,33 @@ def _report_totals(
     )
 
 
-def _classified_rows(documents: DataFrame, forest: Forest) -> DataFrame:
-    """Each row's key, with its ``original``, its class's ``leader`` and its ``n_links``."""
-    joined = _join(documents, forest, _report_totals)
-    nodes = joined.nodes.select("node", "digest", "copies", F.struct(*_ROW_KEY).alias("original"))
-    members = connected_components(joined.findings).join(nodes.select("node", "original"), "node")
+def _links(index: _Index, forest: Forest, closeness: float) -> DataFrame:
+    """Rows of ``(node, other, n_documents)`` that connect every class and count its partners."""
+    cores = find_cores(index.leaves, index.texts, forest, closeness)
+    found = _search(index, forest, _report_totals, cores).select("node", "other", "n_documents")
+    if cores is None:
+        return found
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    return found.union(attach(cores, sizes, ["core"]).selectExpr("node", "core", "size - copies"))
+
+
+def _classified_rows(documents: DataFrame, forest: Forest, closeness: float) -> DataFrame:
+    """Each row's key, with its ``original``, its class's ``leader`` and its ``n_links``.
+
+    Args:
+        closeness: Texts this similar to the same pivot count as linked without being compared.
+    """
+    index = _index(documents, forest)
+    links = _links(index, forest, closeness)
+    nodes = index.nodes.select("node", "digest", "copies", F.struct(*_ROW_KEY).alias("original"))
+    members = connected_components(links).join(nodes.select("node", "original"), "node")
     nulls_last = F.struct(F.isnull("original.doc_id"), "original")
     leaders = members.groupBy("root").agg(F.min_by("original", nulls_last).alias("leader"))
-    partners = joined.findings.groupBy("node").agg(F.sum("n_documents").alias("partners"))
+    partners = links.groupBy("node").agg(F.sum("n_documents").alias("partners"))
     linked = attach(members.drop("original"), leaders, ["root"]).join(partners, "node")
     classes = nodes.join(linked, "node", "left")
     itself = F.struct(*_ROW_KEY)
-    return attach(joined.rows.select(*_ROW_KEY), classes, ["digest"]).select(
+    return attach(index.rows.select(*_ROW_KEY), classes, ["digest"]).select(
         *_ROW_KEY,
         F.coalesce("original", itself).alias("original"),
         F.coalesce("leader", "original", itself).alias("leader"),
@@ -131,7 +176,8 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
     not null. ``n_links`` counts the other rows that are linked directly, copies and repeated rows
     included. ``original_id`` is the lowest id with the same text. Other columns are not returned.
     """
-    return _classified_rows(documents, forest).selectExpr(
+    # By the triangle inequality, two texts within half the allowed distance of a third are linked.
+    return _classified_rows(documents, forest, (1 + forest.threshold) / 2).selectExpr(
         "doc_id", "leader.doc_id as class_id", "n_links", "original.doc_id as original_id"
     )
 
@@ -142,10 +188,11 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A text goes by its ``original_id`` in ``similarity_classes``. Prefer that function unless the
     pairs themselves are needed: their number grows with the square of a class.
     """
-    joined = _join(documents, forest, _report_pairs)
-    ids = joined.nodes.select("node", "doc_id")
+    index = _index(documents, forest)
+    ids = index.nodes.select("node", "doc_id")
     return (
-        joined.findings.join(ids.toDF("node", "one"), "node")
+        _search(index, forest, _report_pairs, cores=None)
+        .join(ids.toDF("node", "one"), "node")
         .join(ids.toDF("other", "two"), "other")
         .selectExpr("sort_array(array(one, two)) as ids", "similarity")
         .selectExpr("ids[0] as left_id", "ids[1] as right_id", "similarity")
@@ -154,8 +201,9 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep exactly one row of each class, that with the lowest id, with all its columns."""
+    # Only the classes matter here, and all texts that are linked to one pivot are in the same.
     verdicts = materialize(
-        _classified_rows(documents, forest)
+        _classified_rows(documents, forest, forest.threshold)
         .groupBy(F.struct(*_ROW_KEY).alias("key"))
         .agg(F.count("*").alias("n_rows"), F.first("leader").alias("leader"))
         .selectExpr("key", "key <=> leader as leads", "n_rows")

@@ -1,18 +1,13 @@
-"""A MinHash LSH forest (Bawa et al., 2005) that finds and verifies the similar texts of a corpus.
+"""A MinHash LSH forest (Bawa et al., 2005) over the distinct texts of a corpus.
 
 Every text has one label in each tree, and a tree is its labels in sorted order: a prefix trie laid
-flat. The search starts with the texts whose whole labels match and verifies them exactly. The
-similarities found tell how many links are still missing; the matched prefix is shortened just far
-enough to reach the target recall, and only pairs that are new at that depth are verified.
-
-Pairs never become rows. The texts under one prefix are cut into blocks of bounded size, and one
-task compares two blocks, a *tile*, in memory. A pair belongs to the first tree in which it matches,
-so it is verified once. No subtree is capped: a huge one just makes more tiles.
+flat. A search starts with the texts whose whole labels match. The similarities that it finds tell
+how many links are still missing, and the matched prefix is then shortened just far enough to reach
+the target recall.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +16,6 @@ from pyspark.sql import functions as F
 
 from gustline.llm import batches, shingles
 from gustline.llm.shingles import DIGIT_BITS, LABEL_DIGITS
-from gustline.toolkit.joins import attach
-from gustline.toolkit.scratch import materialize
-
-# Turns the members of a tile and its links (two indexes and a similarity each) into rows of
-# FINDINGS. Over all rows, ``n_pairs`` adds up to the links, none weaker than its row's similarity.
-Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
-FINDINGS = "node long, other long, n_documents long, n_pairs double, similarity double"
-
-_TILE = ["tree", "prefix", "low_block", "high_block"]
-_SIMILARITY_BINS = 200
-_ROWS_PER_BATCH = 4096
-_LABEL_SLAB = 32
 
 
 @dataclass(frozen=True)
@@ -91,11 +74,16 @@ class Forest:
         return batches.chunk_function(sign, "array<long>")(text)
 
 
-def _agree(differences: np.ndarray, depth: int) -> np.ndarray:
+def agree(differences: np.ndarray, depth: int) -> np.ndarray:
     """Whether labels whose exclusive or this is share their first ``depth`` digits."""
     return differences < np.uint64(1 << DIGIT_BITS * (LABEL_DIGITS - depth))
 
 
+def label_prefix(depth: int) -> Column:
+    """The first ``depth`` digits of a leaf's ``label``."""
+    return F.shiftrightunsigned("label", DIGIT_BITS * (LABEL_DIGITS - depth))
+
+
 def matched_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Sort the trees, and keep the leaves that share a prefix worth following with a neighbour.
 
@@ -110,130 +98,10 @@ def matched_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
             differences = labels[1:] ^ labels[:-1]
             # The neighbours beyond a batch are not known here, so its end leaves stay in.
             shared = np.full(len(labels) + 1, LABEL_DIGITS, np.int32)
-            shared[1:-1] = sum(_agree(differences, d + 1).astype(int) for d in range(LABEL_DIGITS))
+            shared[1:-1] = sum(agree(differences, d + 1).astype(int) for d in range(LABEL_DIGITS))
             matched = np.maximum(shared[:-1], shared[1:])
             yield leaves.append_column("matched", pa.array(matched)).filter(matched >= shortest)
 
     leaves = nodes.select(F.posexplode("labels").alias("tree", "label"), "node", "n_bytes")
     tries = leaves.repartitionByRange("tree", "label", "node").sortWithinPartitions("tree", "label")
     return tries.mapInArrow(descend, "tree int, label long, node long, n_bytes int, matched int")
-
-
-def _tile_members(leaves: DataFrame, nodes: DataFrame, forest: Forest, depth: int) -> DataFrame:
-    """Each text that shares a prefix of this depth, with its labels, once for each of its tiles."""
-    prefix = F.shiftrightunsigned("label", DIGIT_BITS * (LABEL_DIGITS - depth))
-    members = leaves.where(F.col("matched") >= depth).withColumn("prefix", prefix)
-    fullness = F.greatest(F.count("*") / forest.block_texts, F.sum("n_bytes") / forest.block_bytes)
-    subtrees = (
-        members.groupBy("tree", "prefix")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("node").alias("first"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
-            F.least(F.ceil(fullness), F.count("*")).alias("n_blocks"),
-        )
-        .where("size > 1")
-        # Where the very same texts meet in several trees, all their pairs belong to the first.
-        .groupBy("first", "roster")
-        .agg(F.min(F.struct("tree", "prefix", "n_blocks")).alias("subtree"))
-        .select("subtree.*")
-    )
-    placed = attach(members.select("tree", "prefix", "node"), subtrees, ["tree", "prefix"], "inner")
-    return (
-        placed.join(nodes.select("node", "labels"), "node")
-        .selectExpr("*", "pmod(xxhash64(labels), n_blocks) as block")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) as facing")
-        .selectExpr(
-            "tree",
-            "prefix",
-            "least(block, facing) as low_block",
-            "greatest(block, facing) as high_block",
-            "block",
-            "node",
-            "labels",
-        )
-    )
-
-
-def _own_pairs(
-    tile: pa.RecordBatch, depth: int, searched: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two sides of a tile, and which pairs across them are its to verify.
-
-    Those are the pairs that match in no earlier tree, and in no tree at a depth already searched.
-    """
-    tree, low, high = (tile[name][0].as_py() for name in ("tree", "low_block", "high_block"))
-    blocks = tile["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    labels = tile["labels"].flatten().to_numpy().view(np.uint64).reshape(len(blocks), -1)
-    own = (left[:, None] < right) | (low != high)
-    for first in range(0, len(left), _LABEL_SLAB):
-        slab = slice(first, first + _LABEL_SLAB)
-        differences = labels[left[slab], None] ^ labels[right]
-        own[slab] &= _agree(differences, depth).argmax(axis=2) == tree
-        if searched is not None:
-            own[slab] &= ~_agree(differences.min(axis=2), searched)
-    return left, right, own
-
-
-def _per_tile(
-    members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Like ``applyInArrow``, but without its cost per group: most tiles hold just two texts."""
-
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, size = [], 0
-        for tile in batches.sorted_groups(rows, _TILE):
-            results.append(work(tile))
-            size += 1 + results[-1].num_rows
-            if size >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(results)
-                results, size = [], 0
-        if results:
-            yield pa.concat_batches(results)
-
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").mapInArrow(run, schema)
-
-
-def _verify_level(
-    members: DataFrame,
-    texts: DataFrame,
-    forest: Forest,
-    report: Report,
-    depth: int,
-    searched: int | None,
-) -> DataFrame:
-    """Screen the tiles by their labels, and send a text only where it has a pair to verify."""
-
-    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
-        left, right, own = _own_pairs(tile, depth, searched)
-        return tile.take(np.union1d(left[own.any(axis=1)], right[own.any(axis=0)]))
-
-    def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
-        left, right, own = _own_pairs(tile, depth, searched)
-        sets = shingles.shingle_sets(tile["text"], forest.shingle_words)
-        similarity = shingles.jaccard_matrix(sets, left, right)
-        rows, columns = np.nonzero(own & (similarity >= forest.threshold))
-        return report(tile, left[rows], right[columns], similarity[rows, columns])
-
-    needed = _per_tile(members, screen, members.schema.toDDL())
-    return _per_tile(needed.join(texts.select("node", "copies", "text"), "node"), verify, FINDINGS)
-
-
-def search(leaves: DataFrame, texts: DataFrame, forest: Forest, report: Report) -> DataFrame:
-    """Shorten the matched prefix until the target recall, and report the verified links.
-
-    Args:
-        leaves: The stored result of ``matched_leaves``.
-        texts: For each node among the leaves, its ``labels``, ``copies`` and ``text``; stored.
-    """
-    levels: list[DataFrame] = []
-    depth, searched = LABEL_DIGITS, None
-    while depth != searched:
-        members = _tile_members(leaves, texts, forest, depth)
-        levels.append(materialize(_verify_level(members, texts, forest, report, depth, searched)))
-        findings = reduce(DataFrame.unionByName, levels)
-        floor = F.floor(F.col("similarity") * _SIMILARITY_BINS) / _SIMILARITY_BINS
-        histogram = findings.groupBy(F.greatest(floor, F.lit(forest.threshold))).sum("n_pairs")
-        searched, depth = depth, forest.depth_for_recall(dict(histogram.collect()), depth)
-    return findings

@@ -51,6 +51,12 @@ def minhash_labels(sets: list[np.ndarray], n_trees: int, seed: int) -> np.ndarra
     return digits.view("<i8")
 
 
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The exact similarity of two sets, of which at least one is not empty."""
+    overlap = len(np.intersect1d(one, other, assume_unique=True))
+    return overlap / (len(one) + len(other) - overlap)
+
+
 def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of each set indexed by ``left`` to each one indexed by ``right``.
 

@@ -7,11 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gustline.llm import queries, shingles
+from gustline.llm import jaccard_join, queries, shingles
 from gustline.llm.components import connected_components
 from gustline.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from gustline.llm.lsh_forest import Forest
-from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, records, same_bag, table, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_untouched,
+    prose,
+    records,
+    same_bag,
+    table,
+    with_clashes,
+)
+
+FORESTS = pytest.mark.parametrize("forest", [Forest(), Forest(block_texts=7)], ids=["whole", "cut"])
 
 
 def shingles_of(text):
@@ -53,6 +63,8 @@ def corpus():
         *(" ".join(chain[start : start + 100]) for start in range(0, 300, 8)),
         *(f"{passage} {prose(100 + seed, 5 + seed)}" for seed in range(30)),
         *(" ".join(exact[:n]) for n in (104, 84, 83)),
+        *(f"{prose(5, 200)} serial{seed % 25}" for seed in range(30)),
+        *(edited(prose(5, 200), seed, seed) for seed in range(1, 8)),
         *["two words"] * 3,
         "two  words\n",
         "Two words",
@@ -61,7 +73,7 @@ def corpus():
     return [*enumerate(texts), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(block_texts=7)], ids=["whole", "in tiles"])
+@FORESTS
 def test_classes_and_link_counts_equal_brute_force(spark, corpus, forest):
     classes = similarity_classes(with_clashes(table(spark, corpus), "labels", "digest"), forest)
     assert same_bag(map(tuple, classes.drop("original_id").collect()), brute_force_classes(corpus))
@@ -75,14 +87,24 @@ def test_each_link_between_different_texts_is_listed_once(spark, corpus):
     assert same_bag(map(tuple, similar_pairs(table(spark, corpus)).collect()), expected)
 
 
-def test_one_row_of_each_class_stays(spark, corpus):
-    kept = records(drop_near_duplicates(with_clashes(table(spark, corpus), "_leads", "key")))
+@FORESTS
+def test_one_row_of_each_class_stays(spark, corpus, forest):
+    documents = with_clashes(table(spark, corpus), "_leads", "key")
+    kept = records(drop_near_duplicates(documents, forest))
     leaders = {doc_id for doc_id, class_id, _ in brute_force_classes(corpus) if doc_id == class_id}
     expected = {row for row in corpus if row[0] in leaders}
     assert same_bag([(row["doc_id"], row["text"]) for row in kept], expected)
     assert_untouched(kept, "_leads", "key")
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_report_totals", None)
+    template = prose(1, 100)
+    crowd = table(spark, [(number, f"{template} serial{number}") for number in range(3000)])
+    classes = similarity_classes(crowd).select("class_id", "n_links").distinct()
+    assert classes.collect() == [(0, 2999)]
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
