@@ -88,6 +88,7 @@ class _Page:
 
     def __init__(self, html: str):
         self.skipped: set[Element] = set()
+        self.declared: set[Element] = set()
         self.tallies: dict[Element, _Tally] = {}
         for element in dom.parse(html):
             if element.parent in self.skipped or _is_invisible(element):
@@ -134,12 +135,12 @@ class _Page:
 
     def _skip_furniture(self) -> None:
         wrappers = self._wrappers()
-        in_article: set[Element] = set()
         for element in self.tallies:
             words = _name_words(element)
-            if element.tag in ARTICLE_TAGS or words & ARTICLE_WORDS or element.parent in in_article:
-                in_article.add(element)
-            page_header = "header" in {element.tag, *words} and element not in in_article
+            named_article = words & ARTICLE_WORDS
+            if element.parent in self.declared or element.tag in ARTICLE_TAGS or named_article:
+                self.declared.add(element)
+            page_header = "header" in {element.tag, *words} and element not in self.declared
             doubtful = page_header or element.tag == "form" or words & FURNITURE_WORDS
             if (
                 element.parent in self.skipped
@@ -159,11 +160,14 @@ class _Page:
                 if element.parent and self._is_block(element):
                     self.tallies[element.parent].density_sum += tally.density
 
-    def _claim(self, container: Element) -> float:
-        """The density sum, raised for a declared article and for a title above paragraphs."""
+    def _block_tags(self, container: Element) -> list[str]:
         shown = (child for child in container.children() if child not in self.skipped)
-        tags = [child.tag for child in shown if self._is_block(child)]
-        hints = (container.tag in ARTICLE_TAGS) + ("p" in tags and tags[0] == "h1")
+        return [child.tag for child in shown if self._is_block(child)]
+
+    def _claim(self, container: Element) -> float:
+        """The density sum, raised inside a declared article and for a title above paragraphs."""
+        tags = self._block_tags(container)
+        hints = (container in self.declared) + ("p" in tags and tags[0] == "h1")
         return self.tallies[container].density_sum * _PREFERENCE**hints
 
     def _peak(self) -> Element:
@@ -171,7 +175,7 @@ class _Page:
         shown = (element for element in reversed(self.tallies) if element not in self.skipped)
         peak = max((element for element in shown if element.tag in dom.CONTAINERS), key=self._claim)
         # Around a very short article, the page's other parts can add up to more than it does.
-        while peak.tag != "article":
+        while peak.tag != "article" and "p" not in self._block_tags(peak):
             marked = [e for e in peak.children() if e.tag in ARTICLE_TAGS and e not in self.skipped]
             if len(marked) != 1:
                 break
@@ -182,14 +186,14 @@ class _Page:
         """Whether a neighbour of the peak is its heading, or another part that is dense enough."""
         if sibling in self.skipped:
             return False
-        if sibling is peak or (sibling.tag == "h1" and peak.tag not in ("article", "main")):
+        if sibling is peak or (sibling.tag == "h1" and peak.tag not in ARTICLE_TAGS):
             return True
         tally = self.tallies[sibling]
         kinds = {(part.tag, part.attributes.get("class")) for part in (peak, sibling)}
         return (
             len(kinds) == 1
             and tally.density >= threshold
-            and any(child.tag == "p" for child in sibling.children())
+            and "p" in self._block_tags(sibling)
             and (kinds != {("div", None)} or 2 * tally.density_sum > self.tallies[peak].density_sum)
         )
 

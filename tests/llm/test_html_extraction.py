@@ -32,6 +32,7 @@ LAYOUTS = {
     "long thread": f"{LINKS}<div>{STORY}</div><div>{REPLIES * 8}</div>",
     "own header": f"<div class=header>{BLURB}</div><div class='entry has-comments'>"
     f"<header>{TITLE}</header>{''.join(PARAGRAPHS)}</div><div class=replies>{REPLIES * 9}</div>",
+    "inside main": f"{LINKS}<main><div>{STORY.replace('h1', 'h2')}</div><div>{REPLIES}</div>",
     "links inside": f"<div>{LINKS}</div><div>{TITLE}{LINKS}{''.join(PARAGRAPHS)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{BLURB}</table>",
     "in parts": f"{LINKS}<div>{TITLE}<section>{''.join(PARAGRAPHS[:2])}</section><div>{BLURB}</div>"
