@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_from_key, day_of
+from gustline.functions.clock import day_of
 from gustline.functions.columns import present
 from gustline.operators.anomalies import verdicts_before_and_after
 from gustline.operators.corrections import (
@@ -21,13 +21,12 @@ from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import Table, TableUnavailable, Warehouse
 from gustline.tables import ANOMALIES, DAILY_SUMMARY, FACT
 from gustline.toolkit.frames import distinct_days
-from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
 
 INVALID_CORRECTIONS = Table("bronze_invalid_corrections", CORRECTION_COLUMNS)
 CORRECTION_LOG = Table(
-    "silver_corrections", CORRECTION_COLUMNS | {"date": "date"}, sort_by=("date", "turbine_id")
+    "silver_corrections", CORRECTION_COLUMNS | {"date": "date"}, ("date",), ("turbine_id",)
 )
 FACT_ACTIONS = Table("gold_fact_actions", {"record_sid": "bigint", "action": "string"})
 ALARM_CHANGES = Table(
@@ -73,8 +72,7 @@ def merge_corrections(
         )
         # Alarms are judged first, while the facts still show what they were.
         if warehouse.recover(ANOMALIES):
-            facts = gold.facts_on(warehouse, distinct_days(changed, day_from_key()))
-            _judge_touched_days(warehouse, facts, changed, corrections, settings)
+            _judge_touched_days(warehouse, changed, corrections, settings)
         gold.add_members(warehouse, changed)
         _store_changes(warehouse, changed)
         if warehouse.exists(DAILY_SUMMARY):
@@ -94,30 +92,13 @@ def _store_changes(warehouse: Warehouse, changed: DataFrame) -> None:
     warehouse.merge(FACT, keyed, ["record_sid"])
 
 
-def refresh_anomalies(
-    warehouse: Warehouse, facts: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS
-) -> None:
-    """Bring only the anomaly table up to date, for facts that are kept and corrected elsewhere.
-
-    Args:
-        facts: The facts as they were before the corrections.
-    """
-    with scratch_scope(warehouse.spark):
-        winners = materialize(winning_corrections(corrections, settings.ranges))
-        _judge_touched_days(warehouse, facts, changed_facts(facts, winners), corrections, settings)
-
-
 def _judge_touched_days(
-    warehouse: Warehouse,
-    facts: DataFrame,
-    changed: DataFrame,
-    corrections: DataFrame,
-    settings: Settings,
+    warehouse: Warehouse, changed: DataFrame, corrections: DataFrame, settings: Settings
 ) -> None:
     """Replace the anomalies of the touched turbine-days, and log each alarm raised or withdrawn."""
     dated = changed.where(present(*TURBINE_DAY))
     touched = materialize(dated.select(*TURBINE_DAY).distinct())
-    corrected = with_changes(attach(facts, touched, TURBINE_DAY, "left_semi"), dated)
+    corrected = with_changes(gold.facts_of_turbine_days(warehouse, touched), dated)
     verdicts = materialize(verdicts_before_and_after(corrected, settings.sigmas))
 
     def log_changes() -> None:

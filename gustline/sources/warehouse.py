@@ -213,18 +213,16 @@ class Warehouse:
         self.clear_days(table, emptied)
 
     def _highest_note(self, folders: str, name: str) -> tuple[int, str] | tuple[None, None]:
-        notes = (path.rsplit(f"/_{name}.", 1) for path in self._matching(f"{folders}/_{name}.*"))
+        paths = files.matching(self.spark, f"{folders}/_{name}.*")
+        notes = (path.rsplit(f"/_{name}.", 1) for path in paths)
         return max(((int(number), folder) for folder, number in notes), default=(None, None))
 
     def _unfinished_swaps(self, folder: str) -> list[str]:
         """Spark marks its staging folder when all tasks are done, and removes it after the swap."""
-        marks = self._matching(f"{folder}/.spark-staging-*/_SUCCESS")
+        marks = files.matching(self.spark, f"{folder}/.spark-staging-*/_SUCCESS")
         stagings = [mark.removesuffix("/_SUCCESS") for mark in marks]
         return [path for path in stagings if not files.exists(self.spark, f"{path}/{_RECOVERED}")]
 
-    def _matching(self, pattern: str) -> list[str]:
-        return files.matching(self.spark, pattern)
-
     def _days_of(self, table: Table, rows: DataFrame) -> set[date | None] | None:
         return distinct_days(rows, table.day_column) if table.day_column else None
 
@@ -234,12 +232,11 @@ class Warehouse:
         return rows if days is None else rows.where(on_days(table.day_column, days))
 
     def _save(self, table: Table, rows: DataFrame, reach: str, regroup: bool = True) -> None:
-        if table.partition_by and regroup:
+        if table.partition_by:
             # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        if table.partition_by or table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        if reach == _PARTITIONS and not table.partition_by:
+            grouped = rows.hint("rebalance", *table.partition_by) if regroup else rows
+            rows = grouped.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        elif reach == _PARTITIONS:
             reach = _WHOLE
         version, folder = self._highest_note(self.path(table.name, "?"), _VERSION)
         if folder and reach != _WHOLE:
