@@ -118,27 +118,39 @@ def _cooccurrences(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
+def _too_telling(
+    pairs: DataFrame, terms: DataFrame, n_documents: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """The pairs whose ``disclosure`` is too high, given a row for each document with a ``term``."""
+    term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    information = F.log(F.lit(float(n_documents)) / F.col("n_entity"))
+    mutual = information + F.log(F.col("n_together") / F.col("n_term"))
+    return (
+        attach(pairs, term_counts, ["term"], "inner")
+        .withColumn("disclosure", F.try_divide(mutual, information))
+        .where(F.col("disclosure") >= policy.generalise_at)
+        .drop("n_term")
+    )
+
+
 def _disclosing_terms(
     documents: DataFrame, holders: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
     """Each risky ``term`` with its highest ``disclosure``, and that which holds ``anywhere``."""
-    pairs = materialize(_cooccurrences(holders, policy))
-    terms = _document_terms(documents).select("term")
-    candidates = materialize(pairs.select("term").distinct())
-    if candidates.count() <= MAX_BROADCAST_ROWS:
-        terms = terms.join(F.broadcast(candidates), "term", "left_semi")
-    term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     entities = F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity")
     entity_counts = holders.select(entities).groupBy("entity").agg(F.count("*").alias("n_entity"))
-
-    n_documents = F.lit(float(documents.count()))
-    information = F.log(n_documents / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_together") / F.col("n_term"))
+    pairs = attach(_cooccurrences(holders, policy), entity_counts, ["entity"], "inner")
+
+    # Further documents can only lower a disclosure, so the holders alone clear most terms. Just
+    # the rest are counted in the whole corpus.
+    n_documents = documents.count()
+    suspects = materialize(_too_telling(pairs, _document_terms(holders), n_documents, policy))
+    terms = _document_terms(documents)
+    if suspects.count() <= MAX_BROADCAST_ROWS:
+        terms = terms.join(F.broadcast(suspects.select("term")), "term", "left_semi")
     varied = F.col("n_wordings") >= F.greatest(F.lit(policy.min_wordings), F.col("n_texts") / 2)
     return (
-        attach(attach(pairs, term_counts, ["term"], "inner"), entity_counts, ["entity"], "inner")
-        .withColumn("disclosure", F.try_divide(mutual, information))
-        .where(F.col("disclosure") >= policy.generalise_at)
+        _too_telling(suspects, terms, n_documents, policy)
         .groupBy("term")
         .agg(
             F.max("disclosure").alias("disclosure"),
