@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import computed_once
 from gustline.llm.domains import DomainClassifier
 from gustline.llm.frames import constant, unused_name, with_fields
 from gustline.toolkit.scratch import materialize
@@ -37,17 +38,15 @@ def _stepped(rate: Column, step: Column, max_rate: float) -> Column:
 
 def _expected_tokens(rows: DataFrame, rates: Column, shape: tuple[int, int]) -> list[list[float]]:
     """For each of an array of trial rates, the expected tokens of each domain."""
-    totals = (
-        rows.select(F.posexplode(rates).alias("trial", "rate"), "n_tokens", "posteriors")
-        .select("trial", F.posexplode("posteriors").alias("domain", "share"), "rate", "n_tokens")
-        .groupBy("trial", "domain")
-        .agg(F.sum(F.col("rate") * F.col("n_tokens") * F.col("share")))
+    n_trials, n_domains = shape
+    sums = (
+        ", ".join(f"sum(rates[{trial}] * n_tokens * posteriors[{k}])" for k in range(n_domains))
+        for trial in range(n_trials)
     )
-    table = [[0.0] * shape[1] for _ in range(shape[0])]
-    for trial, domain, tokens in totals.collect():
-        # The last digits depend on the order of summing, and must not reach the rates.
-        table[trial][domain] = float(f"{tokens:.9g}")
-    return table
+    rated = rows.withColumn("rates", computed_once(rates))
+    table = rated.selectExpr(*(f"array({line})" for line in sums)).first()
+    # The last digits depend on the order of summing, and must not reach the rates.
+    return [[float(f"{tokens or 0:.9g}") for tokens in line] for line in table]
 
 
 def fit_rates(
@@ -81,7 +80,7 @@ def fit_rates(
             constant(trials, "array<array<double>>"),
             lambda step: _stepped(F.col("current"), step, max_rate),
         )
-        current = members.withColumn("current", F.explode(F.array(rate_after(steps))))
+        current = members.withColumn("current", computed_once(rate_after(steps)))
         outcomes = _expected_tokens(current, rates, (len(trials), len(weights)))
         step, reached = min(zip(trials, outcomes), key=lambda trial: loss(trial[1]))
         if loss(reached) > (1 - _MIN_GAIN) * loss(totals):
