@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.plans.bronze import LoadRefused
@@ -130,11 +131,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session() -> SparkSession:
     """The job's session, with the recommended settings wherever the cluster has not chosen any."""
-    spark = SparkSession.builder.appName("gustline").getOrCreate()
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+    launched_with = SparkContext.getOrCreate(SparkConf().setAppName("gustline")).getConf()
+    unset = {k: v for k, v in RECOMMENDED_SETTINGS.items() if not launched_with.contains(k)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

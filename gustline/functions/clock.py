@@ -39,10 +39,20 @@ def date_key(day: str = "date") -> Column:
     return F.expr(f"lpad(string({number}), 8, '0')")
 
 
+def _sql_dashed(key: str) -> str:
+    return f"concat_ws('-', substr({key}, 1, 4), substr({key}, 5, 2), substr({key}, 7))"
+
+
 def day_from_key(key: str = "date_key") -> Column:
     """The date that a ``yyyyMMdd`` key names, or null if it names none."""
-    dashed = f"concat_ws('-', substr({key}, 1, 4), substr({key}, 5, 2), substr({key}, 7, 2))"
-    return F.expr(f"if({key} rlike r'{_DATE_KEY_SHAPE}', try_cast({dashed} as date), null)")
+    parsed = f"try_cast({_sql_dashed(key)} as date)"
+    return F.expr(f"if({key} rlike r'{_DATE_KEY_SHAPE}', {parsed}, null)")
+
+
+def key_agrees(text: str = "timestamp", key: str = "date_key") -> Column:
+    """Whether a text and a key name the same day, or both none. The usual form is not parsed."""
+    usual = f"startswith({text}, {_sql_dashed(key)} || ' ') and {key} rlike r'{_DATE_KEY_SHAPE}'"
+    return F.expr(usual) | day_from_key(key).eqNullSafe(day_of(text))
 
 
 def period_start(time: str, length: str) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_from_key, day_of
+from gustline.functions.clock import day_from_key, key_agrees
 from gustline.schema import FACT_COLUMNS, READING_COLUMNS, REGISTER_COLUMNS
 from gustline.sources.warehouse import KEY_DAY, Table
 
@@ -31,8 +31,7 @@ DISPUTED_DAY = date.max
 
 
 def _agreed_day() -> Column:
-    day = day_from_key()
-    return F.when(day.eqNullSafe(day_of()), day).otherwise(F.lit(DISPUTED_DAY))
+    return F.when(key_agrees(), day_from_key()).otherwise(F.lit(DISPUTED_DAY))
 
 
 BRONZE = Table("bronze_turbine_data", READING_COLUMNS, ("turbine_id",))

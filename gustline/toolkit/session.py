@@ -15,7 +15,11 @@ RECOMMENDED_SETTINGS = {
     # Split even a few megabytes, which in Parquet can be a million rows.
     "spark.sql.files.openCostInBytes": "512k",
     # Use all cores even for few bytes, as a write of many files needs.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Do not inspect Python's call stack for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same few hundred plans; by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
