@@ -1,19 +1,16 @@
 """Forecasts of each turbine's hourly power, for when the wind to come is not known.
 
 Power drifts from what it is now towards what is usual for the turbine. One least-squares fit for
-the fleet finds how far it gets, and each turbine's own usual level makes up for differences in
+the fleet finds how far it gets, and each turbine's mean so far makes up for differences in
 size.
 """
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gustline.functions.columns import named, present
 from gustline.operators.ramps import hourly_means, sql_earlier_power
-from gustline.schema import TURBINE
-from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 
 _EXAMPLE = ("turbine_id", "hour_start", "origin_power", "power_output")
@@ -34,18 +31,19 @@ def backtest_forecasts(facts: DataFrame, hours_ahead: int = 6) -> DataFrame:
     An example is a turbine's hour together with its origin, the hour ``hours_ahead`` before. No
     fact after an example's origin has any influence on its ``forecast``.
     """
-    origin_power = f"{sql_earlier_power(hours_ahead, hours_ahead)} as origin_power"
-    hours = materialize(hourly_means(facts).selectExpr("*", origin_power))
-    examples = hours.where(present("origin_power"))
+    known_at_origin = {
+        "origin_power": sql_earlier_power(hours_ahead),
+        "usual_power": sql_earlier_power(hours_ahead, and_before=True),
+    }
+    hours = hourly_means(facts).select("*", *named(**known_at_origin))
+    examples = materialize(hours.where(present("origin_power")))
     cutoff = _cutoff(examples)
     if cutoff is None:
         return examples.selectExpr(*_EXAMPLE, "origin_power as forecast")
 
-    is_past = f"hour_start <= {cutoff}"
-    levels = hours.where(is_past).groupBy(*TURBINE).agg(*named(usual="avg(power_output)"))
-    fleet_level = hours.where(is_past).agg(F.avg("power_output")).first()[0]
-    features = VectorAssembler(inputCols=["origin_power", "usual"], outputCol="features")
-    described = features.transform(attach(examples, levels, TURBINE).fillna({"usual": fleet_level}))
+    features = VectorAssembler(inputCols=list(known_at_origin), outputCol="features")
+    described = features.transform(examples)
     line = LinearRegression(labelCol="power_output", predictionCol="forecast", solver="normal")
+    model = line.fit(described.where(f"hour_start <= {cutoff}"))
     ahead = described.where(f"hour_start >= {cutoff} + interval {hours_ahead} hours")
-    return line.fit(described.where(is_past)).transform(ahead).select(*_EXAMPLE, "forecast")
+    return model.transform(ahead).select(*_EXAMPLE, "forecast")

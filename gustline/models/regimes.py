@@ -71,6 +71,35 @@ def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
     )
 
 
+def _lloyd_pass(winds: DataFrame, centres: np.ndarray, regimes: int) -> tuple[np.ndarray, float]:
+    """The means of the winds nearest to each centre, and their summed squared distance from it."""
+    figures = named(cost="sum(distance * weight)", outermost="max(struct(distance, east, north))")
+    groups = _with_nearest(winds, centres.tolist()).groupBy("regime")
+    found = sorted(groups.agg(*_centroid(), *figures).collect())
+    means = [(group.east, group.north) for group in found]
+    farthest = max(group.outermost for group in found)
+    if len(means) < regimes and farthest.distance > TOLERANCE**4:
+        means.append((farthest.east, farthest.north))
+    return np.array(means), sum(group.cost for group in found)
+
+
+def _converge(winds: DataFrame, seeds: list[Centre], regimes: int) -> list[Centre]:
+    """Lloyd's passes with momentum, which is dropped whenever it has raised the cost."""
+    centres = settled = np.array(seeds)
+    lowest_cost, streak = np.inf, 0
+    while True:
+        means, cost = _lloyd_pass(winds, centres, regimes)
+        same_count = len(means) == len(centres)
+        if same_count and np.allclose(means, centres, rtol=1e-12, atol=TOLERANCE):
+            return sorted(map(tuple, means.tolist()))
+        if streak and cost > lowest_cost:
+            centres, streak = settled, 0
+            continue
+        streak = streak + 1 if same_count else 0
+        centres = means + streak / (streak + 2) * (means - settled) if streak else means
+        settled, lowest_cost = means, cost
+
+
 def find_centres(facts: DataFrame, regimes: int = 6, seed: int = DEFAULTS.seed) -> list[Centre]:
     """The centres, as east and north components, at which k-means over all facts comes to rest.
 
@@ -80,18 +109,8 @@ def find_centres(facts: DataFrame, regimes: int = 6, seed: int = DEFAULTS.seed)
     """
     with scratch_scope(facts.sparkSession):
         winds = materialize(_as_vectors(facts.groupBy(*WIND).agg(*named(weight="count(*)"))))
-        centres = _seeds(winds, regimes, seed)
-        while centres:
-            groups = _with_nearest(winds, centres).groupBy("regime")
-            outermost = named(outermost="max(struct(distance, east, north))")
-            found = sorted(groups.agg(*_centroid(), *outermost).collect())
-            before, centres = centres, [(group.east, group.north) for group in found]
-            farthest = max(group.outermost for group in found)
-            if len(centres) < regimes and farthest.distance > TOLERANCE**4:
-                centres.append((farthest.east, farthest.north))
-            if len(centres) == len(before) and np.allclose(centres, before, 1e-12, TOLERANCE):
-                break
-    return sorted(centres)
+        seeds = _seeds(winds, regimes, seed)
+        return _converge(winds, seeds, regimes) if seeds else []
 
 
 def describe_regimes(facts: DataFrame, centres: list[Centre]) -> DataFrame:

@@ -19,9 +19,10 @@ def hourly_means(facts: DataFrame) -> DataFrame:
     return hours.agg(*named(power_output="avg(power_output)"))
 
 
-def sql_earlier_power(farthest: int, nearest: int) -> str:
-    """SQL over ``hourly_means``: the turbine's mean in the hours that lie so far back, or null."""
-    reach = f"interval {farthest} hours preceding and interval {nearest} hours preceding"
+def sql_earlier_power(hours: int, and_before: bool = False) -> str:
+    """SQL over ``hourly_means``: the turbine's power so many hours back, or its mean up to then."""
+    back = f"interval {hours} hours preceding"
+    reach = f"{'unbounded preceding' if and_before else back} and {back}"
     in_time = "partition by turbine_id order by hour_start"
     return f"avg(power_output) over ({in_time} range between {reach})"
 
@@ -31,7 +32,7 @@ def steepest_ramps(facts: DataFrame, register: DataFrame, places: int = 10) -> D
 
     Only turbines with facts in both hours count, so a turbine that falls silent is no ramp.
     """
-    pairs = hourly_means(facts).selectExpr("*", f"{sql_earlier_power(1, 1)} as earlier")
+    pairs = hourly_means(facts).selectExpr("*", f"{sql_earlier_power(1)} as earlier")
     sums = named(turbines="count(*)", power_before="sum(earlier)", power_after="sum(power_output)")
     by_steepness = "partition by location, direction order by abs(ramp_kw) desc, hour_start"
     figures = ("hour_start", "turbines", "power_before", "power_after", "ramp_kw")

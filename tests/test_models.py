@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from gustline import Settings
-from gustline.models import binned, fleet, metrics, regimes, robust
+from gustline.models import binned, fleet, forecast, metrics, regimes, robust
 from gustline.models.examples import as_examples, held_out, training
 from gustline.plans.training import load_models, train_models
 from gustline.sources.datasets import load, register_view
@@ -107,3 +107,17 @@ def test_extreme_winds_do_not_blur_the_ordinary_regimes(spark):
     found = regimes.describe_regimes(facts, regimes.find_centres(facts)).collect()
     assert len(found) == 6 and sum(regime.readings for regime in found) == 3000
     assert sum(regime.readings == 1 for regime in found) == 3
+
+
+def test_no_fact_after_its_origin_influences_a_forecast(spark):
+    def forecasts(late_power):
+        facts = spark.range(206).selectExpr(
+            "1L as turbine_id",
+            "string(timestamp_ntz'2024-01-01' + id * interval 1 hour) as timestamp",
+            f"double(if(id < 190, id % 17, {late_power})) as power_output",
+        )
+        return [row.forecast for row in sorted(forecast.backtest_forecasts(facts).collect())]
+
+    # The origins run from hour 165, so the first 25 lie before the change.
+    calm, stormy = forecasts(0), forecasts(5000)
+    assert [a == pytest.approx(b) for a, b in zip(calm, stormy)] == [True] * 25 + [False] * 10
