@@ -83,6 +83,10 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORDS.findall(names)}
 
 
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 class _Page:
     """A parsed page with the density and density sum of every visible element."""
 
@@ -182,29 +186,29 @@ class _Page:
             (peak,) = marked
         return peak
 
-    def _continues(self, peak: Element, sibling: Element, threshold: float) -> bool:
-        """Whether a neighbour of the peak is its heading, or another part that is dense enough."""
-        if sibling in self.skipped:
-            return False
-        if sibling is peak or (sibling.tag == "h1" and peak.tag not in ARTICLE_TAGS):
-            return True
-        tally = self.tallies[sibling]
-        kinds = {(part.tag, part.attributes.get("class")) for part in (peak, sibling)}
-        return (
-            len(kinds) == 1
-            and tally.density >= threshold
-            and "p" in self._block_tags(sibling)
-            and (kinds != {("div", None)} or 2 * tally.density_sum > self.tallies[peak].density_sum)
-        )
+    def _parts(self, peak: Element, threshold: float) -> list[Element]:
+        """The subtrees that make up the article: the peak, and its like beside it."""
+        article = next((element for element in peak.path() if element.tag == "article"), None)
+        if article or peak.tag == "main" or not peak.parent:
+            return [article or peak]
+        under_title = peak.parent is not self.body and self._block_tags(peak.parent)[:1] == ["h1"]
+        # Bare divs all look alike, so one of them must also come near the peak in size.
+        least_sum = self.tallies[peak].density_sum / 2 if _kind(peak) == ("div", None) else 0
+
+        def belongs(sibling: Element) -> bool:
+            if sibling.tag not in dom.CONTAINERS:
+                return under_title or sibling.tag == "h1"
+            tally = self.tallies[sibling]
+            dense = tally.density >= threshold and tally.density_sum > least_sum
+            alike = _kind(sibling) == _kind(peak) and "p" in self._block_tags(sibling)
+            return sibling is peak or (alike and (dense or under_title))
+
+        return [e for e in peak.parent.children() if e not in self.skipped and belongs(e)]
 
     def main_text(self) -> str:
         peak = self._peak()
         threshold = min(self.tallies[element].density for element in peak.path())
-        article = next((element for element in peak.path() if element.tag == "article"), None)
-        if article or not peak.parent:
-            parts = [article or peak]
-        else:
-            parts = [e for e in peak.parent.children() if self._continues(peak, e, threshold)]
+        parts = self._parts(peak, threshold)
         link_lists = {
             element
             for element, tally in self.tallies.items()

@@ -37,6 +37,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{BLURB}</table>",
     "in parts": f"{LINKS}<div>{TITLE}<section>{''.join(PARAGRAPHS[:2])}</section><div>{BLURB}</div>"
     f"<section>{''.join(PARAGRAPHS[2:])}</section></div>",
+    "uneven parts": f"{LINKS}<div>{TITLE}<h2>{BLOCKS[1]}</h2><div>{PARAGRAPHS[1]}</div>"
+    f"<div>{''.join(PARAGRAPHS[2:])}</div></div>",
     "open tags": f"{LINKS}<div>{TITLE}" + "".join(f"<p><b>{block}<br>" for block in BLOCKS[1:]),
     "line breaks": f"<div>{LINKS}</div><div>{'<br>'.join(BLOCKS)}</div><div>{BLURB}</div>",
     "deep": "<div>" * 5000 + STORY,
