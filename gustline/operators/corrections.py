@@ -20,11 +20,10 @@ def is_valid_correction(ranges: Ranges = PLAUSIBLE_RANGES) -> Column:
     return present(*_MATCH) & in_range(*MEASURES, ranges=ranges)
 
 
-def winning_corrections(corrections: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
+def winning_corrections(valid: DataFrame) -> DataFrame:
     """Per turbine and timestamp text, the valid correction with the latest load and highest id."""
     return (
-        corrections.where(is_valid_correction(ranges))
-        .groupBy(*_MATCH)
+        valid.groupBy(*_MATCH)
         .agg(F.max(F.struct("load_date", "correction_id", *MEASURES)).alias("winner"))
         .select(*_MATCH, *(f"winner.{measure}" for measure in MEASURES))
     )
@@ -35,6 +34,13 @@ def rivals_of(corrections: DataFrame, logged: DataFrame) -> DataFrame:
     return attach(logged, corrections.select(*_MATCH), _MATCH, "left_semi")
 
 
+def with_winning_measures(facts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The facts, each with the measures of its winning correction if it has one."""
+    corrected = winners.select(*_MATCH, F.struct(*MEASURES).alias("corrected"))
+    measures = {measure: F.coalesce(f"corrected.{measure}", measure) for measure in MEASURES}
+    return attach(facts, corrected, _MATCH).withColumns(measures).drop("corrected")
+
+
 def changed_facts(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """The facts that stored winning corrections update or insert, materialized, without their keys.
 

@@ -12,6 +12,7 @@ from gustline.operators.corrections import (
     rivals_of,
     winning_corrections,
     with_changes,
+    with_winning_measures,
 )
 from gustline.operators.dating import with_date
 from gustline.operators.loads import latest_load, on_turbine_days, touched_turbine_days
@@ -62,11 +63,10 @@ def merge_corrections(
     with scratch_scope(warehouse.spark):
         contenders = valid
         if warehouse.exists(CORRECTION_LOG):
-            logged = on_turbine_days(warehouse.read(CORRECTION_LOG), touched_turbine_days(valid))
-            contenders = valid.unionByName(rivals_of(valid, logged))
+            contenders = valid.unionByName(rivals_of(valid, _logged_near(warehouse, valid)))
         changed, *_ = together(
             warehouse.spark,
-            lambda: _changes(warehouse, winning_corrections(contenders, settings.ranges)),
+            lambda: _changes(warehouse, winning_corrections(contenders)),
             lambda: warehouse.insert_new(CORRECTION_LOG, valid.distinct(), ["correction_id"]),
             lambda: warehouse.insert_new(INVALID_CORRECTIONS, invalid, ["correction_id"]),
         )
@@ -79,6 +79,17 @@ def merge_corrections(
             gold.refresh_summary_of(warehouse, materialize(changed.select(*TURBINE_DAY).distinct()))
 
 
+def as_corrected(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
+    """Apply the logged corrections to readings that arrive only after them."""
+    if not warehouse.exists(CORRECTION_LOG):
+        return readings
+    return with_winning_measures(readings, winning_corrections(_logged_near(warehouse, readings)))
+
+
+def _logged_near(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
+    return on_turbine_days(warehouse.read(CORRECTION_LOG), touched_turbine_days(readings))
+
+
 def _changes(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     winners = materialize(winners)
     return changed_facts(gold.facts_on(warehouse, distinct_days(winners, day_of())), winners)

@@ -13,6 +13,7 @@ from gustline.operators.loads import first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
 from gustline.plans import gold
+from gustline.plans.corrections import as_corrected
 from gustline.schema import DATED_READING_COLUMNS, LOADED_READING_COLUMNS, TURBINE_DAY
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import Table, Warehouse
@@ -107,7 +108,7 @@ def _add_to_silver(warehouse: Warehouse, loads: list[date], settings: Settings)
 
 
 def _add_to_gold(warehouse: Warehouse, loads: list[date], settings: Settings) -> None:
-    facts = date_as_key(warehouse.read(SILVER_BY_LOAD, loads))
+    facts = date_as_key(as_corrected(warehouse, warehouse.read(SILVER_BY_LOAD, loads)))
     warehouse.insert_new(FACT, facts, ["record_sid"])
     touched = materialize(facts.select(*TURBINE_DAY).distinct())
 

@@ -34,6 +34,7 @@ from gustline.tables import (
     SILVER,
 )
 from gustline.toolkit import files
+from gustline.toolkit.frames import few_rows
 from gustline.toolkit.scratch import materialize
 from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING
 from tests.compare import assert_same_rows, run_sql
@@ -223,6 +224,16 @@ def test_corrections_may_come_in_any_order_and_keep_the_star_whole(spark, wareho
     assert_gold_agrees_with_its_facts(warehouse)
 
 
+def test_a_reading_that_comes_after_its_correction_is_corrected_too(spark, warehouse):
+    fix = (1, "2024-01-01", 1, 5.0, 5.0, 200.0, date(2024, 1, 2))
+    fixes = few_rows(spark, CORRECTION_COLUMNS, [fix])
+    warehouse.replace(FACT, few_rows(spark, FACT.columns, []))
+    corrections.merge_corrections(warehouse, fixes)
+    late_reading = fixes.drop("correction_id").replace(200.0, 100.0)
+    incremental.process_new_loads(warehouse, late_reading)
+    assert {fact.power_output for fact in warehouse.read(FACT).collect()} == {200}
+
+
 def test_a_correction_reads_only_its_own_day(spark, warehouse):
     facts = spark.range(1, 4).selectExpr(
         "id as record_sid",
