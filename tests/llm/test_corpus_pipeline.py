@@ -1,10 +1,12 @@
 """Each stage's decisions take effect. The added texts and address are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gustline.llm import queries
+from gustline.llm import frames, queries, sanitisation
 from gustline.toolkit.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, records, table, with_clashes
 
@@ -45,6 +47,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tokenizer_d
     assert_untouched(list(mixed.values()), "kept", "spans", "rate", "others")
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
+def test_the_result_is_the_same_when_no_verdict_is_broadcast(spark, sample, monkeypatch):
+    smallest = str(Path(sample).with_name("sf0.001"))
+    expected = sorted(corpus_pipeline.run(spark, smallest).collect())
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    for module in (frames, sanitisation):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", -1)
+    assert sorted(corpus_pipeline.run(session, smallest).collect()) == expected != []
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_an_empty_data_set_gives_no_sequences(spark, sample, tmp_path):
     for name in ("documents", "labels"):

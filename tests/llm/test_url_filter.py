@@ -1,4 +1,7 @@
-"""URL rules by hand and by SQL, and link propagation against solving its equations."""
+"""URL rules by hand and by SQL, and link propagation against solving its equations.
+
+All hosts and their reputations are made up for the test.
+"""
 
 import random
 
