@@ -21,6 +21,12 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_SPAN_BYTES = 32
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would keep it idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(columns: Sequence[pa.Array], max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into stretches with about ``max_bytes`` of text. No row is ever divided."""
     sizes = np.ones(len(columns[0]), np.int64)
@@ -39,6 +45,7 @@ def chunk_function(function: Callable[..., pa.Array], returns: str) -> Callable[
     """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        release_memory()
         parts = (function(*(column[rows] for column in columns)) for rows in chunks(columns))
         return pa.concat_arrays(list(parts))
 

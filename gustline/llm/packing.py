@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.batches import release_memory
 from gustline.toolkit.scratch import materialize
 
 
@@ -63,6 +64,7 @@ def pack_pieces(
     longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
     def pack(members: pa.Table) -> pa.Table:
+        release_memory()
         ordered = pa.Table.from_struct_array(members["piece"]).sort_by(longest_first)
         bins, offsets = first_fit(ordered["length"].to_pylist(), max_tokens)
         sequence_ids = bins * n_groups + members["group"][0].as_py()

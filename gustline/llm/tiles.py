@@ -105,21 +105,26 @@ def _own_pairs(
     return left, right, own
 
 
+def _bundled(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bundle, size = [], 0
+    for result in results:
+        bundle.append(result)
+        size += 1 + result.num_rows
+        if size >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(bundle)
+            bundle, size = [], 0
+    if bundle:
+        yield pa.concat_batches(bundle)
+
+
 def _per_tile(
     members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Like ``applyInArrow``, but without its cost per group: most tiles hold just two texts."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, size = [], 0
-        for tile in batches.sorted_groups(rows, _TILE):
-            results.append(work(tile))
-            size += 1 + results[-1].num_rows
-            if size >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(results)
-                results, size = [], 0
-        if results:
-            yield pa.concat_batches(results)
+        yield from _bundled(map(work, batches.sorted_groups(rows, _TILE)))
+        batches.release_memory()
 
     return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").mapInArrow(run, schema)
 

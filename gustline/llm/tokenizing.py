@@ -54,8 +54,7 @@ def _encode_by_vocabulary(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.
     """Encode each distinct word once, and put the texts' ids together from those of their words."""
     parts = [_split(texts[rows]) for rows in batches.chunks([texts], _SPLIT_CHUNK_BYTES)]
     distinct = pa.chunked_array([words.dictionary for words, _ in parts]).dictionary_encode()
-    # Workers outlive their tasks, and Arrow would keep the hash table's memory for good.
-    pa.default_memory_pool().release_unused()
+    batches.release_memory()
     vocabulary = distinct.chunks[-1].dictionary
     calls = range(0, len(vocabulary), _WORDS_PER_CALL)
     known = pa.concat_arrays(
@@ -124,7 +123,7 @@ def tokenize_into_pieces(
                 doc_ids = batch["doc_id"].slice(done, len(encoded))
                 yield _pieces(doc_ids, encoded, end_id, max_tokens)
                 done += len(encoded)
-            pa.default_memory_pool().release_unused()
+            batches.release_memory()
 
     texts = documents.select(documents["doc_id"].cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(
