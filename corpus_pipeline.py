@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Every stage accepts an
 repeated rows and further columns, with the results that its operator describes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,24 @@ from gustline.toolkit.scratch import materialize_outcome
 # At half the size of the corpus, even the scarcest language reaches its weight without repeats.
 MIX_SIZE = 0.5
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand texts to Python 4 MB at a time, unless the session has its own limit.
+
+    The buffers for larger batches lie outside the heap, and executors do not give them back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
+
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, with all others out of its way in ``others``."""
@@ -34,12 +54,15 @@ def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule or come from a source that mostly does."""
-    return _restore(apply_quality_rules(_set_aside(docs, "text", "source")).where("kept"), docs)
+    with _small_batches(spark):
+        judged = apply_quality_rules(_set_aside(docs, "text", "source"))
+    return _restore(judged.where("kept"), docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each class of exact and near copies."""
-    return drop_near_duplicates(docs)
+    with _small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +83,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens; one row per piece."""
-    return queries.packing_manifest(docs)
+    with _small_batches(spark):
+        return queries.packing_manifest(docs)
 
 
 STAGES = [
