@@ -138,6 +138,24 @@ def test_bronze_takes_each_load_once_despite_stops(spark, warehouse, awkward):
     assert warehouse.read(bronze.LOAD_LOG).count() == run_sql(f"FROM {loads}", awkward).num_rows
 
 
+def test_changes_to_a_file_after_its_check_do_not_reach_bronze(warehouse, tmp_path, monkeypatch):
+    file = tmp_path / "landing" / "2024-03-05" / "feed" / "1.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text("header\n" + "2024-03-04 10:00:00,7,5.0,90.0,300.0\n" * 2)
+    write = Warehouse.replace_partitions
+
+    def damage_and_write(*arguments):
+        # The damaged record is made up for the test.
+        file.write_text("header\n2024-03-04 10:00:00,,5.0,90.0,\n")
+        write(*arguments)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", damage_and_write)
+    bronze.append_new_loads(warehouse, str(tmp_path / "landing"), run_no=1)
+    stored = warehouse.read(bronze.ACCEPTED_LOADS).select("turbine_id", "power_output")
+    assert stored.collect() == [(7, 300.0)] * 2
+    assert warehouse.read(bronze.LOAD_LOG).select("files", "row_count").collect() == [(1, 2)]
+
+
 def test_incremental_runs_keep_their_keys_and_survive_stops(warehouse, awkward, readings):
     incremental.process_new_loads(warehouse, readings.where("load_date < '2024-03-11'"))
     earlier_facts = materialize(warehouse.read(FACT))
