@@ -43,23 +43,31 @@ def with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(WIND), outputCol="features").transform(rows)
 
 
-def fit_models(examples: DataFrame, names: Sequence[str] = MODELS) -> dict[str, Model]:
-    """The named models, fitted on the training examples; none if there are no such examples.
+def training_points(examples: DataFrame) -> DataFrame:
+    """Store the training examples, with those of the same wind and label folded into one point.
 
-    Examples with the same wind and label are first folded into one weighted point. Both fits stay
-    exactly the same, but the facts are scanned once, and the solvers' many passes run over no more
-    points than the sensors can tell apart.
+    A point has their number as its ``weight``, their mean ``power_output`` and their
+    ``power_variance``. Fits and losses stay exactly the same, but the facts are scanned once, and
+    the solvers' many passes run over no more points than the sensors can tell apart.
     """
-    points = materialize(
-        training(examples)
-        .groupBy(*WIND, "label")
-        .agg(*named(weight="count(*)", power_output="avg(power_output)"))
+    folds = named(
+        weight="count(*)", power_output="avg(power_output)", power_variance="var_pop(power_output)"
     )
+    return materialize(training(examples).groupBy(*WIND, "label").agg(*folds))
+
+
+def fit_points(points: DataFrame, names: Sequence[str] = MODELS) -> dict[str, Model]:
+    """The named models, fitted on ``training_points``; none if there are no points."""
     if points.isEmpty():
         return {}
     points = with_features(points)
     fits = [partial(_ESTIMATORS[name](weightCol="weight").fit, points) for name in names]
-    return dict(zip(names, together(examples.sparkSession, *fits)))
+    return dict(zip(names, together(points.sparkSession, *fits)))
+
+
+def fit_models(examples: DataFrame, names: Sequence[str] = MODELS) -> dict[str, Model]:
+    """The named models, fitted on the training examples; none if there are no such examples."""
+    return fit_points(training_points(examples), names)
 
 
 def coefficients(model: Model) -> dict[str, float]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.columns import named, sql_double
 from gustline.functions.measures import is_finite
-from gustline.models.examples import as_examples, training
+from gustline.models.examples import as_examples
 from gustline.models.fleet import (
     LINEAR,
     LOGISTIC,
@@ -17,11 +17,12 @@ from gustline.models.fleet import (
     MODELS,
     Model,
     coefficients,
-    fit_models,
+    fit_points,
     predict_low_power,
     predict_power,
+    training_points,
 )
-from gustline.models.metrics import LOG_LOSS, MEAN_SQUARED_ERROR
+from gustline.models.metrics import LOG_LOSS
 from gustline.plans.gold import read_facts
 from gustline.schema import MEASURES
 from gustline.settings import DEFAULTS, Settings
@@ -41,18 +42,19 @@ REPORT_COLUMNS = {
     "direction_coef": "double",
     "train_loss": "double",
 }
+_POINT_LOSSES = {
+    LINEAR: "pow(predicted_power - power_output, 2) + power_variance",
+    LOGISTIC: LOG_LOSS,
+}
 
 
-def train_models(
-    warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
-    fact_table_name: str | None = None,
-    names: Sequence[str] = MODELS,
-) -> list[str]:
-    """Fit the named models and save each over its predecessor. Returns the names of those saved."""
-    facts = read_facts(warehouse, fact_table_name).where(is_finite(*MEASURES))
-    with scratch_scope(warehouse.spark):
-        models = fit_models(as_examples(facts, settings), names)
+def _stored_points(warehouse: Warehouse, settings: Settings, table_name: str | None) -> DataFrame:
+    facts = read_facts(warehouse, table_name).where(is_finite(*MEASURES))
+    return training_points(as_examples(facts, settings))
+
+
+def _fit_and_save(warehouse: Warehouse, points: DataFrame, names: Sequence[str]) -> list[str]:
+    models = fit_points(points, names)
     if not models:
         log.warning("There are no training rows, so no model was replaced")
     saves = [
@@ -63,26 +65,46 @@ def train_models(
     return list(models)
 
 
+def train_models(
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    fact_table_name: str | None = None,
+    names: Sequence[str] = MODELS,
+) -> list[str]:
+    """Fit the named models and save each over its predecessor. Returns the names of those saved."""
+    with scratch_scope(warehouse.spark):
+        return _fit_and_save(warehouse, _stored_points(warehouse, settings, fact_table_name), names)
+
+
+def train_and_report(
+    warehouse: Warehouse, settings: Settings = DEFAULTS, fact_table_name: str | None = None
+) -> DataFrame:
+    """Train both models and give the ``training_report`` of what was saved, from one fact scan."""
+    points = _stored_points(warehouse, settings, fact_table_name)
+    saved = _fit_and_save(warehouse, points, MODELS)
+    return training_report(load_models(warehouse, saved), points)
+
+
 def load_models(warehouse: Warehouse, names: Sequence[str] = MODELS) -> dict[str, Model]:
     """The saved models of those names."""
     loads = [partial(MODEL_CLASSES[name].load, warehouse.path("models", name)) for name in names]
     return dict(zip(names, together(warehouse.spark, *loads)))
 
 
-def training_report(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
-    """The coefficients of both models and their loss on the training examples."""
+def training_report(models: Mapping[str, Model], points: DataFrame) -> DataFrame:
+    """The coefficients of both models, and their loss on the examples folded into the points."""
     if not models:
-        return no_rows(examples.sparkSession, REPORT_COLUMNS)
-    scored = predict_low_power(models[LOGISTIC], predict_power(models[LINEAR], training(examples)))
+        return no_rows(points.sparkSession, REPORT_COLUMNS)
+    scored = predict_low_power(models[LOGISTIC], predict_power(models[LINEAR], points))
     lines = [
         named(
             model=f"'{name}'",
-            train_rows="count(*)",
-            low_power_rows="sum(label)",
+            train_rows="sum(weight)",
+            low_power_rows="sum(weight * label)",
             **{term: sql_double(value) for term, value in coefficients(models[name]).items()},
-            train_loss=loss,
+            train_loss=f"sum(weight * ({loss})) / sum(weight)",
         )
-        for name, loss in {LINEAR: MEAN_SQUARED_ERROR, LOGISTIC: f"avg({LOG_LOSS})"}.items()
+        for name, loss in _POINT_LOSSES.items()
     ]
     both = F.array(*(F.struct(*line) for line in lines))
     return scored.agg(both.alias("lines")).selectExpr("inline(lines)")

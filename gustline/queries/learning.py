@@ -54,7 +54,8 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, and report their coefficients and training loss as saved."""
-    return training.training_report(saved_models(spark, data_dir), _examples(spark, data_dir))
+    facts = register_view(spark, data_dir, "turbine_facts")
+    return training.train_and_report(Warehouse.temporary(spark), fact_table_name=facts)
 
 
 def power_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gustline import Settings
 from gustline.models import binned, fleet, forecast, metrics, regimes, robust
 from gustline.models.examples import as_examples, held_out, training
-from gustline.plans.training import load_models, train_models
+from gustline.plans.training import load_models, train_models, training_report
 from gustline.sources.datasets import load, register_view
 from gustline.toolkit.frames import few_rows
 from tests.compare import assert_same_rows
@@ -32,6 +32,22 @@ def test_folding_equal_winds_does_not_change_the_fit(examples):
     assert fleet.coefficients(folded) == pytest.approx(fleet.coefficients(plain), rel=1e-9)
 
 
+def test_folded_points_give_the_losses_without_another_scan_of_the_facts(examples, models):
+    coarse = examples.withColumn("wind_speed", F.rint("wind_speed"))
+    coarse = coarse.withColumn("wind_direction", F.lit(90.0))
+    scored = fleet.predict_power(models[fleet.LINEAR], training(coarse))
+    scored = fleet.predict_low_power(models[fleet.LOGISTIC], scored)
+    *counts, squared_error, log_loss = scored.selectExpr(
+        "count(*)", "sum(label)", metrics.MEAN_SQUARED_ERROR, f"avg({metrics.LOG_LOSS})"
+    ).first()
+    report = training_report(models, fleet.training_points(coarse))
+    assert report.select("train_rows", "low_power_rows", "train_loss").collect() == [
+        (*counts, pytest.approx(squared_error)),
+        (*counts, pytest.approx(log_loss)),
+    ]
+    assert set(report.inputFiles()).isdisjoint(examples.inputFiles())
+
+
 def test_scores_equal_those_of_transform(examples, models):
     linear, logistic = models[fleet.LINEAR], models[fleet.LOGISTIC]
     scored = fleet.predict_low_power(logistic, fleet.predict_power(linear, examples))
