@@ -19,6 +19,7 @@ from gustline.toolkit import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_proven_roots: set[str] = set()
 
 
 @cache
@@ -26,20 +27,45 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="gustline-")
 
 
+def _fresh_path(spark: SparkSession, root: str) -> str:
+    return files.qualified(spark, f"{root}/gustline-{uuid.uuid4().hex}")
+
+
+def require_shared(spark: SparkSession, root: str) -> None:
+    """Raise unless the files that executors write under ``root`` can be seen from here.
+
+    A ``file:`` path may be a network mount or each machine's own disk. On the latter, Spark reports
+    a write as complete although the rows of all other machines are missing.
+    """
+    probe = _fresh_path(spark, root)
+    if not probe.startswith("file:"):
+        return
+    tasks = spark.sparkContext.defaultParallelism
+    spark.range(tasks, numPartitions=tasks).write.csv(probe)
+    seen = files.count_matching(spark, f"{probe}/part-*")
+    file_system, location = files.hadoop_path(spark, probe)
+    file_system.delete(location, True)
+    if seen < tasks:
+        raise RuntimeError(f"{CHECKPOINT_DIR} is {root}, which the executors do not share")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if re.fullmatch(r"local(\[.*])?", context.master):
+        return root or _local_root()
+    if not root:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return _local_root()
+    if root not in _proven_roots:
+        require_shared(spark, root)
+        _proven_roots.add(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts until the application or the enclosing scope ends."""
-    folder = files.qualified(spark, f"{shared_root(spark)}/gustline-{uuid.uuid4().hex}")
+    folder = _fresh_path(spark, shared_root(spark))
     file_system, location = files.hadoop_path(spark, folder)
     file_system.mkdirs(location)
     made = _scope.get()

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from gustline.toolkit import files, ordering, skew
 from gustline.toolkit.frames import few_rows
 from gustline.toolkit.quantiles import exact_quantiles, group_quantiles
-from gustline.toolkit.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
+from gustline.toolkit.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    require_shared,
+    scratch_scope,
+    shared_root,
+)
 from gustline.toolkit.session import together
 
 COLUMNS = {"key": "bigint", "place": "bigint", "value": "double"}
@@ -150,6 +156,15 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_folder_in_which_files_of_executors_go_missing_is_refused(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path))
+    count = files.count_matching
+    monkeypatch.setattr(files, "count_matching", lambda *arguments: count(*arguments) - 1)
+    with pytest.raises(RuntimeError, match="do not share"):
+        require_shared(spark, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
