@@ -15,14 +15,17 @@ from gustline.toolkit.scratch import materialize, scratch_scope
 
 BATCH_COLUMN = {"batch_id": "bigint"}
 
-# By default Spark passes over files a week older than the newest, such as copies from a logger.
-_MAX_FILE_AGE = "36500d"
+# A stream remembers the files up to this much older than the newest, and passes over the rest.
+# Spark's own default of a week would lose copies from a logger that keep their old time.
+MAX_FILE_AGE_SETTING = "spark.gustline.maxFileAge"
+DEFAULT_MAX_FILE_AGE = "36500d"
 
 
 def _watcher(
     spark: SparkSession, columns: Mapping[str, str], files_per_batch: int | None
 ) -> DataStreamReader:
-    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", _MAX_FILE_AGE)
+    max_age = spark.conf.get(MAX_FILE_AGE_SETTING, DEFAULT_MAX_FILE_AGE)
+    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", max_age)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

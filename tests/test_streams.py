@@ -2,11 +2,14 @@
 
 import os
 import random
+import time
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gustline import Warehouse
 from gustline.operators.anomalies import wind_baselines
 from gustline.queries import streams_sql
 from gustline.queries.common_sql import CRITICAL_NULL, DAY, FIRST_ARRIVALS, POWER_IN_RANGE
@@ -15,7 +18,7 @@ from gustline.schema import READING
 from gustline.sources.datasets import DATASET_TABLES, load, load_deliveries, table_path
 from gustline.sources.landing import land
 from gustline.streaming import aggregates, alerts, ingest, presence
-from gustline.streaming.runner import watch_parquet
+from gustline.streaming.runner import MAX_FILE_AGE_SETTING, start, watch_parquet
 from tests.compare import assert_same_rows, run_sql
 from tests.fleets import HEADER
 from tests.stops import run_with_stops
@@ -151,3 +154,22 @@ def test_a_one_row_batch_keeps_no_state_and_rewrites_one_day(
         assert not stream.lastProgress.stateOperators
         files.append(set(warehouse.read(table).inputFiles()))
     assert {path.split("/")[-2] for path in files[0] ^ files[1]} == {"key_day=2024-01-01"}
+
+
+@pytest.mark.parametrize(("max_age", "expected"), [(None, [0, 20, 400]), ("30d", [0, 20])])
+def test_old_files_are_taken_unless_their_age_is_limited(spark, tmp_path, max_age, expected):
+    session = spark.newSession()
+    if max_age:
+        session.conf.set(MAX_FILE_AGE_SETTING, max_age)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    inbox, taken = tmp_path / "inbox", []
+    inbox.mkdir()
+    for delivery in ([0], [20, 400]):
+        for days_old in delivery:
+            file, written = inbox / f"{days_old}.parquet", time.time() - days_old * 86_400
+            pq.write_table(pa.table({"days_old": [days_old]}), file)
+            os.utime(file, (written, written))
+        stream = watch_parquet(session, str(inbox), {"days_old": "bigint"})
+        query = start(warehouse, "ages", stream, lambda batch, _: taken.extend(batch.collect()))
+        query.awaitTermination()
+    assert sorted(row.days_old for row in taken) == expected
