@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.toolkit.joins import attach
@@ -16,6 +16,11 @@ MAX_LISTED_KEYS = 1_000
 Router = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
+def max_key_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may sort."""
+    return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
+
+
 def hot_key_router(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Router | None:
     """Find the keys with more than ``max_rows`` rows; ``None`` if there are none.
 
@@ -49,7 +54,7 @@ def per_key(
     Args:
         at_most: A bound of the analysis's own, if it cannot take as many rows as a sort can.
     """
-    max_rows = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
+    max_rows = max_key_rows(rows.sparkSession)
     route = hot_key_router(rows, keys, min(max_rows, at_most or max_rows))
     if route is None:
         return analysis(rows.repartition(*keys), False)
