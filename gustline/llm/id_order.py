@@ -2,6 +2,7 @@
 
 The ids alone are read first, to cut their range into even parts and count each. Every part is then
 sorted in a task of its own. Null ids come first, and equal ids are ordered by a hash of the text.
+If one id has too many rows for a task, the rows are instead sorted and stored in even slices.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.frames import constant, unused_name
+from gustline.toolkit.ordering import number_rows
+from gustline.toolkit.skew import max_key_rows
 
 _SAMPLE_PER_RANGE = 64
 _MAX_SAMPLE = 1_000_000
@@ -22,10 +25,15 @@ def _id() -> Column:
 
 @dataclass(frozen=True)
 class IdRanges:
-    """The lowest id and the number of rows of each range: at most one per shuffle partition."""
+    """The lowest id and the number of rows of each range: at most one per shuffle partition.
+
+    Attributes:
+        hot: Whether a range is too large, as happens when very many rows have one id or none.
+    """
 
     firsts: list[int]
     sizes: list[int]
+    hot: bool
 
     @classmethod
     def of(cls, documents: DataFrame) -> "IdRanges":
@@ -38,7 +46,9 @@ class IdRanges:
         cuts = sample[:: len(sample) // wanted + 1]
         measured = ids.groupBy(_range_of(cuts)).agg(F.min("doc_id"), F.count("doc_id"))
         ranges = sorted(measured.collect())
-        return cls([first for _, first, _ in ranges], [size for _, _, size in ranges])
+        firsts, sizes = [first for _, first, _ in ranges], [size for _, _, size in ranges]
+        limit = max(2 * sum(sizes) / wanted, max_key_rows(documents.sparkSession))
+        return cls(firsts, sizes, any(size > limit for size in sizes))
 
 
 def _range_of(firsts: list[int]) -> Column:
@@ -54,8 +64,23 @@ def _range_of(firsts: list[int]) -> Column:
     )
 
 
+def _numbered_in_slices(documents: DataFrame, name: str) -> DataFrame:
+    """The same numbers from cuts that may fall anywhere, even between two copies of one row."""
+    keyed = documents.select(
+        F.struct("*").alias("document"),
+        _id().alias("doc_id"),
+        F.xxhash64("text").alias("text_hash"),
+        F.monotonically_increasing_id().alias("salt"),
+    )
+    numbered = number_rows(keyed, ["doc_id", "text_hash", "salt"], "number")
+    with_number = F.col("document").withField(name, F.col("number") - 1)
+    return numbered.select(with_number.alias("document")).select("document.*")
+
+
 def with_row_numbers(documents: DataFrame, ranges: IdRanges, name: str) -> DataFrame:
     """Number all documents from 0, without gaps."""
+    if ranges.hot:
+        return _numbered_in_slices(documents, name)
     part = unused_name(documents, "range")
     in_range = Window.partitionBy(part).orderBy(_id(), F.xxhash64("text"))
     before = constant([0, *accumulate(ranges.sizes)], "array<long>")
@@ -72,17 +97,21 @@ def with_next_text(documents: DataFrame) -> DataFrame:
 
     The first document of each range also visits the range before it, so no second pass is needed.
     """
-    firsts = IdRanges.of(documents).firsts
-    count = max(len(firsts), 1)
+    rows = documents.selectExpr("doc_id", "doc_id as own_id", "text")
+    ranges = IdRanges.of(rows)
+    if ranges.hot:
+        rows = with_row_numbers(rows, ranges, "doc_id")
+        ranges = IdRanges.of(rows)
+    firsts, count = ranges.firsts, max(len(ranges.firsts), 1)
     opens_range = _id() == F.get(constant(firsts, "array<long>"), F.col("range"))
     visits = F.when(opens_range, F.lit([0, 1])).otherwise(F.lit([0]))
     in_range = Window.partitionBy("range").orderBy("visitor", _id(), F.xxhash64("text"))
     return (
-        documents.select("doc_id", "text", _range_of(firsts).alias("range"))
+        rows.withColumn("range", _range_of(firsts))
         .withColumn("visitor", F.explode(visits))
         .withColumn("range", F.pmod(F.col("range") - F.col("visitor"), F.lit(count)))
         .repartitionById(count, "range")
         .withColumn("next_text", F.lead("text").over(in_range))
         .where("visitor = 0")
-        .select("doc_id", "text", "next_text")
+        .selectExpr("own_id as doc_id", "text", "next_text")
     )

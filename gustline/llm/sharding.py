@@ -77,8 +77,8 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
 
     Shards differ by at most one row. The result depends on the rows and the seed, not on files,
     partitions or cluster size. Rows with null ids get the first numbers; rows with equal ids each
-    get their own, in an order that their texts decide. With fewer rows than shards, the last
-    shards stay empty.
+    get their own, in an order that their texts decide, and are shared among tasks if they are
+    many. With fewer rows than shards, the last shards stay empty.
     """
     ranges = IdRanges.of(documents)
     layout = ShardLayout(sum(ranges.sizes), n_shards, seed)

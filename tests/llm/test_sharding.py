@@ -49,6 +49,18 @@ def test_places_depend_on_the_rows_and_the_seed_alone(spark):
     assert not same_bag(places(records(assign_shards(rearranged, 7, seed=1))), places(rows))
 
 
+def test_very_many_rows_with_one_id_are_split_and_keep_their_places(spark, slicing_spark):
+    rows = [*ROWS, *((None, f"no id {n}") for n in range(600)), *[(49, "one row")] * 600]
+    whole, split = (
+        assign_shards(with_clashes(table(session, rows), "document", "row_number"), 7)
+        for session in (spark, slicing_spark)
+    )
+    assert same_bag(records(split), records(whole))
+    assert max(pq.read_metadata(file).num_rows for file in split.inputFiles()) < 300
+    whole, split = (with_next_text(table(session, rows)) for session in (spark, slicing_spark))
+    assert same_bag(split.collect(), whole.collect())
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(table(spark, ROWS), 3), str(tmp_path / "shards"))
     texts = []
