@@ -28,6 +28,8 @@ from gustline.toolkit.scratch import materialize
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 
+_NUMBER, _NAME = r"\p{N}", r"^\p{Lu}"
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -36,7 +38,9 @@ class DisclosurePolicy:
     Attributes:
         context_chars: A term occurs with an entity if it lies within so many code points of it.
             Unlike whole documents, this keeps the pairs linear in the number of entities.
-        min_texts: They must do so in this many different texts; one text is no evidence.
+        min_texts: An ordinary word must do so in this many different texts. Most people appear in
+            a single text, so that is enough for a capitalised term or one with a digit. Its copies
+            then count once, and the term is assumed to occur in one more, unrelated document.
         generalise_at: From this disclosure on, a term is replaced by its class.
         remove_at: From this disclosure on, not even its class is left.
         min_wordings: A term is also sanitised in documents without personal data if it was seen
@@ -56,6 +60,13 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0), lambda t: F.xxhash64(t))
 
 
+def _identifiers(text: Column) -> Column:
+    """The hashes of those terms that look like a name or a number."""
+    terms = F.regexp_extract_all(text, F.lit(TERM), 0)
+    chosen = F.filter(terms, lambda term: term.rlike(f"{_NAME}|{_NUMBER}"))
+    return F.transform(chosen, lambda term: F.xxhash64(F.lower(term)))
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", text_or_empty())
 
@@ -90,13 +101,21 @@ def _cooccurrences(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             before = excerpt(found["start"], found["start"] + reach)
             after = excerpt(found["end"] + reach, found["end"] + 2 * reach)
             whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}+\z", "")
-            return F.struct(_entity(found).alias("entity"), _terms(whole).alias("terms"))
+            return F.struct(
+                _entity(found).alias("entity"),
+                _terms(whole).alias("terms"),
+                _identifiers(whole).alias("identifiers"),
+            )
 
         return F.transform("spans", around)
 
     def worded(term: Column, place: Column) -> Column:
         neighbours = (F.zeroifnull(F.get("terms", place + step)) for step in (-1, 1))
-        return F.struct(term.alias("term"), F.xxhash64(*neighbours).alias("wording"))
+        return F.struct(
+            term.alias("term"),
+            F.xxhash64(*neighbours).alias("wording"),
+            F.array_contains("identifiers", term).alias("identifies"),
+        )
 
     padding = F.lit(" " * reach)
     copies = holders.groupBy(F.xxhash64("text").alias("text_id")).agg(
@@ -107,14 +126,16 @@ def _cooccurrences(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         copies.select("text_id", "copies", F.inline("contexts"))
         .select("text_id", "copies", "entity", F.inline(F.transform("terms", worded)))
         .groupBy("text_id", "copies", "entity", "term")
-        .agg(F.min("wording").alias("wording"))
+        .agg(F.min("wording").alias("wording"), F.bool_or("identifies").alias("identifies"))
         .groupBy("entity", "term")
         .agg(
             F.sum("copies").alias("n_together"),
             F.count("*").alias("n_texts"),
             F.count_distinct("wording").alias("n_wordings"),
+            F.bool_or("identifies").alias("identifies"),
         )
-        .where(F.col("n_texts") >= policy.min_texts)
+        .where((F.col("n_texts") >= policy.min_texts) | F.col("identifies"))
+        .drop("identifies")
     )
 
 
@@ -124,7 +145,10 @@ def _too_telling(
     """The pairs whose ``disclosure`` is too high, given a row for each document with a ``term``."""
     term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(float(n_documents)) / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_together") / F.col("n_term"))
+    cautious = F.expr("n_texts / (n_texts + greatest(n_term - n_together, 0) + 1)")
+    well_seen = F.col("n_texts") >= policy.min_texts
+    share = F.when(well_seen, F.col("n_together") / F.col("n_term")).otherwise(cautious)
+    mutual = information + F.log(share)
     return (
         attach(pairs, term_counts, ["term"], "inner")
         .withColumn("disclosure", F.try_divide(mutual, information))
@@ -184,8 +208,8 @@ def _term_spans(text: Column, risks: Column, policy: DisclosurePolicy) -> Column
     def replacement(match: Column) -> Column:
         return (
             F.when(disclosure(match) >= policy.remove_at, "[REMOVED]")
-            .when(match["value"].rlike(r"\p{N}"), "[NUMBER]")
-            .when(match["value"].rlike(r"^\p{Lu}"), "[NAME]")
+            .when(match["value"].rlike(_NUMBER), "[NUMBER]")
+            .when(match["value"].rlike(_NAME), "[NAME]")
             .otherwise("[WORD]")
         )
 

@@ -83,6 +83,9 @@ def sanitised(spark):
     "Quillon" occurs in those six and in one more: disclosure 1 - log(7 / 6) / 5.12 = 0.97.
     "Marlwick" occurs in those six and in four more: disclosure 1 - log(10 / 6) / 5.12 = 0.90.
     "Harbour" occurs in those six and in 24 more: disclosure 1 - log(30 / 6) / 5.12 = 0.69.
+
+    A phone number occurs in one document, so its information is log(1000). "Vexley" and "k77"
+    occur only there: 1 - log(2) / 6.91 = 0.90. "Call" is in two more: 1 - log(4) / 6.91 = 0.80.
     """
 
     def filler(seed):
@@ -100,7 +103,8 @@ def sanitised(spark):
         "model zq81",
         *["unheard 192.0.2.1"] * 5,
     ]
-    texts += [filler(n) for n in range(1000 - len(texts))]
+    texts += [filler(n) for n in range(997 - len(texts))]
+    texts += ["Call Vexley, badge k77, on +1 555 010 0199", "Call Ombry, badge k78", "call"]
     rows = sanitise(table(spark, list(enumerate(texts)))).select("doc_id", "sanitised").collect()
     return [text for _, text in sorted(rows)]
 
@@ -117,7 +121,12 @@ def test_a_revealing_name_goes_even_where_the_entity_is_absent(sanitised):
 def test_one_wording_or_one_copied_text_is_too_little_evidence_against_other_documents(sanitised):
     assert all(text.endswith("[REMOVED] [REMOVED] [REMOVED] [CARD]") for text in sanitised[35:43])
     assert sanitised[43:49] == ["model zq81", *["unheard [IP]"] * 5]
-    assert "[" not in "".join(sanitised[49:])
+    assert "[" not in "".join(sanitised[49:997])
+
+
+def test_a_rare_name_or_number_beside_an_entity_goes_even_if_one_text_has_it(sanitised):
+    assert sanitised[997] == "Call [NAME], badge [NUMBER], on [PHONE]"
+    assert sanitised[998:] == ["Call Ombry, badge k78", "call"]
 
 
 def test_no_documents_give_no_spans(spark):
