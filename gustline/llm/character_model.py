@@ -53,6 +53,11 @@ class CharacterModel:
     costs: np.ndarray
     symbols: np.ndarray
 
+    def row_costs(self, rows: np.ndarray) -> np.ndarray:
+        """The cost of each row of symbols, whose first three are only context."""
+        windows = np.lib.stride_tricks.sliding_window_view(rows, ORDER, axis=1)
+        return self.costs[windows @ N_SYMBOLS ** np.arange(ORDER)[::-1]].sum(axis=1)
+
 
 def count_grams(texts: Sequence[str], symbols: np.ndarray, counts: np.ndarray) -> None:
     """Add the 4-grams of the lower-cased texts to ``counts``. None reaches across two texts."""

@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 
 from gustline.llm import batches
-from gustline.llm.character_model import CONTEXT_MASK, SYMBOL_BITS, CharacterModel, is_letter
+from gustline.llm.character_model import CONTEXT_MASK, ORDER, SYMBOL_BITS, CharacterModel, is_letter
 
 # The letters that a character can stand for: digits, signs, and Cyrillic look-alikes.
 LOOKS_LIKE = {
@@ -32,6 +32,8 @@ DOUBLING_COST = 3.0
 STRETCHING_COST = 0.5
 
 _BEAM = 12.0
+# Doubled letters are common. One alone is doubtful only if it costs the word so many nats.
+_ODD_DOUBLE_COST = 2 * DOUBLING_COST
 _CACHED_STRETCHES = 1 << 16
 _LETTER, _DISGUISE, _TRAILING, _SPACER = 1, 2, 4, 8
 
@@ -61,6 +63,7 @@ class Restorer:
     """The decoder for one task. It remembers a bounded number of decoded stretches."""
 
     def __init__(self, model: CharacterModel):
+        self._model = model
         self._costs = memoryview(model.costs)
         self._symbols = model.symbols.tobytes()
         self._kinds = is_letter(model.symbols).astype(np.uint8) * _LETTER
@@ -99,8 +102,18 @@ class Restorer:
             outputs.append(output)
         return "".join(reversed(outputs))
 
+    def _odd_doubles(self, points: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Those places of a repeated letter whose word would be far likelier without it."""
+        reach = ORDER - 1
+        nearby = np.pad(points, reach)[places[:, None] + np.arange(2 * reach + 1)]
+        word = self._model.symbols.take(nearby, mode="clip")
+        for outwards in (word[:, reach::-1], word[:, reach:]):
+            outwards *= np.logical_and.accumulate(is_letter(outwards), axis=1)
+        cost = self._model.row_costs(word) - self._model.row_costs(np.delete(word, reach, axis=1))
+        return places[cost > _ODD_DOUBLE_COST]
+
     def _doubtful_stretches(self, points: np.ndarray) -> zip:
-        """Where a word is spelt out, or has a disguise, a spacer, a triple or three doubles."""
+        """Where a word is spelt out or stretched, or has a disguise, a spacer or an odd double."""
         kinds = self._kinds.take(points, mode="clip")
         latin = (points >= ord("a")) & (points <= ord("z"))
         disguise, spacer, trailing = (kinds & kind > 0 for kind in (_DISGUISE, _SPACER, _TRAILING))
@@ -116,6 +129,7 @@ class Restorer:
         by_latin = _shifted(latin, -1) | _shifted(latin, 1)
         stretched = doubled & (_shifted(doubled, 1) | _shifted(doubled, 2) & _shifted(doubled, 4))
         doubts = ((disguise & solid) | joiner) & by_latin | stretched
+        doubts[self._odd_doubles(points, np.flatnonzero(doubled))] = True
 
         starts, ends = batches.runs(solid | joiner)
         chosen = np.unique(np.searchsorted(ends, np.flatnonzero(doubts), "right"))

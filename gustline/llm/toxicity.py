@@ -4,6 +4,10 @@ A character model of the whole corpus restores each text (see ``deobfuscation``)
 is scored by logistic regression on which *cues* it has: words and word stems that are typical of
 toxic examples. Weights cannot be negative, so no choice of friendly words cancels an insult. No
 list of insults is built in; all cues are learned from labels.
+
+A weight for each cue takes many labels to learn. The regression therefore also sees how strong a
+text's cues are in total, which few labels suffice for. In training, an example's own label is left
+out of the strengths of its cues, so that it looks as it would if it had never been seen.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,12 +25,15 @@ from gustline.llm.frames import labelled_examples
 from gustline.llm.logistic import SparseMatrix, fit_nonnegative_logistic, sigmoid
 from gustline.toolkit.scratch import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7, 8)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 _SIEVE_BITS = 18
 _MIN_TOXIC_EXAMPLES = 2
-# A cue's typicality is its share of toxic examples, had it been in this many more clean ones.
-_DOUBT = 10
+# A cue's typicality and its strength are its share of toxic examples, had it been in so many more
+# clean ones. The first picks cues from among very many features, and so must doubt more.
+_TYPICALITY_DOUBT, _STRENGTH_DOUBT = 10, 4
+_STRENGTH_LEVELS = (0.2, 0.3, 0.4, 0.5, 0.7)
+_PENALTY = 0.03
 
 
 def word_features(texts: Sequence[str], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -58,27 +65,37 @@ def find_cues(
     return np.divmod(np.unique(np.concatenate(pairs)), max(len(cues), 1))
 
 
-def _brevity(n_chars: np.ndarray) -> np.ndarray:
-    """Falls slowly with a text's length, since long texts have more cues by chance."""
-    return -0.1 * np.log1p(n_chars / 1000)
+def _strength(n_toxic: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
+    return np.where(n_toxic >= _MIN_TOXIC_EXAMPLES, n_toxic / (n_examples + _STRENGTH_DOUBT), 0)
+
+
+def _profiles(text: np.ndarray, strength: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """A row for each text: by how much its cues exceed each level of strength, and its brevity.
+
+    Brevity counts because long texts have more cues by chance.
+    """
+    excesses = (np.maximum(strength - level, 0) for level in _STRENGTH_LEVELS)
+    totals = (np.sqrt(np.bincount(text, excess, len(n_chars))) for excess in excesses)
+    return np.column_stack([*totals, -np.log1p(n_chars / 1000)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, and the sorted hashes of the cues with their weights in log odds."""
+    """The character model, the cues' sorted hashes and strengths, and all weights in log odds."""
 
     characters: CharacterModel
     cues: np.ndarray
-    weights: np.ndarray
-    brevity_weight: float
+    strengths: np.ndarray
+    cue_weights: np.ndarray
+    profile_weights: np.ndarray
     intercept: float
 
     def scores(self, restored: Sequence[str]) -> np.ndarray:
         """The probability that each restored text is toxic."""
         text, cue = find_cues(restored, self.characters.symbols, self.cues)
-        brevity = _brevity(np.array([len(each) for each in restored]))
-        evidence = np.bincount(text, self.weights[cue], len(restored))
-        return sigmoid(self.intercept + self.brevity_weight * brevity + evidence)
+        profiles = _profiles(text, self.strengths[cue], np.array([len(each) for each in restored]))
+        evidence = np.bincount(text, self.cue_weights[cue], len(restored))
+        return sigmoid(self.intercept + profiles @ self.profile_weights + evidence)
 
 
 def _after_restoring(
@@ -124,22 +141,21 @@ def _feature_counts(examples: DataFrame, symbols: np.ndarray) -> DataFrame:
     return partial.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
 
 
-def _typical_cues(
-    examples: DataFrame, symbols: np.ndarray, max_cues: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features most typical of toxic examples, and how typical each is."""
+def _typical_cues(examples: DataFrame, symbols: np.ndarray, max_cues: int) -> list[np.ndarray]:
+    """The features most typical of toxic examples: sorted hashes, and toxic and all examples."""
     n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    typicality = F.col("toxic") / (F.col("n") + _TYPICALITY_DOUBT)
     best = (
         _feature_counts(examples, symbols)
         .where(F.col("toxic") >= _MIN_TOXIC_EXAMPLES)
         .where(F.col("toxic") * n_examples > F.col("n") * n_toxic)
-        .select("hash", (F.col("toxic") / (F.col("n") + _DOUBT)).alias("typicality"))
-        .orderBy(F.desc("typicality"), "hash")
+        .orderBy(typicality.desc(), "hash")
         .limit(max_cues)
         .toArrow()
     )
     hashes = best["hash"].to_numpy().view(np.uint64)
-    return np.sort(hashes), best["typicality"].to_numpy()[np.argsort(hashes)]
+    order = np.argsort(hashes)
+    return [hashes[order], *(best[name].to_numpy()[order] for name in ("toxic", "n"))]
 
 
 def _cues_of_examples(examples: DataFrame, symbols: np.ndarray, cues: np.ndarray) -> pa.Table:
@@ -159,6 +175,27 @@ def _cues_of_examples(examples: DataFrame, symbols: np.ndarray, cues: np.ndarray
     return described.toArrow().sort_by("order")
 
 
+def _fit(
+    found: pa.Table, n_toxic: np.ndarray, n_examples: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The weights of the cues, those of the profile, and the intercept."""
+    lists, labels = found["cues"].combine_chunks(), found["toxic"].to_numpy()
+    example, cue = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    among_others = _strength(n_toxic[cue] - labels[example], n_examples[cue] - 1)
+    profiles = _profiles(example, among_others, found["n_chars"].to_numpy())
+    rows, columns = np.nonzero(profiles)
+    # Scaling a cue's column down makes its weight dearer, so the clearest cues explain first.
+    scales = (n_toxic / (n_examples + _TYPICALITY_DOUBT)) ** 2
+    features = SparseMatrix(
+        rows=np.concatenate([example, rows]),
+        columns=np.concatenate([cue, len(scales) + columns]),
+        values=np.concatenate([scales[cue], profiles[rows, columns]]),
+        shape=(len(labels), len(scales) + profiles.shape[1]),
+    )
+    fitted, intercept = fit_nonnegative_logistic(features, labels, _PENALTY)
+    return fitted[: len(scales)] * scales, fitted[len(scales) :], intercept
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 2_000
 ) -> ToxicityModel:
@@ -179,22 +216,10 @@ def train_toxicity_model(
     examples = materialize(
         sample.select(restored_text("text", characters).alias("text"), is_toxic.alias("toxic"))
     )
-    cues, typicality = _typical_cues(examples, characters.symbols, max_cues)
+    cues, n_toxic, n_examples = _typical_cues(examples, characters.symbols, max_cues)
     found = _cues_of_examples(examples, characters.symbols, cues)
-
-    # Scaling a cue's column down makes its weight dearer, so the clearest cues explain first.
-    scales = (typicality / typicality.max(initial=0)) ** 2
-    lists = found["cues"].combine_chunks()
-    cue, every_example = lists.flatten().to_numpy(), np.arange(found.num_rows)
-    features = SparseMatrix(
-        rows=np.concatenate([lists.value_parent_indices().to_numpy(), every_example]),
-        columns=np.concatenate([cue, np.full(found.num_rows, len(cues))]),
-        values=np.concatenate([scales[cue], _brevity(found["n_chars"].to_numpy())]),
-        shape=(found.num_rows, len(cues) + 1),
-    )
-    fitted, intercept = fit_nonnegative_logistic(features, found["toxic"].to_numpy())
-    weights = fitted[:-1] * scales
-    return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], fitted[-1], intercept)
+    weights = _fit(found, n_toxic, n_examples)
+    return ToxicityModel(characters, cues, _strength(n_toxic, n_examples), *weights)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -28,6 +28,8 @@ DISGUISES = {
     "u-s-3-l-3-s-s": "useless",
     "n*i*t*w*i*t": "nitwit",
     "nniittwwiitt": "nitwit",
+    "nitwiit": "nitwit",
+    "uuseeleess": "useless",
     "bl*ckhead": "blockhead",
     "us\u0435l\u0435ss": "useless",
 }
@@ -113,4 +115,4 @@ def test_the_query_is_accurate_on_held_out_labels(spark, sample):
     scores = queries.toxicity_scores(spark, sample)
     rows = scores.join(queries.read_table(spark, sample, "labels"), "doc_id").where("held_out")
     outcomes = Counter((row.toxic, row.predicted) for row in rows.collect())
-    assert outcomes[1, 1] >= 1.5 * outcomes[1, 0] and outcomes[0, 0] >= 50 * outcomes[0, 1]
+    assert outcomes[1, 1] >= 2.5 * outcomes[1, 0] and outcomes[0, 0] >= 50 * outcomes[0, 1]
