@@ -12,8 +12,7 @@ from gustline.llm import batches
 from gustline.llm.frames import text_or_empty
 
 _ID_BYTES = 4
-_VOCABULARY_CHUNK_BYTES = 48 << 20
-_SPLIT_CHUNK_BYTES = 2 << 20
+_SPLIT_CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _WORD_SEPARATOR = "\x00"
 _PROBE = "It's  12 o'clock,\tsays Zoë.\n\nYes? (No.) x\u0301 \x00 end"
@@ -44,34 +43,48 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_separator])
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in a row, and the texts' bounds in them."""
-    split = pc.ascii_split_whitespace(texts)
-    return split.flatten().dictionary_encode(), batches.bounds_of(split.value_lengths().to_numpy())
-
-
-def _encode_by_vocabulary(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """Encode each distinct word once, and put the texts' ids together from those of their words."""
-    parts = [_split(texts[rows]) for rows in batches.chunks([texts], _SPLIT_CHUNK_BYTES)]
-    distinct = pa.chunked_array([words.dictionary for words, _ in parts]).dictionary_encode()
-    batches.release_memory()
-    vocabulary = distinct.chunks[-1].dictionary
-    calls = range(0, len(vocabulary), _WORDS_PER_CALL)
-    known = pa.concat_arrays(
-        [_encode_words(tokenizer, vocabulary.slice(first, _WORDS_PER_CALL)) for first in calls]
-    )
-    for (words, bounds), in_vocabulary in zip(parts, distinct.chunks, strict=True):
-        by_word = known.take(in_vocabulary.indices).take(words.indices)
-        yield pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+class Encoder:
+    """A tokenizer that encodes each distinct word once, where that gives the same ids.
 
+    It remembers the first words that it meets, which include all common ones, until they fill
+    ``memory_bytes``. The others are encoded once for each chunk of texts that has them.
+    """
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """The ids of every text, in order and a few texts at a time."""
-    if encodes_word_by_word(tokenizer):
-        for rows in batches.chunks([texts], _VOCABULARY_CHUNK_BYTES):
-            yield from _encode_by_vocabulary(tokenizer, texts[rows])
-    else:
-        yield from (_encode_each(tokenizer, texts[rows]) for rows in batches.chunks([texts]))
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 32 << 20):
+        self._tokenizer = tokenizer
+        self._by_word = encodes_word_by_word(tokenizer)
+        self._memory_bytes = memory_bytes
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of every text, in order and a few texts at a time."""
+        if not self._by_word:
+            return (_encode_each(self._tokenizer, texts[rows]) for rows in batches.chunks([texts]))
+        chunks = batches.chunks([texts], _SPLIT_CHUNK_BYTES)
+        return (self._from_words(texts[rows]) for rows in chunks)
+
+    def _from_words(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        bounds = batches.bounds_of(split.value_lengths().to_numpy())
+        by_word = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words."""
+        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        places = np.full(len(vocabulary), -1)
+        places[found[known]] = np.arange(len(known))
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = np.arange(len(known), len(vocabulary))
+        calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = [_encode_words(self._tokenizer, words) for words in calls]
+        if self._words.nbytes + self._word_ids.nbytes < self._memory_bytes:
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        return pa.concat_arrays([self._word_ids.take(known), *new_ids]).take(places)
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, size: int) -> pa.RecordBatch:
@@ -113,13 +126,13 @@ def tokenize_into_pieces(
     loaded = Tokenizer.from_file(tokenizer_file)
     loaded.no_truncation()
     loaded.no_padding()
-    # A worker unpacks a broadcast once for all its tasks. Every tokenizer leaves a cache behind.
-    shared = documents.sparkSession.sparkContext.broadcast(loaded)
+    # A worker unpacks a broadcast once, so all its tasks share the words that it has encoded.
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(loaded))
 
     def tokenize(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             done = 0
-            for encoded in encode(shared.value, batch["text"]):
+            for encoded in shared.value.encode(batch["text"]):
                 doc_ids = batch["doc_id"].slice(done, len(encoded))
                 yield _pieces(doc_ids, encoded, end_id, max_tokens)
                 done += len(encoded)

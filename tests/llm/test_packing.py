@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from gustline.llm import queries, tokenizing
 from gustline.llm.packing import assemble_sequences, first_fit, pack_pieces
-from gustline.llm.tokenizing import encode, encodes_word_by_word, tokenize_into_pieces
+from gustline.llm.tokenizing import Encoder, encodes_word_by_word, tokenize_into_pieces
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_untouched,
@@ -40,8 +40,9 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def encoded(tokenizer, texts):
-    return [ids for part in encode(tokenizer, pa.array(texts)) for ids in part.to_pylist()]
+def encoded(tokenizer, texts, **options):
+    parts = Encoder(tokenizer, **options).encode(pa.array(texts))
+    return [ids for part in parts for ids in part.to_pylist()]
 
 
 def assert_gapless(pieces, capacity):
@@ -74,11 +75,12 @@ def test_encoding_each_word_once_gives_the_same_ids(tokenizer, texts):
     assert encoded(tokenizer, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
-def test_ids_do_not_depend_on_how_a_batch_is_cut(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_VOCABULARY_CHUNK_BYTES", 3000)
+@pytest.mark.parametrize("memory_bytes", [0, 3000, 1 << 20])
+def test_ids_depend_neither_on_chunks_nor_on_remembered_words(tokenizer, monkeypatch, memory_bytes):
     monkeypatch.setattr(tokenizing, "_SPLIT_CHUNK_BYTES", 1)
-    texts = [prose(seed, seed % 5 * 40) for seed in range(31)]
-    assert encoded(tokenizer, texts) == [ids_of(tokenizer, text) for text in texts]
+    texts = [prose(seed, seed % 5 * 40) for seed in range(31)] * 2
+    expected = [ids_of(tokenizer, text) for text in texts]
+    assert encoded(tokenizer, texts, memory_bytes=memory_bytes) == expected
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(tokenizer, tokenizer_dir):
