@@ -77,13 +77,6 @@ def _document_terms(documents: DataFrame) -> DataFrame:
     return documents.select(_row_key().alias("key"), "text").select("key", terms.alias("term"))
 
 
-def _holders(documents: DataFrame) -> DataFrame:
-    """The documents that hold personal data, stored with their ``spans``."""
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    found = texts.withColumn("spans", computed_once(personal_spans(F.col("text"))))
-    return materialize(found.where(F.size("spans") > 0))
-
-
 def _entity(found: Column) -> Column:
     """What a span names, whatever its case and the punctuation between its digits."""
     is_number = found["kind"].isin("card", "phone")
@@ -183,17 +176,12 @@ def _disclosing_terms(
     )
 
 
-def _risks_by_document(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _risks_by_document(documents: DataFrame, risky: DataFrame) -> DataFrame:
     """For the ``key`` of each document with risky terms, a map from those to their disclosure."""
-    holders = _holders(documents)
-    risky = materialize(_disclosing_terms(documents, holders, policy))
-    hits = _document_terms(holders).join(broadcast_if_small(risky.drop("anywhere")), "term")
-    anywhere = risky.selectExpr("term", "anywhere as disclosure").dropna()
-    if not anywhere.isEmpty():
-        hits = hits.union(_document_terms(documents).join(broadcast_if_small(anywhere), "term"))
     risks = materialize(
-        hits.groupBy("key", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
+        _document_terms(documents)
+        .join(broadcast_if_small(risky), "term")
+        .distinct()
         .groupBy("key")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risks"))
     )
@@ -251,16 +239,30 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     points, and a ``replacement``; they are sorted by start and then by kind in that order. A null
     or empty text has none and stays as it is. Repeated rows count as copies of one text. An entity
     that is in every document carries no information, so no term can reveal it.
+
+    The documents that hold personal data are set aside first. The rest of the corpus takes part in
+    a join only for the terms that are risky anywhere.
     """
     risks, base, spans = (unused_name(documents, name) for name in ("risks", "base", "spans"))
     text = text_or_empty()
+    searched = documents.withColumn(base, computed_once(personal_spans(text)))
+    holders = materialize(searched.where(F.size(base) > 0))
+    others = searched.where(F.size(base) == 0)
+
+    evidence = holders.select("doc_id", "text", F.col(base).alias("spans"))
+    risky = materialize(_disclosing_terms(documents, evidence, policy))
+    in_holders = _risks_by_document(holders, risky.drop("anywhere"))
+    anywhere = risky.selectExpr("term", "anywhere as disclosure").dropna()
+    if not anywhere.isEmpty():
+        others = look_up(others, _row_key(), _risks_by_document(documents, anywhere), risks)
+
     with_terms = F.sort_array(F.concat(base, _term_spans(text, F.col(risks), policy)))
     all_spans = F.when(F.col(risks).isNull(), F.col(base)).otherwise(
         let(with_terms, _without_covered_terms)
     )
     return (
-        look_up(documents, _row_key(), _risks_by_document(documents, policy), risks)
-        .withColumn(base, computed_once(personal_spans(text)))
+        look_up(holders, _row_key(), in_holders, risks)
+        .unionByName(others, allowMissingColumns=True)
         .withColumn(spans, computed_once(all_spans))
         .withColumn("sanitised", _rewritten(F.col("text"), F.col(spans)))
         .withColumn("spans", F.transform(spans, lambda found: found.dropFields("rank", "value")))

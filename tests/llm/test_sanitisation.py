@@ -9,8 +9,9 @@ import re
 
 import pytest
 
-from gustline.llm import queries
+from gustline.llm import frames, queries, sanitisation
 from gustline.llm.sanitisation import sanitise
+from gustline.toolkit.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, records, table, with_clashes
 
 PATTERNS = {
@@ -129,6 +130,19 @@ def test_a_rare_name_or_number_beside_an_entity_goes_even_if_one_text_has_it(san
     assert sanitised[998:] == ["Call Ombry, badge k78", "call"]
 
 
+def test_clean_documents_are_not_shuffled_even_if_nothing_is_broadcast(spark, monkeypatch):
+    for module in (frames, sanitisation):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(0, "Vexley is at v@mail.example"), *((n, prose(n, 5)) for n in range(1, 300))]
+    cleaned = sanitise(materialize(table(session, rows).coalesce(1)))
+    holder, *clean = sorted(cleaned.selectExpr("*", "spark_partition_id() as task").collect())
+    assert holder.sanitised == "[NAME] is at [EMAIL]"
+    assert len(clean) == 299 and len({row.task for row in clean}) == 1
+
+
 def test_no_documents_give_no_spans(spark):
     assert sanitise(table(spark, [])).collect() == []
 
