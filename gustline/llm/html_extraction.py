@@ -23,15 +23,17 @@ from gustline.llm.dom import Element
 
 # Tags, and words in a class, id or role, that mark menus, adverts, notices and reader comments.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog discussion footer masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup related replies reply share sidebar social subscribe toolbar widget".split()
 )
 # Tags and words that mark the article. A header inside such an element is the article's own.
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# In running text only an advert is furniture. Other classes style a phrase, like a comment in code.
+RUNNING_TEXT_TAGS = dom.HEADINGS | {"p", "pre"}
 
 _PREFERENCE = 8
 _NAME_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
@@ -79,7 +81,9 @@ def _is_invisible(element: Element) -> bool:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
+    # The id of a heading repeats its words, as in ``related-work``.
+    sources = ("class", "role") if element.tag in dom.HEADINGS else ("class", "id", "role")
+    names = " ".join(element.attributes.get(name) or "" for name in sources)
     return {word.lower() for word in _NAME_WORDS.findall(names)}
 
 
@@ -139,8 +143,14 @@ class _Page:
 
     def _skip_furniture(self) -> None:
         wrappers = self._wrappers()
+        running_text: set[Element] = set()
         for element in self.tallies:
+            is_phrase = element.parent in running_text and element.tag not in dom.BLOCKS
+            if is_phrase or element.tag in RUNNING_TEXT_TAGS:
+                running_text.add(element)
             words = _name_words(element)
+            if is_phrase:
+                words &= ADVERT_WORDS
             named_article = words & ARTICLE_WORDS
             if element.parent in self.declared or element.tag in ARTICLE_TAGS or named_article:
                 self.declared.add(element)

@@ -65,6 +65,16 @@ def test_blocks_are_decoded_and_tidied(page, text):
     assert main_text(page) == text
 
 
+def test_names_on_phrases_and_headings_remove_only_adverts():
+    page = (
+        f"<div>{STORY}<h2 id=related-work>Related work</h2>"
+        "<pre><code>x = 1 <span class=hl-comment># why</span></code></pre>"
+        "<p>Open <b class=menu>File</b>.<span class=ad> Buy now</span></p>"
+        "<a class=share href=/s>Share</a><p class=notice>We use <b>cookies</b></p></div>"
+    )
+    assert main_text(page).split("\n") == [*BLOCKS, "Related work", "x = 1 # why", "Open File."]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
