@@ -126,13 +126,15 @@ def tokenize_into_pieces(
     loaded = Tokenizer.from_file(tokenizer_file)
     loaded.no_truncation()
     loaded.no_padding()
-    # A worker unpacks a broadcast once, so all its tasks share the words that it has encoded.
-    shared = documents.sparkSession.sparkContext.broadcast(Encoder(loaded))
+    # A worker unpacks a broadcast once, so all its tasks share the encoder that the first one adds.
+    # Sending the encoder itself would need the library to be installed on the executors.
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": loaded})
 
     def tokenize(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["tokenizer"]))
         for batch in rows:
             done = 0
-            for encoded in shared.value.encode(batch["text"]):
+            for encoded in encoder.encode(batch["text"]):
                 doc_ids = batch["doc_id"].slice(done, len(encoded))
                 yield _pieces(doc_ids, encoded, end_id, max_tokens)
                 done += len(encoded)

@@ -1,6 +1,7 @@
 """Token ids against the tokenizer itself, and packing against a scan of all bins."""
 
 import os
+import pickle
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -106,6 +107,13 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer, tokeni
     assert same_bag(found, expected)
 
 
+def test_executors_can_unpack_the_tokenizer_without_the_library(spark, tokenizer_file, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    tokenize_into_pieces(table(spark, []), tokenizer_file, 96, 2)
+    assert len(sent) == 1 and b"gustline" not in pickle.dumps(sent)
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_dir):
     assert queries.packing_manifest(table(spark, []), tokenizer_dir).collect() == []
 
