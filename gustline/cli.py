@@ -5,8 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark import SparkConf, SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gustline.plans.bronze import LoadRefused
 from gustline.plans.corrections import merge_corrections
@@ -20,7 +19,7 @@ from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import TableUnavailable, Warehouse
 from gustline.streaming.ingest import ingest_files
 from gustline.toolkit.frames import ddl
-from gustline.toolkit.session import RECOMMENDED_SETTINGS
+from gustline.toolkit.session import job_session
 
 log = logging.getLogger("gustline")
 
@@ -129,13 +128,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    """The job's session, with the recommended settings wherever the cluster has not chosen any."""
-    launched_with = SparkContext.getOrCreate(SparkConf().setAppName("gustline")).getConf()
-    unset = {k: v for k, v in RECOMMENDED_SETTINGS.items() if not launched_with.contains(k)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input is refused or a table it needs is missing."""
     parser = _parser()
@@ -149,7 +141,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    warehouse = Warehouse(_session(), options.warehouse, options.database, options.format)
+    warehouse = Warehouse(job_session(), options.warehouse, options.database, options.format)
     try:
         options.job(warehouse, settings, options)
     except (LoadRefused, TableUnavailable) as problem:

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # For ``SparkSession.builder.config(map=...)``. The library itself changes no setting of a session.
@@ -23,6 +23,13 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def job_session() -> SparkSession:
+    """A command's session, with the recommended settings wherever the cluster has chosen none."""
+    launched_with = SparkContext.getOrCreate(SparkConf().setAppName("gustline")).getConf()
+    unset = {k: v for k, v in RECOMMENDED_SETTINGS.items() if not launched_with.contains(k)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that each fills the cores the others leave.
 
