@@ -1,10 +1,10 @@
 """Removing personal data, and the terms that would still give it away (Sánchez and Batet, 2016).
 
 Every e-mail address, IP address, card number and phone number in the corpus is a protected entity.
-Masking it is not enough if a name or an account number beside it points to it just as well. The
-*disclosure* of a term is its pointwise mutual information with an entity, as a share of the
+Masking it is not enough if a name or an account number in its documents points to it just as well.
+The *disclosure* of a term is its pointwise mutual information with an entity, as a share of the
 entity's whole information content: 0 if the term says nothing about the entity and 1 if it settles
-it. All probabilities are shares of documents. Only built-in DataFrame functions are used.
+it. All probabilities are shares of whole documents. Only built-in DataFrame functions are used.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import computed_once
+from gustline.functions.columns import computed_once, named
 from gustline.llm.arrays import Excerpt, let, matches, running, with_excerpts
 from gustline.llm.frames import (
     MAX_BROADCAST_ROWS,
@@ -36,11 +36,10 @@ class DisclosurePolicy:
     """When a term reveals too much.
 
     Attributes:
-        context_chars: A term occurs with an entity if it lies within so many code points of it.
-            Unlike whole documents, this keeps the pairs linear in the number of entities.
-        min_texts: An ordinary word must do so in this many different texts. Most people appear in
-            a single text, so that is enough for a capitalised term or one with a digit. Its copies
-            then count once, and the term is assumed to occur in one more, unrelated document.
+        min_texts: An ordinary word must occur with an entity in this many different texts. Most
+            people appear in a single text, so that is enough for a capitalised term or one with a
+            digit. Its copies then count once, and the term is assumed to occur in one more,
+            unrelated document.
         generalise_at: From this disclosure on, a term is replaced by its class.
         remove_at: From this disclosure on, not even its class is left.
         min_wordings: A term is also sanitised in documents without personal data if it was seen
@@ -48,7 +47,6 @@ class DisclosurePolicy:
             That tells a name from a chance word of one much-copied page.
     """
 
-    context_chars: int = 120
     min_texts: int = 2
     generalise_at: float = 0.85
     remove_at: float = 0.95
@@ -84,90 +82,113 @@ def _entity(found: Column) -> Column:
     return F.xxhash64(found["kind"], value.otherwise(F.lower(found["value"])))
 
 
-def _cooccurrences(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each entity and term near it, the documents, texts and wordings in which that happens."""
-    reach = policy.context_chars + 1
-
-    def contexts(excerpt: Excerpt) -> Column:
-        def around(found: Column) -> Column:
-            # The text is padded by the reach, and a term that touches the far edge is cut off.
-            before = excerpt(found["start"], found["start"] + reach)
-            after = excerpt(found["end"] + reach, found["end"] + 2 * reach)
-            whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}+\z", "")
-            return F.struct(
-                _entity(found).alias("entity"),
-                _terms(whole).alias("terms"),
-                _identifiers(whole).alias("identifiers"),
-            )
+def _text_entities(texts: DataFrame) -> DataFrame:
+    """Each ``entity`` of each text, with the number of documents that hold it.
 
-        return F.transform("spans", around)
+    Entities of the very same texts give every term the same disclosure, so one stands for all.
+    """
+    entities = F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity")
+    held = texts.select("text_id", "copies", entities)
+    counts = (
+        held.groupBy("entity")
+        .agg(*named(n_entity="sum(copies)", first="min(text_id)", roster="bit_xor(text_id)"))
+        .groupBy("n_entity", "first", "roster")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity")
+    )
+    return attach(held.drop("copies"), counts, ["entity"], "inner")
 
-    def worded(term: Column, place: Column) -> Column:
-        neighbours = (F.zeroifnull(F.get("terms", place + step)) for step in (-1, 1))
-        return F.struct(
-            term.alias("term"),
-            F.xxhash64(*neighbours).alias("wording"),
-            F.array_contains("identifiers", term).alias("identifies"),
-        )
 
-    padding = F.lit(" " * reach)
-    copies = holders.groupBy(F.xxhash64("text").alias("text_id")).agg(
-        F.count("*").alias("copies"),
-        F.first(with_excerpts(F.concat(padding, "text", padding), contexts)).alias("contexts"),
+def _text_terms(texts: DataFrame) -> DataFrame:
+    """Each distinct ``term`` of each text, whether it ``identifies``, and a ``wording`` around it.
+
+    A term that stands only inside personal data has no wording.
+    """
+    text, unworded = F.col("text"), F.lit(None).cast("long")
+
+    def sighting(term: Column, wording: Column, identifies: bool | None) -> Column:
+        flag = F.lit(identifies).cast("boolean")
+        return F.struct(term.alias("term"), wording.alias("wording"), flag.alias("identifies"))
+
+    def worded(terms: Column) -> Column:
+        def wording(place: Column) -> Column:
+            return F.xxhash64(*(F.zeroifnull(F.get(terms, place + step)) for step in (-1, 1)))
+
+        return F.transform(terms, lambda term, place: sighting(term, wording(place), None))
+
+    blanks = F.transform("spans", lambda found: found.withField("replacement", F.lit(" ")))
+    sightings = F.concat(
+        F.transform(F.array_distinct(_terms(text)), lambda term: sighting(term, unworded, False)),
+        F.transform(_identifiers(text), lambda term: sighting(term, unworded, True)),
+        let(_terms(let(blanks, lambda spans: _rewritten(text, spans))), worded),
     )
     return (
-        copies.select("text_id", "copies", F.inline("contexts"))
-        .select("text_id", "copies", "entity", F.inline(F.transform("terms", worded)))
-        .groupBy("text_id", "copies", "entity", "term")
-        .agg(F.min("wording").alias("wording"), F.bool_or("identifies").alias("identifies"))
-        .groupBy("entity", "term")
-        .agg(
-            F.sum("copies").alias("n_together"),
-            F.count("*").alias("n_texts"),
-            F.count_distinct("wording").alias("n_wordings"),
-            F.bool_or("identifies").alias("identifies"),
-        )
-        .where((F.col("n_texts") >= policy.min_texts) | F.col("identifies"))
-        .drop("identifies")
+        texts.select("text_id", "copies", F.inline(sightings))
+        .groupBy("text_id", "copies", "term")
+        .agg(*named(wording="min(wording)", identifies="bool_or(identifies)"))
+        # A span that ends within a term leaves a fragment, which is no term of the text itself.
+        .where("identifies is not null")
     )
 
 
-def _too_telling(
-    pairs: DataFrame, terms: DataFrame, n_documents: int, policy: DisclosurePolicy
-) -> DataFrame:
-    """The pairs whose ``disclosure`` is too high, given a row for each document with a ``term``."""
-    term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    information = F.log(F.lit(float(n_documents)) / F.col("n_entity"))
-    cautious = F.expr("n_texts / (n_texts + greatest(n_term - n_together, 0) + 1)")
-    well_seen = F.col("n_texts") >= policy.min_texts
-    share = F.when(well_seen, F.col("n_together") / F.col("n_term")).otherwise(cautious)
-    mutual = information + F.log(share)
-    return (
-        attach(pairs, term_counts, ["term"], "inner")
-        .withColumn("disclosure", F.try_divide(mutual, information))
-        .where(F.col("disclosure") >= policy.generalise_at)
-        .drop("n_term")
-    )
+def _term_counts(documents: DataFrame, text_terms: DataFrame) -> DataFrame:
+    """The documents that have each term: ``n_held`` with personal data, ``n_term`` in all."""
+    held = materialize(text_terms.groupBy("term").agg(F.sum("copies").alias("n_held")))
+    terms = _document_terms(documents)
+    if held.count() <= MAX_BROADCAST_ROWS:
+        terms = terms.join(F.broadcast(held.select("term")), "term", "left_semi")
+    return terms.groupBy("term").agg(F.count("*").alias("n_term")).join(held, "term")
+
+
+def _disclosure(share: Column, n_entity: Column, n_documents: int) -> Column:
+    """The disclosure of a term if this share of its documents hold an entity."""
+    information = F.log(F.lit(float(n_documents)) / n_entity)
+    return F.try_divide(information + F.log(share), information)
 
 
 def _disclosing_terms(
     documents: DataFrame, holders: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
     """Each risky ``term`` with its highest ``disclosure``, and that which holds ``anywhere``."""
-    entities = F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity")
-    entity_counts = holders.select(entities).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = attach(_cooccurrences(holders, policy), entity_counts, ["entity"], "inner")
+    n_documents, n_entity = documents.count(), F.col("n_entity")
 
-    # Further documents can only lower a disclosure, so the holders alone clear most terms. Just
-    # the rest are counted in the whole corpus.
-    n_documents = documents.count()
-    suspects = materialize(_too_telling(pairs, _document_terms(holders), n_documents, policy))
-    terms = _document_terms(documents)
-    if suspects.count() <= MAX_BROADCAST_ROWS:
-        terms = terms.join(F.broadcast(suspects.select("term")), "term", "left_semi")
-    varied = F.col("n_wordings") >= F.greatest(F.lit(policy.min_wordings), F.col("n_texts") / 2)
+    def within_reach(n_entity: Column) -> Column:
+        """Whether a term would reveal too much if it shared all the documents that it can."""
+        best_share = F.least(n_entity, F.col("n_held")) / F.col("n_term")
+        return _disclosure(best_share, n_entity, n_documents) >= policy.generalise_at
+
+    texts = materialize(
+        holders.groupBy(F.xxhash64("text").alias("text_id")).agg(
+            *named(copies="count(*)", text="first(text)", spans="first(spans)")
+        )
+    )
+    terms = materialize(_text_terms(texts))
+    # A term says most about an entity that is in just the same documents, unless those are all.
+    likeliest = F.least(F.col("n_held"), F.lit(max(n_documents - 1, 1)))
+    suspects = materialize(_term_counts(documents, terms).where(within_reach(likeliest)))
+    pairs = (
+        attach(terms, broadcast_if_small(suspects), ["term"], "inner")
+        .join(_text_entities(texts), "text_id")
+        .where(within_reach(n_entity))
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(
+            *named(
+                n_together="sum(copies)",
+                n_texts="count(*)",
+                n_worded="count(wording)",
+                n_wordings="count(distinct wording)",
+                identifies="bool_or(identifies)",
+            )
+        )
+    )
+    cautious = F.expr("n_texts / (n_texts + greatest(n_term - n_together, 0) + 1)")
+    well_seen = F.col("n_texts") >= policy.min_texts
+    share = F.when(well_seen, F.col("n_together") / F.col("n_term")).otherwise(cautious)
+    varied = F.col("n_wordings") >= F.greatest(F.lit(policy.min_wordings), F.col("n_worded") / 2)
     return (
-        _too_telling(suspects, terms, n_documents, policy)
+        pairs.where(well_seen | F.col("identifies"))
+        .withColumn("disclosure", _disclosure(share, n_entity, n_documents))
+        .where(F.col("disclosure") >= policy.generalise_at)
         .groupBy("term")
         .agg(
             F.max("disclosure").alias("disclosure"),

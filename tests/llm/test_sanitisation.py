@@ -4,8 +4,11 @@ All names, addresses, card numbers and phone numbers here are made up for the te
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -130,6 +133,47 @@ def test_a_rare_name_or_number_beside_an_entity_goes_even_if_one_text_has_it(san
     assert sanitised[998:] == ["Call Ombry, badge k78", "call"]
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    body = "ba de fi " * 40
+    texts = [
+        *(f"{body}{'ba ' * n}Quillon q@mail.example" for n in range(2)),
+        *(f"Quillon {body}{'ba ' * n}q@mail.example" for n in range(8)),
+        f"Vexley k77 {body}+1 555 010 0199",
+        *[body] * 300,
+    ]
+    rows = sanitise(table(spark, list(enumerate(texts)))).select("doc_id", "sanitised").collect()
+    cleaned = [text for _, text in sorted(rows)]
+    assert all("Quillon" not in text and text.count("[REMOVED]") == 1 for text in cleaned[:10])
+    assert cleaned[10:] == [f"[NAME] [NUMBER] {body}[PHONE]", *[body] * 300]
+
+
+def test_the_terms_found_are_those_of_scoring_every_pair(spark):
+    rng, texts = random.Random(0), []
+    for number in range(300):
+        people = rng.sample(range(25), rng.randint(1, 3)) if number < 50 else []
+        names = [f"N{n}" for n in [*people, rng.randrange(200)] if rng.random() < 0.8]
+        texts.append(" ".join([*names, prose(number, 40), *(f"u{n}@mail.example" for n in people)]))
+    texts += texts[:5]
+    with_entity, with_term = defaultdict(set), defaultdict(set)
+    for number, text in enumerate(texts):
+        for _, start, end in brute_force_spans(text):
+            with_entity[text[start:end]].add(number)
+        for term in re.findall(r"\w+", text):
+            with_term[term].add(number)
+    risky = set()
+    for held, (term, having) in product(with_entity.values(), with_term.items()):
+        shared = held & having
+        n_texts = len({texts[number] for number in shared})
+        if n_texts > 1 or n_texts and not term.isalpha():
+            share = len(shared) / len(having) if n_texts > 1 else 1 / (len(having - held) + 2)
+            if 1 + math.log(share) / math.log(len(texts) / len(held)) >= 0.85:
+                risky.add(term)
+    rows = sanitise(table(spark, list(enumerate(texts)))).where("text like '%@%'").collect()
+    found = [[r.text[s.start : s.end] for s in r.spans if s.kind == "term"] for r in rows]
+    assert found == [[word for word in row.text.split() if word in risky] for row in rows]
+    assert any(found)
+
+
 def test_clean_documents_are_not_shuffled_even_if_nothing_is_broadcast(spark, monkeypatch):
     for module in (frames, sanitisation):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", -1)
