@@ -9,7 +9,6 @@ twice, and only the texts that have a candidate partner are moved.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,11 @@ from gustline.llm.components import connected_components
 from gustline.llm.crowds import find_cores
 from gustline.llm.frames import broadcast_if_small, look_up, text_or_empty, unused_name
 from gustline.llm.lsh_forest import Forest, matched_leaves
-from gustline.llm.shingles import LABEL_DIGITS
 from gustline.llm.tiles import Report, verify_level
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 
 _ROW_KEY = ["doc_id", "digest"]
-_SIMILARITY_BINS = 200
 
 
 def _digest() -> Column:
@@ -78,21 +75,12 @@ def _index(documents: DataFrame, forest: Forest) -> _Index:
 
 
 def _search(index: _Index, forest: Forest, report: Report, cores: DataFrame | None) -> DataFrame:
-    """Shorten the matched prefix until the target recall, verifying the new pairs each time."""
+    """Verify all pairs that match at the forest's search depth, except those within a core."""
     if cores is None:
         leaves = index.leaves.selectExpr("*", "bigint(null) as core")
     else:
         leaves = materialize(index.leaves.join(cores.select("node", "core"), "node", "left"))
-    levels: list[DataFrame] = []
-    depth, searched = LABEL_DIGITS, None
-    while depth != searched:
-        level = verify_level(leaves, index.texts, forest, report, depth, searched)
-        levels.append(materialize(level))
-        findings = reduce(DataFrame.unionByName, levels)
-        floor = F.floor(F.col("similarity") * _SIMILARITY_BINS) / _SIMILARITY_BINS
-        histogram = findings.groupBy(F.greatest(floor, F.lit(forest.threshold))).sum("n_pairs")
-        searched, depth = depth, forest.depth_for_recall(dict(histogram.collect()), depth)
-    return findings
+    return materialize(verify_level(leaves, index.texts, forest, report, forest.search_depth))
 
 
 def _report_pairs(
@@ -104,7 +92,6 @@ def _report_pairs(
             "node": tile["node"].take(left),
             "other": tile["node"].take(right),
             "n_documents": tile["copies"].take(right),
-            "n_pairs": np.ones(len(left)),
             "similarity": similarity,
         }
     )
@@ -122,14 +109,12 @@ def _report_totals(
         root = root[root]
     weakest = np.ones(size)
     np.minimum.at(weakest, ends, np.tile(similarity, 2))
-    degree = np.bincount(ends, minlength=size)
-    linked = degree > 0
+    linked = np.bincount(ends, minlength=size) > 0
     return pa.record_batch(
         {
             "node": nodes[linked],
             "other": nodes[root[linked]],
             "n_documents": np.bincount(ends, copies[partners], size)[linked].astype(np.int64),
-            "n_pairs": degree[linked] / 2,
             "similarity": weakest[linked],
         }
     )

@@ -1,9 +1,8 @@
 """A MinHash LSH forest (Bawa et al., 2005) over the distinct texts of a corpus.
 
 Every text has one label in each tree, and a tree is its labels in sorted order: a prefix trie laid
-flat. A search starts with the texts whose whole labels match. The similarities that it finds tell
-how many links are still missing, and the matched prefix is then shortened just far enough to reach
-the target recall.
+flat. A search matches the longest prefix with which a link right at the threshold still reaches the
+target recall, so the chance of finding a link does not depend on the rest of the corpus.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,7 +22,7 @@ class Forest:
     """What counts as similar, and how hard to search.
 
     Attributes:
-        target_recall: The expected share of all links that must be found.
+        target_recall: The least chance with which each link must be found.
         n_trees: More trees reach the target with longer prefixes, and so fewer false candidates.
         block_texts, block_bytes: The expected size of a block; they bound a task's memory only.
     """
@@ -61,6 +60,11 @@ class Forest:
             depth -= 1
         return depth
 
+    @property
+    def search_depth(self) -> int:
+        """The longest prefix that finds even the weakest link with the target recall."""
+        return self.depth_for_recall({}, LABEL_DIGITS)
+
     def labels(self, text: Column) -> Column:
         """The text's label in every tree; null if it has no words."""
 
@@ -90,7 +94,7 @@ def matched_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     Args:
         nodes: One row per distinct text, with ``node``, ``n_bytes`` and ``labels``.
     """
-    shortest = forest.depth_for_recall({}, LABEL_DIGITS)
+    shortest = forest.search_depth
 
     def descend(sorted_leaves: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves in sorted_leaves:

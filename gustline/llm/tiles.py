@@ -18,9 +18,9 @@ from gustline.llm.lsh_forest import Forest, agree, label_prefix
 from gustline.toolkit.joins import attach
 
 # Turns the members of a tile and its links (two indexes and a similarity each) into rows of
-# FINDINGS. Over all rows, ``n_pairs`` adds up to the links, none weaker than its row's similarity.
+# FINDINGS. None of the links that a row stands for is weaker than its similarity.
 Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
-FINDINGS = "node long, other long, n_documents long, n_pairs double, similarity double"
+FINDINGS = "node long, other long, n_documents long, similarity double"
 
 _SUBTREE = ["tree", "prefix"]
 _TILE = [*_SUBTREE, "low_block", "high_block"]
@@ -84,12 +84,10 @@ def _tile_members(leaves: DataFrame, texts: DataFrame, forest: Forest, depth: in
     )
 
 
-def _own_pairs(
-    tile: pa.RecordBatch, depth: int, searched: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _own_pairs(tile: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two sides of a tile, and which pairs across them are its to verify.
 
-    Those are not of one core, and match in no earlier tree nor at a depth already searched.
+    Those are not of one core, and match in no earlier tree.
     """
     tree, low, high = (tile[name][0].as_py() for name in ("tree", "low_block", "high_block"))
     blocks, cores = tile["block"].to_numpy(), tile["core"].to_numpy()
@@ -100,8 +98,6 @@ def _own_pairs(
         slab = slice(first, first + _LABEL_SLAB)
         differences = labels[left[slab], None] ^ labels[right]
         own[slab] &= agree(differences, depth).argmax(axis=2) == tree
-        if searched is not None:
-            own[slab] &= ~agree(differences.min(axis=2), searched)
     return left, right, own
 
 
@@ -130,14 +126,9 @@ def _per_tile(
 
 
 def verify_level(
-    leaves: DataFrame,
-    texts: DataFrame,
-    forest: Forest,
-    report: Report,
-    depth: int,
-    searched: int | None,
+    leaves: DataFrame, texts: DataFrame, forest: Forest, report: Report, depth: int
 ) -> DataFrame:
-    """Report the links among the pairs that match at this depth but not at the one ``searched``.
+    """Report the links among the pairs that match at this depth.
 
     Tiles are screened by their labels first, so a text is only sent where it has a pair to verify.
 
@@ -147,11 +138,11 @@ def verify_level(
     """
 
     def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
-        left, right, own = _own_pairs(tile, depth, searched)
+        left, right, own = _own_pairs(tile, depth)
         return tile.take(np.union1d(left[own.any(axis=1)], right[own.any(axis=0)]))
 
     def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
-        left, right, own = _own_pairs(tile, depth, searched)
+        left, right, own = _own_pairs(tile, depth)
         sets = shingles.shingle_sets(tile["text"], forest.shingle_words)
         similarity = shingles.jaccard_matrix(sets, left, right)
         rows, columns = np.nonzero(own & (similarity >= forest.threshold))

@@ -10,7 +10,7 @@ import pytest
 from gustline.llm import jaccard_join, queries, shingles
 from gustline.llm.components import connected_components
 from gustline.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
-from gustline.llm.lsh_forest import Forest
+from gustline.llm.lsh_forest import Forest, agree
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_untouched,
@@ -105,6 +105,21 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     assert classes.collect() == [(0, 2999)]
 
 
+def test_many_close_copies_do_not_hide_an_unrelated_link_at_the_threshold(spark):
+    forest = Forest()
+
+    def needs_a_short_prefix(pair):
+        sets = shingles.shingle_sets(pa.array(pair), forest.shingle_words)
+        left, right = shingles.minhash_labels(sets, forest.n_trees, forest.seed).view(np.uint64)
+        return agree(left ^ right, 6).any() and not agree(left ^ right, 8).any()
+
+    pairs = ([prose(seed, 104), prose(seed, 84)] for seed in range(2, 10_000))
+    weak = next(filter(needs_a_short_prefix, pairs))
+    texts = [*weak, *(f"{prose(1, 200)} serial{number}" for number in range(200))]
+    classes = similarity_classes(table(spark, list(enumerate(texts))), forest)
+    assert sorted(classes.where("doc_id < 2").collect()) == [(0, 0, 1, 0), (1, 0, 1, 1)]
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
