@@ -70,7 +70,7 @@ def _tile_members(leaves: DataFrame, texts: DataFrame, forest: Forest, depth: in
     return (
         attach(members, _block_counts(members, forest), _SUBTREE, "inner")
         .join(texts.select("node", "labels"), "node")
-        .selectExpr("*", "core = main_core as inside", "xxhash64(labels) as draw")
+        .selectExpr("*", "core = main_core as inside", "xxhash64(node) as draw")
         .selectExpr("*", f"{own_block} as block", f"explode({faced_blocks}) as facing")
         .selectExpr(
             *_SUBTREE,

@@ -120,6 +120,20 @@ def test_many_close_copies_do_not_hide_an_unrelated_link_at_the_threshold(spark)
     assert sorted(classes.where("doc_id < 2").collect()) == [(0, 0, 1, 0), (1, 0, 1, 1)]
 
 
+def test_texts_with_equal_labels_are_spread_over_tiles(spark, monkeypatch):
+    report = jaccard_join._report_totals
+
+    def bounded(tile, *links):
+        if tile.num_rows > 100:
+            raise ValueError(f"A tile of two blocks of about 20 holds {tile.num_rows} texts")
+        return report(tile, *links)
+
+    monkeypatch.setattr(jaccard_join, "_report_totals", bounded)
+    texts = [*(f"{prose(1, 1500)} serial{number}" for number in range(300)), prose(1, 1300)]
+    classes = similarity_classes(table(spark, list(enumerate(texts))), Forest(block_texts=20))
+    assert classes.select("class_id", "n_links").distinct().collect() == [(0, 300)]
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
