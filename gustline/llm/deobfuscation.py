@@ -34,6 +34,10 @@ STRETCHING_COST = 0.5
 _BEAM = 12.0
 # Doubled letters are common. One alone is doubtful only if it costs the word so many nats.
 _ODD_DOUBLE_COST = 2 * DOUBLING_COST
+# So are gaps. Fragments are doubtful only if joining them saves so many nats for each gap.
+_ODD_GAP_COST = 8.0
+# Gaps are weighed in whole units, so that sums are exact and no text depends on those before it.
+_UNITS_PER_NAT, _NEVER = 256, 1 << 36
 _CACHED_STRETCHES = 1 << 16
 _LETTER, _DISGUISE, _TRAILING, _SPACER = 1, 2, 4, 8
 
@@ -44,6 +48,12 @@ def _shifted(marks: np.ndarray, by: int) -> np.ndarray:
     return padded[abs(by) + by :][: len(marks)]
 
 
+def _chain_gains(own: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """For each item, the highest sum of items and links over a chain of two or more up to it."""
+    totals = np.cumsum(own + np.append(0, links))
+    return np.append(-_NEVER, totals[1:] - np.minimum.accumulate(totals - own)[:-1])
+
+
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
     """For each observed character, what it may stand for and at which channel cost."""
     columns = []
@@ -70,6 +80,10 @@ class Restorer:
         marks = ((_DISGUISE, LOOKS_LIKE), (_TRAILING, TRAILING_PUNCTUATION), (_SPACER, SPACERS))
         for kind, characters in marks:
             self._kinds[[ord(character) for character in characters]] |= kind
+        self._undisguised = model.symbols.copy()
+        for character, letters in LOOKS_LIKE.items():
+            if not character.isalpha():
+                self._undisguised[ord(character)] = model.symbols[ord(letters[0])]
         self._decoded = lru_cache(_CACHED_STRETCHES)(self.decode)
 
     def decode(self, stretch: str) -> str:
@@ -112,19 +126,65 @@ class Restorer:
         cost = self._model.row_costs(word) - self._model.row_costs(np.delete(word, reach, axis=1))
         return places[cost > _ODD_DOUBLE_COST]
 
+    def _odd_gaps(
+        self, points: np.ndarray, lengths: np.ndarray, closable: np.ndarray
+    ) -> np.ndarray:
+        """Which gaps lie within a word that is far likelier than the fragments that make it up.
+
+        Args:
+            points: The characters of all fragments, without the gaps.
+            lengths: The length of each fragment.
+            closable: For each gap, whether the channel may have inserted all of it.
+        """
+
+        def cost(grams: np.ndarray) -> np.ndarray:
+            return (self._model.costs[grams] * _UNITS_PER_NAT).astype(np.int64)
+
+        reach = ORDER - 1
+        line = np.pad(self._undisguised.take(points, mode="clip"), reach).astype(np.int32)
+        grams = sum(line[reach - k : len(line) - k] << SYMBOL_BITS * k for k in range(ORDER))
+        ends = np.cumsum(lengths)
+        # What it costs to start and to end a longer word at a fragment, and to leave it by itself.
+        last = grams[ends - 1] & CONTEXT_MASK
+        starting, ending = 0, cost(last << SYMBOL_BITS)
+        apart = cost((last & (1 << SYMBOL_BITS * np.minimum(lengths, reach)) - 1) << SYMBOL_BITS)
+        for place in range(reach):
+            gram = grams[ends - lengths + place]
+            extra = cost(gram & (1 << SYMBOL_BITS * (place + 1)) - 1) - cost(gram)
+            starting, apart = starting + extra, apart + extra * (place < lengths)
+
+        own = apart - starting - ending
+        saved = ending[:-1] + starting[1:] - int(_ODD_GAP_COST * _UNITS_PER_NAT)
+        links = np.where(closable, saved, -_NEVER)
+        left, right = _chain_gains(own, links)[:-1], _chain_gains(own[::-1], links[::-1])[-2::-1]
+        closed = np.maximum(left, own[:-1]) + links + np.maximum(right, own[1:])
+        return closable & (closed > np.maximum(left, 0) + np.maximum(right, 0))
+
+    def _joiners(self, points: np.ndarray, solid: np.ndarray, spacer: np.ndarray) -> np.ndarray:
+        """Which characters belong to a run of spaces and spacers that may have split a word."""
+        starts, ends = batches.runs(solid)
+        if len(starts) < 2:
+            return np.zeros(len(points), bool)
+        lengths, firsts, stops = ends - starts, ends[:-1], starts[1:]
+        fixed = ~(solid | spacer | (points == ord(" ")))
+        closable = ~np.logical_or.reduceat(fixed, starts)[:-1]
+        lone = closable & (lengths[:-1] == 1) & (lengths[1:] == 1)
+        spelt_out = lone & (_shifted(lone, -1) | _shifted(lone, 1))
+        one_spacer = spacer[firsts] & (stops - firsts == 1)
+        chosen = spelt_out | one_spacer | self._odd_gaps(points[solid], lengths, closable)
+        edges = np.zeros(len(points), bool)
+        edges[firsts[chosen]] = edges[stops[chosen]] = True
+        return np.logical_xor.accumulate(edges)
+
     def _doubtful_stretches(self, points: np.ndarray) -> zip:
-        """Where a word is spelt out or stretched, or has a disguise, a spacer or an odd double."""
+        """Where a word is split up or stretched, or has a disguise or an odd double."""
         kinds = self._kinds.take(points, mode="clip")
         latin = (points >= ord("a")) & (points <= ord("z"))
         disguise, spacer, trailing = (kinds & kind > 0 for kind in (_DISGUISE, _SPACER, _TRAILING))
         solid = (kinds & (_LETTER | _DISGUISE) > 0) & ~trailing
         solid |= trailing & (_shifted(solid, 1) | _shifted(trailing, 1) & _shifted(solid, 2))
-        before, after = _shifted(solid, -1), _shifted(solid, 1)
 
-        alone = solid & ~before & ~after
-        gap = (points == ord(" ")) & _shifted(alone, -1) & _shifted(alone, 1)
-        spelt_out = gap & (_shifted(gap, -2) | _shifted(gap, 2))
-        joiner = spelt_out | (spacer & before & after)
+        joiner = self._joiners(points, solid, spacer)
         doubled = latin & np.append(False, points[1:] == points[:-1])
         by_latin = _shifted(latin, -1) | _shifted(latin, 1)
         stretched = doubled & (_shifted(doubled, 1) | _shifted(doubled, 2) & _shifted(doubled, 4))

@@ -85,6 +85,24 @@ def test_disguises_are_removed_and_plain_text_is_left(model):
     assert restore([*plain, None]) == [*plain, ""]
 
 
+@pytest.mark.parametrize(
+    "split",
+    [
+        *("nit wit", "ni twit", "ni tw it", "n it w it", "nit -- wit", "n1t w1t"),
+        *("n. i. t. w. i. t", "n - i - t - w - i - t", "n  i  t  w  i  t"),
+    ],
+)
+def test_a_word_is_restored_across_any_run_of_spaces_and_spacers(model, split):
+    restored = Restorer(model.characters).restore([with_words(1, [split])])
+    assert restored == [with_words(1, ["nitwit"])] and model.scores(restored)[0] >= 0.7
+
+
+def test_fragments_are_not_joined_across_texts_or_to_their_neighbours(model):
+    restore = Restorer(model.characters).restore
+    assert restore(["nit ", " wit", "nit, wit"]) == ["nit ", " wit", "nit, wit"]
+    assert restore(["bade ni tw it figo"]) == ["bade nitwit figo"]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     toxic = [(n, with_words(1000 + n, [word])) for n, word in enumerate([*INSULTS, *DISGUISES])]
     toxic.append((99, f"{prose(7, 50_000)} n1tw1t buffoon"))
