@@ -19,9 +19,6 @@ from gustline.llm.quality_rules import apply_quality_rules
 from gustline.llm.sanitisation import sanitise
 from gustline.toolkit.scratch import materialize_outcome
 
-# At half the size of the corpus, even the scarcest language reaches its weight without repeats.
-MIX_SIZE = 0.5
-
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -74,10 +71,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents, each at most once, so that the languages get their target weights."""
+    """Keep as many tokens as the languages' target weights allow, each document at most once."""
     classifier = queries.language_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
     rows = _set_aside(docs, "doc_id", "text")
-    planned = plan_mix(rows, classifier, queries.LANGUAGE_WEIGHTS, size=MIX_SIZE, max_rate=1)
+    planned = plan_mix(rows, classifier, queries.LANGUAGE_WEIGHTS, size=None, max_rate=1)
     return _restore(draw_mix(planned), docs)
 
 

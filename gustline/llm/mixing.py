@@ -49,6 +49,16 @@ def _expected_tokens(rows: DataFrame, rates: Column, shape: tuple[int, int]) ->
     return [[float(f"{tokens or 0:.9g}") for tokens in line] for line in table]
 
 
+def _supported_size(members: DataFrame, weights: Sequence[float]) -> float:
+    """The size at which the scarcest domain is used up: the least of the shares over the weights.
+
+    A domain without any tokens sets no limit, since no size would give it its weight.
+    """
+    (supply,) = _expected_tokens(members, F.lit([1.0]), (1, len(weights)))
+    limits = (have / sum(supply) / want for have, want in zip(supply, weights) if have and want)
+    return min(limits, default=1.0)
+
+
 def fit_rates(
     members: DataFrame, weights: Sequence[float], size: float, max_rate: float, tolerance: float
 ) -> Column:
@@ -94,7 +104,7 @@ def plan_mix(
     documents: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
-    size: float = 1.0,
+    size: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
@@ -109,11 +119,12 @@ def plan_mix(
     Args:
         weights: The wanted shares of tokens. They are scaled to sum to 1 over the domains that the
             classifier knows; one of those that is not named here is not wanted.
-        size: The tokens of the mix as a multiple of those of the corpus.
+        size: The tokens of the mix as a multiple of those of the corpus. With ``None``, as many as
+            the scarcest domain can fill its weight of without repeats.
         max_rate: How often a document may be repeated; 1 for a mix without repeats.
         carry: The input columns to return, if not all. Leaving out the text spares storing it.
     """
-    if size < 0 or max_rate < 0 or any(weight < 0 for weight in weights.values()):
+    if (size or 0) < 0 or max_rate < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("The size, the highest rate and the weights must not be negative")
     domains = list(classifier.costs)
     wanted = sum(weights.get(domain, 0) for domain in domains)
@@ -127,9 +138,11 @@ def plan_mix(
         members = members.select(*dict.fromkeys([*carry, draw, "n_tokens", "posteriors"]))
     members = materialize(members)
 
-    rate = F.lit(float(min(size, max_rate)))
+    rate = F.lit(float(min(1 if size is None else size, max_rate)))
     if wanted:
         shares = [weights.get(domain, 0) / wanted for domain in domains]
+        if size is None:
+            size = _supported_size(members.select("n_tokens", "posteriors"), shares)
         rate = fit_rates(members, shares, size, max_rate, tolerance)
     by_domain = F.map_from_arrays(constant(domains, "array<string>"), "posteriors")
     return (

@@ -1,5 +1,6 @@
 """Each stage's decisions take effect. The added texts and address are made up for the test."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tokenizer_d
     assert_untouched(list(mixed.values()), "kept", "spans", "rate", "others")
 
 
+@pytest.mark.parametrize(
+    ("supply", "size"), [((900, 400, 400, 300), 1), ((1100, 400, 400, 100), 1 / 3)]
+)
+def test_the_mix_is_as_large_as_the_scarcest_language_allows(spark, tmp_path, supply, size):
+    weights = queries.LANGUAGE_WEIGHTS
+    langs = [lang for lang, count in zip(weights, supply) for _ in range(count)]
+    rows = [(n, prose(n, 30, [f"{lang}a", f"{lang}o"]), lang) for n, lang in enumerate(langs)]
+    docs = table(spark, rows, {"doc_id": "bigint", "text": "string", "lang": "string"})
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path))
+    kept = Counter(row.lang for row in mixed.collect())
+    assert kept["es"] == langs.count("es")
+    for lang, weight in weights.items():
+        assert kept[lang] / len(rows) == pytest.approx(weight * size, abs=0.02)
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_the_result_is_the_same_when_no_verdict_is_broadcast(spark, sample, monkeypatch):
     smallest = str(Path(sample).with_name("sf0.001"))
