@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ _THRESHOLDS = {
 
 
 def _refresh(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> None:
+    settings = replace(settings, turbine_folders=not options.shared_files)
     tasks, facts = options.tasks, options.fact_table
     run_tasks(warehouse, tasks, options.csv, settings, options.run_id, fact_table_name=facts)
 
@@ -92,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", "rebuild tables, statistics and models in full")
     refresh.add_argument("tasks", nargs="+", help=f"any of: {', '.join(TASKS)}")
     refresh.add_argument("--csv", help="the files, folder or pattern that 'bronze' loads")
+    refresh.add_argument("--shared-files", action="store_true", help="make no folder per turbine")
     refresh.add_argument("--run-id", help="give the same id again to resume after a stop")
     refresh.add_argument("--fact-table", help="a catalog table for 'stats' and 'ml' to read")
     refresh.set_defaults(job=_refresh)

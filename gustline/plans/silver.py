@@ -27,7 +27,7 @@ from gustline.schema import (
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.csv_files import read_csv
 from gustline.sources.warehouse import Table, Warehouse
-from gustline.tables import BRONZE, SILVER
+from gustline.tables import BRONZE, SILVER, laid_out
 from gustline.toolkit.frames import distinct_days, few_rows
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
@@ -60,7 +60,7 @@ def build_silver(
     spark = warehouse.spark
     bronze = spark.table(bronze_table_name) if bronze_table_name else warehouse.read(BRONZE)
     with scratch_scope(spark):
-        warehouse.replace(SILVER, clean(bronze, settings).survivors)
+        warehouse.replace(laid_out(SILVER, settings), clean(bronze, settings).survivors)
 
 
 def build_bronze_and_silver(
@@ -72,14 +72,16 @@ def build_bronze_and_silver(
     """
     copies = materialize(count_copies(read_csv(warehouse.spark, csv_path)))
     validate(copies, settings)
-    records = expand_copies(copies)
+
+    def write_bronze() -> None:
+        warehouse.replace(laid_out(BRONZE, settings), expand_copies(copies))
 
     def write_silver() -> Cleaning:
         cleaning = clean_distinct(copies.drop("copies"), settings)
-        warehouse.replace(SILVER, cleaning.survivors)
+        warehouse.replace(laid_out(SILVER, settings), cleaning.survivors)
         return cleaning
 
-    return together(warehouse.spark, write_silver, lambda: warehouse.replace(BRONZE, records))[0]
+    return together(warehouse.spark, write_silver, write_bronze)[0]
 
 
 def _rule_tables(name: str) -> tuple[Table, Table]:

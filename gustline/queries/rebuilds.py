@@ -14,6 +14,7 @@ from gustline.plans.gold import build_star, read_star, refresh_stats
 from gustline.plans.refresh import LAYERS, TASKS, run_tasks, table_sizes
 from gustline.plans.silver import build_silver
 from gustline.schema import TURBINE_DAY
+from gustline.settings import SHARED_FILES
 from gustline.sources.datasets import load_deliveries, register_view
 from gustline.sources.landing import land
 from gustline.sources.warehouse import Table, Warehouse
@@ -125,7 +126,7 @@ def failed_rebuild_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     def rebuild(run_no: int, storage: Warehouse, run_id: str) -> DataFrame:
         try:
             for layer in LAYERS:
-                run_tasks(storage, [layer], landing, run_id=run_id)
+                run_tasks(storage, [layer], landing, SHARED_FILES, run_id=run_id)
         except (LoadRefused, InterruptedError) as failure:
             log.error("Run %d failed: %s", run_no, failure)
         facts, turbines, days = map(warehouse.read_for_update, (FACT, DIM_TURBINE, DIM_TIME))

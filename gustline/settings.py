@@ -27,6 +27,7 @@ class Settings:
         low_power_kw: Power below this counts as low.
         train_share: Share of the facts that models are fitted on.
         seed: Seed of the split into training and held-out facts.
+        turbine_folders: Whether bronze and silver get a folder per turbine, or shared files.
     """
 
     ranges: Ranges = field(default_factory=lambda: dict(PLAUSIBLE_RANGES))
@@ -36,6 +37,7 @@ class Settings:
     low_power_kw: float = 100.0
     train_share: float = 0.8
     seed: int = 42
+    turbine_folders: bool = True
 
     def __post_init__(self) -> None:
         if set(self.ranges) != set(MEASURES):
@@ -49,3 +51,4 @@ class Settings:
 
 
 DEFAULTS = Settings()
+SHARED_FILES = Settings(turbine_folders=False)

@@ -1,5 +1,6 @@
 """The seven tables of a full refresh. Tables that one job keeps for itself are declared with it."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_from_key, key_agrees
 from gustline.schema import FACT_COLUMNS, READING_COLUMNS, REGISTER_COLUMNS
+from gustline.settings import Settings
 from gustline.sources.warehouse import KEY_DAY, Table
 
 TURBINE_DAY_COLUMNS = {"turbine_id": "bigint", "date_key": "string"}
@@ -66,3 +68,14 @@ CORE_TABLES = {
     "daily_summary": DAILY_SUMMARY,
     "anomalies": ANOMALIES,
 }
+
+
+def laid_out(layer: Table, settings: Settings) -> Table:
+    """Bronze or silver in the layout that it is to be replaced with. Readers take either.
+
+    A folder per turbine costs a file to write, list and open for each, however few its rows.
+    Shared files are sorted by turbine, and their number follows the rows instead.
+    """
+    if settings.turbine_folders:
+        return layer
+    return replace(layer, partition_by=(), sort_by=layer.partition_by)
