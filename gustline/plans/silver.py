@@ -163,7 +163,7 @@ def rebuild_silver(
         distinct = materialize(readings.groupBy(*READING).agg(from_history))
         cleaning = clean_distinct(distinct.withColumn("unfilled", F.struct(*MEASURES)), settings)
         writes = [
-            lambda: warehouse.replace(SILVER, cleaning.survivors),
+            lambda: warehouse.replace(laid_out(SILVER, settings), cleaning.survivors),
             lambda: save_rules(warehouse, f"rebuild_{previous + 1}", cleaning.rules),
         ]
         if record_changes:

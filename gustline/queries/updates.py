@@ -8,6 +8,7 @@ from gustline.operators.loads import split_off_latest_load
 from gustline.operators.quality import has_critical_null
 from gustline.plans import corrections, gold, incremental, running_summary, silver
 from gustline.schema import MEASURES, TURBINE_DAY
+from gustline.settings import SHARED_FILES
 from gustline.sources.datasets import load
 from gustline.sources.warehouse import Warehouse
 from gustline.tables import ANOMALIES, DAILY_SUMMARY, FACT, POWER_RANGE_COLUMNS
@@ -58,8 +59,8 @@ def silver_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = load(spark, data_dir, "turbine_readings")
     earlier, _ = split_off_latest_load(readings)
     warehouse = Warehouse.temporary(spark)
-    silver.rebuild_silver(warehouse, earlier, record_changes=False)
-    silver.rebuild_silver(warehouse, readings)
+    silver.rebuild_silver(warehouse, earlier, SHARED_FILES, record_changes=False)
+    silver.rebuild_silver(warehouse, readings, SHARED_FILES)
     return warehouse.read_for_update(silver.SILVER_CHANGES).drop("load_date")
 
 

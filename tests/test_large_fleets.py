@@ -3,7 +3,7 @@
 import pytest
 
 from gustline import Warehouse
-from gustline.queries import rebuilds, rebuilds_sql
+from gustline.queries import rebuilds, rebuilds_sql, updates
 from gustline.settings import DEFAULTS, SHARED_FILES
 from gustline.tables import BRONZE, SILVER, laid_out
 from tests.compare import assert_same_rows, run_sql
@@ -41,3 +41,9 @@ def test_a_failed_rebuild_recovers_without_a_folder_per_turbine(spark, inspected
     runs = rebuilds.failed_rebuild_recovery(spark, awkward)
     assert_same_rows(runs, run_sql(rebuilds_sql.FAILED_REBUILD_RECOVERY, awkward))
     assert not has_turbine_folders(inspected, BRONZE) and not has_turbine_folders(inspected, SILVER)
+
+
+def test_silver_is_rebuilt_whole_without_a_folder_per_turbine(spark, inspected, awkward):
+    updates.silver_rebuild_changes(spark, awkward)
+    assert_same_rows(inspected.read(SILVER), run_sql(rebuilds_sql.SILVER_BUILD, awkward))
+    assert not has_turbine_folders(inspected, SILVER)
