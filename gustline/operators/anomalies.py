@@ -160,7 +160,7 @@ def trailing_day_anomalies(
 
     powers = facts.select("turbine_id", "timestamp", "record_sid", "power_output")
     return (
-        per_key(powers, TURBINE, with_halves)
+        per_key(powers, TURBINE, with_halves, fan_out=len(roles))
         .withColumn("baseline", computed_once(F.expr(sql_merged_moments("yesterday", "today"))))
         .where(f"baseline.count >= {min_rows} and baseline.low < baseline.high")
         .selectExpr(

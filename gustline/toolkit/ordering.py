@@ -18,6 +18,7 @@ from gustline.functions.columns import named
 from gustline.functions.statistics import sql_merged_moments, sql_moments
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import tasks_for
 
 # SQL for a window, from keys and order columns; and for a window function, from value and window.
 _Frame = Callable[[Sequence[str], Sequence[str]], str]
@@ -150,9 +151,11 @@ def moments_after(value: str) -> Scan:
 
 
 def _in_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    sliced = rows.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
+    slices = tasks_for(rows.sparkSession, rows.count())
+    cut = rows.repartitionByRange(slices, *columns) if slices else rows.repartitionByRange(*columns)
+    sliced = cut.withColumn("_slice", F.spark_partition_id())
     # Hashing slices to tasks would let those of a hot key collide; this keeps one to a task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sliced.repartitionById(tasks, "_slice")
 
 

@@ -125,7 +125,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], column: str, hot: bool = T
     """
     counts = rows.groupBy(*keys, column).agg(*named(copies="count(*)"))
     places = {"below": sum_before("copies"), "total": sum_of_key("copies")}
-    return scan(counts, keys, [column], places, hot)
+    return scan(materialize(counts) if hot else counts, keys, [column], places, hot)
 
 
 def ranked_quantile(column: str, fraction: float) -> Column:

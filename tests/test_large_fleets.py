@@ -3,9 +3,11 @@
 import pytest
 
 from gustline import Warehouse
-from gustline.queries import rebuilds, rebuilds_sql, updates
+from gustline.queries import anomalies, anomalies_sql, rebuilds, rebuilds_sql, updates
 from gustline.settings import DEFAULTS, SHARED_FILES
 from gustline.tables import BRONZE, SILVER, laid_out
+from gustline.toolkit.ordering import scan, sum_before
+from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -47,3 +49,39 @@ def test_silver_is_rebuilt_whole_without_a_folder_per_turbine(spark, inspected,
     updates.silver_rebuild_changes(spark, awkward)
     assert_same_rows(inspected.read(SILVER), run_sql(rebuilds_sql.SILVER_BUILD, awkward))
     assert not has_turbine_folders(inspected, SILVER)
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session in which a few hundred rows fill a task or make a key hot."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    session.conf.set(MAX_KEY_ROWS_SETTING, "200")
+    return session
+
+
+@pytest.fixture
+def dealt(monkeypatch, spark):
+    """The keys of each shuffle into a number of tasks that Spark may not reduce."""
+    frame, keys = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def noting(rows, first, *others):
+        if isinstance(first, int):
+            keys.append(set(others))
+        return repartition(rows, first, *others)
+
+    monkeypatch.setattr(frame, "repartition", noting)
+    return keys
+
+
+def test_trailing_days_are_judged_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = anomalies.trailing_day_anomalies(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(anomalies_sql.TRAILING_DAY_ANOMALIES, awkward))
+    assert {"turbine_id"} in dealt
+
+
+def test_a_hot_key_gets_more_slices_as_it_grows(small_tasks):
+    counted = scan(small_tasks.range(4_000), [], ["id"], {"earlier": sum_before("1")})
+    assert len(counted.inputFiles()) >= 20
+    assert counted.where("earlier = id").count() == 4_000
