@@ -16,7 +16,7 @@ from gustline.settings import DEFAULTS, PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.joins import attach
 from gustline.toolkit.ordering import collapse_runs, next_value, scan
 from gustline.toolkit.quantiles import small_group_quantile, with_quantiles
-from gustline.toolkit.skew import per_key
+from gustline.toolkit.skew import distinct_rows, per_key
 
 MAX_HOLD = timedelta(hours=1)
 
@@ -113,7 +113,8 @@ def stuck_sensor_runs(
     """Long stretches in which a sensor reports exactly the same value."""
 
     def runs(rows: DataFrame, hot: bool) -> DataFrame:
-        values = with_time(rows).drop("timestamp").distinct()
+        values = with_time(rows).drop("timestamp")
+        values = distinct_rows(values) if hot else values.distinct()
         same_value = f"earlier.{measure} = later.{measure}"
         return collapse_runs(values, TURBINE, ["time", measure], same_value, hot, min_readings)
 

@@ -3,11 +3,20 @@
 import pytest
 
 from gustline import Warehouse
-from gustline.queries import anomalies, anomalies_sql, rebuilds, rebuilds_sql, updates
+from gustline.queries import (
+    anomalies,
+    anomalies_sql,
+    quality,
+    quality_sql,
+    rebuilds,
+    rebuilds_sql,
+    updates,
+)
 from gustline.settings import DEFAULTS, SHARED_FILES
 from gustline.tables import BRONZE, SILVER, laid_out
 from gustline.toolkit.ordering import scan, sum_before
-from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING, TASK_ROWS_SETTING
+from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING, TASK_ROWS_SETTING, distinct_rows, fold_equal
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -85,3 +94,22 @@ def test_a_hot_key_gets_more_slices_as_it_grows(small_tasks):
     counted = scan(small_tasks.range(4_000), [], ["id"], {"earlier": sum_before("1")})
     assert len(counted.inputFiles()) >= 20
     assert counted.where("earlier = id").count() == 4_000
+
+
+def test_stuck_sensors_are_found_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = quality.stuck_sensor_runs(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(quality_sql.STUCK_SENSOR_RUNS, awkward))
+    assert {"turbine_id"} in dealt and {"turbine_id", "time", "wind_speed"} in dealt
+
+
+def test_no_task_gathers_many_keys_or_all_copies_of_one(small_tasks):
+    rows = small_tasks.range(0, 3_000, numPartitions=4).selectExpr("if(id % 3 = 0, null, id) as id")
+    tasks = fold_equal(rows, ["id"], lambda part: part.selectExpr("spark_partition_id() as task"))
+    sizes = [size for _, size in materialize(tasks).groupBy("task").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 600
+    assert_same_rows(distinct_rows(rows), rows.distinct())
+
+
+def test_zeros_and_nans_stay_equal_when_rows_are_shuffled_first(small_tasks):
+    odd = "array(0d, double('-0.0'), double('NaN'), -double('NaN'), null)[int(id % 5)] as value"
+    assert distinct_rows(small_tasks.range(1_000).selectExpr("id div 5", odd)).count() == 600
