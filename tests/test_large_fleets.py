@@ -1,5 +1,7 @@
 """What keeps large fleets within bounds: the rows of a task, the files of a table, the scans."""
 
+from pathlib import Path
+
 import pytest
 
 from gustline import Warehouse
@@ -113,3 +115,12 @@ def test_no_task_gathers_many_keys_or_all_copies_of_one(small_tasks):
 def test_zeros_and_nans_stay_equal_when_rows_are_shuffled_first(small_tasks):
     odd = "array(0d, double('-0.0'), double('NaN'), -double('NaN'), null)[int(id % 5)] as value"
     assert distinct_rows(small_tasks.range(1_000).selectExpr("id div 5", odd)).count() == 600
+
+
+def test_turbine_folders_hold_no_checksum_files_yet_damage_is_noticed(spark, warehouse):
+    warehouse.replace(SILVER, fleet_of(spark, 3))
+    (file,) = Path(warehouse.folder(SILVER).removeprefix("file:"), "turbine_id=1").iterdir()
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(b"2024-03-04", b"2024-03-05", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.read(SILVER).collect()
