@@ -121,15 +121,26 @@ def add_members(warehouse: Warehouse, facts: DataFrame) -> None:
     )
 
 
+def _summary_of(facts: DataFrame, touched: DataFrame) -> DataFrame:
+    """Summarising before the join spares shuffling the facts when many turbine-days are touched."""
+    return materialize(attach(power_summary(facts), touched, TURBINE_DAY, "left_semi"))
+
+
 def refresh_summary_of(warehouse: Warehouse, touched: DataFrame) -> None:
     """Work out the daily summary of these turbine-days anew from the stored facts."""
-    summary = materialize(power_summary(facts_of_turbine_days(warehouse, touched)))
-    warehouse.merge(DAILY_SUMMARY, summary, TURBINE_DAY)
+    facts = facts_on(warehouse, distinct_days(touched, day_from_key()))
+    warehouse.merge(DAILY_SUMMARY, _summary_of(facts, touched), TURBINE_DAY)
 
 
-def refresh_anomalies_of(
+def refresh_stats_of(
     warehouse: Warehouse, touched: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
-    """Work out the anomalies of these turbine-days anew from the stored facts."""
-    anomalies = daily_anomalies(facts_of_turbine_days(warehouse, touched), settings.sigmas)
-    warehouse.merge(ANOMALIES, materialize(anomalies), TURBINE_DAY, touched)
+    """Work out summary and anomalies of these turbine-days anew, with two scans of their days."""
+    facts = facts_on(warehouse, distinct_days(touched, day_from_key()))
+    summary = _summary_of(facts, touched)
+    anomalies = daily_anomalies(facts, settings.sigmas, summary=summary)
+    together(
+        warehouse.spark,
+        lambda: warehouse.merge(DAILY_SUMMARY, summary, TURBINE_DAY),
+        lambda: warehouse.merge(ANOMALIES, materialize(anomalies), TURBINE_DAY, touched),
+    )

@@ -9,12 +9,12 @@ from gustline.functions.clock import on_days
 from gustline.operators.cleaning import clean_distinct, clean_each_load
 from gustline.operators.dating import date_as_key, with_date
 from gustline.operators.imputation import distinct_readings
-from gustline.operators.loads import first_arrivals, mark_known
+from gustline.operators.loads import TURBINE_DATE, first_arrivals, mark_known
 from gustline.operators.quality import has_critical_null
 from gustline.operators.sketches import power_sketches
 from gustline.plans import gold
 from gustline.plans.corrections import as_corrected
-from gustline.schema import DATED_READING_COLUMNS, LOADED_READING_COLUMNS, TURBINE_DAY
+from gustline.schema import DATED_READING_COLUMNS, LOADED_READING_COLUMNS
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.tables import ANOMALIES, BRONZE, DAILY_SUMMARY, DIM_TIME, DIM_TURBINE, FACT
@@ -108,9 +108,10 @@ def _add_to_silver(warehouse: Warehouse, loads: list[date], settings: Settings)
 
 
 def _add_to_gold(warehouse: Warehouse, loads: list[date], settings: Settings) -> None:
-    facts = date_as_key(as_corrected(warehouse, warehouse.read(SILVER_BY_LOAD, loads)))
+    silver = warehouse.read(SILVER_BY_LOAD, loads)
+    facts = date_as_key(as_corrected(warehouse, silver))
     warehouse.insert_new(FACT, facts, ["record_sid"])
-    touched = materialize(facts.select(*TURBINE_DAY).distinct())
+    touched = materialize(date_as_key(silver.select(*TURBINE_DATE).distinct()))
 
     def update_dimensions() -> None:
         if warehouse.exists(DIM_TIME) and warehouse.exists(DIM_TURBINE):
@@ -120,8 +121,7 @@ def _add_to_gold(warehouse: Warehouse, loads: list[date], settings: Settings) ->
 
     def update_statistics() -> None:
         if warehouse.exists(DAILY_SUMMARY) and warehouse.exists(ANOMALIES):
-            gold.refresh_summary_of(warehouse, touched)
-            gold.refresh_anomalies_of(warehouse, touched, settings)
+            gold.refresh_stats_of(warehouse, touched, settings)
         else:
             gold.refresh_stats(warehouse, settings)
 

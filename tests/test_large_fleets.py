@@ -5,6 +5,9 @@ from pathlib import Path
 import pytest
 
 from gustline import Warehouse
+from gustline.operators.anomalies import daily_anomalies
+from gustline.operators.summaries import power_summary
+from gustline.plans import gold
 from gustline.queries import (
     anomalies,
     anomalies_sql,
@@ -14,8 +17,10 @@ from gustline.queries import (
     rebuilds_sql,
     updates,
 )
+from gustline.schema import TURBINE_DAY
 from gustline.settings import DEFAULTS, SHARED_FILES
-from gustline.tables import BRONZE, SILVER, laid_out
+from gustline.sources.datasets import load
+from gustline.tables import ANOMALIES, BRONZE, DAILY_SUMMARY, FACT, SILVER, laid_out
 from gustline.toolkit.ordering import scan, sum_before
 from gustline.toolkit.scratch import materialize
 from gustline.toolkit.skew import MAX_KEY_ROWS_SETTING, TASK_ROWS_SETTING, distinct_rows, fold_equal
@@ -124,3 +129,18 @@ def test_turbine_folders_hold_no_checksum_files_yet_damage_is_noticed(spark, war
     file.write_bytes(file.read_bytes().replace(b"2024-03-04", b"2024-03-05", 1))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         warehouse.read(SILVER).collect()
+
+
+def test_touched_days_are_summarised_once_for_both_tables(monkeypatch, spark, warehouse, awkward):
+    facts = load(spark, awkward, "turbine_facts")
+    is_new = "turbine_id % 2 = 1 and hash(record_sid) < 0"
+    warehouse.replace(FACT, facts.where(f"not ({is_new})"))
+    gold.refresh_stats(warehouse)
+    warehouse.replace(FACT, facts)
+    touched = materialize(facts.where(is_new).select(*TURBINE_DAY).distinct())
+    with monkeypatch.context() as patch:
+        patch.delattr("gustline.operators.anomalies.power_summary")
+        gold.refresh_stats_of(warehouse, touched)
+    assert_same_rows(warehouse.read(ANOMALIES), daily_anomalies(facts))
+    summary = power_summary(facts).select(*DAILY_SUMMARY.columns)
+    assert_same_rows(warehouse.read(DAILY_SUMMARY), summary)
