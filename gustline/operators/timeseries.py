@@ -48,7 +48,8 @@ def reporting_gaps(readings: DataFrame, usual_steps: int = 3) -> DataFrame:
     """Silences longer than ``usual_steps`` times the turbine's median step between readings."""
 
     def with_usual_step(rows: DataFrame, hot: bool) -> DataFrame:
-        times = with_time(rows).selectExpr("turbine_id", "time as gap_start").distinct()
+        times = with_time(rows).selectExpr("turbine_id", "time as gap_start")
+        times = distinct_rows(times) if hot else times.distinct()
         if hot:
             pairs = _steps_of_busy_turbines(times)
         else:

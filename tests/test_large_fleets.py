@@ -144,3 +144,9 @@ def test_touched_days_are_summarised_once_for_both_tables(monkeypatch, spark, wa
     assert_same_rows(warehouse.read(ANOMALIES), daily_anomalies(facts))
     summary = power_summary(facts).select(*DAILY_SUMMARY.columns)
     assert_same_rows(warehouse.read(DAILY_SUMMARY), summary)
+
+
+def test_gaps_are_found_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = quality.reporting_gaps(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(quality_sql.REPORTING_GAPS, awkward))
+    assert {"turbine_id"} in dealt and {"turbine_id", "gap_start"} in dealt
