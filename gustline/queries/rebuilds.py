@@ -14,7 +14,7 @@ from gustline.plans.gold import build_star, read_star, refresh_stats
 from gustline.plans.refresh import LAYERS, TASKS, run_tasks, table_sizes
 from gustline.plans.silver import build_silver
 from gustline.schema import TURBINE_DAY
-from gustline.settings import SHARED_FILES
+from gustline.settings import DEFAULTS, SHARED_FILES, Settings
 from gustline.sources.datasets import load_deliveries, register_view
 from gustline.sources.landing import land
 from gustline.sources.warehouse import Table, Warehouse
@@ -36,9 +36,9 @@ def _land_regular_feed(spark: SparkSession, data_dir: str) -> str:
     return land(load_deliveries(spark, data_dir, "reading_files"))
 
 
-def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_silver(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    build_silver(warehouse, bronze_table_name=register_view(spark, data_dir, "turbine_readings"))
+    build_silver(warehouse, settings, register_view(spark, data_dir, "turbine_readings"))
     return warehouse
 
 
@@ -59,7 +59,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema built from stored silver, as one row per fact with its dimensions."""
-    warehouse = _with_silver(spark, data_dir)
+    warehouse = _with_silver(spark, data_dir, SHARED_FILES)
     build_star(warehouse)
     return read_star(warehouse)
 

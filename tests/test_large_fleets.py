@@ -17,7 +17,7 @@ from gustline.queries import (
     rebuilds_sql,
     updates,
 )
-from gustline.schema import TURBINE_DAY
+from gustline.schema import READING, TURBINE_DAY
 from gustline.settings import DEFAULTS, SHARED_FILES
 from gustline.sources.datasets import load
 from gustline.tables import ANOMALIES, BRONZE, DAILY_SUMMARY, FACT, SILVER, laid_out
@@ -150,3 +150,9 @@ def test_gaps_are_found_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
     rows = quality.reporting_gaps(small_tasks, awkward)
     assert_same_rows(rows, run_sql(quality_sql.REPORTING_GAPS, awkward))
     assert {"turbine_id"} in dealt and {"turbine_id", "gap_start"} in dealt
+
+
+def test_the_star_is_built_from_silver_without_a_folder_per_turbine(spark, inspected, awkward):
+    star = rebuilds.gold_star_build(spark, awkward)
+    assert_same_rows(star.select(*READING), run_sql(rebuilds_sql.SILVER_BUILD, awkward))
+    assert not has_turbine_folders(inspected, SILVER)
