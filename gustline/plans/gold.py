@@ -29,15 +29,20 @@ _NEXT_SID = "NEXT_SID"
 
 
 def build_star(
-    warehouse: Warehouse, members_from: DataFrame | None = None, register: DataFrame | None = None
+    warehouse: Warehouse,
+    members_from: DataFrame | None = None,
+    register: DataFrame | None = None,
+    silver: DataFrame | None = None,
 ) -> None:
     """Replace the fact table and both dimensions from stored silver.
 
     Args:
         members_from: Readings whose days and turbines the dimensions list, if not the facts'.
         register: An asset list to describe the turbines, which are otherwise ``unknown``.
+        silver: The stored rows that silver was just written from, if they are still at hand. That
+            spares listing and opening a file for every turbine.
     """
-    warehouse.replace(FACT, fact_table(warehouse.read(SILVER)))
+    warehouse.replace(FACT, fact_table(warehouse.read(SILVER) if silver is None else silver))
     members = warehouse.read(FACT) if members_from is None else members_from
     build_dimensions(warehouse, members, register)
 

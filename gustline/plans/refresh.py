@@ -3,10 +3,12 @@
 import logging
 import re
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from gustline.operators.cleaning import Cleaning
 from gustline.plans.bronze import build_bronze
 from gustline.plans.gold import build_star, refresh_stats
 from gustline.plans.silver import build_bronze_and_silver, build_silver
@@ -47,7 +49,7 @@ def run_tasks(
 ) -> list[str]:
     """Run any of ``bronze``, ``silver``, ``gold``, ``stats`` and ``ml``, and list the steps run.
 
-    ``warehouse`` stands for the first three. Every step reads what the one before stored and
+    ``warehouse`` stands for the first three. Every step takes what the one before stored and
     replaces its own tables, so repeating a step is harmless. A refused input, a missing table or a
     failed write raises; the tables not yet replaced stay as they were, and later steps do not run.
 
@@ -67,10 +69,16 @@ def run_tasks(
             raise ValueError(f"Cannot stop after {stop_after!r}; the steps are {steps}")
         steps = steps[: steps.index(stop_after) + 1]
 
+    outcomes = {}
+
+    def build_gold() -> None:
+        cleaning = outcomes.get("silver")
+        build_star(warehouse, silver=cleaning.survivors if cleaning else None)
+
     actions = {
         "bronze": lambda: build_bronze(warehouse, csv_path, settings),
         "silver": lambda: build_silver(warehouse, settings),
-        "gold": lambda: build_star(warehouse),
+        "gold": build_gold,
         "stats": lambda: refresh_stats(warehouse, settings, fact_table_name),
         "models": lambda: train_models(warehouse, settings, fact_table_name),
     }
@@ -78,19 +86,21 @@ def run_tasks(
         # Run together, the two layers share a shuffle and count as one step.
         steps.remove("bronze")
         actions["silver"] = lambda: build_bronze_and_silver(warehouse, csv_path, settings)
-    ran = []
-    for step in steps:
-        finished = warehouse.path("_runs", run_id, step) if run_id else None
-        if finished and files.exists(warehouse.spark, finished):
-            log.info("Skipping %s, which run %s has finished", step, run_id)
-            continue
-        log.info("Running %s", step)
-        with scratch_scope(warehouse.spark):
-            actions[step]()
-        if finished:
-            files.touch(warehouse.spark, finished)
-        ran.append(step)
-    return ran
+    with ExitStack() as scratch:
+        for step in steps:
+            finished = warehouse.path("_runs", run_id, step) if run_id else None
+            if finished and files.exists(warehouse.spark, finished):
+                log.info("Skipping %s, which run %s has finished", step, run_id)
+                continue
+            log.info("Running %s", step)
+            scratch.enter_context(scratch_scope(warehouse.spark))
+            outcomes[step] = actions[step]()
+            # The cleaned rows stay in scratch space until gold has been built from them.
+            if not isinstance(outcomes[step], Cleaning):
+                scratch.close()
+            if finished:
+                files.touch(warehouse.spark, finished)
+    return list(outcomes)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

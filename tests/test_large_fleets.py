@@ -8,6 +8,7 @@ from gustline import Warehouse
 from gustline.operators.anomalies import daily_anomalies
 from gustline.operators.summaries import power_summary
 from gustline.plans import gold
+from gustline.plans.refresh import LAYERS, run_tasks
 from gustline.queries import (
     anomalies,
     anomalies_sql,
@@ -19,7 +20,8 @@ from gustline.queries import (
 )
 from gustline.schema import READING, TURBINE_DAY
 from gustline.settings import DEFAULTS, SHARED_FILES
-from gustline.sources.datasets import load
+from gustline.sources.datasets import load, load_deliveries
+from gustline.sources.landing import land
 from gustline.tables import ANOMALIES, BRONZE, DAILY_SUMMARY, FACT, SILVER, laid_out
 from gustline.toolkit.ordering import scan, sum_before
 from gustline.toolkit.scratch import materialize
@@ -156,3 +158,25 @@ def test_the_star_is_built_from_silver_without_a_folder_per_turbine(spark, inspe
     star = rebuilds.gold_star_build(spark, awkward)
     assert_same_rows(star.select(*READING), run_sql(rebuilds_sql.SILVER_BUILD, awkward))
     assert not has_turbine_folders(inspected, SILVER)
+
+
+@pytest.fixture
+def tables_read(monkeypatch):
+    """The tables whose files are listed in full."""
+    tables, read = [], Warehouse.read
+
+    def noting(warehouse, table, *days):
+        tables.append(table)
+        return read(warehouse, table, *days)
+
+    monkeypatch.setattr(Warehouse, "read", noting)
+    return tables
+
+
+def test_a_whole_rebuild_does_not_reopen_each_turbine(spark, warehouse, tables_read, awkward):
+    run_tasks(warehouse, LAYERS, land(load_deliveries(spark, awkward, "reading_files")))
+    assert SILVER not in tables_read
+    facts = warehouse.read(FACT)
+    assert_same_rows(facts.select(*READING), warehouse.read(SILVER))
+    assert facts.select("record_sid").distinct().count() == facts.count()
+    assert has_turbine_folders(warehouse, BRONZE) and has_turbine_folders(warehouse, SILVER)
