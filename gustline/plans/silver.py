@@ -70,7 +70,7 @@ def build_bronze_and_silver(
 
     The files are parsed once. The cleaning that is returned lies in the caller's scratch space.
     """
-    copies = materialize(count_copies(read_csv(warehouse.spark, csv_path)))
+    copies = materialize(count_copies(read_csv(warehouse.spark, csv_path), from_text=True))
     validate(copies, settings)
 
     def write_bronze() -> None:

@@ -12,6 +12,8 @@ from gustline.plans.refresh import LAYERS, run_tasks
 from gustline.queries import (
     anomalies,
     anomalies_sql,
+    cleaning,
+    cleaning_sql,
     quality,
     quality_sql,
     rebuilds,
@@ -180,3 +182,13 @@ def test_a_whole_rebuild_does_not_reopen_each_turbine(spark, warehouse, tables_r
     assert_same_rows(facts.select(*READING), warehouse.read(SILVER))
     assert facts.select("record_sid").distinct().count() == facts.count()
     assert has_turbine_folders(warehouse, BRONZE) and has_turbine_folders(warehouse, SILVER)
+
+
+def assert_readings_were_dealt(dealt):
+    assert any(keys.issuperset(READING) for keys in dealt)
+
+
+def test_the_funnel_counts_copies_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = cleaning.cleaning_funnel(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(cleaning_sql.CLEANING_FUNNEL, awkward))
+    assert_readings_were_dealt(dealt)
