@@ -192,3 +192,9 @@ def test_the_funnel_counts_copies_in_tasks_sized_by_rows(small_tasks, dealt, awk
     rows = cleaning.cleaning_funnel(small_tasks, awkward)
     assert_same_rows(rows, run_sql(cleaning_sql.CLEANING_FUNNEL, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_the_report_counts_copies_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = quality.quality_report(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(quality_sql.QUALITY_REPORT, awkward))
+    assert_readings_were_dealt(dealt)
