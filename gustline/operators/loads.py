@@ -12,6 +12,7 @@ from gustline.schema import READING
 from gustline.toolkit.frames import distinct_days
 from gustline.toolkit.joins import attach, keys_among
 from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import fold_equal
 
 TURBINE_DATE = ("turbine_id", "date")
 
@@ -34,7 +35,8 @@ def split_off_latest_load(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """Each distinct reading with the earliest ``load_date`` that brought it."""
-    return readings.groupBy(*READING).agg(*named(load_date="min(load_date)"))
+    earliest = named(load_date="min(load_date)")
+    return fold_equal(readings, READING, lambda rows: rows.groupBy(*READING).agg(*earliest))
 
 
 def touched_turbine_days(readings: DataFrame) -> DataFrame:

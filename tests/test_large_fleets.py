@@ -18,6 +18,8 @@ from gustline.queries import (
     quality_sql,
     rebuilds,
     rebuilds_sql,
+    streams,
+    streams_sql,
     updates,
 )
 from gustline.schema import READING, TURBINE_DAY
@@ -198,3 +200,9 @@ def test_the_report_counts_copies_in_tasks_sized_by_rows(small_tasks, dealt, awk
     rows = quality.quality_report(small_tasks, awkward)
     assert_same_rows(rows, run_sql(quality_sql.QUALITY_REPORT, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_first_arrivals_of_a_batch_are_found_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = streams.stream_daily_anomalies(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(streams_sql.STREAM_DAILY_ANOMALIES, awkward))
+    assert_readings_were_dealt(dealt)
