@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from gustline.functions.measures import is_finite
 from gustline.models.examples import as_examples, held_out
 from gustline.models.fleet import LINEAR, LOGISTIC, fit_models, predict_low_power, predict_power
-from gustline.operators.star import preview
+from gustline.operators.star import PREVIEW_ROWS, preview
 from gustline.plans.gold import build_star, refresh_stats
 from gustline.plans.silver import build_bronze_and_silver
-from gustline.schema import MEASURES
+from gustline.schema import MEASURES, TURBINE
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.warehouse import Table, Warehouse
 from gustline.tables import CORE_TABLES, FACT
@@ -36,14 +36,21 @@ def explore(
     settings = replace(settings, outlier_measures=("power_output",))
     with scratch_scope(warehouse.spark):
         cleaning = build_bronze_and_silver(warehouse, csv_path, settings)
-        build_star(warehouse, members_from=cleaning.filled)
+        build_star(warehouse, members_from=cleaning.filled, silver=cleaning.survivors)
         together(
             warehouse.spark,
             lambda: refresh_stats(warehouse, settings),
             lambda: _score_held_out_facts(warehouse, settings),
         )
     stages = CORE_TABLES | {"held_out_scores": HELD_OUT_SCORES}
-    return {stage: preview(warehouse.read(table)) for stage, table in stages.items()}
+    return {stage: _preview_of(warehouse, table) for stage, table in stages.items()}
+
+
+def _preview_of(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A turbine's folder holds at least one row, so a few of them fill a preview."""
+    by_turbine = table.partition_by == TURBINE
+    rows = warehouse.read_some(table, PREVIEW_ROWS) if by_turbine else warehouse.read(table)
+    return preview(rows)
 
 
 def _score_held_out_facts(warehouse: Warehouse, settings: Settings) -> None:

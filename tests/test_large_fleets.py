@@ -8,6 +8,7 @@ from gustline import Warehouse
 from gustline.operators.anomalies import daily_anomalies
 from gustline.operators.summaries import power_summary
 from gustline.plans import gold
+from gustline.plans.exploration import explore
 from gustline.plans.refresh import LAYERS, run_tasks
 from gustline.queries import (
     anomalies,
@@ -206,3 +207,12 @@ def test_first_arrivals_of_a_batch_are_found_in_tasks_sized_by_rows(small_tasks,
     rows = streams.stream_daily_anomalies(small_tasks, awkward)
     assert_same_rows(rows, run_sql(streams_sql.STREAM_DAILY_ANOMALIES, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_previews_open_the_folders_of_few_turbines(spark, warehouse, tables_read, awkward):
+    previews = explore(warehouse, land(load_deliveries(spark, awkward, "reading_files")))
+    assert BRONZE not in tables_read and SILVER not in tables_read
+    assert previews["bronze"].count() == previews["silver"].count() == 20
+    some = warehouse.read_some(SILVER, 2)
+    assert some.select("turbine_id").distinct().count() == 2
+    assert some.exceptAll(warehouse.read(SILVER)).isEmpty()
