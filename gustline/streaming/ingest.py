@@ -26,6 +26,7 @@ from gustline.tables import QUALITY_COLUMNS
 from gustline.toolkit.joins import attach
 from gustline.toolkit.scratch import materialize
 from gustline.toolkit.session import together
+from gustline.toolkit.skew import fold_equal
 
 _UNFILLED_WIND = {f"unfilled_{measure}": measure for measure in WIND}
 
@@ -96,7 +97,8 @@ def monitor_quality(
         if includes_batch(stored, batch_id):
             return
         counts = check_totals(batch.selectExpr("*", "1 as copies"), ["load_date"], settings.ranges)
-        distinct = batch.dropDuplicates(identity).withColumn("batch_id", F.lit(batch_id))
+        distinct = fold_equal(batch, identity, lambda rows: rows.dropDuplicates(identity))
+        distinct = distinct.withColumn("batch_id", F.lit(batch_id))
         gains, _ = together(
             warehouse.spark,
             lambda: materialize(counts, warehouse.spark),

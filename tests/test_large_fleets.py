@@ -216,3 +216,9 @@ def test_previews_open_the_folders_of_few_turbines(spark, warehouse, tables_read
     some = warehouse.read_some(SILVER, 2)
     assert some.select("turbine_id").distinct().count() == 2
     assert some.exceptAll(warehouse.read(SILVER)).isEmpty()
+
+
+def test_repeats_of_a_batch_are_found_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = streams.stream_quality_monitor(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(streams_sql.STREAM_QUALITY_MONITOR, awkward))
+    assert_readings_were_dealt(dealt)
