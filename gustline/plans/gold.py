@@ -112,6 +112,19 @@ def with_new_sids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return numbered.withColumn("record_sid", F.col("record_sid") + (first - 1))
 
 
+def add_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Add those of these stored, keyed facts that the fact table does not have yet.
+
+    Keys are reserved in ranges, so as a rule only a stopped attempt leaves facts within the range
+    of new ones. Only if there are such facts are the keys compared one by one.
+    """
+    lowest, highest = facts.selectExpr("min(record_sid)", "max(record_sid)").first()
+    if warehouse.read_for_update(FACT).where(F.col("record_sid").between(lowest, highest)).count():
+        warehouse.insert_new(FACT, facts, ["record_sid"])
+    else:
+        warehouse.append(FACT, facts)
+
+
 def add_members(warehouse: Warehouse, facts: DataFrame) -> None:
     """Add the days and turbines of these facts to the dimensions that exist, each once."""
 

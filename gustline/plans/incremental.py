@@ -109,8 +109,7 @@ def _add_to_silver(warehouse: Warehouse, loads: list[date], settings: Settings)
 
 def _add_to_gold(warehouse: Warehouse, loads: list[date], settings: Settings) -> None:
     silver = warehouse.read(SILVER_BY_LOAD, loads)
-    facts = date_as_key(as_corrected(warehouse, silver))
-    warehouse.insert_new(FACT, facts, ["record_sid"])
+    gold.add_facts(warehouse, date_as_key(as_corrected(warehouse, silver)))
     touched = materialize(date_as_key(silver.select(*TURBINE_DATE).distinct()))
 
     def update_dimensions() -> None:

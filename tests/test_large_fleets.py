@@ -222,3 +222,16 @@ def test_repeats_of_a_batch_are_found_in_tasks_sized_by_rows(small_tasks, dealt,
     rows = streams.stream_quality_monitor(small_tasks, awkward)
     assert_same_rows(rows, run_sql(streams_sql.STREAM_QUALITY_MONITOR, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_facts_are_compared_only_if_their_keys_may_be_taken(monkeypatch, spark, warehouse, awkward):
+    facts = load(spark, awkward, "turbine_facts")
+    middle = facts.selectExpr("percentile_approx(record_sid, 0.5)").first()[0]
+    earlier, later = facts.where(f"record_sid < {middle}"), facts.where(f"record_sid >= {middle}")
+    warehouse.replace(FACT, earlier)
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "insert_new")
+        gold.add_facts(warehouse, later.limit(0))
+        gold.add_facts(warehouse, later.where("hash(record_sid) < 0"))
+    gold.add_facts(warehouse, later)
+    assert_same_rows(warehouse.read(FACT), facts)
