@@ -11,11 +11,12 @@ from gustline.functions.statistics import mean
 from gustline.schema import MEASURES, READING, TURBINE
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.joins import attach
+from gustline.toolkit.skew import distinct_rows
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One of each set of readings that are equal in all five fields, without other columns."""
-    return readings.select(*READING).distinct()
+    return distinct_rows(readings.select(*READING))
 
 
 def group_means(

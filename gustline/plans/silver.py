@@ -31,6 +31,7 @@ from gustline.tables import BRONZE, SILVER, laid_out
 from gustline.toolkit.frames import distinct_days, few_rows
 from gustline.toolkit.scratch import materialize, scratch_scope
 from gustline.toolkit.session import together
+from gustline.toolkit.skew import fold_equal
 
 SEEN_READINGS = Table(
     "silver_frozen_seen", DATED_READING_COLUMNS, ("load_date",), ("date", "turbine_id")
@@ -160,7 +161,9 @@ def rebuild_silver(
     previous = max(rebuild_of.values(), default=0)
     from_history = F.bool_or(on_days("load_date", rebuild_of)).alias("from_history")
     with scratch_scope(warehouse.spark):
-        distinct = materialize(readings.groupBy(*READING).agg(from_history))
+        distinct = materialize(
+            fold_equal(readings, READING, lambda rows: rows.groupBy(*READING).agg(from_history))
+        )
         cleaning = clean_distinct(distinct.withColumn("unfilled", F.struct(*MEASURES)), settings)
         writes = [
             lambda: warehouse.replace(laid_out(SILVER, settings), cleaning.survivors),

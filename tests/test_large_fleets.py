@@ -22,6 +22,7 @@ from gustline.queries import (
     streams,
     streams_sql,
     updates,
+    updates_sql,
 )
 from gustline.schema import READING, TURBINE_DAY
 from gustline.settings import DEFAULTS, SHARED_FILES
@@ -235,3 +236,22 @@ def test_facts_are_compared_only_if_their_keys_may_be_taken(monkeypatch, spark,
         gold.add_facts(warehouse, later.where("hash(record_sid) < 0"))
     gold.add_facts(warehouse, later)
     assert_same_rows(warehouse.read(FACT), facts)
+
+
+def test_repeats_are_dropped_in_tasks_sized_by_rows(small_tasks, awkward):
+    rows = cleaning.dedupe_rows(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(cleaning_sql.DEDUPE_ROWS, awkward))
+    sizes = rows.selectExpr("spark_partition_id() as task").groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) < 300
+
+
+def test_a_rebuild_drops_repeats_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = updates.silver_rebuild_changes(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(updates_sql.SILVER_REBUILD_CHANGES, awkward))
+    assert_readings_were_dealt(dealt)
+
+
+def test_resends_are_counted_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = quality.repeated_readings(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(quality_sql.REPEATED_READINGS, awkward))
+    assert_readings_were_dealt(dealt)
