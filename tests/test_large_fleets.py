@@ -255,3 +255,9 @@ def test_resends_are_counted_in_tasks_sized_by_rows(small_tasks, dealt, awkward)
     rows = quality.repeated_readings(small_tasks, awkward)
     assert_same_rows(rows, run_sql(quality_sql.REPEATED_READINGS, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_fences_come_from_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = cleaning.iqr_fences(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(cleaning_sql.IQR_FENCES, awkward))
+    assert_readings_were_dealt(dealt)
