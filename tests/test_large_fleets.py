@@ -261,3 +261,9 @@ def test_fences_come_from_tasks_sized_by_rows(small_tasks, dealt, awkward):
     rows = cleaning.iqr_fences(small_tasks, awkward)
     assert_same_rows(rows, run_sql(cleaning_sql.IQR_FENCES, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_the_power_filter_runs_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = cleaning.iqr_filter_power_only(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(cleaning_sql.IQR_FILTER_POWER_ONLY, awkward))
+    assert_readings_were_dealt(dealt)
