@@ -267,3 +267,9 @@ def test_the_power_filter_runs_in_tasks_sized_by_rows(small_tasks, dealt, awkwar
     rows = cleaning.iqr_filter_power_only(small_tasks, awkward)
     assert_same_rows(rows, run_sql(cleaning_sql.IQR_FILTER_POWER_ONLY, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_raw_readings_are_judged_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = anomalies.raw_to_anomalies(small_tasks, awkward)
+    assert_same_rows(rows, run_sql(anomalies_sql.RAW_TO_ANOMALIES, awkward))
+    assert_readings_were_dealt(dealt)
