@@ -15,6 +15,7 @@ from gustline.queries import (
     anomalies_sql,
     cleaning,
     cleaning_sql,
+    learning,
     quality,
     quality_sql,
     rebuilds,
@@ -273,3 +274,9 @@ def test_raw_readings_are_judged_in_tasks_sized_by_rows(small_tasks, dealt, awkw
     rows = anomalies.raw_to_anomalies(small_tasks, awkward)
     assert_same_rows(rows, run_sql(anomalies_sql.RAW_TO_ANOMALIES, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_raw_readings_are_scored_in_tasks_sized_by_rows(small_tasks, dealt, awkward):
+    rows = learning.saved_model_scoring(small_tasks, awkward)
+    assert_same_rows(rows.select(*READING), run_sql(cleaning_sql.DEDUPE_ROWS, awkward))
+    assert_readings_were_dealt(dealt)
