@@ -53,6 +53,7 @@ def daily_anomalies(
     carry: Sequence[str] = (),
     summary: DataFrame | None = None,
     day: str = "date_key",
+    dealt: bool = False,
 ) -> DataFrame:
     """Facts whose power departs from their turbine's day.
 
@@ -62,6 +63,7 @@ def daily_anomalies(
         carry: Further columns of the facts to return.
         summary: The facts' daily ``power_summary`` if it is at hand, which saves a scan.
         day: The column that tells the days apart.
+        dealt: The facts are shuffled by turbine and day already, and are judged in those tasks.
     """
     keys = ["turbine_id", day]
     dated = facts.where(present(*keys))
@@ -72,12 +74,10 @@ def daily_anomalies(
     suspect_days = days.where(
         beyond_sigmas("min_power_output", *BASELINE, sigmas)
         | beyond_sigmas("max_power_output", *BASELINE, sigmas)
-    )
-    return (
-        attach(dated, suspect_days.select(*keys, *BASELINE), keys)
-        .where(is_anomaly(sigmas))
-        .select(*keys, *carry, "power_output", *BASELINE)
-    )
+    ).select(*keys, *BASELINE)
+    # The null-safe comparison of attach would shuffle dealt facts again.
+    judged = dated.join(suspect_days, keys) if dealt else attach(dated, suspect_days, keys)
+    return judged.where(is_anomaly(sigmas)).select(*keys, *carry, "power_output", *BASELINE)
 
 
 def worst_turbines(

@@ -10,6 +10,7 @@ from gustline.operators.summaries import power_summary
 from gustline.schema import TURBINE_DAY
 from gustline.sources.datasets import load
 from gustline.toolkit.scratch import materialize
+from gustline.toolkit.skew import in_small_tasks
 
 
 def facts_with_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,16 @@ def sigma_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw, dirty readings straight to daily anomalies, without keeping the layers between."""
     silver = with_date(clean(load(spark, data_dir, "turbine_readings")).survivors)
-    days = materialize(power_summary(silver, ["turbine_id", "date"]))
-    found = anomalies.daily_anomalies(silver, carry=["timestamp"], summary=days, day="date")
-    return date_as_key(found)
+    keys = ["turbine_id", "date"]
+
+    def judge(rows: DataFrame, dealt: bool) -> DataFrame:
+        days = materialize(power_summary(rows, keys))
+        return anomalies.daily_anomalies(
+            rows, carry=["timestamp"], summary=days, day="date", dealt=dealt
+        )
+
+    # Cleaning scatters the readings of a day, so every scan task meets days of the whole fleet.
+    return date_as_key(in_small_tasks(silver, keys, judge))
 
 
 def sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

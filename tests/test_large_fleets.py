@@ -280,3 +280,15 @@ def test_raw_readings_are_scored_in_tasks_sized_by_rows(small_tasks, dealt, awkw
     rows = learning.saved_model_scoring(small_tasks, awkward)
     assert_same_rows(rows.select(*READING), run_sql(cleaning_sql.DEDUPE_ROWS, awkward))
     assert_readings_were_dealt(dealt)
+
+
+def test_turbine_days_are_summarised_and_judged_in_tasks_sized_by_rows(spark, dealt, awkward):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = anomalies.raw_to_anomalies(session, awkward)
+    found = rows.selectExpr("*", "spark_partition_id() as task").toArrow()
+    assert_same_rows(found.drop_columns("task"), run_sql(anomalies_sql.RAW_TO_ANOMALIES, awkward))
+    assert {"turbine_id", "date"} in dealt
+    # Sized by its bytes, so small a join would be left to a single task.
+    assert len(found["task"].unique()) > 4
