@@ -20,6 +20,7 @@ from gustline.schema import WIND
 from gustline.settings import PLAUSIBLE_RANGES, Ranges
 from gustline.toolkit.scratch import materialize
 from gustline.toolkit.session import together
+from gustline.toolkit.skew import fold_equal
 
 LINEAR, LOGISTIC = MODELS = ("linear", "logistic")
 MODEL_CLASSES = {LINEAR: LinearRegressionModel, LOGISTIC: LogisticRegressionModel}
@@ -47,13 +48,17 @@ def training_points(examples: DataFrame) -> DataFrame:
     """Store the training examples, with those of the same wind and label folded into one point.
 
     A point has their number as its ``weight``, their mean ``power_output`` and their
-    ``power_variance``. Fits and losses stay exactly the same, but the facts are scanned once, and
-    the solvers' many passes run over no more points than the sensors can tell apart.
+    ``power_variance``. Fits and losses stay exactly the same, but the facts are folded once, and
+    the solvers' many passes run over no more points than the sensors can tell apart. Those can be
+    millions, so many facts are folded in tasks sized by rows.
     """
+    keys = [*WIND, "label"]
     folds = named(
         weight="count(*)", power_output="avg(power_output)", power_variance="var_pop(power_output)"
     )
-    return materialize(training(examples).groupBy(*WIND, "label").agg(*folds))
+    # The split is made inside the fold, so that sizing the tasks need not hash every fact's key.
+    points = fold_equal(examples, keys, lambda rows: training(rows).groupBy(*keys).agg(*folds))
+    return materialize(points)
 
 
 def fit_points(points: DataFrame, names: Sequence[str] = MODELS) -> dict[str, Model]:

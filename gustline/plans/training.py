@@ -79,7 +79,7 @@ def train_models(
 def train_and_report(
     warehouse: Warehouse, settings: Settings = DEFAULTS, fact_table_name: str | None = None
 ) -> DataFrame:
-    """Train both models and give the ``training_report`` of what was saved, from one fact scan."""
+    """Train both models and give the ``training_report`` of what was saved, from one folding."""
     points = _stored_points(warehouse, settings, fact_table_name)
     saved = _fit_and_save(warehouse, points, MODELS)
     return training_report(load_models(warehouse, saved), points)

@@ -12,6 +12,7 @@ from gustline.models.examples import as_examples, held_out, training
 from gustline.plans.training import load_models, train_models, training_report
 from gustline.sources.datasets import load, register_view
 from gustline.toolkit.frames import few_rows
+from gustline.toolkit.skew import TASK_ROWS_SETTING
 from tests.compare import assert_same_rows
 
 
@@ -32,6 +33,23 @@ def test_folding_equal_winds_does_not_change_the_fit(examples):
     assert fleet.coefficients(folded) == pytest.approx(fleet.coefficients(plain), rel=1e-9)
 
 
+def test_many_winds_are_folded_in_tasks_sized_by_rows(spark):
+    def points(session):
+        facts = session.range(0, 6_000, numPartitions=2).selectExpr(
+            "id as record_sid",
+            "if(id % 3 = 0, 0, id % 2000 / 100) as wind_speed",
+            "if(id % 3 = 0, 0, id % 2000 / 10) as wind_direction",
+            "double(id % 300) as power_output",
+        )
+        return fleet.training_points(as_examples(facts))
+
+    small_tasks = spark.newSession()
+    small_tasks.conf.set(TASK_ROWS_SETTING, "200")
+    folded = points(small_tasks)
+    assert_same_rows(folded, points(spark))
+    assert max(size for _, size in folded.groupBy(F.input_file_name()).count().collect()) < 300
+
+
 def test_folded_points_give_the_losses_without_another_scan_of_the_facts(examples, models):
     coarse = examples.withColumn("wind_speed", F.rint("wind_speed"))
     coarse = coarse.withColumn("wind_direction", F.lit(90.0))
